@@ -1,5 +1,7 @@
 """Strict reading of JSON objects whose fields may be absent, new or of the wrong type."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,12 +16,19 @@ _TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
-def json_object(text: ColumnOrName) -> Column:
-    """The top-level fields of a JSON object as a map of variants; null for any other text."""
-    # Spark stops reading at the end of the first value. Brackets make it see what comes after.
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(wrapped, "array<map<string,variant>>", _STANDARD_JSON)
-    return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), 0), 0)
+def json_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """The named top-level fields of a JSON object as a struct of variants; null for other text."""
+    return _single_value(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]))
+
+
+def all_json_fields(text: ColumnOrName) -> Column:
+    """Every top-level field of a JSON object as a map of variants; null for other text."""
+    return _single_value(text, T.MapType(T.StringType(), T.VariantType()))
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether a text is one well-formed JSON object. Its values are skipped, not decoded."""
+    return json_fields(text, ["_"]).isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -57,6 +66,14 @@ def typed(value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"cannot read {data_type.simpleString()} from JSON")
 
 
+def _single_value(text: ColumnOrName, data_type: T.DataType) -> Column:
+    # Spark stops reading at the end of the first value. Inside an array it must read on.
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    values = F.from_json(wrapped, T.ArrayType(data_type), _STANDARD_JSON)
+    # Going through a lambda names the parsed array, so that the text is parsed only once.
+    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
 def _with_zone(text: Column) -> Column:
     """An ISO 8601 timestamp with its zone spelled out, UTC if it had none; else null."""
     return (

@@ -201,6 +201,9 @@ def _aggregate(
         *(only(n, F.col(p.only_if.label) if p.only_if else None).alias(n) for p, n in parts.items()),
     )
 
+    if len(levels) > 2 and per == Field(table, "member_id"):
+        # A member has one row per node by now, and one shuffle of those serves every level.
+        rows = rows.repartition(per.label)
     rows = at_levels(rows, levels)
     merged = {part: part.reduce(F.col(name)).alias(name) for part, name in parts.items()}
     if per:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import only
-from punchcard.functions.json_fields import json_object, json_type
+from punchcard.functions.json_fields import all_json_fields, json_type
 from punchcard.mirror.feed import MIRRORED_TABLES, valid_changes, winning_rows
 from punchcard.operators.changes import apply_changes
 from punchcard.operators.conform import SchemaError
@@ -59,7 +59,7 @@ def new_columns(feed: DataFrame, table: str) -> list[NewColumn]:
     fields = (
         valid_changes(feed, table)
         .where(F.col("op") != "delete")
-        .select("change_seq", F.explode_outer(json_object("payload")))
+        .select("change_seq", F.explode_outer(all_json_fields("payload")))
         .where(~F.col("key").isin(SCHEMAS[table].names))
         .select("key", "change_seq", only(kind, kind != "null").alias("kind"))
         .groupBy("key")
@@ -70,7 +70,7 @@ def new_columns(feed: DataFrame, table: str) -> list[NewColumn]:
     if len(fields) > MAX_NEW_COLUMNS:
         raise SchemaError(f"the feed has more than {MAX_NEW_COLUMNS} new columns for {table}")
 
-    taken = {*SCHEMAS[table].names, "last_change_seq", "op", "fields"}
+    taken = {*SCHEMAS[table].names, "last_change_seq", "op", "payload", "fields"}
     columns = []
     for name, first, count, kinds in fields:
         # Spark's column names ignore case, so "Tier" cannot be stored beside "tier".
@@ -92,7 +92,12 @@ def _sql_type(kinds: set[str]) -> str:
 
 def _evolved(tables: Tables, table: str, columns: list[NewColumn]) -> DataFrame:
     values = {c.stored_as: F.col("fields")[c.name].try_cast(c.data_type) for c in columns}
-    winners = winning_rows(tables["mirror_changes"], table).withColumns(values).drop("fields")
+    winners = (
+        winning_rows(tables["mirror_changes"], table)
+        .withColumn("fields", all_json_fields("payload"))
+        .withColumns(values)
+        .drop("payload", "fields")
+    )
     return apply_changes(tables[table], winners, primary_key(table))
 
 

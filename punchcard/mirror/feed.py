@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions.json_fields import json_object, typed
+from punchcard.functions.json_fields import is_json_object, json_fields, typed
 from punchcard.operators.changes import apply_changes, latest_changes
 from punchcard.sources.schemas import SCHEMAS, primary_key
 from punchcard.sources.tables import Tables
@@ -25,27 +25,25 @@ def rejected_changes(feed: DataFrame, table: str) -> DataFrame:
 
 
 def winning_rows(feed: DataFrame, table: str) -> DataFrame:
-    """Each key's last valid change as the table's columns, ``op`` and ``last_change_seq``.
+    """Each key's last valid change: the table's columns, ``last_change_seq``, ``op`` and payload.
 
-    Payload fields that are absent or of the wrong type are null. All of them, declared or not, are
-    also in the map ``fields``. Only the winners' payloads are decoded.
+    Payload fields that are absent or of the wrong type are null. Only the winners are decoded.
     """
     schema = SCHEMAS[table]
     ids = [name for name in schema.names if name in _ID_COLUMNS]
+    values = {f.name: typed(F.col("fields")[f.name], f.dataType) for f in schema if f.name not in ids}
     changes = valid_changes(feed, table).select(*ids, "op", "change_seq", "payload")
-    winners = latest_changes(changes, primary_key(table), "change_seq")
-    fields = F.col("fields")
-    return winners.withColumn("fields", json_object("payload")).select(
-        *(f.name if f.name in ids else typed(fields[f.name], f.dataType).alias(f.name) for f in schema),
-        F.col("change_seq").alias("last_change_seq"),
-        "op",
-        fields,
+    return (
+        latest_changes(changes, primary_key(table), "change_seq")
+        .withColumn("fields", json_fields("payload", values))
+        .withColumns(values)
+        .select(*schema.names, F.col("change_seq").alias("last_change_seq"), "op", "payload")
     )
 
 
 def after_changes(tables: Tables, table: str) -> DataFrame:
     """A snapshot table as the whole feed leaves it, with each changed row's ``last_change_seq``."""
-    winners = winning_rows(tables["mirror_changes"], table).drop("fields")
+    winners = winning_rows(tables["mirror_changes"], table).drop("payload")
     return apply_changes(tables[table], winners, primary_key(table))
 
 
@@ -54,6 +52,6 @@ def _with_reason(feed: DataFrame, table: str) -> DataFrame:
     reason = (
         F.when(F.isnull(primary_key(table)), "missing key")
         .when(~op.isin("insert", "update", "delete"), "unknown operation")
-        .when((op != "delete") & json_object("payload").isNull(), "payload is not a JSON object")
+        .when((op != "delete") & ~is_json_object("payload"), "payload is not a JSON object")
     )
     return feed.where(F.col("table_name") == table).withColumn("reason", reason)

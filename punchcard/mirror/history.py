@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import only
-from punchcard.functions.json_fields import json_object, typed
+from punchcard.functions.json_fields import json_fields, typed
 from punchcard.mirror.feed import valid_changes
 from punchcard.operators.changes import snapshot_diff
 from punchcard.operators.ordered import following, previous, running_sum, scan
@@ -37,7 +37,7 @@ def member_tier_history(spark: SparkSession, source: Source, target: Target = No
     tables = open_tables(spark, source)
     feed = tables["mirror_changes"].where(F.col("table_name") == "loyalty_members")
     exists = F.col("op") != "delete"
-    tier = only(typed(json_object("payload")["tier"], STRING), exists)
+    tier = only(typed(json_fields("payload", ["tier"])["tier"], STRING), exists)
     changes = valid_changes(feed, "loyalty_members").select(
         "member_id",
         "change_seq",
@@ -47,8 +47,9 @@ def member_tier_history(spark: SparkSession, source: Source, target: Target = No
     )
     snapshot = tables["loyalty_members"].select("member_id", "tier", F.lit(True).alias("exists"))
     # Most members are not in the feed, and need no ordering.
-    untouched = snapshot.join(feed, "member_id", "left_anti").withColumn("period_no", F.lit(1))
-    events = union_all([having_match(snapshot, feed, "member_id"), changes.distinct()])
+    in_feed = feed.select("member_id").distinct()
+    untouched = snapshot.join(in_feed, "member_id", "left_anti").withColumn("period_no", F.lit(1))
+    events = union_all([having_match(snapshot, in_feed, "member_id"), changes.distinct()])
 
     state = F.struct("exists", "tier")
     in_order = (["member_id"], [F.asc_nulls_first("change_seq")])

@@ -41,9 +41,13 @@ class Replica:
         rivals = self._stored_for(feed).where(F.isnotnull("last_change_seq"))
         self.commit(self._newer_than(rivals, feed), feed)
 
-    def pending(self, feed: DataFrame) -> DataFrame:
-        """The rows that a batch would store, each with the row it would replace as ``stored``."""
-        return self._newer_than(self._stored_for(feed), feed)
+    def pending(self, feed: DataFrame, *compared: str) -> DataFrame:
+        """The rows that a batch would store.
+
+        Each has the ``op`` and the ``compared`` columns of the row it replaces as ``stored``.
+        """
+        stored = self._stored_for(feed).select(self.key, "last_change_seq", "op", *compared)
+        return self._newer_than(stored, feed)
 
     def commit(self, pending: DataFrame, feed: DataFrame) -> None:
         """Store a batch's pending rows and quarantine its invalid changes."""
@@ -61,7 +65,7 @@ class Replica:
         stored_seq = F.col("stored.last_change_seq")
         return (
             winning_rows(feed, self.table)
-            .drop("fields")
+            .drop("payload")
             .join(stored.select(self.key, F.struct("*").alias("stored")), self.key, "left")
             .where(stored_seq.isNull() | (stored_seq < F.col("last_change_seq")))
         )

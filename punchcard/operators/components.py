@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from punchcard.sources.storage import stage
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 100_000
 
 # A value or component shared by very many nodes is spread over this many tasks.
 _SALTS = 1024

@@ -1,5 +1,6 @@
 """What the data checks expect. Pass a changed ``Limits`` to fit another data set."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -77,3 +78,13 @@ class Limits:
     recent_days: int = 90
     churn_days: int = CHURN_DAYS
     min_recent_share: float = 50
+
+    @classmethod
+    def from_json(cls, text: str) -> "Limits":
+        """The defaults, changed by the fields of a JSON object. Dates are in ISO form."""
+        changes = json.loads(text)
+        for name in changes.keys() & {"first_date_by", "last_date_from"}:
+            changes[name] = date.fromisoformat(changes[name])
+        for name in changes.keys() & {"links", "optional_links"}:
+            changes[name] = [Link(*link) for link in changes[name]]
+        return cls(**changes)

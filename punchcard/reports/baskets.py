@@ -7,7 +7,7 @@ from punchcard.functions.arithmetic import total
 from punchcard.functions.codes import has_status, is_purchase, is_sold_line
 from punchcard.functions.money import money_mean
 from punchcard.operators.cooccurrence import item_counts, pair_counts
-from punchcard.operators.relational import at_levels, having_match
+from punchcard.operators.relational import having_match
 from punchcard.sources.storage import stage
 from punchcard.sources.tables import Source, open_tables
 
@@ -21,24 +21,26 @@ def basket_profile(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("redeemed_transaction_id").alias("transaction_id"))
         .agg(F.count("*").alias("coupons"))
     )
-    baskets = (
-        tables["member_transactions"]
-        .where(is_purchase())
-        .select("transaction_id", "item_count", "total")
+    labels = (
+        F.collect_set(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("label")))
+        for name in ("category", "brand")
     )
-    lines = (
+    contents = (
         tables["transaction_items"]
         .where(is_sold_line())
         .select("transaction_id", "sku")
-        .join(baskets, "transaction_id")
-        .join(tables["sku_reference"].select("sku", "category", "brand"), "sku")
+        .join(tables["sku_reference"], "sku")
+        .groupBy("transaction_id")
+        # No more than the catalogue has categories and brands, however many lines there are.
+        .agg(F.concat(*labels).alias("labels"))
     )
     return (
-        at_levels(lines, {"category": ["category"], "brand": ["brand"]})
-        .select(*baskets.columns, "level", F.coalesce("category", "brand").alias("label"))
-        .distinct()
+        tables["member_transactions"]
+        .where(is_purchase())
+        .join(contents, "transaction_id")
         .join(coupons, "transaction_id", "left")
-        .groupBy(F.col("level").alias("dimension"), "label")
+        .select("item_count", "total", "coupons", F.inline("labels"))
+        .groupBy("dimension", "label")
         .agg(
             F.count("*").alias("baskets"),
             F.avg("item_count").alias("avg_basket_size"),

@@ -42,14 +42,16 @@ def category_brand_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         tables["transaction_items"]
         .drop("category")
         .join(tables["member_transactions"].select("transaction_id", "member_id"), "transaction_id")
-        .join(active.select("member_id", F.lit(True).alias("is_active")), "member_id", "left")
         .join(products, "sku")
+        .groupBy("member_id", "category", "brand")
+        .agg(*line_totals(), F.bool_or(is_sold_line() & F.isnotnull("member_id")).alias("bought"))
+        .join(active.select("member_id", F.lit(True).alias("is_active")), "member_id", "left")
     )
     bought = F.col("bought")
     sales = (
         at_levels(by_member, levels)
         .groupBy(*node, "member_id", "is_active")
-        .agg(*line_totals(), F.bool_or(is_sold_line() & F.isnotnull("member_id")).alias("bought"))
+        .agg(*summed(*LINE_TOTALS), F.bool_or(bought).alias("bought"))
     )
     revenue = from_cents("revenue_cents")
     parent = only("category", F.col("level") == "category_brand")
@@ -220,7 +222,10 @@ def product_ratings(spark: SparkSession, source: Source, ratings: DataFrame) ->
 def _sold_lines(tables: Tables, start: date, months: int) -> DataFrame:
     """Lines that are not returns, of transactions dated in some months, with that date."""
     dated = tables["member_transactions"].where(in_months("transaction_date", start, months))
-    lines = tables["transaction_items"].where(is_sold_line())
+    # Lines carry no date. Ids mostly rise with time, so their range lets the scan skip old files.
+    low, high = dated.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    in_range = F.col("transaction_id").between(F.lit(low), F.lit(high))
+    lines = tables["transaction_items"].where(is_sold_line() & in_range)
     return lines.join(dated.select("transaction_id", "transaction_date"), "transaction_id")
 
 

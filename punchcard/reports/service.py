@@ -1,6 +1,7 @@
 """What customer service does, and to whose accounts."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from punchcard.functions.arithmetic import only, pooled, share, total
 from punchcard.functions.codes import is_activity
 from punchcard.functions.dates import month_of, shift_months
-from punchcard.functions.json_fields import json_object, typed
+from punchcard.functions.json_fields import json_fields, typed
 from punchcard.operators.ordered import previous, row_number, scan
 from punchcard.operators.relational import at_levels
 from punchcard.programme import AS_OF
@@ -86,21 +87,21 @@ def activity_reasons(spark: SparkSession, source: Source) -> DataFrame:
 
     Details that are not a JSON object are counted as not ``readable``.
     """
-
-    def text(*names: str) -> Column:
-        return F.coalesce(*(typed(F.col("fields")[name], STRING) for name in names))
-
+    # The fields that fill each column; the first that holds a string is taken.
+    sources = {
+        "action": ["action"],
+        "reason": ["reason"],
+        "from_value": ["from_status", "from_tier"],
+        "to_value": ["to_status", "to_tier"],
+    }
+    texts = (
+        F.coalesce(*(typed(F.col("fields")[name], STRING) for name in names)).alias(column)
+        for column, names in sources.items()
+    )
     return (
         open_tables(spark, source)["csr_activities"]
-        .select("activity_type", json_object("details").alias("fields"))
-        .groupBy(
-            "activity_type",
-            F.isnotnull("fields").alias("readable"),
-            text("action").alias("action"),
-            text("reason").alias("reason"),
-            text("from_status", "from_tier").alias("from_value"),
-            text("to_status", "to_tier").alias("to_value"),
-        )
+        .withColumn("fields", json_fields("details", chain(*sources.values())))
+        .groupBy("activity_type", F.isnotnull("fields").alias("readable"), *texts)
         .agg(F.count("*").alias("activity_count"))
         .withColumn("share_pct", share("activity_count", "activity_type"))
     )

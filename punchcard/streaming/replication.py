@@ -13,6 +13,8 @@ from punchcard.sources.tables import Source, open_tables
 from punchcard.streaming.run import run_streams
 from punchcard.summaries import summed
 
+_REVENUE_COLUMNS = ("store_id", "transaction_date", "transaction_type", "total")
+
 
 def mirror_transactions(
     spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
@@ -65,7 +67,8 @@ class MonthlyRevenue:
     def merge(self, feed: DataFrame) -> None:
         """Apply a batch of the change feed."""
         version = self.replica.rows.version()
-        pending = save(self.replica.pending(feed), child(self.folder, "pending"))
+        pending = self.replica.pending(feed, *_REVENUE_COLUMNS)
+        pending = save(pending, child(self.folder, "pending"))
         exists = F.col("op") != "delete"
         self._store(
             version + 1,
