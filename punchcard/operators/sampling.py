@@ -37,8 +37,8 @@ def sample_by_month(
     """Keep each dated row with the odds of its month's weight to the largest of the twelve."""
     if len(weights) != 12:
         raise ValueError("give one weight per month, January first")
-    rates = F.lit([weight / max(weights) for weight in weights])
-    return rows.where(uniform(seed, "monthly sample", key) < F.element_at(rates, F.month(day)))
+    rates = {month: weight / max(weights) for month, weight in enumerate(weights, 1)}
+    return rows.where(uniform(seed, "monthly sample", key) < look_up(F.month(day), rates, 0.0))
 
 
 def draw_with_replacement(
