@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from punchcard.jobs import all_jobs
 from punchcard.quality.limits import Limits
 from punchcard.session import build_session
-from punchcard.sources.storage import Target, save
+from punchcard.sources.storage import Target
 from punchcard.sources.tables import Source
 
 
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = {n: _value(spark, text, parameters[n].annotation) for n, text in options.items()}
     result = job(spark, source, **values)
     if output:
-        save(result, output)
+        result.write.parquet(output)
     else:
         result.show(shown, truncate=60)
 
@@ -42,7 +42,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("source", help="folder that holds the tables")
-        command.add_argument("--output", help="write the result here instead of showing it")
+        command.add_argument("--output", help="write the result to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to show")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(

@@ -19,6 +19,7 @@ from punchcard.operators.relational import (
     Levels,
     at_levels,
     left_join_groups,
+    side_by_side,
     union_all,
     with_blank_row,
 )
@@ -145,7 +146,7 @@ def evaluate(
     if not complete:
         raise ValueError(f"none of the measures can be grouped by all of {list(groups)}")
 
-    rows = _side_by_side(complete, list(groups), subtotals)
+    rows = _all_groups(complete, list(groups), subtotals)
     for figures in partial:
         rows = left_join_groups(rows, figures, [c for c in figures.columns if c in rows.columns])
     return rows.select(
@@ -198,7 +199,7 @@ def _aggregate(
     rows = _with_fields(tables, table, rows, fields, where).select(
         *(F.col(field.label).alias(alias) for alias, field in reached.items()),
         *([per.label] if per else []),
-        *(only(n, F.col(p.only_if.label) if p.only_if else None).alias(n) for p, n in parts.items()),
+        *(only(n, p.only_if and F.col(p.only_if.label)).alias(n) for p, n in parts.items()),
     )
 
     if len(levels) > 2 and per == Field(table, "member_id"):
@@ -240,13 +241,10 @@ def _with_fields(
     return rows
 
 
-def _side_by_side(results: list[DataFrame], groups: list[str], levels: Levels) -> DataFrame:
+def _all_groups(results: list[DataFrame], groups: list[str], levels: Levels) -> DataFrame:
     """One row for each group of any result, and for each grand total even without input."""
-    totals = [level for level, columns in levels.items() if not columns]
-    if len(results) == 1 and not totals:
-        return results[0]
     rows = union_all(results)
+    totals = [level for level, columns in levels.items() if not columns]
     for level in totals:
         rows = with_blank_row(rows, level=level)
-    figures = [name for name in rows.columns if name not in ("level", *groups)]
-    return rows.groupBy("level", *groups).agg(*(F.max(name).alias(name) for name in figures))
+    return side_by_side([rows], ["level", *groups]) if totals or len(results) > 1 else rows

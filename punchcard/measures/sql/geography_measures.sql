@@ -4,7 +4,8 @@ WITH placed AS (
     FROM stores FULL JOIN member_transactions ON stores.store_id = member_transactions.store_id
 )
 SELECT CASE grouping(region, state, city, store_id)
-           WHEN 0 THEN 'store' WHEN 1 THEN 'city' WHEN 3 THEN 'state' WHEN 7 THEN 'region' ELSE 'all'
+           WHEN 0 THEN 'store' WHEN 1 THEN 'city' WHEN 3 THEN 'state' WHEN 7 THEN 'region'
+               ELSE 'all'
        END AS level,
        region, state, city, store_id,
        count(DISTINCT store_id) AS total_stores,

@@ -22,6 +22,7 @@ SELECT CASE grouping(category, subcategory, brand, sku)
        count(DISTINCT sold_sku) AS unique_skus_sold,
        coalesce(sum(quantity) FILTER (NOT is_return), 0)::BIGINT AS units_sold,
        coalesce(sum(amount) FILTER (NOT is_return), 0)::DOUBLE AS line_revenue,
-       coalesce(sum(amount) FILTER (NOT is_return AND is_bonus_eligible), 0)::DOUBLE AS bonus_revenue
+       coalesce(sum(amount) FILTER (NOT is_return AND is_bonus_eligible), 0)::DOUBLE
+           AS bonus_revenue
 FROM stacked
 GROUP BY ROLLUP (category, subcategory, brand, sku)

@@ -46,7 +46,7 @@ def schema_drift(spark: SparkSession, source: Source, target: Target = None) ->
     added = dict(zip(MIRRORED_TABLES, found))
     evolved = {table: _evolved(tables, table, columns) for table, columns in added.items()}
     replicas = write_tables(tables, output_folder(spark, target, "schema_drift"), evolved)
-    reports = (_fill_report(replicas, table, columns) for table, columns in added.items() if columns)
+    reports = (_fill_report(replicas, table, added[table]) for table in added if added[table])
     return union_all([literal_table(spark, [], _REPORT), *reports])
 
 
@@ -63,8 +63,9 @@ def new_columns(feed: DataFrame, table: str) -> list[NewColumn]:
         .where(~F.col("key").isin(SCHEMAS[table].names))
         .select("key", "change_seq", only(kind, kind != "null").alias("kind"))
         .groupBy("key")
-        .agg(F.min("change_seq").alias("first"), F.count_distinct("change_seq"), F.collect_set("kind"))
-        .orderBy("first", "key")
+        .agg(F.min("change_seq"), F.count_distinct("change_seq"), F.collect_set("kind"))
+        .toDF("name", "first", "count", "kinds")
+        .orderBy("first", "name")
         .take(MAX_NEW_COLUMNS + 1)
     )
     if len(fields) > MAX_NEW_COLUMNS:

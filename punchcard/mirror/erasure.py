@@ -49,8 +49,8 @@ def member_erasure(spark: SparkSession, source: Source, target: Target = None) -
     }
     copies = write_tables(tables, folder, cleaned)
 
-    left_over = {name: having_match(copies[name], ids, *ids.columns) for name, ids in erased.items()}
-    if unclean := row_counts(left_over, "table_name").where("row_count > 0").collect():
+    left = {name: having_match(copies[name], ids, *ids.columns) for name, ids in erased.items()}
+    if unclean := row_counts(left, "table_name").where("row_count > 0").collect():
         raise RuntimeError(f"erased members remain in {[row.table_name for row in unclean]}")
 
     before = row_counts({name: tables[name] for name in erased}, "table_name")

@@ -31,7 +31,8 @@ def winning_rows(feed: DataFrame, table: str) -> DataFrame:
     """
     schema = SCHEMAS[table]
     ids = [name for name in schema.names if name in _ID_COLUMNS]
-    values = {f.name: typed(F.col("fields")[f.name], f.dataType) for f in schema if f.name not in ids}
+    in_payload = [field for field in schema if field.name not in ids]
+    values = {f.name: typed(F.col("fields")[f.name], f.dataType) for f in in_payload}
     changes = valid_changes(feed, table).select(*ids, "op", "change_seq", "payload")
     return (
         latest_changes(changes, primary_key(table), "change_seq")

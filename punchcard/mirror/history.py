@@ -53,9 +53,10 @@ def member_tier_history(spark: SparkSession, source: Source, target: Target = No
 
     state = F.struct("exists", "tier")
     in_order = (["member_id"], [F.asc_nulls_first("change_seq")])
-    turns = scan(events, *in_order, before=previous(state)).where(~state.eqNullSafe(F.col("before")))
+    events = scan(events, *in_order, before=previous(state))
+    turns = events.where(~F.equal_null(state, "before")).drop("before")
     periods = scan(
-        turns.drop("before"),
+        turns,
         *in_order,
         period_no=running_sum(F.col("exists").cast("int")),
         valid_to=following("valid_from"),

@@ -11,6 +11,7 @@ SELECT member_id,
            "first_name": "VARCHAR", "last_name": "VARCHAR", "email": "VARCHAR", "phone": "VARCHAR",
            "enrollment_date": "DATE", "enrollment_source": "VARCHAR", "member_status": "VARCHAR",
            "tier": "VARCHAR", "opt_in_email": "BOOLEAN", "opt_in_sms": "BOOLEAN",
-           "diy_account_id": "VARCHAR", "created_at": "TIMESTAMPTZ", "updated_at": "TIMESTAMPTZ"}')),
+           "diy_account_id": "VARCHAR", "created_at": "TIMESTAMPTZ",
+                  "updated_at": "TIMESTAMPTZ"}')),
        change_seq
 FROM winners WHERE op <> 'delete'

@@ -12,21 +12,15 @@ from pyspark.sql import functions as F
 from punchcard.functions.arithmetic import only, or_zero
 from punchcard.functions.dates import days_since
 from punchcard.models.persistence import saved_copy
-from punchcard.operators.relational import union_all
+from punchcard.operators.relational import having_match, union_all
 from punchcard.programme import AS_OF, CHURN_DAYS
 from punchcard.sources.literals import literal_table
 from punchcard.sources.storage import Target, child, output_folder, save, stage
 from punchcard.sources.tables import Source, Tables, open_tables
 
-FEATURES = (
-    "log_idle",
-    "log_idle_squared",
-    "log_recent_visits",
-    "log_visits",
-    "log_history_days",
-    "log_missed_visits",
-    "log_tenure",
-)
+# Lifetime figures such as tenure or total visits are left out. They keep growing as the programme
+# ages, so a model trained on an earlier date underestimates churn at a later one.
+FEATURES = ("log_idle", "log_idle_squared", "log_recent_visits")
 
 
 def churn_prediction(
@@ -44,21 +38,24 @@ def churn_prediction(
     ``as_of`` one horizon ahead. Writes the ``model``, the ``scores`` and their ``quality``.
     """
     folder = output_folder(spark, target, "churn_prediction")
-    cutoff = as_of - timedelta(days=horizon_days)
-    earlier = {cutoff - timedelta(days=days) for days in (horizon_days, max(horizon_days, 365))}
-    periods = [(cutoff, date.max), *((day, day + timedelta(days=horizon_days)) for day in earlier)]
+    horizon = timedelta(days=horizon_days)
+    cutoff = as_of - horizon
+    earlier = sorted({cutoff - horizon, cutoff - max(horizon, timedelta(days=365))})
+    periods = [(cutoff, date.max), *((day, day + horizon) for day in earlier)]
     histories = stage(member_histories(open_tables(spark, source), periods))
 
     model = saved_copy(train_churn_model(histories.where(F.col("cutoff") < cutoff)), folder)
     scores = model.transform(histories.where(F.col("cutoff") == cutoff))
-    scores = scores.select("member_id", "idle_days", "churned", "churn_probability")
+    # The last digits depend on the order in which tasks finish.
+    probability = F.round("churn_probability", 8).alias("churn_probability")
+    scores = scores.select("member_id", "idle_days", "churned", probability)
     scores = save(scores, child(folder, "scores"))
     save(ranking_quality(scores), child(folder, "quality"))
     return scores
 
 
 def member_histories(tables: Tables, periods: Sequence[tuple[date, date]]) -> DataFrame:
-    """Each member's features at the ``cutoff`` that opens each period, and whether they ``churned``.
+    """Members' features at the ``cutoff`` that opens each period, and whether they ``churned``.
 
     A member churned if they have no transaction from the cutoff until before the period's end.
     Those who had not yet shopped are left out. All periods share one pass over the transactions.
@@ -70,36 +67,21 @@ def member_histories(tables: Tables, periods: Sequence[tuple[date, date]]) -> Da
         return F.struct(
             F.lit(cutoff).alias("cutoff"),
             days_since(F.max(only(day, before)), cutoff).alias("idle_days"),
-            days_since(F.min(only(day, before)), cutoff).alias("history_days"),
-            F.count_if(before).alias("visits"),
             F.count_if(before & (day >= cutoff - timedelta(days=365))).alias("recent_visits"),
             (F.count_if(~before & (day < end)) == 0).alias("churned"),
         )
 
-    idle = F.col("idle_days")
-    # How many visits the member would have made while idle, at their own earlier pace.
-    missed_visits = idle * F.col("visits") / (F.col("history_days") - idle + 90)
-    tenure = F.greatest(F.datediff("cutoff", "enrollment_date"), "history_days")
-    return (
+    shoppers = (
         tables["member_transactions"]
         .groupBy("member_id")
         .agg(F.array(*(at(*period) for period in periods)).alias("periods"))
-        .join(tables["loyalty_members"], "member_id")
-        .select("member_id", "enrollment_date", F.inline("periods"))
-        .where(idle.isNotNull())
-        .select(
-            "member_id",
-            "cutoff",
-            "idle_days",
-            "churned",
-            F.log1p(idle).alias("log_idle"),
-            F.pow(F.log1p(idle), 2).alias("log_idle_squared"),
-            F.log1p("recent_visits").alias("log_recent_visits"),
-            F.log1p("visits").alias("log_visits"),
-            F.log1p("history_days").alias("log_history_days"),
-            F.log1p(missed_visits).alias("log_missed_visits"),
-            F.log1p(tenure).alias("log_tenure"),
-        )
+    )
+    log_idle = F.log1p("idle_days")
+    return (
+        having_match(shoppers, tables["loyalty_members"], "member_id")
+        .select("member_id", F.inline("periods"))
+        .where(F.isnotnull("idle_days"))
+        .withColumns(dict(zip(FEATURES, (log_idle, log_idle**2, F.log1p("recent_visits")))))
     )
 
 
@@ -121,7 +103,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
     Members are counted per score, probabilities to four decimals, so only those counts are sorted.
     """
-    predictors = scores.select("churned", F.round("churn_probability", 4).alias("model"), "idle_days")
+    predictors = scores.withColumn("model", F.round("churn_probability", 4))
     lower_scores = Window.partitionBy("predictor").orderBy("score")
     churned, stayed = F.col("churned"), F.col("stayed")
     outranked = or_zero(F.sum(stayed).over(lower_scores)) - stayed / 2

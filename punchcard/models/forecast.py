@@ -55,7 +55,7 @@ def revenue_forecast(
 
 
 def seasonal_forecast(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Weekly revenue from ``start`` until before ``end``, from ``cents`` per ``region`` and ``day``.
+    """Weekly revenue from ``start`` up to ``end``, given ``cents`` per ``region`` and ``day``.
 
     A day's forecast is its region's level times its month's index. The index says how days of that
     month compared with the mean of their year; it is shared by all regions, which steadies it. The

@@ -16,7 +16,7 @@ from punchcard.sources.storage import stage
 from punchcard.sources.tables import Source, Tables, open_tables
 from punchcard.summaries import coupons_with_baskets
 
-# Each signal counts suspicious events, and is judged against the occasions for them.
+# Each signal counts suspicious events, and is set against the occasions for them.
 SIGNALS = {
     "returns": "transactions",
     "points_credits": "ledger_entries",
@@ -61,7 +61,7 @@ def fraud_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     look, not a finding.
     """
     counts = stage(_signal_counts(open_tables(spark, source)))
-    rates = F.struct(*(ratio(F.sum(s), F.sum(occasions)).alias(s) for s, occasions in SIGNALS.items()))
+    rates = F.struct(*(ratio(F.sum(s), F.sum(SIGNALS[s])).alias(s) for s in SIGNALS))
     excess = {
         signal: _excess(F.col(signal), F.col(occasions) * F.col("rates")[signal])
         for signal, occasions in SIGNALS.items()

@@ -18,7 +18,8 @@ from punchcard.sources.literals import literal_table
 from punchcard.sources.storage import Target, child, output_folder, save
 from punchcard.sources.tables import Source, open_tables
 
-_HASH_BUCKETS = 1 << 16
+# Terms are hashed into this many features, so the model has one size for any log.
+_BUCKETS = 1 << 16
 
 
 def question_router_model(
@@ -54,13 +55,10 @@ def train_router(examples: DataFrame) -> PipelineModel:
     # A blank example of each domain keeps all of them in the model, however few labels there are.
     blanks = literal_table(examples.sparkSession, zip(DOMAINS), "label string")
     domain_no = look_up("label", {domain: float(n) for n, domain in enumerate(DOMAINS)})
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
-            NaiveBayes(labelCol="domain_no", smoothing=0.05),
-        ]
-    )
-    return pipeline.fit(_with_terms(union_all([examples, blanks])).withColumn("domain_no", domain_no))
+    training = _with_terms(union_all([examples, blanks])).withColumn("domain_no", domain_no)
+    hashing = HashingTF(numFeatures=_BUCKETS, binary=True, inputCol="terms", outputCol="features")
+    classifier = NaiveBayes(labelCol="domain_no", smoothing=0.05)
+    return Pipeline(stages=[hashing, classifier]).fit(training)
 
 
 def predict_domains(model: PipelineModel, questions: DataFrame) -> DataFrame:

@@ -15,6 +15,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def side_by_side(results: Iterable[DataFrame], groups: Sequence[str] = ()) -> DataFrame:
+    """One row for each group of any of the results, with the figures of all of them.
+
+    This is a full outer join in which null is a group like any other, and which needs no groups.
+    """
+    rows = union_all(results)
+    figures = [name for name in rows.columns if name not in groups]
+    return rows.groupBy(*groups).agg(*(F.max(name).alias(name) for name in figures))
+
+
 def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Each frame's name, in the column ``label``, and its ``row_count``."""
     return union_all(

@@ -63,7 +63,8 @@ def draw_with_replacement(
     odds = {w: w * size for w, size in sizes.items()} or {1.0: 1}
 
     drawn_class = weighted_choice(uniform(seed, "class", *draw_key), odds)
-    place = integer_between(uniform(seed, "place", *draw_key), F.lit(1), look_up("_weight", sizes, 0))
+    class_size = look_up("_weight", sizes, 0)
+    place = integer_between(uniform(seed, "place", *draw_key), F.lit(1), class_size)
     return (
         draws.withColumn("_weight", drawn_class)
         .withColumn("_place", place)

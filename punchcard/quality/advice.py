@@ -17,7 +17,7 @@ DEFAULT_ADVICE = Advice(
 
 ADVICE = {
     "row_counts": Advice(
-        "An extract is missing, stopped early or ran twice, or the business has outgrown the range.",
+        "An extract is missing, stopped early or ran twice, or the business outgrew the range.",
         "Reconcile the listed tables with the source; if they agree, update the expected ranges.",
     ),
     "date_range": Advice(

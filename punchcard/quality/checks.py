@@ -63,7 +63,9 @@ def null_rate_checks(
     return nulls.withColumn("status", passes(F.col("null_pct") <= limits.max_null_share, "WARN"))
 
 
-def mix_checks(spark: SparkSession, source: Source, *, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def mix_checks(
+    spark: SparkSession, source: Source, *, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Whether tiers, channels, returns and coupon outcomes occur in believable proportions."""
     tables = open_tables(spark, source)
     tiers = tables["loyalty_members"].groupBy("tier").agg(F.count("*").alias("members"))

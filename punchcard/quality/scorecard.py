@@ -49,7 +49,7 @@ def check_results(found: Tables, folder: str, limits: Limits, as_of: date) -> Da
     seen = save_all(
         folder,
         tiers=profiles.tier_behaviour(tables, limits, as_of),
-        orphans=checks.foreign_key_checks(spark, tables, limits=limits),
+        links=checks.foreign_key_checks(spark, tables, limits=limits),
         census=checks.census_checks(spark, found, limits=limits),
         nulls=checks.null_rate_checks(spark, tables, limits=limits),
         sales=profiles.sales_profile(tables),
@@ -65,7 +65,7 @@ def check_results(found: Tables, folder: str, limits: Limits, as_of: date) -> Da
         "Census": [
             _worst_of("row_counts", seen["census"].where(~is_span), "subject", "row_count"),
             _worst_of("date_range", seen["census"].where(is_span), "first_date", "last_date"),
-            _worst_of("foreign_keys", seen["orphans"], "child_table", "child_column", "orphan_rows"),
+            _worst_of("foreign_keys", seen["links"], "child_table", "child_column", "orphan_rows"),
             _worst_of("null_rates", seen["nulls"], "table_name", "column_name", "null_count"),
         ],
         "Distributions": [

@@ -1,7 +1,8 @@
 -- Percentages are in tenths, rounded half up.
 WITH sold AS (
     SELECT coalesce(sum(round(line_total * 100)::BIGINT), 0) AS cents, sum(cents) OVER () AS whole,
-           if(whole = 0, 0, sign(cents * whole) * ((2000 * abs(cents) + abs(whole)) // abs(2 * whole)))
+           if(whole = 0, 0,
+                  sign(cents * whole) * ((2000 * abs(cents) + abs(whole)) // abs(2 * whole)))
                AS share
     FROM transaction_items WHERE NOT is_return GROUP BY category
 ), category_returns AS (
@@ -19,11 +20,13 @@ WITH sold AS (
            figure BETWEEN 30 AND 85 AND max(share) - min(share) > 30
     FROM sold
     UNION ALL
-    SELECT 'category_return_variance', coalesce(max(share) - min(share), 0) / 10 AS figure, figure > 1
+    SELECT 'category_return_variance', coalesce(max(share) - min(share), 0) / 10 AS figure,
+           figure > 1
     FROM category_returns
     UNION ALL
     SELECT 'regional_variance',
-           coalesce(100 * (max(cents) - min(cents)) / nullif(avg(cents), 0), 0) AS figure, figure > 5
+           coalesce(100 * (max(cents) - min(cents)) / nullif(avg(cents), 0), 0) AS figure,
+                  figure > 5
     FROM regions
     UNION ALL
     SELECT 'store_return_outliers',

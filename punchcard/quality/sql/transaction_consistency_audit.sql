@@ -6,7 +6,8 @@ WITH lines AS (
     FROM member_transactions sale
     JOIN member_points entry ON reference_id = transaction_id::VARCHAR AND activity_type = 'earn'
 )
-SELECT transaction_id, 'no_lines' AS issue FROM member_transactions ANTI JOIN lines USING (transaction_id)
+SELECT transaction_id, 'no_lines' AS issue
+FROM member_transactions ANTI JOIN lines USING (transaction_id)
 UNION ALL
 SELECT transaction_id, 'line_count' FROM member_transactions JOIN lines USING (transaction_id)
 WHERE found <> item_count

@@ -167,7 +167,7 @@ def tier_behaviour(tiers: DataFrame, limits: Limits) -> DataFrame:
         only(redemption, F.col("coupons_issued") > 0).alias("redemption"),
     )
     spends = [or_zero(_of_tier(tier, "spend")) for tier in TIERS]
-    flat_steps = [((0 < higher) & (higher <= lower)).cast("int") for lower, higher in pairwise(spends)]
+    flat_steps = [((above > 0) & (above <= below)).cast("int") for below, above in pairwise(spends)]
     entry_visits = F.coalesce(_of_tier(ENTRY_TIER, "tenths"), F.lit(10))
     opt_in_lead = or_zero(_of_tier(TOP_TIER, "opt_in")) - or_zero(_of_tier(ENTRY_TIER, "opt_in"))
     figures = rates.agg(

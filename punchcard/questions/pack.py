@@ -25,7 +25,7 @@ _SHARED_VIEWS = (
 def answer(
     spark: SparkSession, question: str | Question, *, as_of: date = AS_OF, **parameters: object
 ) -> DataFrame:
-    """The answer to a question, given by name or in full, from the views published in the session."""
+    """The answer to a question, given by name or in full, from the session's published views."""
     asked = QUESTIONS[question] if isinstance(question, str) else question
     if unknown := parameters.keys() - asked.defaults.keys():
         raise ValueError(f"unknown parameters {sorted(unknown)}; it has {sorted(asked.defaults)}")
@@ -47,9 +47,8 @@ def business_question_pack(
     publish_views(spark, source, as_of=as_of, materialised=_SHARED_VIEWS)
     answers = {name: answer(spark, asked, as_of=as_of) for name, asked in questions.items()}
     saved = save_all(output_folder(spark, target, "business_questions"), **answers)
-    return row_counts(saved, "question").select(
-        "question",
-        look_up("question", {name: asked.title for name, asked in questions.items()}).alias("title"),
-        "row_count",
-        look_up("question", {n: ",".join(rows.columns) for n, rows in saved.items()}).alias("columns"),
+    titles = {name: asked.title for name, asked in questions.items()}
+    headers = {name: ",".join(rows.columns) for name, rows in saved.items()}
+    return row_counts(saved, "question").withColumns(
+        {"title": look_up("question", titles), "columns": look_up("question", headers)}
     )

@@ -9,6 +9,7 @@ from punchcard.functions.arithmetic import only, percent, pooled, precise_ratio,
 from punchcard.functions.codes import band_counts, has_status, is_purchase, look_up
 from punchcard.functions.dates import month_of
 from punchcard.functions.money import money_mean, money_total
+from punchcard.operators.ordered import top_per_group
 from punchcard.operators.relational import at_levels, left_join_groups
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, Tables, open_tables
@@ -157,18 +158,11 @@ def rewards_by_tier(spark: SparkSession, source: Source) -> DataFrame:
 
     Anonymous coupons and those of unknown members fall in the null tier.
     """
-    tables = open_tables(spark, source)
-    rules = (
-        tables["coupons"]
-        .join(tables["loyalty_members"].select("member_id", "tier"), "member_id", "left")
-        .groupBy("tier", "coupon_rule_id")
-        .agg(*funnel_counts())
-    )
     redeemed = F.col("redeemed")
     most_redeemed = F.min(only(F.struct(-redeemed, "rule_id", "redeemed"), redeemed > 0))
     in_tier = Window.partitionBy("tier").orderBy(redeemed.desc())
     return (
-        with_rule(rules, tables, "campaign_name")
+        _funnel_by_tier_and_rule(open_tables(spark, source))
         .groupBy("tier", "campaign_name")
         .agg(*summed("issued", "redeemed"), most_redeemed.alias("top"))
         .select(
@@ -184,6 +178,14 @@ def rewards_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def popular_rewards_by_tier(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:
+    """The ``n`` rules that each tier has redeemed most, across all campaigns."""
+    rules = _funnel_by_tier_and_rule(open_tables(spark, source)).where(F.col("redeemed") > 0)
+    return top_per_group(rules, ["tier"], [F.desc("redeemed"), "rule_id"], n).select(
+        "tier", "place", "rule_id", "rule_name", "campaign_name", "issued", "redeemed"
+    )
+
+
 def coupon_liability(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """What unexpired, unused coupons could still cost per discount type, and when they expire.
 
@@ -241,6 +243,16 @@ def _funnel_by(tables: Tables, *groups: Column) -> DataFrame:
     )
 
 
+def _funnel_by_tier_and_rule(tables: Tables) -> DataFrame:
+    funnels = (
+        tables["coupons"]
+        .join(tables["loyalty_members"].select("member_id", "tier"), "member_id", "left")
+        .groupBy("tier", "coupon_rule_id")
+        .agg(*funnel_counts())
+    )
+    return with_rule(funnels, tables, "rule_name", "campaign_name")
+
+
 def _campaign_costs(tables: Tables) -> DataFrame:
     """Per campaign with coupons: its dates, and as exact decimals its spend and revenue."""
     discount = only(coupon_discount(), F.isnotnull("basket_id"))

@@ -10,7 +10,7 @@ from punchcard.functions.arithmetic import only, ratio, total
 from punchcard.functions.codes import band_counts, is_active_member, is_activity, is_purchase
 from punchcard.functions.dates import in_year, shift_months
 from punchcard.functions.money import from_cents, money_mean, money_total
-from punchcard.operators.relational import having_match, union_all, with_blank_row
+from punchcard.operators.relational import having_match, side_by_side, union_all, with_blank_row
 from punchcard.programme import AS_OF
 from punchcard.sources.storage import Target, save_result, stage
 from punchcard.sources.tables import Source, open_tables
@@ -152,8 +152,7 @@ def operations_report(
         *summed("points_issued", "redeemed", "points_float"),
         *band_counts("points_float", bands, "balance_over_1000"),
     )
-    stacked = union_all([sales, service, points])
-    return stacked.agg(*summed(*stacked.columns)).select(
+    return side_by_side([sales, service, points]).select(
         "transaction_count",
         "transaction_value",
         ratio("transaction_value", "transaction_count").alias("avg_value"),

@@ -121,6 +121,19 @@ def sku_concentration(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def top_products(
+    spark: SparkSession, source: Source, *, metric: str = "revenue", n: int = 15
+) -> DataFrame:
+    """The ``n`` products with the most 'revenue', 'units_sold' or 'units_returned', best first."""
+    return (
+        product_sales(open_tables(spark, source))
+        .withColumn("revenue", from_cents("revenue_cents"))
+        .select("sku", "product_name", "category", "units_sold", "units_returned", "revenue")
+        .orderBy(F.desc(metric), "sku")
+        .limit(n)
+    )
+
+
 def product_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The product report's cards: products, units, revenue, its mean and the top quartile."""
     revenue = from_cents(total("revenue_cents"))

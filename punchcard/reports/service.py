@@ -3,15 +3,15 @@
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only, pooled, share, total
+from punchcard.functions.arithmetic import only, percent, pooled, share, total
 from punchcard.functions.codes import is_activity
 from punchcard.functions.dates import month_of, shift_months
 from punchcard.functions.json_fields import json_fields, typed
-from punchcard.operators.ordered import previous, row_number, scan
-from punchcard.operators.relational import at_levels
+from punchcard.operators.ordered import previous, row_number, scan, top_per_group
+from punchcard.operators.relational import at_levels, left_join_groups
 from punchcard.programme import AS_OF
 from punchcard.sources.schemas import STRING
 from punchcard.sources.tables import Source, open_tables
@@ -82,6 +82,16 @@ def service_activity_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def most_serviced_members(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
+    """For each activity type, the ``n`` members who had the most of it."""
+    counts = (
+        audit_trail(spark, source)
+        .groupBy("activity_type", "member_id", "member_name")
+        .agg(F.count("*").alias("activity_count"))
+    )
+    return top_per_group(counts, ["activity_type"], [F.desc("activity_count"), "member_id"], n)
+
+
 def activity_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """How often each action, reason and from-to change is recorded, per activity type.
 
@@ -98,12 +108,18 @@ def activity_reasons(spark: SparkSession, source: Source) -> DataFrame:
         F.coalesce(*(typed(F.col("fields")[name], STRING) for name in names)).alias(column)
         for column, names in sources.items()
     )
-    return (
+    counts = (
         open_tables(spark, source)["csr_activities"]
         .withColumn("fields", json_fields("details", chain(*sources.values())))
         .groupBy("activity_type", F.isnotnull("fields").alias("readable"), *texts)
         .agg(F.count("*").alias("activity_count"))
-        .withColumn("share_pct", share("activity_count", "activity_type"))
+    )
+    # Reasons are free text, so a type may have too many rows for a window.
+    of_type = counts.groupBy("activity_type").agg(F.sum("activity_count").alias("of_type"))
+    return (
+        left_join_groups(counts, of_type, ["activity_type"])
+        .withColumn("share_pct", percent("activity_count", "of_type"))
+        .drop("of_type")
     )
 
 

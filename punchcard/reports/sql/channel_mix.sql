@@ -1,12 +1,14 @@
 WITH mix AS (
-    SELECT CASE grouping(region, store_id) WHEN 0 THEN 'store' WHEN 1 THEN 'region' ELSE 'network' END
+    SELECT CASE grouping(region, store_id) WHEN 0 THEN 'store' WHEN 1 THEN 'region'
+        ELSE 'network' END
                AS level,
            region, store_id, channel,
            count(*) AS transaction_count,
            count(*) FILTER (transaction_type = 'purchase') AS purchase_count,
            count(total) FILTER (transaction_type = 'purchase') AS priced,
            count(*) FILTER (transaction_type = 'return') AS returned,
-           coalesce(sum(round(total * 100)::BIGINT) FILTER (transaction_type = 'purchase'), 0) AS cents
+           coalesce(sum(round(total * 100)::BIGINT) FILTER (transaction_type = 'purchase'), 0)
+               AS cents
     FROM member_transactions JOIN loyalty_members USING (member_id) JOIN stores USING (store_id)
     GROUP BY channel, ROLLUP (region, store_id)
 )

@@ -21,7 +21,8 @@ WITH sales AS (
            count(*) FILTER (balance BETWEEN 101 AND 500) AS balance_to_500,
            count(*) FILTER (balance BETWEEN 501 AND 1000) AS balance_to_1000,
            count(*) FILTER (balance > 1000) AS balance_over_1000
-    FROM (SELECT first(balance_after ORDER BY point_id DESC) AS balance FROM ledger GROUP BY member_id)
+    FROM (SELECT first(balance_after ORDER BY point_id DESC) AS balance
+    FROM ledger GROUP BY member_id)
 )
 SELECT sales.*, flow.*,
        if(transaction_count = 0, 0, points_issued / transaction_count) AS points_per_transaction,

@@ -23,4 +23,5 @@ WITH sales AS (
            count(DISTINCT member_id) AS unique_members
     FROM sales GROUP BY region
 )
-SELECT * EXCLUDE (store_region) FROM of_sales JOIN of_stores ON region IS NOT DISTINCT FROM store_region
+SELECT * EXCLUDE (store_region)
+FROM of_sales JOIN of_stores ON region IS NOT DISTINCT FROM store_region

@@ -1,7 +1,8 @@
 WITH busy AS (
     SELECT store_id, store_type,
            coalesce(sum(total::DECIMAL(18, 2)) FILTER (transaction_type = 'purchase'), 0) AS paid,
-           coalesce(sum(abs(total)::DECIMAL(18, 2)) FILTER (transaction_type = 'return'), 0) AS repaid,
+           coalesce(sum(abs(total)::DECIMAL(18, 2)) FILTER (transaction_type = 'return'), 0)
+               AS repaid,
            count(*) FILTER (transaction_type = 'purchase') AS bought,
            count(*) FILTER (transaction_type = 'return') AS returned
     FROM stores JOIN member_transactions USING (store_id) GROUP BY ALL HAVING count(*) >= 20

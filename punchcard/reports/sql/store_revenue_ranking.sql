@@ -1,7 +1,8 @@
 WITH sales AS (
     SELECT store_id, store_name, region,
            count(*) FILTER (transaction_type = 'purchase') AS purchase_count,
-           coalesce(sum(round(total * 100)::BIGINT) FILTER (transaction_type = 'purchase'), 0) AS cents,
+           coalesce(sum(round(total * 100)::BIGINT) FILTER (transaction_type = 'purchase'), 0)
+               AS cents,
            count(DISTINCT member_id) AS unique_members,
            avg(item_count) AS avg_basket_size
     FROM stores LEFT JOIN member_transactions USING (store_id) GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT region, isodow(transaction_date)::INT AS weekday, count(*) AS transaction_count,
-           coalesce(sum(round(total * 100)::BIGINT) FILTER (transaction_type = 'purchase'), 0) AS cents
+           coalesce(sum(round(total * 100)::BIGINT) FILTER (transaction_type = 'purchase'), 0)
+               AS cents
     FROM member_transactions JOIN loyalty_members USING (member_id) JOIN stores USING (store_id)
     WHERE transaction_date IS NOT NULL GROUP BY ALL
 )

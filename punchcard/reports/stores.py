@@ -9,7 +9,7 @@ from punchcard.functions.arithmetic import percent, pooled, precise_ratio, ratio
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.dates import in_year
 from punchcard.functions.money import cents_total, from_cents
-from punchcard.operators.relational import left_join_groups
+from punchcard.operators.relational import side_by_side
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import store_sales, summed
@@ -101,7 +101,7 @@ def regional_scorecard(spark: SparkSession, source: Source, *, as_of: date = AS_
         .agg(F.count_distinct("member_id").alias("unique_members"))
     )
     return (
-        left_join_groups(regions, reach, ["region"])
+        side_by_side([regions, reach], ["region"])
         .fillna(0, ["unique_members"])
         .select(
             "region",
@@ -116,3 +116,10 @@ def regional_scorecard(spark: SparkSession, source: Source, *, as_of: date = AS_
             "stores_above_basket",
         )
     )
+
+
+def network_scorecard(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+    """The figures of the :func:`regional_scorecard` for all stores together, in one row."""
+    tables = open_tables(spark, source)
+    as_one_region = tables.replacing(stores=tables["stores"].withColumn("region", F.lit("all")))
+    return regional_scorecard(spark, as_one_region, as_of=as_of).drop("region")

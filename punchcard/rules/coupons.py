@@ -15,7 +15,7 @@ from punchcard.programme import AS_OF, CAMPAIGN_SEASONS, PROGRAMME_START
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.literals import literal_table
 from punchcard.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
-from punchcard.sources.storage import Target, child, output_folder
+from punchcard.sources.storage import Target, child, output_folder, stage
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import coupon_discount, store_sales, summed
 
@@ -57,9 +57,9 @@ def new_coupons(
 ) -> DataFrame:
     """A coupon for every rule and eligible member who does not hold a usable one of it already.
 
-    ``existing`` are all earlier coupons, with their ``rule_id`` and whether each ``is_held``. What a
-    member holds is attached before the members fan out to the rules, so the far more numerous
-    coupons are never shuffled.
+    ``existing`` are all earlier coupons, with their ``rule_id`` and whether each ``is_held``. What
+    a member holds is attached before the members fan out to the rules, so the far more numerous
+    new coupons need no shuffle.
     """
     held = (
         having_match(existing.where("is_held"), rules, "rule_id")
@@ -109,14 +109,16 @@ def _with_unused_codes(coupons: DataFrame, existing: DataFrame, prefix: str) ->
 
     Should that code be taken, it is padded until it is longer than any taken code it could equal.
     """
-    taken = (
+    # Staging tells Spark how few these are before it decides whether to shuffle the new coupons.
+    taken = stage(
         existing.where(F.col("coupon_code").startswith(prefix))
         .groupBy(F.substring_index("coupon_code", "X", 1).alias("stem"))
         .agg(F.max(F.length("coupon_code")).alias("longest"))
     )
     code = F.coalesce(F.rpad("stem", F.col("longest") + 1, "X"), "stem")
     stem = F.concat_ws("-", F.lit(prefix), "rule_id", "member_id")
-    return coupons.withColumn("stem", stem).join(taken, "stem", "left").withColumn("coupon_code", code)
+    checked = coupons.withColumn("stem", stem).join(taken, "stem", "left")
+    return checked.withColumn("coupon_code", code)
 
 
 def coupon_discount_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,14 +9,21 @@ from pyspark.sql.types import StructType
 from punchcard.sources import storage
 from punchcard.sources.literals import literal_table
 
+# What a folder holds: one upsert, all upserts since the full copy, or a full copy. The names sort
+# in this order, so each supersedes the kinds before it that have the same version.
+_UPSERT, _ALL_UPSERTS, _WHOLE = "upsert", "upserts", "whole"
+
+# The full copy is rewritten once the upserts reach this share of its size.
+_REWRITE_SHARE = 0.2
+
 
 class KeyedTable:
     """A table with a unique, non-null key, kept as a full copy plus the upserts made since.
 
     Every write goes to a new numbered folder and counts only once it is complete, so a failed
-    write leaves the table as it was. An upsert writes just its own rows. After ``max_upserts`` of
-    them, they are folded into a new full copy to keep reads cheap. There must be one writer at a
-    time.
+    write leaves the table as it was. An upsert writes just its own rows. To keep reads cheap, every
+    ``max_upserts`` of them are folded into one, or into a new full copy once they have grown large.
+    There must be one writer at a time.
     """
 
     def __init__(
@@ -52,9 +59,9 @@ class KeyedTable:
         """Store rows, replacing those that have the same keys."""
         live = self._live_parts()
         version = _last_version(live) + 1
-        self._write_part(rows, version, "upsert" if live else "whole")
+        self._write_part(rows, version, _UPSERT if live else _WHOLE)
         if len(live) >= self.max_upserts:
-            self._write_part(self.read(), version, "whole")
+            self._fold_upserts(version)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Like :meth:`upsert`, but without writing rows again that are stored just so."""
@@ -68,19 +75,27 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows as the table's whole content."""
-        self._write_part(rows, self.version() + 1, "whole")
+        self._write_part(rows, self.version() + 1, _WHOLE)
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer use, for the owner's retention policy to remove."""
         names = storage.complete_tables(self.spark, self.folder)
-        return [storage.child(self.folder, name) for name in names[: _last_full_copy(names)]]
+        unused = set(names) - set(_still_in_use(names))
+        return [storage.child(self.folder, name) for name in sorted(unused)]
 
     def _live_parts(self) -> list[str]:
-        names = storage.complete_tables(self.spark, self.folder)
-        return names[_last_full_copy(names) :]
+        return _still_in_use(storage.complete_tables(self.spark, self.folder))
+
+    def _fold_upserts(self, version: int) -> None:
+        live = self._live_parts()
+        sizes = [storage.size_in_bytes(self.spark, storage.child(self.folder, n)) for n in live]
+        if sum(sizes[1:]) >= _REWRITE_SHARE * sizes[0]:
+            self._write_part(self.read(), version, _WHOLE)
+        else:
+            upserts = [self._read_part(name, None) for name in live[1:]]
+            self._write_part(self._newest_rows(upserts), version, _ALL_UPSERTS)
 
     def _write_part(self, rows: DataFrame, version: int, kind: str) -> None:
-        # "whole" sorts after "upsert", so a full copy supersedes the upsert of its own version.
         path = storage.child(self.folder, f"{version:010d}-{kind}")
         storage.save(rows.select(*self.schema.names), path)
 
@@ -103,8 +118,13 @@ class KeyedTable:
         )
 
 
-def _last_full_copy(names: list[str]) -> int:
-    return max((n for n, name in enumerate(names) if name.endswith("-whole")), default=0)
+def _still_in_use(names: list[str]) -> list[str]:
+    """Of sorted folder names, the last full copy and the upserts that a read must apply to it."""
+    live = []
+    for name in names:
+        kept = {_WHOLE: 0, _ALL_UPSERTS: 1, _UPSERT: len(live)}[name.partition("-")[2]]
+        live = [*live[:kept], name]
+    return live
 
 
 def _last_version(names: list[str]) -> int:

@@ -108,6 +108,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def same_place(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two spellings of a path name the same location."""
     located = [_locate(spark, path) for path in (one, other)]

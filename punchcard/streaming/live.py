@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.codes import is_purchase, is_refund
+from punchcard.functions.dates import utc_date
 from punchcard.functions.money import money_total
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.storage import Target, child, output_folder
@@ -40,20 +41,50 @@ def live_sales_by_region(
     transactions = tables.stream("member_transactions")
     totals = daily_sales(transactions, tables["stores"])
     stored = KeyedTable(spark, child(folder, "daily_sales"), totals.schema, totals.columns[:2])
-    undated = transactions.where(F.isnull("transaction_date"))
-    run_streams(
-        folder,
-        every,
-        daily_sales=totals.writeStream.outputMode("complete").foreachBatch(
-            lambda batch, _: stored.replace(batch.repartition(1))
+    undated = transactions.where(F.isnull("transaction_date")).writeStream.format("parquet")
+    writers = {
+        "daily_sales": totals.writeStream.outputMode("complete").foreachBatch(
+            lambda batch, _: stored.replace(batch.hint("rebalance"))
         ),
-        undated_transactions=undated.writeStream.format("parquet").option(
-            "path", child(folder, "undated_transactions")
-        ),
-    )
+        "undated_transactions": undated.option("path", child(folder, "undated_transactions")),
+    }
+    run_streams(folder, every, writers)
     return stored.read()
 
 
+def live_store_postings(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    window: str = "1 day",
+    delay: str = "7 days",
+    every: str | None = None,
+) -> DataFrame:
+    """Keep what each known store posted per tumbling ``window`` in the table ``store_postings``.
+
+    This goes by when a transaction was posted, so it shows tills that fall silent or upload a
+    backlog. Short windows make much state, so a window closes once postings ``delay`` newer have
+    been seen, and no longer takes rows after that.
+    """
+    tables = open_tables(spark, source)
+    folder = output_folder(spark, target, "live_postings")
+    totals = (
+        tables.stream("member_transactions")
+        .withWatermark("created_at", delay)
+        .join(tables["stores"], "store_id")
+        .groupBy(F.window("created_at", window), "store_id", "store_name", "region")
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_if(F.col("transaction_date") < utc_date("created_at")).alias("posted_late"),
+            money_total("total", is_purchase()).alias("revenue"),
+        )
+        .select(F.col("window.start").alias("window_start"), "*")
+        .drop("window")
+    )
+    return _keep_current(totals, ["window_start", "store_id"], folder, "store_postings", every)
+
+
 def live_points_balance(
     spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
 ) -> DataFrame:
@@ -64,10 +95,16 @@ def live_points_balance(
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, target, "live_points")
-    balances = ledger_by_member(tables.stream("member_points")).drop("points_gained", "points_spent")
-    stored = KeyedTable(spark, child(folder, "points_balances"), balances.schema, ["member_id"])
-    changed = balances.writeStream.outputMode("update")
-    run_streams(
-        folder, every, points_balances=changed.foreachBatch(lambda batch, _: stored.upsert(batch))
-    )
+    accounts = ledger_by_member(tables.stream("member_points"))
+    balances = accounts.drop("points_gained", "points_spent")
+    return _keep_current(balances, ["member_id"], folder, "points_balances", every)
+
+
+def _keep_current(
+    aggregate: DataFrame, key: list[str], folder: str, name: str, every: str | None
+) -> DataFrame:
+    """Upsert the groups that each batch changes. A replayed batch writes the same rows again."""
+    stored = KeyedTable(aggregate.sparkSession, child(folder, name), aggregate.schema, key)
+    changes = aggregate.writeStream.outputMode("update")
+    run_streams(folder, every, {name: changes.foreachBatch(lambda batch, _: stored.upsert(batch))})
     return stored.read()

@@ -1,5 +1,7 @@
 """Streams of the change feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from punchcard.functions.money import from_cents, to_cents
 from punchcard.mirror.replica import Replica
 from punchcard.operators.relational import union_all
 from punchcard.sources.storage import Target, child, output_folder, save
-from punchcard.sources.tables import Source, open_tables
+from punchcard.sources.tables import Source, Tables, open_tables
 from punchcard.streaming.run import run_streams
 from punchcard.summaries import summed
 
@@ -24,8 +26,7 @@ def mirror_transactions(
     folder = output_folder(spark, target, "transaction_replica")
     replica = Replica(spark, folder, "member_transactions")
     replica.seed(tables["member_transactions"])
-    feed = tables.stream("mirror_changes").writeStream
-    run_streams(folder, every, replica=feed.foreachBatch(lambda batch, _: replica.merge(batch)))
+    _follow_feed(tables, replica.merge, folder, every)
     return replica.read()
 
 
@@ -37,8 +38,7 @@ def live_revenue_corrections(
     folder = child(output_folder(spark, target, "revenue_corrections"), "monthly_revenue")
     revenue = MonthlyRevenue(spark, folder)
     revenue.seed(tables["member_transactions"])
-    feed = tables.stream("mirror_changes").writeStream
-    run_streams(folder, every, revenue=feed.foreachBatch(lambda batch, _: revenue.merge(batch)))
+    _follow_feed(tables, revenue.merge, folder, every)
     return revenue.read()
 
 
@@ -90,10 +90,18 @@ class MonthlyRevenue:
         return self.spark.read.schema(self._TOTALS).parquet(self._path(version))
 
     def _store(self, version: int, *parts: DataFrame) -> None:
-        totals = union_all(parts).groupBy("store_id", "month").agg(*summed("purchase_count", "cents"))
+        groups = union_all(parts).groupBy("store_id", "month")
+        totals = groups.agg(*summed("purchase_count", "cents"))
         save(totals.where(F.col("purchase_count") > 0), self._path(version))
 
 
+def _follow_feed(
+    tables: Tables, merge: Callable[[DataFrame], None], folder: str, every: str | None
+) -> None:
+    writer = tables.stream("mirror_changes").writeStream.foreachBatch(lambda batch, _: merge(batch))
+    run_streams(folder, every, {"mirror_changes": writer})
+
+
 def _contributions(transactions: DataFrame, sign: int) -> DataFrame:
     return transactions.where(is_purchase() & F.isnotnull("transaction_date")).select(
         "store_id",

@@ -1,5 +1,7 @@
 """Starting streams from their checkpoints and waiting for them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.streaming import DataStreamWriter
 
 from punchcard.sources.storage import child
@@ -7,7 +9,7 @@ from punchcard.sources.storage import child
 _POLL_SECONDS = 5
 
 
-def run_streams(folder: str, every: str | None, /, **writers: DataStreamWriter) -> None:
+def run_streams(folder: str, every: str | None, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run streams together until they have caught up, or at an interval until one ends.
 
     Each keeps its progress under its name in ``<folder>/checkpoints``. If one fails, the others
@@ -18,7 +20,7 @@ def run_streams(folder: str, every: str | None, /, **writers: DataStreamWriter)
     try:
         for name, writer in writers.items():
             checkpoint = child(folder, "checkpoints", name)
-            running.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+            running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         is_over = any if every else all
         while not is_over([query.awaitTermination(_POLL_SECONDS) for query in running]):
             continue

@@ -4,7 +4,8 @@ UNION ALL SELECT 'v_store_performance', count(*) FROM stores
 UNION ALL SELECT 'v_product_popularity', count(*) FROM sku_reference
 UNION ALL SELECT 'v_campaign_effectiveness', count(*) FROM coupon_rules
 UNION ALL SELECT 'v_transaction_history', count(*)
-    FROM member_transactions SEMI JOIN loyalty_members USING (member_id) SEMI JOIN stores USING (store_id)
+    FROM member_transactions SEMI JOIN loyalty_members USING (member_id)
+    SEMI JOIN stores USING (store_id)
 UNION ALL SELECT 'v_points_activity', count(*)
     FROM member_points SEMI JOIN loyalty_members USING (member_id)
 UNION ALL SELECT 'v_coupon_activity', count(*)

@@ -100,7 +100,9 @@ BY_COLUMN = {
         "",
     ],
     "member_points.activity_type": ["earn", "earn", "redeem", "adjust", "expire", "Earned"],
-    "csr_activities.activity_type": ["enrollment", "status_change", "tier_override", "coupon_adjust"],
+    "csr_activities.activity_type": [
+        "enrollment", "status_change", "tier_override", "coupon_adjust"
+    ],
     "mirror_changes.transaction_id": [*range(1, 40), *range(9000, 9010)],
     "table_name": ["loyalty_members", "member_transactions"] * 6 + ["other"],
     "op": ["insert", "update", "update", "update", "delete", "lock"],

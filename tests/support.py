@@ -41,7 +41,9 @@ def frame(spark, name, rows):
 
 def tables_of(spark, **rows):
     """Every table as a DataFrame, empty unless its rows are given."""
-    return FrameTables(spark, {name: frame(spark, name, rows.get(name, [])) for name in ALL_SCHEMAS})
+    return FrameTables(
+        spark, {name: frame(spark, name, rows.get(name, [])) for name in ALL_SCHEMAS}
+    )
 
 
 def write_folder(folder, **rows):
@@ -55,7 +57,10 @@ def add_file(folder, name, rows):
     """Let more rows of a table arrive."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    unfinished = table / "_unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def change(seq, op, table, payload=None, **ids):

@@ -6,7 +6,9 @@ from tests.support import by_key, records, tables_of, tuples
 
 def chat(spark, speaker, *texts, **tables):
     # The chat turns in these tests are made up.
-    messages = records("message_id speaker message_text", *((n, speaker, t) for n, t in enumerate(texts)))
+    messages = records(
+        "message_id speaker message_text", *((n, speaker, t) for n, t in enumerate(texts))
+    )
     return tables_of(spark, agent_messages=messages + messages[:1], **tables)
 
 
@@ -40,7 +42,9 @@ def test_terms_overlap_and_ambiguous_ones_give_every_target(spark):
 
 
 def test_the_full_vocabulary_names_columns_with_their_table(spark):
-    tags = tag_question_terms(spark, chat(spark, "user", "orders by join date"), vocabulary=ALL_TERMS)
+    tags = tag_question_terms(
+        spark, chat(spark, "user", "orders by join date"), vocabulary=ALL_TERMS
+    )
     assert by_key(tags, "term", "target") == {
         "orders": "member_transactions",
         "join date": "loyalty_members.enrollment_date",
@@ -52,7 +56,9 @@ def test_replies_split_at_their_first_heading(spark):
     expected = {
         "Ten. \n**how I got THESE numbers** Counted.\n": ("Ten.", "Counted."),
         "#### How I got these numbers": ("#", None),
-        "##How I got these numbers a ## How I got these numbers": ("", "a ## How I got these numbers"),
+        "##How I got these numbers a ## How I got these numbers": (
+            "", "a ## How I got these numbers"
+        ),
         "# How I got these numbers ": ("# How I got these numbers ", None),
         None: (None, None),
     }

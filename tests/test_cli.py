@@ -18,7 +18,9 @@ def test_help_lists_the_jobs(capsys):
 
 def test_options_become_arguments(spark, source, tmp_path):
     output = str(tmp_path / "list")
-    main(["churn_risk_list", source, "--as-of", "2026-03-23", "--idle-days", "0", "--output", output])
+    main(
+        ["churn_risk_list", source, "--as-of", "2026-03-23", "--idle-days", "0", "--output", output]
+    )
     idle = by_key(spark.read.parquet(output), "member_id", "days_since_last_purchase")
     assert idle == {1: 1, 2: 171, 3: 172, 4: 999_999}
 

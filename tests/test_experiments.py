@@ -50,7 +50,9 @@ def test_offers_and_goals_follow_the_tier_independently(spark, crowd):
         rows = [row for row in assigned if (row[1] if row[1] in TIERS else "Bronze") == tier]
         (low, high), chance = experiments.SPEND_GOALS[tier], experiments.OFFER_CHANCES[tier]
         assert all(low <= goal <= high and round(goal, 2) == goal for *_, goal in rows)
-        cells = Counter((group, min(3, int(4 * (goal - low) / (high - low)))) for *_, group, goal in rows)
+        cells = Counter(
+            (group, min(3, int(4 * (goal - low) / (high - low)))) for *_, group, goal in rows
+        )
         for quarter in range(4):
             assert_plausible(cells["offer", quarter], len(rows), chance / 4)
             assert_plausible(cells["control", quarter], len(rows), (1 - chance) / 4)
@@ -71,17 +73,23 @@ def test_draws_follow_the_weights_with_replacement(spark, crowd):
 
 
 def test_each_month_is_sampled_at_its_own_rate(spark, crowd):
-    kept = Counter(row[2].month for row in tuples(experiments.seasonal_transaction_sample(spark, crowd)))
+    kept = Counter(
+        row[2].month for row in tuples(experiments.seasonal_transaction_sample(spark, crowd))
+    )
     assert kept[12] == 2000
     for month, weight in enumerate(experiments.MONTH_WEIGHTS, 1):
         assert_plausible(kept[month], 2000, weight / 1.6)
 
 
 def test_synthetic_lines_match_their_headers(spark):
-    headers = [(1, "purchase", 3000), (2, "return", 3000), (3, None, 1), (4, "return", 0), (5, None, None)]
+    headers = [
+        (1, "purchase", 3000), (2, "return", 3000), (3, None, 1), (4, "return", 0), (5, None, None)
+    ]
     source = tables_of(
         spark,
-        sku_reference=records("sku category unit_price", ("A", "Electrical", 1.15), ("B", None, 0.1)),
+        sku_reference=records(
+            "sku category unit_price", ("A", "Electrical", 1.15), ("B", None, 0.1)
+        ),
         member_transactions=records("transaction_id transaction_type item_count", *headers),
     )
     lines = experiments.synthetic_basket_lines(spark, source)
@@ -93,7 +101,9 @@ def test_synthetic_lines_match_their_headers(spark):
     rows = lines.collect()
     for row in rows:
         assert row.is_return == (row.transaction_id == 2)
-        assert row.line_total == round(row.unit_price * row.quantity * (-1 if row.is_return else 1), 2)
+        assert row.line_total == round(
+            row.unit_price * row.quantity * (-1 if row.is_return else 1), 2
+        )
     counts = Counter((row.transaction_id, row.sku) for row in rows)
     assert_plausible(counts[1, "A"], 3000, 1 / 2)
     assert_plausible(counts[2, "A"], 3000, 3 / 4)

@@ -82,7 +82,8 @@ def test_only_one_well_formed_object_is_a_json_object(spark):
         (INT, {"7": 7, "7.0": 7, "7.5": None, '"7"': None, "true": None, "3000000000": None}),
         (DOUBLE, {"7": 7.0, "10.99": 10.99, "1e2": 100.0, '"n/a"': None, '"1"': None}),
         (BOOLEAN, {"false": False, "1": None, '"true"': None}),
-        (DATE, {'"2026-02-28"': day("2026-02-28"), '"2026-02-30"': None, '"2026"': None, "5": None}),
+        (DATE, {'"2026-02-28"': day("2026-02-28"), '"2026-02-30"': None, '"2026"': None}),
+        (DATE, {"5": None, '"n/a"': None}),
         (TIMESTAMP, {'"n/a"': None, "1700000000": None, '"12:00:00"': None}),
     ],
 )

@@ -70,7 +70,9 @@ def test_facts_do_not_multiply_and_unreached_measures_repeat(spark, programme):
 
 
 def test_a_filter_reaches_only_the_tables_below_it(spark, programme):
-    names = ["line_items_revenue", "total_revenue", "total_stores", "total_members", "coupons_issued"]
+    names = [
+        "line_items_revenue", "total_revenue", "total_stores", "total_members", "coupons_issued"
+    ]
     where = {"stores": "region = 'East'", "sku_reference": "brand = 'Acme'"}
     result = measure_query(spark, programme, measures=names, by=[], where=where)
     assert tuples(result) == [(100.0, 150.0, 1, 5, 4)]

@@ -80,10 +80,14 @@ def test_new_columns_are_typed_and_null_on_older_rows(spark, programme, tmp_path
         member_change(2, "update", 2, {"cars": None, "rate": 0.5, "a.b": {"c": 1}, "op": "delete"}),
     )
     report = by_key(drift.schema_drift(spark, source, tmp_path), "column_name")
-    assert [report["cars"][name] for name in ("change_count", "filled_rows", "null_rows")] == [2, 1, 4]
+    assert [
+        report["cars"][name] for name in ("change_count", "filled_rows", "null_rows")
+    ] == [2, 1, 4]
 
     replica = FolderTables(spark, tmp_path).as_stored(MEMBERS)
-    types = {"cars": "bigint", "rate": "double", "vip": "boolean", "Tier_": "string", "a_b": "string"}
+    types = {
+        "cars": "bigint", "rate": "double", "vip": "boolean", "Tier_": "string", "a_b": "string"
+    }
     assert types.items() <= dict(replica.dtypes).items()
     rows = by_key(replica, "member_id", *types, "op_")
     assert rows[1] == (2, 1.0, True, "x", "1", None)
@@ -118,14 +122,20 @@ def test_tier_periods_of_a_restless_member_equal_a_replay(spread_out, tmp_path):
             is_open = True
 
     feed = [
-        member_change(seq, "delete", 1) if step == "delete" else member_change(seq, "update", 1, {"tier": step})
+        member_change(seq, "delete", 1) if step == "delete" else member_change(
+            seq, "update", 1, {"tier": step}
+        )
         for seq, step in enumerate(steps)
     ]
     source = tables_of(
-        spread_out, loyalty_members=[{"member_id": 1, "tier": "Gold"}], mirror_changes=feed[::-1] + feed
+        spread_out, loyalty_members=[
+            {"member_id": 1, "tier": "Gold"}
+        ], mirror_changes=feed[::-1] + feed
     )
     for _ in range(2):
-        assert tuples(member_tier_history(spread_out, source, tmp_path)) == list(map(tuple, periods))
+        assert tuples(
+            member_tier_history(spread_out, source, tmp_path)
+        ) == list(map(tuple, periods))
 
 
 def test_erasing_again_removes_nothing(spark, programme, tmp_path):
@@ -157,7 +167,9 @@ def test_erasure_fails_if_a_copy_still_holds_the_member(spark, programme, monkey
 def test_lag_percentiles_are_within_a_thousandth_in_rank(spark):
     lags = [(n - 100) / 8 for n in range(30_000)]
     feed = [
-        change(0, "lock", "any") | {"change_seq": n, "received_at": FEED_START + timedelta(seconds=lag)}
+        change(0, "lock", "any") | {
+            "change_seq": n, "received_at": FEED_START + timedelta(seconds=lag)
+        }
         for n, lag in enumerate(random.Random(4).sample(lags, len(lags)))
     ]
     source = tables_of(spark, mirror_changes=[*feed, *feed[:5000], change(-1, "delete", "any")])

@@ -29,11 +29,17 @@ def test_the_router_is_accurate_on_sessions_it_has_not_seen(spark, large, tmp_pa
     assert accuracy >= 0.8 > report.baseline_accuracy
 
     wrong_tab = F.when(F.col("session_id") % 5 == 0, "service").otherwise(F.col("agent"))
-    relabelled = large.replacing(agent_messages=large["agent_messages"].withColumn("agent", wrong_tab))
-    assert tuples(question_router_model(spark, relabelled).drop("label")) == tuples(predictions.drop("label"))
+    relabelled = large.replacing(
+        agent_messages=large["agent_messages"].withColumn("agent", wrong_tab)
+    )
+    assert tuples(
+        question_router_model(spark, relabelled).drop("label")
+    ) == tuples(predictions.drop("label"))
 
     # Made-up questions.
-    asked = literal_table(spark, zip(["unused vouchers", "UNUSED Vouchers", "", None]), "message_text string")
+    asked = literal_table(
+        spark, zip(["unused vouchers", "UNUSED Vouchers", "", None]), "message_text string"
+    )
     model = PipelineModel.load(str(tmp_path / "model"))
     lower, upper, blank, null = (row[1:] for row in predict_domains(model, asked).collect())
     assert lower == upper and lower[0] == "marketing" and blank == null
@@ -41,7 +47,9 @@ def test_the_router_is_accurate_on_sessions_it_has_not_seen(spark, large, tmp_pa
 
 def area_under_curve(scores, churned):
     stayed = np.sort(scores[~churned])
-    below, not_above = (np.searchsorted(stayed, scores[churned], side) for side in ("left", "right"))
+    below, not_above = (
+        np.searchsorted(stayed, scores[churned], side) for side in ("left", "right")
+    )
     return np.mean(below + not_above) / 2 / len(stayed)
 
 
@@ -61,7 +69,8 @@ def test_churn_scores_use_nothing_from_the_cutoff_on(spark, awkward_dir):
     scores = churn_prediction(spark, tables)
     facts = """
         SELECT member_id,
-               DATE '2025-10-03' - max(transaction_date) FILTER (transaction_date < '2025-10-03') AS idle,
+               DATE '2025-10-03' - max(transaction_date) FILTER (transaction_date < '2025-10-03')
+                   AS idle,
                max(transaction_date) < '2025-10-03'
         FROM member_transactions SEMI JOIN loyalty_members USING (member_id)
         GROUP BY member_id HAVING idle IS NOT NULL ORDER BY member_id"""
@@ -86,18 +95,24 @@ def test_the_forecast_beats_the_yearly_mean(spark, large, tmp_path):
         GROUP BY region"""
     means = dict(duck(large.folder).sql(mean_weeks).fetchall())
     weeks = [day("2025-12-29") + timedelta(weeks=n) for n in range(13)]
-    assert sorted(row[:2] for row in forecast) == [(r, week) for r in sorted(means) for week in weeks]
+    assert sorted(row[:2] for row in forecast) == [
+        (r, week) for r in sorted(means) for week in weeks
+    ]
 
     model = sum(abs(row.forecast_revenue - row.actual_revenue) for row in forecast)
     baseline = sum(abs(means[row.region] - row.actual_revenue) for row in forecast)
     assert model < baseline / 2
-    assert spark.read.parquet(str(tmp_path / "errors")).first()[1:] == pytest.approx((model, baseline))
+    assert spark.read.parquet(
+        str(tmp_path / "errors")
+    ).first()[1:] == pytest.approx((model, baseline))
 
 
 def test_the_forecast_uses_nothing_from_its_own_weeks(spark, awkward_dir):
     tables = FolderTables(spark, awkward_dir)
     blind = tables.sliced({"member_transactions": "transaction_date < '2025-12-29'"})
-    seen, unseen = (tuples(revenue_forecast(spark, t).drop("actual_revenue")) for t in (tables, blind))
+    seen, unseen = (
+        tuples(revenue_forecast(spark, t).drop("actual_revenue")) for t in (tables, blind)
+    )
     assert seen == unseen and all(0 <= forecast < 1e9 for *_, forecast in seen)
 
 
@@ -122,7 +137,9 @@ def test_models_cope_with_little_or_no_history(spark, empty_dir):
 
 def test_a_long_chain_of_shared_contacts_is_one_group(spread_out):
     # Made-up contacts: each member shares an email with one neighbour and a phone with the other.
-    members = [(n, f" M{n // 2}@mail.example", f"(555) {(n + 1) // 2:04}") for n in range(80, 0, -1)]
+    members = [
+        (n, f" M{n // 2}@mail.example", f"(555) {(n + 1) // 2:04}") for n in range(80, 0, -1)
+    ]
     members += [(90, "none", "555-01"), (91, "none", "555-01")]
     source = tables_of(spread_out, loyalty_members=records("member_id email phone", *members))
     groups = linked_accounts(spread_out, source, edges_per_task=10)

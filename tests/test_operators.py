@@ -171,7 +171,9 @@ def test_reconcile_reports_types_counts_and_totals(spark):
         "id bigint, paid double, fee double, code string, added boolean",
     )
     report = reconcile(source, target, ["paid", "fee"])
-    assert by_key(report, "column_name", "schema_status", "source_filled", "target_sum", "agrees") == {
+    assert by_key(
+        report, "column_name", "schema_status", "source_filled", "target_sum", "agrees"
+    ) == {
         "id": ("compatible", 2, None, True),
         "paid": ("same", 2, 0.3, True),
         "fee": ("same", 2, 2.01, False),

@@ -46,7 +46,9 @@ def test_a_bad_extract_is_named_and_replaces_nothing(spark, programme, tmp_path,
 
 def test_a_missing_table_stops_the_load(spark, programme):
     with pytest.raises(MissingTableError, match="csr"):
-        load_snapshot(spark, FrameTables(spark, {"stores": programme["stores"]}), tables=["stores", "csr"])
+        load_snapshot(
+            spark, FrameTables(spark, {"stores": programme["stores"]}), tables=["stores", "csr"]
+        )
 
 
 def test_other_formats_and_partitioning(spark, programme, tmp_path):
@@ -88,12 +90,15 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, programme, tmp_path):
     assert session.table("v_member_summary").count() == 4
 
     run = tmp_path / "runs" / "2026-04-01"
+    stages = ("check", "load", "merge", "publish", "quarantine", "summarise")
     assert tuples(spark.read.json(str(run / "stages")).select("stage", "status")) == [
         ("check", "failed"),
-        *((s, "succeeded") for s in ("check", "load", "merge", "publish", "quarantine", "summarise")),
+        *((stage, "succeeded") for stage in stages),
     ]
     assert spark.read.parquet(str(run / "quarantine")).first().change_seq == 4
-    written = {path.name: spark.read.parquet(str(path)).count() for path in (run / "quality").iterdir()}
+    written = {
+        path.name: spark.read.parquet(str(path)).count() for path in (run / "quality").iterdir()
+    }
     assert written == {"row_counts": 11, "foreign_keys": 7, "null_rates": 23}
 
     next_night = refresh.nightly_refresh(spark, programme, tmp_path, run_id="next")
@@ -104,7 +109,9 @@ def test_views_run_unchanged_on_a_remapped_source(spark, programme):
     orders = records("o_orderkey o_custkey o_totalprice o_orderdate", (1, 4, 12.5, FEED_START))
     foreign = programme.replacing(orders=frame(spark, "orders", orders))
     summary = member_summary(spark, remapped(foreign, member_transactions=ORDERS_AS_TRANSACTIONS))
-    assert by_key(summary, "member_id", "total_spend", "last_purchase_date")[4] == (12.5, FEED_START.date())
+    assert by_key(
+        summary, "member_id", "total_spend", "last_purchase_date"
+    )[4] == (12.5, FEED_START.date())
 
 
 def test_a_swap_rejects_a_mapping_of_a_missing_column(spark, programme):

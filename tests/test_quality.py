@@ -44,7 +44,9 @@ def healthy_business():
     return {
         "stores": records("store_id store_name region", (0, "Mill", "East"), (1, "Dock", "West")),
         "sku_reference": [{"sku": "P"}],
-        "coupon_rules": records("rule_id campaign_name discount_type", (0, "A", "x"), (1, "B", "y")),
+        "coupon_rules": records(
+            "rule_id campaign_name discount_type", (0, "A", "x"), (1, "B", "y")
+        ),
         "csr": records("csr_id department", (0, "Desk"), (1, "Fraud"), (2, "Tiers")),
         "loyalty_members": members,
         "member_transactions": sales,
@@ -53,7 +55,9 @@ def healthy_business():
         ),
         "coupons": records("coupon_id coupon_rule_id member_id status", *coupons),
         "csr_activities": records(
-            "activity_id csr_id member_id activity_type", *((n, n % 3, n, "ba"[n % 2]) for n in range(4))
+            "activity_id csr_id member_id activity_type", *(
+                (n, n % 3, n, "ba"[n % 2]) for n in range(4)
+            )
         ),
     }
 
@@ -70,7 +74,9 @@ def test_every_check_passes_on_a_healthy_business(spark, healthy_dir, tmp_path):
         ("Logic", 8, 0, 0, "PASS"),
         ("Overall", 23, 0, 0, "PASS"),
     ]
-    assert by_key(spark.read.parquet(str(tmp_path / "results")), "check_name").keys() == ADVICE.keys()
+    assert by_key(
+        spark.read.parquet(str(tmp_path / "results")), "check_name"
+    ).keys() == ADVICE.keys()
     assert spark.read.parquet(str(tmp_path / "diagnostics")).count() == 0
 
 
@@ -100,7 +106,9 @@ def test_every_check_trips_and_is_diagnosed_when_a_load_is_all_but_missing(spark
 def test_the_scorecard_agrees_with_the_separate_checks(spark, data_dir, tmp_path):
     source = data_dir / "sf0.01"
     quality_scorecard(spark, source, tmp_path)
-    together = by_key(spark.read.parquet(str(tmp_path / "results")), "check_name", "metric", "status")
+    together = by_key(
+        spark.read.parquet(str(tmp_path / "results")), "check_name", "metric", "status"
+    )
     for group in (
         checks.mix_checks,
         checks.product_store_checks,
@@ -123,14 +131,18 @@ def test_own_checks_are_counted_and_get_the_default_advice(spark):
 @pytest.mark.parametrize("returns, verdict", [(19, (1.0, "PASS")), (401, (20.1, "FAIL"))])
 def test_shares_are_rounded_half_up_before_they_are_compared(spark, returns, verdict):
     sales = [(n, "return" if n < returns else "purchase") for n in range(2000)]
-    source = tables_of(spark, member_transactions=records("transaction_id transaction_type", *sales))
+    source = tables_of(
+        spark, member_transactions=records("transaction_id transaction_type", *sales)
+    )
     found = by_key(checks.mix_checks(spark, source), "check_name", "metric", "status")
     assert found["return_rate"] == verdict
 
 
 def test_thresholds_are_parameters(spark, programme):
     lenient = replace(Limits(), return_share=(0, 50))
-    found = by_key(checks.mix_checks(spark, programme, limits=lenient), "check_name", "metric", "status")
+    found = by_key(
+        checks.mix_checks(spark, programme, limits=lenient), "check_name", "metric", "status"
+    )
     assert found["return_rate"] == (40.0, "PASS")
 
 
@@ -179,7 +191,9 @@ def test_normalised_copies_keep_every_row_and_null(spark, tmp_path):
     normalize_values(spark, source, tmp_path)
     members = spark.read.parquet(str(tmp_path / "loyalty_members.parquet"))
     coupons = spark.read.parquet(str(tmp_path / "coupons.parquet"))
-    assert by_key(members, "member_id", "member_status") == {0: "inactive", 1: "unheard of ", 2: None}
+    assert by_key(members, "member_id", "member_status") == {
+        0: "inactive", 1: "unheard of ", 2: None
+    }
     assert by_key(coupons, "coupon_id", "status") == {0: "expired", 1: "unheard of ", 2: None}
     with pytest.raises(ValueError, match="more than one code"):
         canonical("status", {"open": ["new"], "issued": ["New"]})

@@ -37,7 +37,9 @@ def test_answers_worked_out_by_hand(spark, programme):
     publish_views(spark, programme)
     assert tuples(answer(spark, "active_members_in_tier", tier="Bronze")) == [(1,)]
     assert tuples(answer(spark, "opt_in_percentages")) == [(50.0, 0.0)]
-    assert tuples(answer(spark, "revenue_this_year", as_of=day("2025-06-01"))) == [(250.0, 2, 125.0)]
+    assert tuples(
+        answer(spark, "revenue_this_year", as_of=day("2025-06-01"))
+    ) == [(250.0, 2, 125.0)]
     assert answer(spark, "outstanding_coupon_value").first().outstanding_coupons == 1
     assert [row.member_id for row in answer(spark, "members_at_risk").collect()] == [3, 4]
     assert [row.member_id for row in answer(spark, "top_members_by_spend", n=2).collect()] == [3, 1]

@@ -6,13 +6,17 @@ from tests.support import by_key, day, duck, tuples
 
 
 def test_the_churn_list_starts_after_the_last_safe_day(spark, programme):
-    assert by_key(members.churn_risk_list(spark, programme), "member_id", "priority") == {3: 1, 4: 2}
+    assert by_key(
+        members.churn_risk_list(spark, programme), "member_id", "priority"
+    ) == {3: 1, 4: 2}
     next_day = members.churn_risk_list(spark, programme, as_of=day("2026-04-02"))
     assert by_key(next_day, "member_id", "priority") == {3: 1, 2: 2, 4: 3}
 
 
 def test_a_name_finds_all_its_namesakes_once(spark, programme):
-    names = literal_table(spark, zip(["Ada STONE", "ada stone", "nobody", None]), "lookup_name string")
+    names = literal_table(
+        spark, zip(["Ada STONE", "ada stone", "nobody", None]), "lookup_name string"
+    )
     columns = ("tenure_months", "points_balance", "total_spend", "days_since_visit")
     found = by_key(members.member_lookup(spark, programme, names), "member_id", *columns)
     assert found == {1: (4, 20, 100.0, 10), 3: (35, 0, 200.0, 181)}
@@ -35,7 +39,9 @@ def test_members_without_a_score_are_counted_but_not_averaged(spark, programme):
 
 
 def test_star_bands_include_their_upper_edge(spark, programme):
-    ratings = literal_table(spark, [("OIL", 4.0), ("PAD", 1.0), ("?", 5.0)], "sku string, rating double")
+    ratings = literal_table(
+        spark, [("OIL", 4.0), ("PAD", 1.0), ("?", 5.0)], "sku string, rating double"
+    )
     assert tuples(products.product_ratings(spark, programme, ratings)) == [
         ("Brakes", 1, 1, 1.0, 0, 1, 0, 0, 0),
         ("Fluids", 1, 1, 4.0, 1, 0, 0, 1, 0),

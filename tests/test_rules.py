@@ -98,7 +98,9 @@ def test_new_codes_avoid_existing_ones(spark):
 
 def test_windows_may_cross_the_new_year_or_end_on_a_leap_day(spark):
     seasons = {"winter": ((12, 20), (2, 29))}
-    assert tuples(coupons.campaign_calendar(spark, seasons, day("2024-01-10"), day("2025-12-19"))) == [
+    assert tuples(
+        coupons.campaign_calendar(spark, seasons, day("2024-01-10"), day("2025-12-19"))
+    ) == [
         ("winter", 2023, day("2024-01-10"), day("2024-02-29")),
         ("winter", 2024, day("2024-12-20"), day("2025-02-28")),
     ]
@@ -106,7 +108,9 @@ def test_windows_may_cross_the_new_year_or_end_on_a_leap_day(spark):
 
 def test_small_amounts_add_up_to_a_tier_threshold_exactly(spark):
     source = gold_purchases(spark)
-    dime = frame(spark, "member_transactions", records(SALE, (0, 1, day("2025-04-01"), "purchase", 0.1)))
+    dime = frame(
+        spark, "member_transactions", records(SALE, (0, 1, day("2025-04-01"), "purchase", 0.1))
+    )
     dimes = dime.withColumn("transaction_id", F.explode(F.sequence(F.lit(1), F.lit(15_000))))
     qualified = points.qualify_tiers(spark, source.replacing(member_transactions=dimes))
     assert tuples(qualified) == [(1, "Gold", 1500.0, "Gold", "same")]

@@ -93,9 +93,21 @@ class TestKeyedTable:
         assert len(table.superseded()) == 4
         assert tuples(table.read(keys=rows({3: "", 9: ""}))) == [("f", 3)]
 
+    def test_small_upserts_never_rewrite_a_large_table(self, table, rows):
+        expected = {n: f"value {n}" for n in range(5000)}
+        table.upsert(rows(expected))
+        for n in range(6):
+            table.upsert(rows({n // 2: str(n)}))
+            expected[n // 2] = str(n)
+        assert by_key(table.read(), "id", "v") == expected
+        assert len(list(Path(table.folder).glob("*-whole"))) == 1
+        assert len(table.superseded()) == 6
+
     def test_a_failed_write_changes_nothing(self, table, rows):
         table.upsert(rows({1: "a"}))
-        failing = rows({1: "b"}).repartition(2).withColumn("v", F.raise_error("lost").cast("string"))
+        failing = rows({1: "b"}).repartition(2).withColumn(
+            "v", F.raise_error("lost").cast("string")
+        )
         for write in (table.upsert, table.replace):
             with pytest.raises(PySparkException):
                 write(failing)

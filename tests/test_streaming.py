@@ -1,16 +1,30 @@
 """Streams give the batch result, however the rows arrive and wherever the job is interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from punchcard import FolderTables
 from punchcard.definitions import sql_definition
 from punchcard.sources.keyed_table import KeyedTable
-from punchcard.streaming.live import live_points_balance, live_sales_by_region
+from punchcard.streaming.live import live_points_balance, live_sales_by_region, live_store_postings
 from punchcard.streaming.replication import live_revenue_corrections, mirror_transactions
 from tests import awkward
 from tests.handmade import PROGRAMME
-from tests.support import add_file, assert_matches_sql, change, day, tuples, write_folder
+from tests.support import (
+    FEED_START,
+    add_file,
+    assert_matches_sql,
+    by_key,
+    change,
+    day,
+    records,
+    tuples,
+    write_folder,
+)
 
 
 def crash_on_next_write(patch, *, after_writing):
@@ -60,10 +74,9 @@ def test_a_moved_purchase_leaves_its_old_month_and_a_deleted_one_stays_gone(spar
         return change(seq, op, "member_transactions", payload, **ids)
 
     source = write_folder(tmp_path / "source", **PROGRAMME)
-    for batch in (
-        [sale_change(5, "update", 100, 11, transaction_date="2025-10-09", total=7), sale_change(6, "delete", 102)],
-        [sale_change(4, "update", 102, 10, transaction_date="2026-01-01", total=1)],
-    ):
+    moved = sale_change(5, "update", 100, 11, transaction_date="2025-10-09", total=7)
+    too_late = sale_change(4, "update", 102, 10, transaction_date="2026-01-01", total=1)
+    for batch in ([moved, sale_change(6, "delete", 102)], [too_late]):
         add_file(source, "mirror_changes", batch)
         totals = live_revenue_corrections(spark, source, tmp_path / "target")
         assert tuples(totals) == [(11, day("2025-10-01"), 2, 207.0)]
@@ -76,3 +89,30 @@ def test_undated_transactions_are_set_aside_once(spark, tmp_path):
         assert live_sales_by_region(spark, source, tmp_path / "target").count() == 5
     aside = spark.read.parquet(str(tmp_path / "target" / "undated_transactions"))
     assert tuples(aside.select("transaction_id")) == [(900,), (901,)]
+
+
+def test_a_window_takes_late_postings_until_it_closes(spark, tmp_path):
+    source = write_folder(tmp_path / "source", stores=PROGRAMME["stores"])
+    for hours in ([0, 3, 4], [0, 3]):
+        posted = [(n, 10, FEED_START + timedelta(hours=n)) for n in hours]
+        sales = records("transaction_id store_id created_at", *posted)
+        add_file(source, "member_transactions", sales)
+        totals = live_store_postings(spark, source, tmp_path, window="1 hour", delay="2 hours")
+    assert [row[4] for row in tuples(totals)] == [1, 2, 1]
+
+
+def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
+    source = write_folder(tmp_path / "source", **PROGRAMME)
+    with ThreadPoolExecutor() as background:
+        job = background.submit(live_points_balance, spark, source, every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "member_points", [{"point_id": 0, "member_id": 1, "points_amount": 5}])
+            query.processAllAvailable()
+            assert not job.done()
+        finally:
+            query.stop()
+    assert by_key(job.result(), "member_id", "points_balance", "reported_balance") == {1: (25, 70)}
