@@ -27,8 +27,9 @@ SIGNALS = {
 # The highest risk score of each level. Scores above the last are 'high'.
 RISK_LEVELS = {"low": 40, "medium": 60}
 
-# The excess, in standard deviations, that gives a score of 50 and that names a signal as a reason.
-_NOTABLE_EXCESS = 3.0
+# In standard deviations: the combined excess that scores 50, and the least that makes a reason.
+_MIDDLE_EXCESS = 3.0
+_REASON_EXCESS = 1.0
 
 
 def linked_accounts(
@@ -67,12 +68,12 @@ def fraud_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
         for signal, occasions in SIGNALS.items()
     }
     combined = F.sqrt(sum(deviations * deviations for deviations in excess.values()))
-    notable = (F.when(deviations >= _NOTABLE_EXCESS, s) for s, deviations in excess.items())
+    notable = (F.when(deviations >= _REASON_EXCESS, s) for s, deviations in excess.items())
     return (
         counts.withColumn("rates", counts.agg(rates).scalar())
-        .withColumn("risk_score", F.round(100 * combined / (combined + _NOTABLE_EXCESS), 2))
+        .withColumn("risk_score", F.round(100 * combined / (combined + _MIDDLE_EXCESS), 2))
         .withColumn("risk_level", band("risk_score", RISK_LEVELS, "high"))
-        .withColumn("reasons", F.nullif(F.concat_ws(",", *notable), F.lit("")))
+        .withColumn("reasons", only(F.concat_ws(",", *notable), F.col("risk_level") != "low"))
         .drop("rates")
     )
 

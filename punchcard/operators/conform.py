@@ -4,7 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DateType, StructType
+
+from punchcard.functions.dates import utc_date
 
 # Per target column, the source column it comes "from" and a "default" for nulls. Both are
 # optional, and the whole mapping can be kept as JSON.
@@ -53,7 +55,8 @@ def verify_schema(rows: DataFrame, schema: StructType, table: str) -> None:
 def conform(rows: DataFrame, mapping: ColumnMapping, schema: StructType) -> DataFrame:
     """Rename, cast and default a foreign table's columns to a schema.
 
-    A value that cannot be cast counts as null. Columns without a mapping are typed nulls.
+    A value that cannot be cast counts as null, and a timestamp gives its UTC date. Columns without
+    a mapping are typed nulls.
     """
     for target, rule in mapping.items():
         if target not in schema.names:
@@ -63,10 +66,12 @@ def conform(rows: DataFrame, mapping: ColumnMapping, schema: StructType) -> Data
         if "from" in rule and rule["from"] not in rows.columns:
             raise SchemaError(f"the mapping of {target} names missing column {rule['from']}")
 
-    columns = []
+    types, columns = dict(rows.dtypes), []
     for field in schema:
         rule = mapping.get(field.name, {})
         value = rows[f"`{rule['from']}`"] if "from" in rule else F.lit(None)
+        if "from" in rule and (types[rule["from"]], field.dataType) == ("timestamp", DateType()):
+            value = utc_date(value)
         default = F.lit(rule.get("default")).cast(field.dataType)
         columns.append(F.coalesce(value.try_cast(field.dataType), default).alias(field.name))
     return rows.select(*columns)

@@ -15,21 +15,26 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 
 
 def pair_counts(
-    baskets: DataFrame, min_baskets: int = 1, stripes_per_task: int = STRIPES_PER_TASK
+    baskets: DataFrame,
+    items: DataFrame,
+    min_baskets: int = 1,
+    stripes_per_task: int = STRIPES_PER_TASK,
 ) -> DataFrame:
     """Pairs ``item < partner`` found ``together`` in at least ``min_baskets`` baskets.
 
     ``baskets`` has a unique ``basket`` id and ``items``, a sorted array of distinct small integers.
-    It is read twice. This is the stripes method of Lin and Dyer (2010): a basket gives each of its
-    items one row that lists the later items, and an item's stripes are added up as vectors of
-    counts. A large basket is thereby spread over the tasks of its items, and a popular item over
-    as many tasks as its baskets call for.
+    The argument ``items`` is their :func:`item_counts`.
+
+    This is the stripes method of Lin and Dyer (2010): a basket gives each of its items one row that
+    lists the later items, and an item's stripes are added up as vectors of counts. A large basket
+    is thereby spread over the tasks of its items, and a popular item over as many tasks as its
+    baskets call for.
     """
 
     def add_stripes(batches):
         for batch in batches:
-            items, stripes = batch["item"].to_numpy(), batch["partners"]
-            distinct, starts = np.unique(items, return_index=True)
+            distinct, starts = np.unique(batch["item"].to_numpy(), return_index=True)
+            stripes = batch["partners"]
             partners, cuts = stripes.values.to_numpy(), stripes.offsets.to_numpy()[[*starts, -1]]
             found, together = [], []
             for start, end in zip(cuts, cuts[1:]):
@@ -44,7 +49,7 @@ def pair_counts(
                 }
             )
 
-    frequent = item_counts(baskets).where(F.col("baskets") >= min_baskets)
+    frequent = items.select("item", "baskets").where(F.col("baskets") >= min_baskets)
     salt = F.pmod(F.xxhash64("basket"), F.ceil(F.col("baskets") / stripes_per_task))
     later = F.size("items") - F.col("position") - 1
     return (

@@ -55,8 +55,9 @@ def scan(
         .where(F.col("_slices") > 1)
         .select(*groups, "_slice", "_received")
     )
+    # Only a slice's first and last group can continue elsewhere: at most two rows per slice.
     return (
-        left_join_groups(local, hand_over, [*groups, "_slice"])
+        left_join_groups(local, F.broadcast(hand_over), [*groups, "_slice"])
         .withColumns({n: s.result(F.col(n), F.col("_received")[n]) for n, s in steps.items()})
         .drop("_slice", "_is_last", "_received")
     )

@@ -10,6 +10,7 @@ from punchcard.functions.chance import integer_between, uniform, weighted_choice
 from punchcard.functions.codes import look_up
 from punchcard.functions.money import from_cents
 from punchcard.operators.ordered import row_number, scan
+from punchcard.sources.storage import stage
 
 
 def choice_by_class(
@@ -58,8 +59,9 @@ def draw_with_replacement(
     """
     weight = look_up(by, {value: float(w) for value, w in weights.items()}, 1.0)
     weighted = population.withColumn("_weight", weight)
+    numbered = stage(scan(weighted, ["_weight"], [key], _place=row_number()))
     # One row per distinct weight, so no more than the mapping has entries, plus one.
-    sizes = dict(sorted(weighted.groupBy("_weight").count().collect()))
+    sizes = dict(sorted(numbered.groupBy("_weight").count().collect()))
     odds = {w: w * size for w, size in sizes.items()} or {1.0: 1}
 
     drawn_class = weighted_choice(uniform(seed, "class", *draw_key), odds)
@@ -68,6 +70,6 @@ def draw_with_replacement(
     return (
         draws.withColumn("_weight", drawn_class)
         .withColumn("_place", place)
-        .join(scan(weighted, ["_weight"], [key], _place=row_number()), ["_weight", "_place"])
+        .join(numbered, ["_weight", "_place"])
         .drop("_weight", "_place")
     )

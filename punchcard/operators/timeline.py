@@ -54,7 +54,7 @@ def trailing_distinct(
         .orderBy(day)
         .rowsBetween(1 - days // span, 0)
     )
-    merged = daily.withColumn(sketch, F.hll_union_agg(sketch, True).over(in_span))
+    merged = daily.withColumn(sketch, F.hll_union_agg(sketch).over(in_span))
     # An empty span comes back as a sketch of the default size, which would coarsen the others.
     filled = F.when(F.hll_sketch_estimate(sketch) > 0, F.col(sketch))
     return merged.withColumn(sketch, filled).withColumn(

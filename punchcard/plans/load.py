@@ -12,6 +12,8 @@ from punchcard.sources.schemas import SCHEMAS, SNAPSHOT_TABLES, required_columns
 from punchcard.sources.storage import Target, concurrently, output_folder
 from punchcard.sources.tables import CatalogTables, Source, Tables, open_tables, write_tables
 
+_BUCKET_KEY = "transaction_id"
+
 
 def load_snapshot(
     spark: SparkSession,
@@ -40,13 +42,22 @@ def load_into_catalog(
     database: str,
     tables: Sequence[str] = SNAPSHOT_TABLES,
     file_format: str = "parquet",
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Like :func:`load_snapshot`, but as managed tables of a database in the session's catalog."""
+    """Like :func:`load_snapshot`, but as managed tables of a database in the session's catalog.
+
+    With ``buckets``, transactions and their lines are stored in matching buckets, so the largest
+    join of all needs no shuffle. A bucket cannot be split, so leave this out if one transaction
+    may hold a large share of the lines.
+    """
     frames = validated(open_tables(spark, source), tables)
 
     def write(name: str) -> None:
-        writer = frames[name].write.format(file_format).option("overwriteSchema", "true")
-        writer.saveAsTable(f"{database}.{name}", mode="overwrite")
+        writer = frames[name].write
+        if buckets and _BUCKET_KEY in frames[name].columns:
+            writer = frames[name].repartition(buckets, _BUCKET_KEY).write
+            writer = writer.bucketBy(buckets, _BUCKET_KEY).sortBy(_BUCKET_KEY)
+        writer.saveAsTable(f"{database}.{name}", file_format, "overwrite", overwriteSchema=True)
 
     concurrently(spark, write, frames)
     return table_census(spark, CatalogTables(spark, database), tables=tables)

@@ -71,11 +71,11 @@ def cross_sell_affinity(spark: SparkSession, source: Source, *, min_baskets: int
     purchases = tables["member_transactions"].where(is_purchase())
     baskets = stage(having_match(contents, purchases, "transaction_id").toDF("basket", "items"))
 
-    products = catalogue.join(item_counts(baskets), "item")
+    products = stage(catalogue.join(item_counts(baskets), "item"))
     together, with_a, with_b = F.col("together"), F.col("baskets_a"), F.col("baskets_b")
     all_baskets = baskets.groupBy().count().scalar().cast("double")
     return (
-        pair_counts(baskets, min_baskets)
+        pair_counts(baskets, products, min_baskets)
         .join(products.toDF("item", "sku_a", "baskets_a"), "item")
         .join(products.toDF("partner", "sku_b", "baskets_b"), "partner")
         .select(

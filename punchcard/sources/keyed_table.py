@@ -52,8 +52,8 @@ class KeyedTable:
         full, *upserts = parts
         if not upserts:
             return full
-        newer = self._newest_rows(upserts)
-        return newer.unionByName(full.join(newer.select(*self.key), self.key, "left_anti"))
+        replaced = reduce(DataFrame.unionByName, upserts).select(*self.key)
+        return self._newest_rows(upserts).unionByName(full.join(replaced, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, replacing those that have the same keys."""

@@ -77,7 +77,8 @@ def save_all(folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a written copy in the shared folder.
 
-    Unlike a cache, the copy outlives any executor and cuts the lineage. It is removed when the
+    Unlike a cache, the copy outlives any executor and cuts the lineage. Its size is known, so Spark
+    can choose to broadcast it before shuffling what it is joined to. It is removed when the
     application ends.
     """
     path = output_folder(rows.sparkSession, None, "staged")

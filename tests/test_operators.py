@@ -13,7 +13,7 @@ from punchcard.operators.allocation import allocate
 from punchcard.operators.changes import apply_changes, snapshot_diff
 from punchcard.operators.components import connected_components, edges_from_shared_values
 from punchcard.operators.conform import SchemaError, conform, enforce_schema, verify_schema
-from punchcard.operators.cooccurrence import pair_counts
+from punchcard.operators.cooccurrence import item_counts, pair_counts
 from punchcard.operators.reconcile import reconcile
 from punchcard.operators.timeline import fill_gaps, trailing_distinct
 from punchcard.sources.literals import literal_table
@@ -59,7 +59,7 @@ def test_pair_counts_equal_counting_every_pair(spread_out, min_baskets):
     baskets += [list(range(120)), list(range(0, 120, 2)), list(range(0, 120, 3)), [], [500, 501]]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     rows = literal_table(spread_out, enumerate(baskets), "basket bigint, items array<int>")
-    found = tuples(pair_counts(rows, min_baskets, stripes_per_task=25))
+    found = tuples(pair_counts(rows, item_counts(rows), min_baskets, stripes_per_task=25))
     assert found == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
 

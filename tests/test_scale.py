@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from punchcard import FolderTables
+from punchcard import CatalogTables, FolderTables
 from punchcard.definitions import sql_definition
 from punchcard.jobs import all_jobs
+from punchcard.plans.load import load_into_catalog
 from punchcard.questions.pack import answer
 from punchcard.reports.products import declining_categories
 from punchcard.views.members import member_summary
@@ -88,3 +89,13 @@ def test_a_period_reaches_the_scan_of_the_undated_lines(session, data_dir):
     plan = plan_of(declining_categories(session, data_dir / "sf0.01"))
     (lines,) = [line for line in plan.splitlines() if "transaction_items.parquet" in line]
     assert "GreaterThanOrEqual(transaction_id," in lines
+
+
+def test_bucketed_transactions_meet_their_lines_without_a_shuffle(session, awkward_dir):
+    session.sql("CREATE DATABASE IF NOT EXISTS bucketed")
+    names = ["sku_reference", "member_transactions", "transaction_items"]
+    load_into_catalog(session, awkward_dir, database="bucketed", tables=names, buckets=4)
+    job = JOBS["product_popularity"]
+    result = job(session, CatalogTables(session, "bucketed"))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*transaction_id", plan_of(result))
+    assert_matches_sql(result, sql_definition(job), awkward_dir)
