@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from punchcard.mirror.feed import rejected_changes, winning_rows
+from punchcard.mirror.feed import MIRRORED_TABLES, rejected_changes, winning_rows
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.schemas import BIGINT, SCHEMAS, STRING, columns, primary_key
 from punchcard.sources.storage import Target, child, concurrently, output_folder
@@ -19,6 +19,8 @@ class Replica:
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str):
+        if table not in MIRRORED_TABLES:
+            raise ValueError(f"the change feed covers only {', '.join(MIRRORED_TABLES)}")
         self.spark = spark
         self.table = table
         self.key = primary_key(table)

@@ -24,7 +24,7 @@ def load_snapshot(
     file_format: str = "parquet",
     partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Copy tables into a folder under their declared schemas; return its :func:`table_census`.
+    """Copy tables into a folder under their declared schemas, and count what was written.
 
     Every value is kept as it is. All tables are validated before any is replaced, so a bad extract
     leaves the last load in place. A load that stopped midway is repaired by running it again.
@@ -44,7 +44,7 @@ def load_into_catalog(
     file_format: str = "parquet",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Like :func:`load_snapshot`, but as managed tables of a database in the session's catalog.
+    """Validate tables and copy them into a database of the session's catalog; count their rows.
 
     With ``buckets``, transactions and their lines are stored in matching buckets, so the largest
     join of all needs no shuffle. A bucket cannot be split, so leave this out if one transaction

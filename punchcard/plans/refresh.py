@@ -34,7 +34,7 @@ def nightly_refresh(
     run_id: str | None = None,
     limits: Limits = checks.DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Bring the analytics store up to date and return its :func:`tier_summary`.
+    """Load the snapshot, apply the change feed, publish the views, check, and summarise by tier.
 
     The target gets the ``snapshot`` as loaded, the ``merged`` members and transactions, and under
     ``runs/<run_id>`` the quarantined changes, quality results, summary and ``stages`` log. The run

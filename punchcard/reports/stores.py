@@ -119,7 +119,7 @@ def regional_scorecard(spark: SparkSession, source: Source, *, as_of: date = AS_
 
 
 def network_scorecard(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
-    """The figures of the :func:`regional_scorecard` for all stores together, in one row."""
+    """The regional scorecard's figures for all stores together, in one row."""
     tables = open_tables(spark, source)
     as_one_region = tables.replacing(stores=tables["stores"].withColumn("region", F.lit("all")))
     return regional_scorecard(spark, as_one_region, as_of=as_of).drop("region")

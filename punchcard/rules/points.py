@@ -69,9 +69,10 @@ def accrue_points(
     multipliers: Mapping[str, float] = TIER_MULTIPLIERS,
     windows: Sequence[tuple[date, date]] = DOUBLE_POINTS_WINDOWS,
 ) -> DataFrame:
-    """Post :func:`purchase_points` to the table ``points_awards`` and return it.
+    """Award points for every purchase, by tier multiplier and double-points windows.
 
-    Awards are keyed by transaction, so a rerun corrects an award but never repeats it.
+    The :func:`purchase_points` are stored in ``points_awards`` by transaction, so a rerun corrects
+    an award but never repeats it.
     """
     tables = open_tables(spark, source)
     transactions, members = tables["member_transactions"], tables["loyalty_members"]
@@ -165,10 +166,10 @@ def expire_points(
     as_of: date = AS_OF,
     idle_months: int = 12,
 ) -> DataFrame:
-    """Append :func:`expiry_entries` to a stored copy of the ledger; return those dated ``as_of``.
+    """Expire the balances of accounts that have been idle too long; return the entries posted.
 
-    The copy, ``points_ledger``, first takes in any entries it lacks. An expiry leaves a balance of
-    zero, so a rerun finds nothing more to post.
+    The :func:`expiry_entries` are appended to ``points_ledger``, a copy of the ledger that first
+    takes in any entries it lacks. They leave a balance of zero, so a rerun posts nothing more.
     """
     tables = open_tables(spark, source)
     folder = child(output_folder(spark, target, "expire_points"), "points_ledger")

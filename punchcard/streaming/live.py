@@ -31,7 +31,7 @@ def daily_sales(transactions: DataFrame, stores: DataFrame) -> DataFrame:
 def live_sales_by_region(
     spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep :func:`daily_sales` current in the table ``daily_sales``, and return it.
+    """Keep sales per date and region current in the table ``daily_sales``, and return it.
 
     There is no watermark: a transaction counts toward its own date however late it is posted, and
     the state is only a row per day and region. Rows without a date go to ``undated_transactions``.

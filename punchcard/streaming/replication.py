@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.dates import month_of
@@ -18,18 +19,33 @@ from punchcard.summaries import summed
 _REVENUE_COLUMNS = ("store_id", "transaction_date", "transaction_type", "total")
 
 
-def mirror_transactions(
-    spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
+def mirror_table(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    table: str,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep the replica of the transactions current from the change stream, and return it."""
+    """Keep the replica of a mirrored table current from the change stream, and return it.
+
+    The snapshot is copied on the first run only. Invalid changes are quarantined with a reason.
+    """
     tables = open_tables(spark, source)
-    folder = output_folder(spark, target, "transaction_replica")
-    replica = Replica(spark, folder, "member_transactions")
-    replica.seed(tables["member_transactions"])
-    _follow_feed(tables, replica.merge, folder, every)
+    folder = output_folder(spark, target, "replica")
+    replica = Replica(spark, folder, table)
+    replica.seed(tables[table])
+    run_streams(folder, every, {table: _feed_into(tables, replica.merge)})
     return replica.read()
 
 
+def mirror_transactions(
+    spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
+) -> DataFrame:
+    """Keep the replica of the transactions current; late and replayed changes lose."""
+    return mirror_table(spark, source, target, table="member_transactions", every=every)
+
+
 def live_revenue_corrections(
     spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
 ) -> DataFrame:
@@ -38,7 +54,7 @@ def live_revenue_corrections(
     folder = child(output_folder(spark, target, "revenue_corrections"), "monthly_revenue")
     revenue = MonthlyRevenue(spark, folder)
     revenue.seed(tables["member_transactions"])
-    _follow_feed(tables, revenue.merge, folder, every)
+    run_streams(folder, every, {"totals": _feed_into(tables, revenue.merge)})
     return revenue.read()
 
 
@@ -95,11 +111,8 @@ class MonthlyRevenue:
         save(totals.where(F.col("purchase_count") > 0), self._path(version))
 
 
-def _follow_feed(
-    tables: Tables, merge: Callable[[DataFrame], None], folder: str, every: str | None
-) -> None:
-    writer = tables.stream("mirror_changes").writeStream.foreachBatch(lambda batch, _: merge(batch))
-    run_streams(folder, every, {"mirror_changes": writer})
+def _feed_into(tables: Tables, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
+    return tables.stream("mirror_changes").writeStream.foreachBatch(lambda batch, _: merge(batch))
 
 
 def _contributions(transactions: DataFrame, sign: int) -> DataFrame:

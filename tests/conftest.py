@@ -8,8 +8,8 @@ from tests import awkward
 from tests.handmade import PROGRAMME
 from tests.support import tables_of, write_folder
 
-# Thousands of tiny queries never run long enough to repay the optimising compiler.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+# Thousands of tiny queries spend their time compiling code and touching fresh memory.
+SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:CICompilerCount=8"
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

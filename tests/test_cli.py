@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from punchcard.cli import main
+from punchcard.jobs import all_jobs
 from tests.handmade import PROGRAMME
 from tests.support import by_key, write_folder
 
@@ -36,3 +40,8 @@ def test_tables_limits_and_targets_can_be_given(spark, source, tmp_path, capsys)
 
     main(["masked_member_export", source, "--target", str(tmp_path / "export")])
     assert (tmp_path / "export" / "masked_members").is_dir()
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == all_jobs().keys()
