@@ -191,11 +191,9 @@ def _aggregate(
     reached = {alias: field for alias, field in groups.items() if field.table in upstream(table)}
     fields = {*reached.values(), per, *(part.only_if for part in parts)} - {None}
 
-    # Reduce to the join keys first, so that the joins see each member, store or product once.
     keys = {link.column for link in _links_to_follow(table, fields, where)}
     keys |= {field.column for field in fields if field.table == table}
-    partials = (part.reduce(part.value()).alias(name) for part, name in parts.items())
-    rows = _filtered(tables, table, where).groupBy(*sorted(keys)).agg(*partials)
+    rows = _partial_results(_filtered(tables, table, where), keys, parts)
     rows = _with_fields(tables, table, rows, fields, where).select(
         *(F.col(field.label).alias(alias) for alias, field in reached.items()),
         *([per.label] if per else []),
@@ -216,6 +214,15 @@ def _aggregate(
     return rows.groupBy("level", *reached).agg(*merged.values())
 
 
+def _partial_results(rows: DataFrame, keys: set[str], parts: Mapping[Aggregate, str]) -> DataFrame:
+    """Rows reduced to their keys, so that the joins see each member, store or product once."""
+    if {"transaction_id", "sku"} <= keys:
+        # Hardly any two lines share both, so reducing would cost a shuffle and save nothing.
+        return rows.select(*sorted(keys), *(p.value().alias(name) for p, name in parts.items()))
+    partials = (part.reduce(part.value()).alias(name) for part, name in parts.items())
+    return rows.groupBy(*sorted(keys)).agg(*partials)
+
+
 def _filtered(tables: Tables, table: str, where: Filters) -> DataFrame:
     return tables[table].where(where[table]) if table in where else tables[table]
 

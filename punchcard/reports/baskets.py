@@ -13,7 +13,11 @@ from punchcard.sources.tables import Source, open_tables
 
 
 def basket_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Number, size, value and coupon use of the baskets that contain each category or brand."""
+    """Number, size, value and coupon use of the baskets that contain each category or brand.
+
+    Every category and brand gets one bit of a 64-bit word. A basket's lines, however many, then
+    reduce to a word or two before they are shuffled.
+    """
     tables = open_tables(spark, source)
     coupons = (
         tables["coupons"]
@@ -21,25 +25,27 @@ def basket_profile(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("redeemed_transaction_id").alias("transaction_id"))
         .agg(F.count("*").alias("coupons"))
     )
+    number = F.dense_rank().over(Window.orderBy("dimension", "label")) - 1
     labels = (
-        F.collect_set(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("label")))
-        for name in ("category", "brand")
+        tables["sku_reference"]
+        .unpivot("sku", ["category", "brand"], "dimension", "label")
+        .withColumn("number", number)
+        .withColumns({"word": F.expr("number div 64"), "bit": F.expr("shiftleft(1L, number % 64)")})
     )
     contents = (
         tables["transaction_items"]
         .where(is_sold_line())
-        .select("transaction_id", "sku")
-        .join(tables["sku_reference"], "sku")
-        .groupBy("transaction_id")
-        # No more than the catalogue has categories and brands, however many lines there are.
-        .agg(F.concat(*labels).alias("labels"))
+        .join(labels, "sku")
+        .groupBy("transaction_id", "word")
+        .agg(F.bit_or("bit").alias("bits"))
     )
     return (
         tables["member_transactions"]
         .where(is_purchase())
-        .join(contents, "transaction_id")
         .join(coupons, "transaction_id", "left")
-        .select("item_count", "total", "coupons", F.inline("labels"))
+        .join(contents, "transaction_id")
+        .join(labels.drop("sku").distinct(), "word")
+        .where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
         .groupBy("dimension", "label")
         .agg(
             F.count("*").alias("baskets"),

@@ -16,7 +16,13 @@ from punchcard.functions.arithmetic import (
     share,
     total,
 )
-from punchcard.functions.codes import band_counts, is_active_member, is_purchase, is_sold_line
+from punchcard.functions.codes import (
+    band_counts,
+    is_active_member,
+    is_purchase,
+    is_sold_line,
+    look_up,
+)
 from punchcard.functions.dates import in_months, quarter_start, shift_months
 from punchcard.functions.money import cents_total, from_cents
 from punchcard.operators.relational import at_levels, having_match, union_all
@@ -37,7 +43,6 @@ def category_brand_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     levels = {"category": ["category"], "brand": ["brand"], "category_brand": ["category", "brand"]}
     node = ["level", "category", "brand"]
 
-    # The join to members partitions by member, which then serves the distinct count of each level.
     by_member = (
         tables["transaction_items"]
         .drop("category")
@@ -45,24 +50,34 @@ def category_brand_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .join(products, "sku")
         .groupBy("member_id", "category", "brand")
         .agg(*line_totals(), F.bool_or(is_sold_line() & F.isnotnull("member_id")).alias("bought"))
+        # A member has few rows by now. One shuffle serves the join and both windows.
+        .repartition("member_id")
         .join(active.select("member_id", F.lit(True).alias("is_active")), "member_id", "left")
     )
     bought = F.col("bought")
+
+    def first_purchase_of(name: str) -> Column:
+        alike = Window.partitionBy("member_id", name).orderBy(bought.desc())
+        return bought & (F.row_number().over(alike) == 1)
+
+    # Marking one of a member's rows per node turns each distinct count into a plain sum.
+    marks = {"category": "new_to_category", "brand": "new_to_brand", "category_brand": "bought"}
     sales = (
-        at_levels(by_member, levels)
-        .groupBy(*node, "member_id", "is_active")
-        .agg(*summed(*LINE_TOTALS), F.bool_or(bought).alias("bought"))
+        by_member.withColumns({marks[name]: first_purchase_of(name) for name in node[1:]})
+        .groupBy("category", "brand", "is_active", *marks.values())
+        .agg(*summed(*LINE_TOTALS), F.count("*").alias("members"))
     )
+    is_counted = look_up("level", {level: F.col(mark) for level, mark in marks.items()})
     revenue = from_cents("revenue_cents")
     parent = only("category", F.col("level") == "category_brand")
     return (
-        union_all([sales, at_levels(products, levels)])
+        at_levels(union_all([sales, products]), levels)
         .groupBy(*node)
         .agg(
             F.count("sku").alias("sku_count"),
             *summed(*LINE_TOTALS),
-            F.count_if(bought).alias("buyers"),
-            F.count_if(bought & F.col("is_active")).alias("active_buyers"),
+            total("members", is_counted).alias("buyers"),
+            total("members", is_counted & F.col("is_active")).alias("active_buyers"),
         )
         .select(
             *node,

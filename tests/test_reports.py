@@ -1,8 +1,8 @@
 import pytest
 
-from punchcard.reports import coupons, members, points, products, sales
+from punchcard.reports import baskets, coupons, members, points, products, sales
 from punchcard.sources.literals import literal_table
-from tests.support import by_key, day, duck, tuples
+from tests.support import by_key, day, duck, records, tables_of, tuples
 
 
 def test_the_churn_list_starts_after_the_last_safe_day(spark, programme):
@@ -49,6 +49,22 @@ def test_star_bands_include_their_upper_edge(spark, programme):
     ]
 
 
+def test_baskets_count_once_per_brand_among_hundreds_of_brands(spark):
+    lines = [(basket, f"P{n}") for basket in (1, 2, 3) for n in range(0, 200, basket)] * 2
+    source = tables_of(
+        spark,
+        sku_reference=records("sku brand", *((f"P{n}", str(n)) for n in range(200))),
+        member_transactions=[
+            {"transaction_id": n, "transaction_type": "purchase"} for n in range(4)
+        ],
+        transaction_items=records(
+            "transaction_id sku is_return", *((*row, False) for row in lines)
+        ),
+    )
+    expected = {str(n): sum(n % basket == 0 for basket in (1, 2, 3)) for n in range(200)}
+    assert by_key(baskets.basket_profile(spark, source), "label", "baskets") == expected | {None: 3}
+
+
 def test_periods_follow_the_as_of_date(spark, programme):
     declining = products.declining_categories(spark, programme, as_of=day("2025-12-15"), months=1)
     assert by_key(declining, "category", "base_revenue", "is_declining") == {
