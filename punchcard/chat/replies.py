@@ -5,10 +5,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.functions.arithmetic import summed
 from punchcard.functions.text import WHITE_SPACE, strip, strip_end
 from punchcard.operators.relational import at_levels
 from punchcard.sources.tables import Source, open_tables
-from punchcard.summaries import summed
 
 # The heading under which a reply explains its method.
 METHOD_HEADING = "How I got these numbers"

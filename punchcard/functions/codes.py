@@ -40,7 +40,9 @@ def is_activity(activity_type: str) -> Column:
 
 def look_up(code: ColumnOrName, values: Mapping, default: object = None) -> Column:
     """The value that a small mapping gives a code, or the default for any other code or null."""
-    code, cases = as_column(code), F.when(F.lit(False), default)
+    code = as_column(code)
+    # A branch that never applies starts the chain, so that the mapping may be empty.
+    cases = F.when(F.lit(False), default)
     for key, value in values.items():
         cases = cases.when(code == key, value)
     return cases.otherwise(default)

@@ -33,5 +33,9 @@ def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
 
 def money_mean(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the mean of the non-null amounts, null when there are none."""
-    cents = only(to_cents(amount), where)
+    return mean_from_cents(only(to_cents(amount), where))
+
+
+def mean_from_cents(cents: ColumnOrName) -> Column:
+    """Aggregate: the mean of non-null numbers of cents as an amount, null when there are none."""
     return F.try_divide(from_cents(F.sum(cents)), F.count(cents))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punchcard.functions.arithmetic import only, ratio
 from punchcard.functions.codes import has_status, is_purchase
 from punchcard.functions.dates import days_since, month_boundaries_since, period_of
-from punchcard.functions.money import from_cents, to_cents
+from punchcard.functions.money import mean_from_cents, to_cents
 from punchcard.functions.text import full_name
 from punchcard.measures.model import (
     Aggregate,
@@ -113,7 +113,7 @@ def _membership(as_of: date, churn_days: int) -> dict[str, Measure]:
         SALES,
         lambda: only(to_cents("total"), is_purchase()),
         per=known_member,
-        across=lambda cents: F.try_divide(from_cents(F.sum(cents)), F.count(cents)),
+        across=mean_from_cents,
     )
     return {
         "total_members": members,

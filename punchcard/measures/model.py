@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only, or_zero
+from punchcard.functions.arithmetic import only, or_zero, summed
 from punchcard.functions.money import from_cents, to_cents
 from punchcard.operators.relational import (
     Levels,

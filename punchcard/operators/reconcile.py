@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from punchcard.functions.arithmetic import summed
 from punchcard.functions.money import money_total
 from punchcard.operators.conform import widens
 from punchcard.sources.literals import literal_table

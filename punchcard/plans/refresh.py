@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import total
+from punchcard.functions.arithmetic import summed, total
 from punchcard.functions.codes import is_active_member
 from punchcard.functions.money import from_cents
 from punchcard.mirror.feed import MIRRORED_TABLES, after_changes, rejected_changes
@@ -21,7 +21,7 @@ from punchcard.sources import storage
 from punchcard.sources.schemas import SNAPSHOT_TABLES
 from punchcard.sources.storage import Target, child
 from punchcard.sources.tables import FolderTables, Source, Tables, open_tables, write_tables
-from punchcard.summaries import summed, with_points, with_purchases
+from punchcard.summaries import with_points, with_purchases
 from punchcard.views.publish import publish_views
 
 

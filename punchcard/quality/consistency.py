@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.codes import is_activity
 from punchcard.functions.money import cents_total, to_cents
-from punchcard.sources.schemas import SCHEMAS
+from punchcard.sources.schemas import DOUBLE, SCHEMAS
 from punchcard.sources.storage import Target, save_result
 from punchcard.sources.tables import Source, open_tables
 
@@ -50,9 +50,9 @@ def transaction_consistency_audit(
 def _originals(headers: DataFrame) -> DataFrame:
     """The lowest id of each content. Joining on that id is even, however many copies there are."""
     content = [
-        name
-        for name in SCHEMAS["member_transactions"].names
-        if name not in ("transaction_id", "created_at")
+        to_cents(field.name) if field.dataType == DOUBLE else field.name
+        for field in SCHEMAS["member_transactions"]
+        if field.name not in ("transaction_id", "created_at")
     ]
     firsts = headers.groupBy(*content).agg(F.min("transaction_id").alias("transaction_id"))
     return firsts.select("transaction_id", F.lit(True).alias("is_original"))

@@ -5,20 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import percent, rounded_percent, total
-from punchcard.functions.codes import (
-    band_counts,
-    is_active_member,
-    is_refund,
-    is_sold_line,
-)
+from punchcard.functions.arithmetic import percent, rounded_percent, summed, total
+from punchcard.functions.codes import band_counts, is_active_member, is_refund, is_sold_line
 from punchcard.functions.dates import days_since
 from punchcard.functions.money import cents_total
 from punchcard.operators.relational import union_all
 from punchcard.quality.limits import Limits
 from punchcard.sources.schemas import Link, primary_key
 from punchcard.sources.tables import Tables
-from punchcard.summaries import funnel_counts, summed, with_coupons, with_purchases, with_rule
+from punchcard.summaries import funnel_counts, with_coupons, with_purchases, with_rule
 
 
 def null_counts(tables: Tables, limits: Limits) -> DataFrame:

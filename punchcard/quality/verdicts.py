@@ -17,11 +17,11 @@ from punchcard.functions.arithmetic import (
     ratio,
     rounded_percent,
     rounded_ratio,
+    summed,
     total,
 )
 from punchcard.programme import TIERS
 from punchcard.quality.limits import Limits
-from punchcard.summaries import summed
 
 ENTRY_TIER, TOP_TIER = TIERS[0], TIERS[-1]
 

@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only, percent, pooled, precise_ratio, ratio, total
+from punchcard.functions.arithmetic import (
+    only,
+    percent,
+    pooled,
+    precise_ratio,
+    ratio,
+    summed,
+    total,
+)
 from punchcard.functions.codes import band_counts, has_status, is_purchase, look_up
 from punchcard.functions.dates import month_of
 from punchcard.functions.money import money_mean, money_total
@@ -13,13 +21,7 @@ from punchcard.operators.ordered import top_per_group
 from punchcard.operators.relational import at_levels, left_join_groups
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, Tables, open_tables
-from punchcard.summaries import (
-    coupon_discount,
-    coupons_with_baskets,
-    funnel_counts,
-    summed,
-    with_rule,
-)
+from punchcard.summaries import coupon_discount, coupons_with_baskets, funnel_counts, with_rule
 from punchcard.views.performance import campaign_effectiveness
 
 

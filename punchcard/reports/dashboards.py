@@ -6,15 +6,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only, ratio, total
+from punchcard.functions.arithmetic import only, ratio, summed, total
 from punchcard.functions.codes import band_counts, is_active_member, is_activity, is_purchase
 from punchcard.functions.dates import in_year, shift_months
-from punchcard.functions.money import from_cents, money_mean, money_total
+from punchcard.functions.money import mean_from_cents, money_mean, money_total
 from punchcard.operators.relational import having_match, side_by_side, union_all, with_blank_row
 from punchcard.programme import AS_OF
 from punchcard.sources.storage import Target, save_result, stage
 from punchcard.sources.tables import Source, open_tables
-from punchcard.summaries import summed, with_points, with_purchases
+from punchcard.summaries import with_points, with_purchases
 from punchcard.views.activity import audit_trail, points_activity, transaction_history
 
 
@@ -36,11 +36,10 @@ def overview_dashboard(
             "points_gained",
         )
     )
-    mean_spend = F.try_divide(from_cents(F.sum("spend_cents")), F.count("spend_cents"))
     member_cards = accounts.agg(
         F.count_if("is_active").alias("active_members"),
         total("points_balance").alias("points_outstanding"),
-        mean_spend.alias("avg_lifetime_spend"),
+        mean_from_cents("spend_cents").alias("avg_lifetime_spend"),
     )
     top_earners = accounts.orderBy(F.desc("points_gained"), "member_id").limit(top_members)
     data_points = [

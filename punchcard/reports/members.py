@@ -30,7 +30,7 @@ from punchcard.functions.dates import (
     month_of,
     period_of,
 )
-from punchcard.functions.money import from_cents
+from punchcard.functions.money import from_cents, mean_from_cents
 from punchcard.functions.text import folded, full_name
 from punchcard.operators.ordered import row_number, scan, top_per_group
 from punchcard.operators.relational import at_levels, having_match, rollup_levels, with_blank_row
@@ -55,7 +55,6 @@ def tier_profile(
     members = with_points(_active_shoppers(tables), tables["member_points"])
     email, sms = (F.col(flag).eqNullSafe(True) for flag in ("opt_in_email", "opt_in_sms"))
     size = F.count("*")
-    mean_spend = F.try_divide(from_cents(F.sum("spend_cents")), F.count("spend_cents"))
     return (
         with_coupons(members, tables["coupons"])
         .groupBy("tier")
@@ -63,7 +62,7 @@ def tier_profile(
             size.alias("members"),
             rounded_percent(size, pooled(size)).cast("double").alias("share_pct"),
             look_up("tier", targets).cast("double").alias("target_pct"),
-            mean_spend.alias("avg_spend"),
+            mean_from_cents("spend_cents").alias("avg_spend"),
             F.avg("transaction_count").alias("avg_transactions"),
             F.avg("points_balance").alias("avg_points"),
             F.avg(percent("coupons_redeemed", "coupons_issued")).alias("avg_redemption_pct"),

@@ -14,6 +14,7 @@ from punchcard.functions.arithmetic import (
     precise_ratio,
     ratio,
     share,
+    summed,
     total,
 )
 from punchcard.functions.codes import (
@@ -28,7 +29,7 @@ from punchcard.functions.money import cents_total, from_cents
 from punchcard.operators.relational import at_levels, having_match, union_all
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, Tables, open_tables
-from punchcard.summaries import LINE_TOTALS, line_totals, product_sales, summed
+from punchcard.summaries import LINE_TOTALS, line_totals, product_sales
 
 
 def category_brand_scorecard(spark: SparkSession, source: Source) -> DataFrame:

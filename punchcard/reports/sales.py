@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only, percent, percent_change, pooled, share
+from punchcard.functions.arithmetic import only, percent, percent_change, pooled, share, summed
 from punchcard.functions.codes import is_purchase, is_refund
 from punchcard.functions.dates import month_of, period_of
 from punchcard.functions.money import cents_total, from_cents, money_mean, money_total
 from punchcard.operators.relational import at_levels
 from punchcard.operators.timeline import fill_gaps, trailing_distinct
 from punchcard.sources.tables import Source, open_tables
-from punchcard.summaries import summed
 from punchcard.views.activity import transaction_history
 
 

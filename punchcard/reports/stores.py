@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import percent, pooled, precise_ratio, ratio, total
+from punchcard.functions.arithmetic import percent, pooled, precise_ratio, ratio, summed, total
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.dates import in_year
 from punchcard.functions.money import cents_total, from_cents
 from punchcard.operators.relational import side_by_side
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, open_tables
-from punchcard.summaries import store_sales, summed
+from punchcard.summaries import store_sales
 
 # A store's mean must pass the regional mean by more than floating-point noise to be above it.
 _NOISE = 1e-9

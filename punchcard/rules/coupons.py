@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.functions.arithmetic import summed
 from punchcard.functions.codes import has_status, is_active_member, is_purchase, is_refund, look_up
 from punchcard.functions.dates import shift_months
 from punchcard.functions.money import cents_total, from_cents
@@ -17,7 +18,7 @@ from punchcard.sources.literals import literal_table
 from punchcard.sources.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 from punchcard.sources.storage import Target, child, output_folder, stage
 from punchcard.sources.tables import Source, open_tables
-from punchcard.summaries import coupon_discount, store_sales, summed
+from punchcard.summaries import coupon_discount, store_sales
 
 # The first and last (month, day) of each yearly window, by name.
 Seasons = Mapping[str, tuple[tuple[int, int], tuple[int, int]]]

@@ -18,9 +18,9 @@ from punchcard.operators.ordered import balance_before_floor, row_number, scan
 from punchcard.programme import (
     AS_OF,
     DOUBLE_POINTS_WINDOWS,
+    TIERS,
     TIER_MULTIPLIERS,
     TIER_THRESHOLDS,
-    TIERS,
 )
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.schemas import DATE, SCHEMAS

@@ -52,6 +52,9 @@ def save(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a table, replacing its earlier data and schema, and read it back."""
+    if partition_by:
+        # Otherwise every task would write a small file into every partition.
+        rows = rows.hint("rebalance", *partition_by)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from punchcard.functions.arithmetic import summed
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.dates import month_of
 from punchcard.functions.money import from_cents, to_cents
@@ -14,7 +15,6 @@ from punchcard.operators.relational import union_all
 from punchcard.sources.storage import Target, child, output_folder, save
 from punchcard.sources.tables import Source, Tables, open_tables
 from punchcard.streaming.run import run_streams
-from punchcard.summaries import summed
 
 _REVENUE_COLUMNS = ("store_id", "transaction_date", "transaction_type", "total")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import or_zero, percent
+from punchcard.functions.arithmetic import or_zero, percent, summed
 from punchcard.functions.money import from_cents, money_mean, money_total
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import (
@@ -12,7 +12,6 @@ from punchcard.summaries import (
     funnel_counts,
     line_totals,
     store_sales,
-    summed,
 )
 
 

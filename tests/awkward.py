@@ -45,7 +45,7 @@ BY_TYPE = {
     "date": EDGE_DAYS,
     "double": AMOUNTS,
     "int": [0, 1, 2, 3, 30],
-    "string": ["a", "A", "b", "", " ", "é", "😀", "￮"],
+    "string": ["a", "A", "b", "", " ", "é", "😀", "\uffee"],
     "timestamp": [FEED_START, FEED_START + timedelta(hours=23, minutes=59, seconds=59)],
 }
 
@@ -111,7 +111,7 @@ BY_COLUMN = {
 PHRASES = [
     "points  ledger",
     "points points",
-    "ACCOUNT STATUS",
+    "ACCOUNT\u00a0STATUS",
     "frontier",
     "revenue by product category",
     "Far Ridge",
@@ -120,10 +120,10 @@ PHRASES = [
     "coupon email offer",
     "**How I got these numbers**",
     "#### how i GOT these numbers",
-    "## \nHow I got these numbers",
+    "##\u00a0\nHow I got these numbers",
     "# How I got these numbers",
     "résumé 😀",
-    " \r\n",
+    "\u00a0\r\n",
     "",
 ]
 

@@ -15,7 +15,8 @@ SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:CICompile
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -54,7 +54,7 @@ def test_the_full_vocabulary_names_columns_with_their_table(spark):
 
 def test_replies_split_at_their_first_heading(spark):
     expected = {
-        "Ten. \n**how I got THESE numbers** Counted.\n": ("Ten.", "Counted."),
+        "Ten.\u00a0\n**how I got THESE numbers** Counted.\n": ("Ten.", "Counted."),
         "#### How I got these numbers": ("#", None),
         "##How I got these numbers a ## How I got these numbers": (
             "", "a ## How I got these numbers"

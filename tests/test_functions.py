@@ -100,7 +100,7 @@ def test_words_are_runs_of_letters_and_digits(spark):
 
 def test_strip_handles_unicode_and_very_long_runs_of_white_space(spark):
     inner = "a" + " " * 200_000 + "b"
-    assert each(spark, "string", [f" \n{inner} \r\n"], text.strip("x")) == [inner]
+    assert each(spark, "string", [f"\u00a0\n{inner}\u2003\r\n"], text.strip("x")) == [inner]
 
 
 def test_draws_cover_their_range_and_skip_impossible_choices(spark):

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from punchcard import CatalogTables, FolderTables
@@ -99,3 +100,25 @@ def test_bucketed_transactions_meet_their_lines_without_a_shuffle(session, awkwa
     result = job(session, CatalogTables(session, "bucketed"))
     assert not re.search(r"Exchange hashpartitioning\([^)]*transaction_id", plan_of(result))
     assert_matches_sql(result, sql_definition(job), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("points_running_balance", "member_points"),
+        ("expire_points", "member_points"),
+        ("merge_member_changes", "loyalty_members"),
+        ("linked_accounts", "loyalty_members"),
+    ],
+)
+def test_tasks_that_die_midway_leave_no_trace(session, awkward_dir, name, table):
+    def dying(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor was lost")
+            yield batch
+
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    tables = FolderTables(session, awkward_dir)
+    flaky = tables.replacing(**{table: tables[table].mapInArrow(dying, tables[table].schema)})
+    assert_matches_sql(JOBS[name](session, flaky), sql_definition(JOBS[name]), awkward_dir)
