@@ -1,5 +1,6 @@
 """The programme's standard measures, derived columns and hierarchies. Rates are fractions."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -182,7 +183,7 @@ def _coupons() -> dict[str, Measure]:
 def _points(point_value: float) -> dict[str, Measure]:
     holder = Field(LEDGER, "member_id")
 
-    def latest_balance(across) -> Aggregate:
+    def latest_balance(across: Callable[[Column], Column]) -> Aggregate:
         return Aggregate(
             LEDGER,
             lambda: F.struct("point_id", "balance_after"),

@@ -6,7 +6,7 @@ are put side by side. Two fact tables are never joined row by row.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -169,7 +169,7 @@ def _groups(by: Sequence[str] | Mapping[str, str]) -> dict[str, Field]:
     return groups
 
 
-def _batches(parts: Iterable[Aggregate]) -> list[list[Aggregate]]:
+def _batches(parts: Collection[Aggregate]) -> list[list[Aggregate]]:
     """Aggregates that can share one pass over their table."""
     own_per = {p.table: p.per for p in parts if p.per and p.per.table == p.table}
     batches = defaultdict(list)

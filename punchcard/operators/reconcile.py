@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -56,7 +56,7 @@ def _schema_status(before: DataType | None, after: DataType | None) -> str:
 
 
 def _profile(rows: DataFrame, side: str, summed: Collection[str]) -> DataFrame:
-    def figures(name: str):
+    def figures(name: str) -> Column:
         values = rows[f"`{name}`"]
         total = money_total(values.try_cast("double")) if name in summed else F.lit(None)
         return F.struct(

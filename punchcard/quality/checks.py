@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import only
@@ -144,7 +144,7 @@ def lifecycle_checks(
 def enrollment_timing_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each tier's enrolment dates, and whether the top tier's median is before the entry tier's."""
 
-    def median_of(tier: str):
+    def median_of(tier: str) -> Column:
         return F.max(only("median_date", F.col("tier") == tier)).over(Window.partitionBy())
 
     tiers = profiles.enrollment_profile(open_tables(spark, source))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import percent, rounded_percent, summed, total
@@ -19,7 +19,7 @@ from punchcard.summaries import funnel_counts, with_coupons, with_purchases, wit
 def null_counts(tables: Tables, limits: Limits) -> DataFrame:
     """Rows and nulls of each key column, from one pass per table."""
 
-    def of_column(table: str, name: str):
+    def of_column(table: str, name: str) -> Column:
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),

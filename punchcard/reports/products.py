@@ -43,32 +43,9 @@ def category_brand_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     active = tables["loyalty_members"].where(is_active_member())
     levels = {"category": ["category"], "brand": ["brand"], "category_brand": ["category", "brand"]}
     node = ["level", "category", "brand"]
+    sales = _sales_with_buyer_marks(tables, products, active)
 
-    by_member = (
-        tables["transaction_items"]
-        .drop("category")
-        .join(tables["member_transactions"].select("transaction_id", "member_id"), "transaction_id")
-        .join(products, "sku")
-        .groupBy("member_id", "category", "brand")
-        .agg(*line_totals(), F.bool_or(is_sold_line() & F.isnotnull("member_id")).alias("bought"))
-        # A member has few rows by now. One shuffle serves the join and both windows.
-        .repartition("member_id")
-        .join(active.select("member_id", F.lit(True).alias("is_active")), "member_id", "left")
-    )
-    bought = F.col("bought")
-
-    def first_purchase_of(name: str) -> Column:
-        alike = Window.partitionBy("member_id", name).orderBy(bought.desc())
-        return bought & (F.row_number().over(alike) == 1)
-
-    # Marking one of a member's rows per node turns each distinct count into a plain sum.
-    marks = {"category": "new_to_category", "brand": "new_to_brand", "category_brand": "bought"}
-    sales = (
-        by_member.withColumns({marks[name]: first_purchase_of(name) for name in node[1:]})
-        .groupBy("category", "brand", "is_active", *marks.values())
-        .agg(*summed(*LINE_TOTALS), F.count("*").alias("members"))
-    )
-    is_counted = look_up("level", {level: F.col(mark) for level, mark in marks.items()})
+    is_counted = look_up("level", {level: F.col(f"counts_for_{level}") for level in levels})
     revenue = from_cents("revenue_cents")
     parent = only("category", F.col("level") == "category_brand")
     return (
@@ -248,6 +225,39 @@ def product_ratings(spark: SparkSession, source: Source, ratings: DataFrame) ->
     )
 
 
+def _sales_with_buyer_marks(tables: Tables, products: DataFrame, active: DataFrame) -> DataFrame:
+    """Line totals and ``members`` per category and brand, split by the levels they count for.
+
+    Each buyer is marked under just one brand of a category and one category of a brand. That turns
+    the distinct count of every level into a plain sum.
+    """
+    bought = F.col("bought")
+
+    def first_purchase_of(name: str) -> Column:
+        alike = Window.partitionBy("member_id", name).orderBy(bought.desc(), "category", "brand")
+        return bought & (F.row_number().over(alike) == 1)
+
+    marks = {
+        "counts_for_category": first_purchase_of("category"),
+        "counts_for_brand": first_purchase_of("brand"),
+        "counts_for_category_brand": bought,
+    }
+    return (
+        tables["transaction_items"]
+        .drop("category")
+        .join(tables["member_transactions"].select("transaction_id", "member_id"), "transaction_id")
+        .join(products, "sku")
+        .groupBy("member_id", "category", "brand")
+        .agg(*line_totals(), F.bool_or(is_sold_line() & F.isnotnull("member_id")).alias("bought"))
+        # A member has few rows by now. One shuffle serves the join and both windows.
+        .repartition("member_id")
+        .join(active.select("member_id", F.lit(True).alias("is_active")), "member_id", "left")
+        .withColumns(marks)
+        .groupBy("category", "brand", "is_active", *marks)
+        .agg(*summed(*LINE_TOTALS), F.count("*").alias("members"))
+    )
+
+
 def _sold_lines(tables: Tables, start: date, months: int) -> DataFrame:
     """Lines that are not returns, of transactions dated in some months, with that date."""
     dated = tables["member_transactions"].where(in_months("transaction_date", start, months))

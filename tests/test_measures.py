@@ -1,10 +1,11 @@
 import pytest
 
+from punchcard import FolderTables
 from punchcard.functions.arithmetic import ratio
 from punchcard.measures.catalog import standard_measures, with_derived_columns
 from punchcard.measures.model import count_of, derived, distinct_count, money_of
 from punchcard.measures.queries import hierarchy_rollup, measure_query
-from tests.support import by_key, day, tuples
+from tests.support import assert_same_rows, by_key, day, tuples
 
 
 def test_every_standard_measure_over_the_whole_programme(spark, programme):
@@ -78,6 +79,20 @@ def test_a_filter_reaches_only_the_tables_below_it(spark, programme):
     assert tuples(result) == [(100.0, 150.0, 1, 5, 4)]
 
 
+def test_filtering_a_query_equals_querying_sliced_tables(spark, awkward_dir):
+    tables = FolderTables(spark, awkward_dir)
+    by = ["sku_reference.category", "stores.region", "member_transactions.channel"]
+    where = {
+        "loyalty_members": "opt_in_email",
+        "sku_reference": "NOT is_skip_sku",
+        "member_transactions": "total > 0",
+        "csr": "is_active",
+    }
+    filtered = measure_query(spark, tables, by=by, where=where).toArrow()
+    assert filtered.num_rows > 10
+    assert_same_rows(filtered, measure_query(spark, tables.sliced(where), by=by))
+
+
 def test_own_measures_by_a_derived_column(spark, programme):
     online = money_of("member_transactions", "total", "channel = 'online'")
     measures = {
