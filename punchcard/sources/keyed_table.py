@@ -1,7 +1,5 @@
 """Upserts into plain Parquet, which has no MERGE and cannot overwrite what a job is reading."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,14 +44,14 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those with the given keys."""
-        parts = [self._read_part(name, keys) for name in self._live_parts()]
-        if not parts:
+        live = self._live_parts()
+        if not live:
             return literal_table(self.spark, [], self.schema)
-        full, *upserts = parts
-        if not upserts:
-            return full
-        replaced = reduce(DataFrame.unionByName, upserts).select(*self.key)
-        return self._newest_rows(upserts).unionByName(full.join(replaced, self.key, "left_anti"))
+        rows = self._scan(live[:1], keys)
+        if upserts := live[1:]:
+            untouched = rows.join(self._scan(upserts, keys), self.key, "left_anti")
+            rows = untouched.unionByName(self._newest_rows(upserts, keys))
+        return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, replacing those that have the same keys."""
@@ -64,7 +62,7 @@ class KeyedTable:
             self._fold_upserts(version)
 
     def upsert_changed(self, rows: DataFrame) -> None:
-        """Like :meth:`upsert`, but without writing rows again that are stored just so."""
+        """Like :meth:`upsert`, but leaving out rows that are already stored as they are."""
         stored = self.read().select(F.struct(*self.schema.names).alias("_stored"))
         unchanged = [F.col(name).eqNullSafe(F.col("_stored")[name]) for name in self.schema.names]
         self.upsert(rows.join(stored, unchanged, "left_anti"))
@@ -92,30 +90,25 @@ class KeyedTable:
         if sum(sizes[1:]) >= _REWRITE_SHARE * sizes[0]:
             self._write_part(self.read(), version, _WHOLE)
         else:
-            upserts = [self._read_part(name, None) for name in live[1:]]
-            self._write_part(self._newest_rows(upserts), version, _ALL_UPSERTS)
+            self._write_part(self._newest_rows(live[1:]), version, _ALL_UPSERTS)
 
     def _write_part(self, rows: DataFrame, version: int, kind: str) -> None:
         path = storage.child(self.folder, f"{version:010d}-{kind}")
         storage.save(rows.select(*self.schema.names), path)
 
-    def _read_part(self, name: str, keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(storage.child(self.folder, name))
-        if keys is None:
-            return rows
-        return rows.join(keys.select(*self.key), self.key, "left_semi").select(*self.schema.names)
+    def _scan(self, parts: list[str], keys: DataFrame | None) -> DataFrame:
+        """The rows of some folders, each with its folder's name as ``_part``."""
+        paths = [storage.child(self.folder, name) for name in parts]
+        part = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        rows = self.spark.read.schema(self.schema).parquet(*paths).withColumn("_part", part)
+        return rows if keys is None else rows.join(keys, self.key, "left_semi")
 
-    def _newest_rows(self, upserts: list[DataFrame]) -> DataFrame:
+    def _newest_rows(self, upserts: list[str], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(upserts, keys)
         if len(upserts) == 1:
-            return upserts[0]
-        numbered = (rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(upserts))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_part"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_part", "_age")
-        )
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _still_in_use(names: list[str]) -> list[str]:

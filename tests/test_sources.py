@@ -13,7 +13,7 @@ from punchcard.sources import storage
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.literals import literal_table
 from punchcard.sources.tables import MissingTableError, write_tables
-from tests.support import by_key, tuples, write_folder
+from tests.support import by_key, plan_of, tuples, write_folder
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -103,6 +103,12 @@ class TestKeyedTable:
         assert len(list(Path(table.folder).glob("*-whole"))) == 1
         assert len(table.superseded()) == 6
 
+    def test_reads_neither_shuffle_the_full_copy_nor_hide_it_from_filters(self, table, rows):
+        for value in "abc":
+            table.upsert(rows({1: value}))
+        full_copy, _ = plan_of(table.read().where("v = 'x'")).split("BroadcastExchange", 1)
+        assert "EqualTo(v,x)" in full_copy and "Exchange" not in full_copy
+
     def test_a_failed_write_changes_nothing(self, table, rows):
         table.upsert(rows({1: "a"}))
         failing = rows({1: "b"}).repartition(2).withColumn(
