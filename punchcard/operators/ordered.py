@@ -35,11 +35,14 @@ def scan(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], **steps: Step
 ) -> DataFrame:
     """Add one column per step, computed within each group along an order without ties."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order)
     # The slice boundaries come from a sample, so the sliced rows must be computed only once.
     local = stage(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_slice", F.spark_partition_id())
+        # Left to itself, the window would hash the slices and put several into one task.
+        .repartitionById(tasks, "_slice")
         .withColumns(
             {"_is_last": F.lead("_slice").over(in_slice).isNull()}
             | {name: step.local(in_slice) for name, step in steps.items()}

@@ -12,7 +12,7 @@ from punchcard.reports.stores import store_revenue_ranking
 from punchcard.sources import storage
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.literals import literal_table
-from punchcard.sources.tables import MissingTableError, write_tables
+from punchcard.sources.tables import MissingTableError, open_tables, write_tables
 from tests.support import by_key, plan_of, tuples, write_folder
 
 
@@ -64,6 +64,16 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_skewed_joins_are_split_unless_the_session_has_chosen_otherwise(spark, programme):
+    setting, session = "spark.sql.adaptive.forceOptimizeSkewedJoin", spark.newSession()
+    session.conf.unset(setting)
+    open_tables(session, programme)
+    assert session.conf.get(setting) == "true"
+    session.conf.set(setting, "false")
+    open_tables(session, programme)
+    assert session.conf.get(setting) == "false"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

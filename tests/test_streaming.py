@@ -7,11 +7,17 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from punchcard import FolderTables
+from punchcard import CatalogTables, FolderTables
 from punchcard.definitions import sql_definition
+from punchcard.mirror.replica import merge_member_changes
+from punchcard.plans.load import load_into_catalog
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.streaming.live import live_points_balance, live_sales_by_region, live_store_postings
-from punchcard.streaming.replication import live_revenue_corrections, mirror_transactions
+from punchcard.streaming.replication import (
+    live_revenue_corrections,
+    mirror_table,
+    mirror_transactions,
+)
 from tests import awkward
 from tests.handmade import PROGRAMME
 from tests.support import (
@@ -116,3 +122,24 @@ def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
         finally:
             query.stop()
     assert by_key(job.result(), "member_id", "points_balance", "reported_balance") == {1: (25, 70)}
+
+
+def test_catalog_tables_and_own_streams_can_be_the_source(spark, programme):
+    spark.sql("CREATE DATABASE IF NOT EXISTS streamed")
+    load_into_catalog(spark, programme, database="streamed", tables=["member_points"])
+    catalog = CatalogTables(spark, "streamed")
+    assert live_points_balance(spark, catalog).first().points_balance == 20
+
+    gains = catalog.replacing(
+        member_points=catalog.stream("member_points").where("points_amount > 0")
+    )
+    assert live_points_balance(spark, gains).first().points_balance == 230
+    with pytest.raises(TypeError, match="cannot stream member_points"):
+        live_points_balance(spark, programme)
+
+
+def test_streaming_the_members_equals_merging_them_in_one_batch(spark, awkward_dir):
+    streamed = mirror_table(spark, awkward_dir, table="loyalty_members")
+    assert_matches_sql(streamed, sql_definition(merge_member_changes), awkward_dir)
+    with pytest.raises(ValueError, match="covers only"):
+        mirror_table(spark, awkward_dir, table="coupons")
