@@ -5,8 +5,8 @@ WITH domains (number, domain, keywords) AS (
            (4, 'merchandising', 'product category inventory merchand sku brand price item'),
            (5, 'stores', 'store location operat perform region district sales revenue')
 ), asked AS (
-    SELECT DISTINCT message_id, lower(coalesce(message_text, '')) AS text, unnest(range(1, 6))
-        AS number
+    SELECT DISTINCT message_id, lower(coalesce(message_text, '')) AS text,
+           unnest(range(1, 6)) AS number
     FROM agent_messages WHERE speaker = 'user'
 ), scored AS (
     SELECT message_id, number, domain,

@@ -5,7 +5,7 @@ WITH placed AS (
 )
 SELECT CASE grouping(region, state, city, store_id)
            WHEN 0 THEN 'store' WHEN 1 THEN 'city' WHEN 3 THEN 'state' WHEN 7 THEN 'region'
-               ELSE 'all'
+           ELSE 'all'
        END AS level,
        region, state, city, store_id,
        count(DISTINCT store_id) AS total_stores,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from punchcard.mirror.feed import valid_changes
 from punchcard.operators.relational import having_match, row_counts
 from punchcard.sources.storage import Target, child, output_folder, save, stage
-from punchcard.sources.tables import Source, open_tables, write_tables
+from punchcard.sources.tables import Source, open_tables, refuse_as_target, write_tables
 
 MEMBER_TABLES = (
     "loyalty_members",
@@ -37,6 +37,7 @@ def member_erasure(spark: SparkSession, source: Source, target: Target = None) -
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, target, "member_erasure")
+    refuse_as_target(tables, folder)
     # Once written, both id lists have a known size, so short ones are broadcast.
     members = save(deleted_members(tables["mirror_changes"]), child(folder, "erased_members"))
     their_purchases = having_match(tables["member_transactions"], members, "member_id")

@@ -21,7 +21,7 @@ WITH valid AS (
 )
 SELECT table_name, column_name, min(change_seq) AS first_change_seq, count(*) AS change_count,
        count(body ->> column_name) FILTER (wins) AS filled_rows,
-       (SELECT count(*)
-       FROM replica WHERE table_name = fields.table_name) - filled_rows AS null_rows
+       (SELECT count(*) FROM replica WHERE table_name = fields.table_name) - filled_rows
+           AS null_rows
 FROM fields ANTI JOIN declared USING (table_name, column_name)
 GROUP BY table_name, column_name

@@ -14,8 +14,8 @@ WITH winners AS (
     WHERE table_name = 'loyalty_members' AND op <> 'delete'
 ), visits AS (
     SELECT member_id, transaction_type, total FROM member_transactions
-    ANTI JOIN winners ON table_name = 'member_transactions'
-        AND id = member_transactions.transaction_id
+    ANTI JOIN winners
+        ON table_name = 'member_transactions' AND id = member_transactions.transaction_id
     UNION ALL
     SELECT member_id, body ->> 'transaction_type', try_cast(body ->> 'total' AS DOUBLE) FROM winners
     WHERE table_name = 'member_transactions' AND op <> 'delete'

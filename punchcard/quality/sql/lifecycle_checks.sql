@@ -8,8 +8,8 @@ WITH months AS (
 ), results (check_name, metric, threshold) AS (
     SELECT 'seasonality', coalesce(100 * stddev_samp(visits) / avg(visits), 0), 10 FROM months
     UNION ALL SELECT 'churn_candidates', count(*) FILTER (idle > 180), 0 FROM active
-    UNION ALL SELECT 'member_recency', 100 * count(*) FILTER (idle <= 180) / greatest(count(*), 1),
-           50
+    UNION ALL
+    SELECT 'member_recency', 100 * count(*) FILTER (idle <= 180) / greatest(count(*), 1), 50
     FROM active
 )
 SELECT check_name, metric, if(metric > threshold, 'PASS', 'FAIL') AS status FROM results

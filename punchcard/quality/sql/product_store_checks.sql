@@ -2,7 +2,7 @@
 WITH sold AS (
     SELECT coalesce(sum(round(line_total * 100)::BIGINT), 0) AS cents, sum(cents) OVER () AS whole,
            if(whole = 0, 0,
-                  sign(cents * whole) * ((2000 * abs(cents) + abs(whole)) // abs(2 * whole)))
+              sign(cents * whole) * ((2000 * abs(cents) + abs(whole)) // abs(2 * whole)))
                AS share
     FROM transaction_items WHERE NOT is_return GROUP BY category
 ), category_returns AS (
@@ -26,7 +26,7 @@ WITH sold AS (
     UNION ALL
     SELECT 'regional_variance',
            coalesce(100 * (max(cents) - min(cents)) / nullif(avg(cents), 0), 0) AS figure,
-                  figure > 5
+           figure > 5
     FROM regions
     UNION ALL
     SELECT 'store_return_outliers',

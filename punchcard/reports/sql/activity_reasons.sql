@@ -3,8 +3,7 @@ WITH parsed AS (
 ), fields AS (
     SELECT activity_type,
            coalesce(json_type(body) = 'OBJECT', false) AS readable,
-           [if(readable
-               AND json_type(body, '$.' || name) = 'VARCHAR', body ->> ('$.' || name), NULL)
+           [if(readable AND json_type(body, '$.' || name) = 'VARCHAR', body ->> name, NULL)
             FOR name IN ['action', 'reason', 'from_status', 'from_tier', 'to_status', 'to_tier']]
                AS texts
     FROM parsed

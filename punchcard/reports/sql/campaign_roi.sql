@@ -2,8 +2,8 @@ WITH issued AS (
     SELECT campaign_name, issued_date, expiry_date, transaction_id, total::DECIMAL(18, 2) AS basket,
            coupons.discount_value::DECIMAL(20, 6) AS face,
            CASE WHEN transaction_id IS NULL THEN NULL
-                WHEN coupons.discount_type = 'percentage' THEN face * subtotal::DECIMAL(15,
-                       2) * 0.01
+                WHEN coupons.discount_type = 'percentage'
+                    THEN face * subtotal::DECIMAL(15, 2) * 0.01
                 WHEN coupons.discount_type = 'fixed' THEN face
                 WHEN coupons.discount_type = 'bogo' THEN 0 END AS discount
     FROM coupons

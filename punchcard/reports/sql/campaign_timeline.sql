@@ -3,8 +3,8 @@ WITH issued AS (
            min(issued_date) OVER (PARTITION BY campaign_name) AS started,
            coupons.discount_value::DECIMAL(20, 6) AS face,
            CASE WHEN transaction_id IS NULL THEN NULL
-                WHEN coupons.discount_type = 'percentage' THEN face * subtotal::DECIMAL(15,
-                       2) * 0.01
+                WHEN coupons.discount_type = 'percentage'
+                    THEN face * subtotal::DECIMAL(15, 2) * 0.01
                 WHEN coupons.discount_type = 'fixed' THEN face END AS discount
     FROM coupons
     JOIN coupon_rules ON rule_id = coupon_rule_id

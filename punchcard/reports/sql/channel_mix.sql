@@ -1,7 +1,7 @@
 WITH mix AS (
-    SELECT CASE grouping(region, store_id) WHEN 0 THEN 'store' WHEN 1 THEN 'region'
-        ELSE 'network' END
-               AS level,
+    SELECT CASE grouping(region, store_id)
+               WHEN 0 THEN 'store' WHEN 1 THEN 'region' ELSE 'network'
+           END AS level,
            region, store_id, channel,
            count(*) AS transaction_count,
            count(*) FILTER (transaction_type = 'purchase') AS purchase_count,

@@ -1,7 +1,6 @@
 WITH calendar AS (
     SELECT unnest(generate_series(min(transaction_date), max(transaction_date),
-           INTERVAL 1 DAY))::DATE
-        AS day
+                                  INTERVAL 1 DAY))::DATE AS day
     FROM member_transactions
 ), daily AS (
     SELECT day,

@@ -1,6 +1,7 @@
 WITH by_rule AS (
-    SELECT tier, campaign_name, rule_id, count(*) AS given, count(*) FILTER (status = 'redeemed')
-        AS used
+    SELECT tier, campaign_name, rule_id,
+           count(*) AS given,
+           count(*) FILTER (status = 'redeemed') AS used
     FROM coupons
     JOIN coupon_rules ON rule_id = coupon_rule_id
     LEFT JOIN loyalty_members USING (member_id)

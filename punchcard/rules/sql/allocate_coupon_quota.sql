@@ -8,7 +8,7 @@ WITH weights AS (
     FROM weights
 )
 SELECT *,
-       (base_quota + if(store_id = min(store_id) OVER (), 1000000 - sum(base_quota) OVER (),
-              0))::BIGINT
+       (base_quota
+        + if(store_id = min(store_id) OVER (), 1000000 - sum(base_quota) OVER (), 0))::BIGINT
            AS quota
 FROM bases

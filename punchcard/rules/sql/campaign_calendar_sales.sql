@@ -1,8 +1,7 @@
 WITH seasons (window_name, opens, closes) AS (
-    VALUES ('january', '01-01', '01-31'), ('spring', '03-01', '04-30'), ('summer', '06-01',
-           '07-31'),
-           ('late_summer', '08-01', '09-15'), ('year_end', '11-15', '12-31'),
-           ('all_year', '01-01', '12-31')
+    VALUES ('january', '01-01', '01-31'), ('spring', '03-01', '04-30'),
+           ('summer', '06-01', '07-31'), ('late_summer', '08-01', '09-15'),
+           ('year_end', '11-15', '12-31'), ('all_year', '01-01', '12-31')
 ), calendar AS (
     SELECT unnest(generate_series(DATE '2023-01-01', DATE '2026-04-01', INTERVAL 1 DAY))::DATE
         AS day

@@ -8,8 +8,8 @@ WITH accounts AS (
     GROUP BY member_id
 )
 SELECT member_id,
-       (SELECT max(point_id)
-       FROM member_points) + row_number() OVER (ORDER BY member_id) AS point_id,
+       (SELECT max(point_id) FROM member_points) + row_number() OVER (ORDER BY member_id)
+           AS point_id,
        DATE '2026-04-01' AS activity_date, 'expire' AS activity_type, -balance AS points_amount,
        0 AS balance_after, last_activity_date
 FROM accounts JOIN activity USING (member_id)

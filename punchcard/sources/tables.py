@@ -144,6 +144,12 @@ class FolderTables(Tables):
         return reader.load(storage.child(self.folder, f"{{{name}.{self.file_format}}}"))
 
 
+def refuse_as_target(source: Tables, folder: str) -> None:
+    """Fail if a folder that is about to get tables is the one that they are read from."""
+    if source.lies_in(folder):
+        raise ValueError(f"writing to {folder} would overwrite the tables being read")
+
+
 def write_tables(
     source: Tables,
     folder: str,
@@ -152,8 +158,7 @@ def write_tables(
     partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> FolderTables:
     """Write tables derived from a source into a folder that other jobs can use as their source."""
-    if source.lies_in(folder):
-        raise ValueError(f"writing to {folder} would overwrite the tables being read")
+    refuse_as_target(source, folder)
     written, partitions = FolderTables(source.spark, folder, file_format), partition_by or {}
 
     def write(name: str) -> None:

@@ -13,8 +13,8 @@ WITH ledger AS (
     FROM member_transactions GROUP BY member_id
 ), channels AS (
     SELECT member_id, channel FROM member_transactions GROUP BY member_id, channel
-    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY count(*) DESC,
-           channel NULLS LAST) = 1
+    WINDOW most_used AS (PARTITION BY member_id ORDER BY count(*) DESC, channel NULLS LAST)
+    QUALIFY row_number() OVER most_used = 1
 ), held AS (
     SELECT member_id, count(*) AS issued, count(*) FILTER (status = 'redeemed') AS redeemed
     FROM coupons GROUP BY member_id

@@ -154,8 +154,11 @@ def test_erasing_again_removes_nothing(spark, programme, tmp_path):
         "csr_activities": 2,
     }
     assert tuples(spark.read.parquet(str(tmp_path / "erased_members"))) == [(1,)]
-    again = erasure.member_erasure(spark, with_feed(FolderTables(spark, tmp_path), *changes))
-    assert {row.rows_removed for row in again.collect()} == {0}
+    copies = with_feed(FolderTables(spark, tmp_path), *changes)
+    assert {row.rows_removed for row in erasure.member_erasure(spark, copies).collect()} == {0}
+    with pytest.raises(ValueError, match="overwrite"):
+        erasure.member_erasure(spark, with_feed(copies), tmp_path)
+    assert tuples(spark.read.parquet(str(tmp_path / "erased_members"))) == [(1,)]
 
 
 def test_erasure_fails_if_a_copy_still_holds_the_member(spark, programme, monkeypatch):
