@@ -7,17 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import punchcard
+_JOB_PACKAGES = (
+    "chat measures mirror models plans quality questions reports rules streaming views"
+).split()
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the form ``job(spark, source, ...) -> DataFrame``, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(punchcard.__path__, "punchcard."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == found.name and _is_job(function):
-                jobs[name] = function
+    for package in (importlib.import_module(f"punchcard.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and _is_job(function):
+                    jobs[name] = function
     return jobs
 
 

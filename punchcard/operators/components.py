@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = stage(edges)
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        merged = _merge_within_tasks(edges.repartitionByRange(tasks, "a", "b"), seed=len(passes))
+        shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        merged = _merge_within_tasks(shares, seed=len(passes))
         # A node has at most one root per task.
         found = stage(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
         passes.append(found.select("node", F.array_min("roots").alias("root")))
