@@ -142,6 +142,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that were just written to a folder the extension of their real format."""
+    file_system, location = _locate(spark, folder)
+    for path in (status.getPath() for status in file_system.listStatus(location)):
+        if path.getName().endswith(old):
+            _, renamed = _locate(spark, path.toString().removesuffix(old) + new)
+            if not file_system.rename(path, renamed):
+                raise OSError(f"could not rename {path.toString()}")
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
