@@ -5,10 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.chance import uniform, weighted_choice
-from punchcard.functions.codes import is_refund
-from punchcard.functions.money import from_cents, to_cents
-from punchcard.operators.relational import union_all
+from punchcard.functions.chance import uniform
 from punchcard.operators.sampling import (
     amount_by_class,
     choice_by_class,
@@ -28,21 +25,6 @@ PANEL_WEIGHTS = {"Bronze": 1.0, "Silver": 1.5, "Gold": 2.5, "Platinum": 4.0}
 # Relative trade in each month, January first.
 MONTH_WEIGHTS = (0.6, 0.7, 1.2, 1.4, 1.3, 1.2, 1.1, 1.0, 0.9, 0.9, 1.4, 1.6)
 
-# The odds of each quantity on a line, and each category's relative chance of being returned.
-QUANTITY_ODDS = {1: 60, 2: 25, 3: 10, 4: 5}
-RETURN_WEIGHTS = {
-    "Electrical": 3.0,
-    "Lighting": 2.5,
-    "Accessories": 2.2,
-    "Batteries": 1.8,
-    "Brakes": 1.3,
-    "Spark Plugs": 1.1,
-    "Wipers": 0.8,
-    "Filters": 0.5,
-    "Engine Oil": 0.3,
-    "Coolant": 0.3,
-}
-
 
 def assign_offer_groups(
     spark: SparkSession,
@@ -91,41 +73,3 @@ def seasonal_transaction_sample(
     transactions = open_tables(spark, source)["member_transactions"]
     sample = sample_by_month(transactions, "transaction_id", "transaction_date", weights, seed)
     return sample.select("transaction_id", "member_id", "transaction_date", "total")
-
-
-def synthetic_basket_lines(
-    spark: SparkSession,
-    source: Source,
-    *,
-    quantities: Mapping[int, float] = QUANTITY_ODDS,
-    return_weights: Mapping[str, float] = RETURN_WEIGHTS,
-    seed: int = SEED,
-) -> DataFrame:
-    """Give each transaction as many drawn lines as it declares, for demos without real baskets.
-
-    Purchases draw from the catalogue evenly and returns by the weight of the product's category.
-    A line's total is the list price times its quantity, negative on returns.
-    """
-    tables = open_tables(spark, source)
-    products = tables["sku_reference"].select("sku", "category", "unit_price")
-    line = ["transaction_id", "line_no"]
-    slots = (
-        tables["member_transactions"]
-        .where(F.col("item_count") > 0)
-        .select(
-            "transaction_id",
-            F.explode(F.sequence(F.lit(1), "item_count")).alias("line_no"),
-            is_refund().eqNullSafe(True).alias("is_return"),
-        )
-    )
-    lines = union_all(
-        draw_with_replacement(
-            slots.where(kind), line, products, "sku", by="category", weights=weights, seed=seed
-        )
-        for kind, weights in (("NOT is_return", {}), ("is_return", return_weights))
-    )
-    quantity = weighted_choice(uniform(seed, "quantity", *line), quantities)
-    sign = F.when(F.col("is_return"), -1).otherwise(1)
-    return lines.withColumns(
-        {"quantity": quantity, "line_total": from_cents(to_cents("unit_price") * quantity * sign)}
-    )

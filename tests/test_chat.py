@@ -1,6 +1,6 @@
 from punchcard.chat.questions import route_questions, tag_question_terms
 from punchcard.chat.replies import split_methodology
-from punchcard.chat.vocabulary import ALL_TERMS, DOMAINS
+from punchcard.chat.vocabulary import DOMAINS
 from tests.support import by_key, records, tables_of, tuples
 
 
@@ -41,14 +41,16 @@ def test_terms_overlap_and_ambiguous_ones_give_every_target(spark):
     ]
 
 
-def test_the_full_vocabulary_names_columns_with_their_table(spark):
-    tags = tag_question_terms(
-        spark, chat(spark, "user", "orders by join date"), vocabulary=ALL_TERMS
-    )
-    assert by_key(tags, "term", "target") == {
-        "orders": "member_transactions",
-        "join date": "loyalty_members.enrollment_date",
-        "date": "member_transactions.transaction_date",
+def test_a_vocabulary_of_ones_own_replaces_the_standard_one(spark):
+    vocabulary = {
+        "table": {"member_transactions": ("till rolls",)},
+        "column": {"stores.opened_date": ("first day", "day")},
+    }
+    source = chat(spark, "user", "till rolls by first day and tier")
+    assert by_key(tag_question_terms(spark, source, vocabulary=vocabulary), "term", "target") == {
+        "till rolls": "member_transactions",
+        "first day": "stores.opened_date",
+        "day": "stores.opened_date",
     }
 
 

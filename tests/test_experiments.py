@@ -79,32 +79,3 @@ def test_each_month_is_sampled_at_its_own_rate(spark, crowd):
     assert kept[12] == 2000
     for month, weight in enumerate(experiments.MONTH_WEIGHTS, 1):
         assert_plausible(kept[month], 2000, weight / 1.6)
-
-
-def test_synthetic_lines_match_their_headers(spark):
-    headers = [
-        (1, "purchase", 3000), (2, "return", 3000), (3, None, 1), (4, "return", 0), (5, None, None)
-    ]
-    source = tables_of(
-        spark,
-        sku_reference=records(
-            "sku category unit_price", ("A", "Electrical", 1.15), ("B", None, 0.1)
-        ),
-        member_transactions=records("transaction_id transaction_type item_count", *headers),
-    )
-    lines = experiments.synthetic_basket_lines(spark, source)
-    assert by_key(lines.groupBy("transaction_id").count(), "transaction_id", "count") == {
-        1: 3000,
-        2: 3000,
-        3: 1,
-    }
-    rows = lines.collect()
-    for row in rows:
-        assert row.is_return == (row.transaction_id == 2)
-        assert row.line_total == round(
-            row.unit_price * row.quantity * (-1 if row.is_return else 1), 2
-        )
-    counts = Counter((row.transaction_id, row.sku) for row in rows)
-    assert_plausible(counts[1, "A"], 3000, 1 / 2)
-    assert_plausible(counts[2, "A"], 3000, 3 / 4)
-    assert_plausible(sum(row.quantity == 1 for row in rows), len(rows), 0.6)
