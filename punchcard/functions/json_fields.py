@@ -1,5 +1,6 @@
 """Strict reading of JSON objects whose fields may be absent, new or of the wrong type."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -66,12 +67,19 @@ def typed(value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"cannot read {data_type.simpleString()} from JSON")
 
 
-def _single_value(text: ColumnOrName, data_type: T.DataType) -> Column:
-    # Spark stops reading at the end of the first value. Inside an array it must read on.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(wrapped, T.ArrayType(data_type), _STANDARD_JSON)
+def _single_value(text: ColumnOrName, data_type: T.StructType | T.MapType) -> Column:
+    # Spark stops reading at the end of the first value. Inside an array it must read on, up to a
+    # second object that holds the text's own hash, which no text can supply by closing the array.
+    field = data_type.names[0] if isinstance(data_type, T.StructType) else "seal"
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{{json.dumps(field)}:"'), seal, F.lit('"}]'))
+
+    def unwrap(found: Column) -> Column:
+        return F.when(F.get(found, 1)[field].try_cast("string") == seal, found[0])
+
     # Going through a lambda names the parsed array, so that the text is parsed only once.
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    values = F.from_json(wrapped, T.ArrayType(data_type), _STANDARD_JSON)
+    return F.transform(F.array(values), unwrap)[0]
 
 
 def _with_zone(text: Column) -> Column:

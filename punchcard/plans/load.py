@@ -9,7 +9,7 @@ from punchcard.functions.codes import look_up
 from punchcard.operators.conform import SchemaError, enforce_schema
 from punchcard.operators.relational import row_counts, union_all
 from punchcard.sources.schemas import SCHEMAS, SNAPSHOT_TABLES, required_columns
-from punchcard.sources.storage import Target, concurrently, output_folder
+from punchcard.sources.storage import Target, concurrently, output_folder, require_exact_format
 from punchcard.sources.tables import CatalogTables, Source, Tables, open_tables, write_tables
 
 _BUCKET_KEY = "transaction_id"
@@ -26,8 +26,9 @@ def load_snapshot(
 ) -> DataFrame:
     """Copy tables into a folder under their declared schemas, and count what was written.
 
-    Every value is kept as it is. All tables are validated before any is replaced, so a bad extract
-    leaves the last load in place. A load that stopped midway is repaired by running it again.
+    Every value is kept as it is, and a format that could not keep it is refused. All tables are
+    validated before any is replaced, so a bad extract leaves the last load in place. A load that
+    stopped midway is repaired by running it again.
     """
     origin = open_tables(spark, source)
     folder = output_folder(spark, target, "snapshot")
@@ -50,6 +51,7 @@ def load_into_catalog(
     join of all needs no shuffle. A bucket cannot be split, so leave this out if one transaction
     may hold a large share of the lines.
     """
+    require_exact_format(file_format)
     frames = validated(open_tables(spark, source), tables)
 
     def write(name: str) -> None:

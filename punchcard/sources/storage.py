@@ -3,12 +3,13 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,6 +17,9 @@ Result = TypeVar("Result")
 # Where a job writes: a folder, or None for a new one under the shared folder.
 Target = str | os.PathLike | None
 
+# Formats that keep every type and value. CSV, for one, cannot tell empty text from null.
+EXACT_FORMATS = ("parquet", "orc", "delta", "iceberg")
+
 _SUCCESS_MARKER = "_SUCCESS"
 _CONCURRENT_JOBS = 8
 
@@ -48,10 +52,17 @@ def output_folder(spark: SparkSession, target: Target, job: str) -> str:
     return child(shared_folder(spark), "punchcard", f"{job}-{uuid.uuid4().hex}")
 
 
+def require_exact_format(file_format: str) -> None:
+    """Fail unless tables in a format read back exactly as they were written."""
+    if file_format.lower() not in EXACT_FORMATS:
+        raise ValueError(f"{file_format} may change values; use one of {', '.join(EXACT_FORMATS)}")
+
+
 def save(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a table, replacing its earlier data and schema, and read it back."""
+    require_exact_format(file_format)
     if partition_by:
         # Otherwise every task would write a small file into every partition.
         rows = rows.hint("rebalance", *partition_by)
@@ -91,6 +102,32 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+class Retention:
+    """Clears away the folders that one run has written and since replaced.
+
+    The latest ``keep`` of them stay, for readers that started before they were replaced. A folder
+    that the run did not write itself is never touched.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int):
+        self.spark = spark
+        self.keep = keep
+        self._written: list[str] = []
+
+    def wrote(self, path: str) -> None:
+        """Note a folder that this run has made."""
+        if path not in self._written:
+            self._written.append(path)
+
+    def clear(self, in_use: Collection[str]) -> None:
+        """Remove this run's folders that are not in use, but for the latest."""
+        replaced = [path for path in self._written if path not in in_use]
+        for path in replaced[: max(len(replaced) - self.keep, 0)]:
+            file_system, location = _locate(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -112,17 +149,34 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short name for the paths, sizes and times of all files under some paths."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.select(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under a path."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same from anywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def same_place(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two spellings of a path name the same location."""
-    located = [_locate(spark, path) for path in (one, other)]
-    first, second = (file_system.makeQualified(location) for file_system, location in located)
-    return first.equals(second)
+    return qualified(spark, one) == qualified(spark, other)
 
 
 def complete_tables(spark: SparkSession, folder: str) -> list[str]:

@@ -1,12 +1,15 @@
 """The programme's tables, read from a folder, a catalog, a database or given DataFrames."""
 
 import os
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.operators.conform import SchemaError
 from punchcard.session import split_skewed_joins
 from punchcard.sources import storage
 from punchcard.sources.literals import literal_table
@@ -22,6 +25,9 @@ from punchcard.sources.schemas import (
 # Conditions by table name, as columns or SQL text.
 Filters = Mapping[str, Column | str]
 
+# When each stored table that was found to have all its columns had last changed.
+_verified: dict[str, int] = {}
+
 
 class MissingTableError(LookupError):
     """The source does not hold a table that a job reads."""
@@ -46,6 +52,7 @@ class Tables(ABC):
         stored = self._read_stored(name)
         if stored.schema.simpleString() == SCHEMAS[name].simpleString():
             return stored
+        _require_columns(stored, name)
         return stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]})
 
     def _require(self, name: str) -> None:
@@ -71,6 +78,10 @@ class Tables(ABC):
         """Whether these tables are read from the given folder."""
         return False
 
+    def edition(self, names: Sequence[str]) -> str:
+        """A name that stays the same only while these tables do; a new one if that is unknown."""
+        return uuid.uuid4().hex[:16]
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """These tables with some of them replaced."""
         return FrameTables(self.spark, frames, fallback=self)
@@ -128,14 +139,29 @@ class FolderTables(Tables):
         return storage.same_place(self.spark, self.folder, folder)
 
     def _read_stored(self, name: str) -> DataFrame:
-        return self.spark.read.load(self.path(name), self.file_format)
+        try:
+            return self.spark.read.load(self.path(name), self.file_format)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in SCHEMAS:
+                raise
+            # A partitioned table without rows is a folder without files.
+            return literal_table(self.spark, [], SCHEMAS[name])
 
     def _read_declared(self, name: str) -> DataFrame:
-        return self.spark.read.load(self.path(name), self.file_format, SCHEMAS[name])
+        path = self.path(name)
+        # Under a given schema, a column that the files lack would silently read as null.
+        if _verified.get(path) != (changed := storage.modified_at(self.spark, path)):
+            _require_columns(self._read_stored(name), name)
+            _verified[path] = changed
+        return self.spark.read.load(path, self.file_format, SCHEMAS[name])
+
+    def edition(self, names: Sequence[str]) -> str:
+        for name in names:
+            self._require(name)
+        return storage.files_digest(self.spark, [self.path(name) for name in names])
 
     def stream(self, name: str) -> DataFrame:
-        self._require(name)
-        reader = self.spark.readStream.format(self.file_format).schema(SCHEMAS[name])
+        reader = self.spark.readStream.format(self.file_format).schema(self[name].schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if storage.is_folder(self.spark, self.path(name)):
@@ -281,3 +307,9 @@ class _SlicedTables(Tables):
                 keys = self[link.parent].select(F.col(primary_key(link.parent)).alias(link.column))
                 kept = kept.join(keys, link.column, "left_semi")
         return kept.select(*rows.columns)
+
+
+def _require_columns(stored: DataFrame, name: str) -> None:
+    present = {column.lower() for column in stored.columns}
+    if missing := [column for column in SCHEMAS[name].names if column not in present]:
+        raise SchemaError(f"{name} lacks column {', '.join(missing)}")

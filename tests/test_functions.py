@@ -69,6 +69,7 @@ def test_timestamps_are_utc_in_any_session_zone(spark):
 def test_only_one_well_formed_object_is_a_json_object(spark):
     # Deliberately corrupted text, made up for the test.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}, {}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    broken += ['{"a":1},null]', '{"a":1},{}] junk', '{"a":1},{"_":"0"}]']
     other = ["[{}]", "null", '"{}"', "7", "", None]
     sound = [" {} ", '{"a": 1, "a": 2}', '{"a": {"b": [1, "]"]}}']
     found = each(spark, "string", [*broken, *other, *sound], is_json_object("x"))
