@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import only, or_zero, summed
 from punchcard.functions.money import from_cents, to_cents
+from punchcard.operators.joins import within_key_range
 from punchcard.operators.relational import (
     Levels,
     at_levels,
@@ -169,12 +170,19 @@ def _groups(by: Sequence[str] | Mapping[str, str]) -> dict[str, Field]:
     return groups
 
 
+def _key_of(table: str) -> Field:
+    return Field(table, primary_key(table))
+
+
 def _batches(parts: Collection[Aggregate]) -> list[list[Aggregate]]:
     """Aggregates that can share one pass over their table."""
     own_per = {p.table: p.per for p in parts if p.per and p.per.table == p.table}
     batches = defaultdict(list)
     for part in parts:
-        batches[part.table, part.per or own_per.get(part.table)].append(part)
+        own = own_per.get(part.table)
+        # Per member is the same grouping whether it goes by the link or by the key that it names.
+        named = {_key_of(link.parent) for link in links_from(part.table) if link[:2] == own}
+        batches[part.table, own if part.per in {None, *named} else part.per].append(part)
     return list(batches.values())
 
 
@@ -187,30 +195,35 @@ def _aggregate(
 ) -> DataFrame:
     """One table's aggregates at each level, by the groups that reach it."""
     table = next(iter(parts)).table
-    per = next((part.per for part in parts if part.per), None)
+    pers = sorted({part.per for part in parts} - {None})
     reached = {alias: field for alias, field in groups.items() if field.table in upstream(table)}
-    fields = {*reached.values(), per, *(part.only_if for part in parts)} - {None}
+    fields = {*reached.values(), *pers, *(part.only_if for part in parts)} - {None}
 
     keys = {link.column for link in _links_to_follow(table, fields, where)}
     keys |= {field.column for field in fields if field.table == table}
-    rows = _partial_results(_filtered(tables, table, where), keys, parts)
+    rows = _filtered(tables, table, where)
+    if table == "transaction_items" and "member_transactions" in where:
+        chosen = _filtered(tables, "member_transactions", where)
+        rows = within_key_range(rows, chosen, "transaction_id")
+    rows = _partial_results(rows, keys, parts)
     rows = _with_fields(tables, table, rows, fields, where).select(
         *(F.col(field.label).alias(alias) for alias, field in reached.items()),
-        *([per.label] if per else []),
+        *(per.label for per in pers),
         *(only(n, p.only_if and F.col(p.only_if.label)).alias(n) for p, n in parts.items()),
     )
 
-    if len(levels) > 2 and per == Field(table, "member_id"):
+    if len(levels) > 2 and (member := Field(table, "member_id")) in pers:
         # A member has one row per node by now, and one shuffle of those serves every level.
-        rows = rows.repartition(per.label)
+        rows = rows.repartition(member.label)
     rows = at_levels(rows, levels)
     merged = {part: part.reduce(F.col(name)).alias(name) for part, name in parts.items()}
-    if per:
-        has_value = F.isnotnull(per.label)
-        if per.table != table:
-            rows = rows.where(has_value)
-        rows = rows.groupBy("level", *reached, per.label).agg(*merged.values())
-        merged |= {p: p.across(only(n, has_value)).alias(n) for p, n in parts.items() if p.per}
+    if pers:
+        if all(per.table != table for per in pers):
+            rows = rows.dropna(subset=[per.label for per in pers])
+        rows = rows.groupBy("level", *reached, *(per.label for per in pers)).agg(*merged.values())
+        for part, name in parts.items():
+            if part.per:
+                merged[part] = part.across(only(name, F.isnotnull(part.per.label))).alias(name)
     return rows.groupBy("level", *reached).agg(*merged.values())
 
 

@@ -52,7 +52,7 @@ def member_tier_history(spark: SparkSession, source: Source, target: Target = No
     events = union_all([having_match(snapshot, in_feed, "member_id"), changes.distinct()])
 
     state = F.struct("exists", "tier")
-    in_order = (["member_id"], [F.asc_nulls_first("change_seq")])
+    in_order = (["member_id"], [F.isnotnull("change_seq"), "change_seq"])
     events = scan(events, *in_order, before=previous(state))
     turns = events.where(~F.equal_null(state, "before")).drop("before")
     periods = scan(

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
 
+_SAMPLED_SHARE = 0.01
+_BUSIEST_KEYS = 200
+
 
 def broadcast_if_small(
     rows: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_BYTES
@@ -19,3 +22,43 @@ def broadcast_if_small(
         return rows
     measured = rows.agg(F.sum(F.lit(row_bytes).cast("bigint"))).first()[0] or 0
     return F.broadcast(rows) if measured <= limit else rows
+
+
+def join_spread(
+    facts: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which neither a busy key nor the null key lands in one task.
+
+    Unless the dimension is small enough to broadcast, a sample of the facts names their busiest
+    keys. Facts with such a key are spread over all tasks by ``row_id``, and each task gets a copy
+    of that key's row in the dimension. The sample decides only where rows meet, never whether.
+    """
+    if _will_be_broadcast(dimension):
+        return facts.join(dimension, key, how)
+    counts = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    busiest = counts.where("count > 1").orderBy(F.desc("count")).take(_BUSIEST_KEYS)
+    is_busy = F.col(key).isin([value for value, _ in busiest])
+    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_busy | F.isnull(key), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
+    return (
+        facts.withColumn("_salt", own_salt)
+        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def within_key_range(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the lowest and highest of some parents.
+
+    No other row can join them. Ids mostly rise with time, so this lets the scan of a table without
+    dates skip the files outside its parents' period.
+    """
+    low, high = parents.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within its threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

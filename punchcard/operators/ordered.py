@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from punchcard.functions import ColumnOrName
 from punchcard.functions.arithmetic import or_zero
 from punchcard.operators.relational import left_join_groups
+from punchcard.operators.slices import with_slices
 from punchcard.sources.storage import stage
 
+# Slices are dealt to tasks by hash, which evens out when each task gets several.
+_SLICES_PER_TASK = 8
+
 
 class Step(NamedTuple):
     """How one ordered column is computed.
@@ -34,16 +38,15 @@ class Step(NamedTuple):
 def scan(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], **steps: Step
 ) -> DataFrame:
-    """Add one column per step, computed within each group along an order without ties."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order)
-    # The slice boundaries come from a sample, so the sliced rows must be computed only once.
+    """Add one column per step, computed within each group along an order without ties.
+
+    The order is rising, with nulls last; negate a number to have it fall.
+    """
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_slice = Window.partitionBy(*groups, "_slice").orderBy(*map(F.asc_nulls_last, order))
+    # The one shuffle. Its result is stored, as both the hand-over and the rows come from it.
     local = stage(
-        rows.repartitionByRange(*groups, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        # Left to itself, the window would hash the slices and put several into one task.
-        .repartitionById(tasks, "_slice")
-        .withColumns(
+        with_slices(rows, [*groups, *order], slices, "_slice").withColumns(
             {"_is_last": F.lead("_slice").over(in_slice).isNull()}
             | {name: step.local(in_slice) for name, step in steps.items()}
         )
@@ -129,10 +132,11 @@ def balance_before_floor(amount: ColumnOrName) -> Step:
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], n: int
 ) -> DataFrame:
-    """The first ``n`` rows of each group, numbered in ``place``."""
+    """The first ``n`` rows of each group, in the order of :func:`scan`, numbered in ``place``."""
     if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark applies such a limit in every task before the shuffle, so no group moves whole.
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        in_group = Window.partitionBy(*groups).orderBy(*map(F.asc_nulls_last, order))
+        place = F.row_number().over(in_group)
         return rows.withColumn("place", place).where(F.col("place") <= n)
     numbered = scan(rows, groups, order, place=row_number()).where(F.col("place") <= n)
     return numbered.withColumn("place", F.col("place").cast("int"))

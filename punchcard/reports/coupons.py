@@ -183,7 +183,7 @@ def rewards_by_tier(spark: SparkSession, source: Source) -> DataFrame:
 def popular_rewards_by_tier(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:
     """The ``n`` rules that each tier has redeemed most, across all campaigns."""
     rules = _funnel_by_tier_and_rule(open_tables(spark, source)).where(F.col("redeemed") > 0)
-    return top_per_group(rules, ["tier"], [F.desc("redeemed"), "rule_id"], n).select(
+    return top_per_group(rules, ["tier"], [-F.col("redeemed"), "rule_id"], n).select(
         "tier", "place", "rule_id", "rule_name", "campaign_name", "issued", "redeemed"
     )
 
@@ -248,9 +248,11 @@ def _funnel_by(tables: Tables, *groups: Column) -> DataFrame:
 def _funnel_by_tier_and_rule(tables: Tables) -> DataFrame:
     funnels = (
         tables["coupons"]
+        .groupBy("member_id", "coupon_rule_id")
+        .agg(*funnel_counts())
         .join(tables["loyalty_members"].select("member_id", "tier"), "member_id", "left")
         .groupBy("tier", "coupon_rule_id")
-        .agg(*funnel_counts())
+        .agg(*summed("issued", "redeemed"))
     )
     return with_rule(funnels, tables, "rule_name", "campaign_name")
 

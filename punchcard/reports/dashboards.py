@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from punchcard.functions.arithmetic import only, ratio, summed, total
 from punchcard.functions.codes import band_counts, is_active_member, is_activity, is_purchase
 from punchcard.functions.dates import in_year, shift_months
-from punchcard.functions.money import mean_from_cents, money_mean, money_total
+from punchcard.functions.money import (
+    cents_total,
+    from_cents,
+    mean_from_cents,
+    money_mean,
+    money_total,
+)
 from punchcard.operators.relational import having_match, side_by_side, union_all, with_blank_row
 from punchcard.programme import AS_OF
 from punchcard.sources.storage import Target, save_result, stage
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import with_points, with_purchases
-from punchcard.views.activity import audit_trail, points_activity, transaction_history
+from punchcard.views.activity import points_activity, transaction_history
 
 
 def overview_dashboard(
@@ -128,14 +134,21 @@ def operations_report(
     Only rows whose member, store and representative exist are counted.
     """
     tables = open_tables(spark, source)
-    sales = transaction_history(spark, tables).agg(
-        F.count("*").alias("transaction_count"),
-        money_total("total").alias("transaction_value"),
-        F.count_if(F.col("total") > high_value).alias("high_value_count"),
-    )
-    service = audit_trail(spark, tables).agg(
-        F.count("*").alias("service_events"),
-        F.count_if(F.col("activity_type").isin(*exception_types)).alias("exception_events"),
+
+    def of_known_members(events: DataFrame, **figures: Column) -> DataFrame:
+        per_member = events.groupBy("member_id").agg(*(f.alias(n) for n, f in figures.items()))
+        return having_match(per_member, tables["loyalty_members"], "member_id").agg(*summed(*figures))
+
+    sales = of_known_members(
+        having_match(tables["member_transactions"], tables["stores"], "store_id"),
+        transaction_count=F.count("*"),
+        cents=cents_total("total"),
+        high_value_count=F.count_if(F.col("total") > high_value),
+    ).withColumn("transaction_value", from_cents("cents"))
+    service = of_known_members(
+        having_match(tables["csr_activities"], tables["csr"], "csr_id"),
+        service_events=F.count("*"),
+        exception_events=F.count_if(F.col("activity_type").isin(*exception_types)),
     )
     accounts = (
         tables["member_points"]

@@ -104,7 +104,7 @@ def member_leaderboards(
         ["member_id", "full_name", "tier"], list(boards), "board", "score"
     )
     entrants = scores.where(F.isnotnull("score"))
-    return top_per_group(entrants, ["board"], [F.desc("score"), "member_id"], size).select(
+    return top_per_group(entrants, ["board"], [-F.col("score"), "member_id"], size).select(
         "board", "place", "member_id", "full_name", "tier", "score"
     )
 
@@ -127,7 +127,7 @@ def churn_risk_list(
         _idle_days(as_of).alias("days_since_last_purchase"),
         "points_balance",
     )
-    return scan(listed, [], [F.desc_nulls_last("total_spend"), "member_id"], priority=row_number())
+    return scan(stage(listed), [], [-F.col("total_spend"), "member_id"], priority=row_number())
 
 
 def churn_segments(

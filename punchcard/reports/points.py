@@ -2,17 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import share, total
+from punchcard.functions.arithmetic import share, summed, total
 from punchcard.functions.codes import is_active_member, is_activity
 from punchcard.functions.dates import period_of, shift_months
 from punchcard.operators.relational import at_levels, rollup_levels, with_blank_row
 from punchcard.programme import AS_OF, POINT_VALUE
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import with_points, with_purchases
-from punchcard.views.activity import points_activity
 
 
 def points_flow(spark: SparkSession, source: Source, *, grain: str = "month") -> DataFrame:
@@ -21,18 +20,20 @@ def points_flow(spark: SparkSession, source: Source, *, grain: str = "month") ->
     The period's column is named after the ``grain``. ``tier_share_pct`` is the tier's part of that
     period's entries of that type.
     """
-    entries = F.count("*")
+    tables = open_tables(spark, source)
+    entries = F.sum("entries")
     return (
-        points_activity(spark, source)
+        tables["member_points"]
         .where(F.isnotnull("activity_date"))
-        .withColumns({grain: period_of("activity_date", grain), "tier": F.col("member_tier")})
+        .groupBy("member_id", period_of("activity_date", grain).alias(grain), "activity_type")
+        .agg(*_entry_totals())
+        .join(tables["loyalty_members"], "member_id")
         .groupBy(grain, "tier", "activity_type")
         .agg(
             entries.alias("entry_count"),
-            F.count_distinct("member_id").alias("members"),
-            total("points_amount").alias("points"),
-            total(F.abs(F.col("points_amount").cast("bigint"))).alias("absolute_points"),
-            F.avg("points_amount").alias("avg_points"),
+            F.count("*").alias("members"),
+            *summed("points", "absolute_points"),
+            _mean_points(),
             share(entries, grain, "activity_type").alias("tier_share_pct"),
         )
     )
@@ -75,19 +76,36 @@ def points_liability_by_tier(
 
 def points_adjustments_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     """Manual points adjustments per tier and overall: their count, share, net sum and mean."""
+    tables = open_tables(spark, source)
     adjustments = (
-        points_activity(spark, source)
+        tables["member_points"]
         .where(is_activity("adjust"))
-        .select(F.col("member_tier").alias("tier"), "point_id", "points_amount")
+        .groupBy("member_id")
+        .agg(*_entry_totals())
+        .join(tables["loyalty_members"].select("member_id", "tier"), "member_id")
     )
-    entries = F.count("point_id")
+    entries = total("entries")
     return (
         with_blank_row(at_levels(adjustments, rollup_levels(tier="tier")), level="all")
         .groupBy("level", "tier")
         .agg(
             entries.alias("adjustments"),
             share(entries, "level").alias("share_pct"),
-            total("points_amount").alias("net_points"),
-            F.avg("points_amount").alias("avg_points"),
+            total("points").alias("net_points"),
+            _mean_points(),
         )
     )
+
+
+def _entry_totals() -> list[Column]:
+    """Aggregates that reduce a member's entries before they meet the member."""
+    return [
+        F.count("*").alias("entries"),
+        F.count("points_amount").alias("amounts"),
+        total("points_amount").alias("points"),
+        total(F.abs(F.col("points_amount").cast("bigint"))).alias("absolute_points"),
+    ]
+
+
+def _mean_points() -> Column:
+    return F.try_divide(F.sum("points"), F.sum("amounts")).alias("avg_points")

@@ -89,7 +89,7 @@ def most_serviced_members(spark: SparkSession, source: Source, *, n: int = 10) -
         .groupBy("activity_type", "member_id", "member_name")
         .agg(F.count("*").alias("activity_count"))
     )
-    return top_per_group(counts, ["activity_type"], [F.desc("activity_count"), "member_id"], n)
+    return top_per_group(counts, ["activity_type"], [-F.col("activity_count"), "member_id"], n)
 
 
 def activity_reasons(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,7 +130,7 @@ def member_audit_timeline(spark: SparkSession, source: Source) -> DataFrame:
     steps = scan(
         audit_trail(spark, tables).select("activity_id", "member_id", "activity_date", "csr_name"),
         ["member_id"],
-        [F.asc_nulls_last("activity_date"), "activity_id"],
+        ["activity_date", "activity_id"],
         step_no=row_number(),
         previous_date=previous("activity_date"),
     )

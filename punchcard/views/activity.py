@@ -1,27 +1,24 @@
 """Views with one row per event, enriched with the names of who and where.
 
-These join row by row. Spark broadcasts a dimension that it measures to be small; otherwise
-adaptive execution splits the partition of a very busy member.
+These join row by row. Where the members are too many to broadcast, the events of the busiest ones,
+and those without a member, are spread over all tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.text import full_name
+from punchcard.operators.joins import join_spread
+from punchcard.sources.schemas import primary_key
 from punchcard.sources.tables import Source, Tables, open_tables
 
 
 def transaction_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each transaction whose member and store both exist, with their details."""
     tables = open_tables(spark, source)
-    stores = tables["stores"].select(
-        "store_id",
-        "store_name",
-        *(F.col(name).alias(f"store_{name}") for name in ("city", "state", "region")),
-    )
+    stores = store_labels(tables["stores"])
     return (
-        tables["member_transactions"]
-        .join(_member_labels(tables), "member_id")
+        _with_members(tables, "member_transactions")
         .join(stores, "store_id")
         .select(
             "transaction_id",
@@ -46,8 +43,7 @@ def points_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger entry whose member exists, with the member's name and tier."""
     tables = open_tables(spark, source)
     return (
-        tables["member_points"]
-        .join(_member_labels(tables), "member_id")
+        _with_members(tables, "member_points")
         .select(
             "point_id",
             "member_id",
@@ -77,8 +73,7 @@ def coupon_activity(spark: SparkSession, source: Source) -> DataFrame:
         "target_tier",
     )
     return (
-        tables["coupons"]
-        .join(_member_labels(tables), "member_id", "left")
+        _with_members(tables, "coupons", "left")
         .join(rules, "coupon_rule_id")
         .select(
             "coupon_id",
@@ -109,8 +104,7 @@ def audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     staff = tables["csr"].select("csr_id", "csr_name", F.col("department").alias("csr_department"))
     return (
-        tables["csr_activities"]
-        .join(_member_labels(tables), "member_id")
+        _with_members(tables, "csr_activities")
         .join(staff, "csr_id")
         .select(
             "activity_id",
@@ -126,7 +120,19 @@ def audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _member_labels(tables: Tables) -> DataFrame:
-    return tables["loyalty_members"].select(
-        "member_id", full_name().alias("member_name"), F.col("tier").alias("member_tier")
+def member_labels(members: DataFrame, *more: Column) -> DataFrame:
+    """What the views show of a member, and any ``more`` columns."""
+    return members.select(
+        "member_id", full_name().alias("member_name"), F.col("tier").alias("member_tier"), *more
     )
+
+
+def store_labels(stores: DataFrame) -> DataFrame:
+    """What the views show of a store."""
+    place = (F.col(name).alias(f"store_{name}") for name in ("city", "state", "region"))
+    return stores.select("store_id", "store_name", *place)
+
+
+def _with_members(tables: Tables, events: str, how: str = "inner") -> DataFrame:
+    labels = member_labels(tables["loyalty_members"])
+    return join_spread(tables[events], labels, "member_id", primary_key(events), how)

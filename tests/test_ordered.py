@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from punchcard.operators import ordered
 from punchcard.sources.literals import literal_table
+from punchcard.sources.storage import stage
 from tests.support import by_key, plan_of, tuples
 
 
@@ -50,10 +51,19 @@ def test_no_window_sees_a_hot_group_whole(spread_out):
     assert scanned.agg(F.max("n")).first()[0] < 200
 
 
+def test_a_scan_shuffles_its_rows_once(spread_out, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    rows = literal_table(spread_out, ledger(), "entry bigint, account int, amount int")
+    scanned = ordered.scan(rows, ["account"], ["entry"], n=ordered.row_number())
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert "Exchange" not in plan_of(scanned).split("BroadcastExchange")[0]
+
+
 def test_a_whole_table_is_numbered_through_ties_and_nulls(spread_out):
     entries = ledger()
     rows = literal_table(spread_out, entries, "entry bigint, account int, amount int")
-    ranked = ordered.scan(rows, [], [F.desc_nulls_last("amount"), "entry"], n=ordered.row_number())
+    ranked = ordered.scan(rows, [], [-F.col("amount"), "entry"], n=ordered.row_number())
     in_order = sorted(entries, key=lambda row: (row[2] is None, -(row[2] or 0), row[0]))
     assert by_key(ranked, "entry", "n") == {row[0]: n for n, row in enumerate(in_order, 1)}
 
@@ -62,6 +72,6 @@ def test_a_whole_table_is_numbered_through_ties_and_nulls(spread_out):
 def test_top_per_group_below_and_above_the_limit_that_spark_pushes_down(spread_out, threshold):
     spread_out.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
     rows = spread_out.range(100).withColumn("parity", F.col("id") % 2)
-    top = ordered.top_per_group(rows, ["parity"], [F.desc("id")], 3)
+    top = ordered.top_per_group(rows, ["parity"], [-F.col("id")], 3)
     assert tuples(top) == [(94, 0, 3), (95, 1, 3), (96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
     assert ("3, Partial" in plan_of(top)) == (threshold == "1000")

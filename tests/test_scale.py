@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from punchcard import CatalogTables, FolderTables
 from punchcard.definitions import sql_definition
 from punchcard.jobs import all_jobs
+from punchcard.operators.joins import join_spread
 from punchcard.plans.load import load_into_catalog
 from punchcard.questions.pack import answer
-from punchcard.reports.products import declining_categories
 from punchcard.views.members import member_summary
 from punchcard.views.publish import publish_views
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, tuples
 
 JOBS = all_jobs()
 
@@ -52,9 +52,6 @@ def test_results_hold_without_broadcasts_and_with_many_partitions(session, awkwa
 @pytest.mark.parametrize(
     "name, table, key",
     [
-        ("transaction_history", "member_transactions", "member_id"),
-        ("coupon_activity", "coupons", "member_id"),
-        ("points_flow", "member_points", "member_id"),
         ("product_popularity", "transaction_items", "transaction_id"),
         ("campaign_effectiveness", "coupons", "redeemed_transaction_id"),
     ],
@@ -71,12 +68,43 @@ def test_a_join_key_with_a_third_of_the_rows_is_split(session, data_dir, name, t
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how, busy", [("inner", 7), ("left", 7), ("left", None)])
+def test_a_busy_or_null_member_is_spread_over_all_tasks_at_any_size(session, how, busy):
+    member = F.when(F.col("id") % 3 == 0, busy).otherwise(F.col("id") % 5000)
+    events = session.range(60_000).withColumn("member_id", member)
+    members = session.range(4000).selectExpr("id AS member_id", "-id AS label")
+    joined = join_spread(events, members, "member_id", "id", how)
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 1.5 * sum(per_task) / 8
+    assert tuples(joined) == tuples(events.join(members, "member_id", how))
+
+
+@pytest.mark.parametrize(
+    "name", ["transaction_history", "points_activity", "coupon_activity", "audit_trail"]
+)
+def test_the_event_views_spread_their_members_and_keep_their_rows(session, data_dir, name):
+    view = JOBS[name](session, data_dir / "sf0.01")
+    assert re.search(r"hashpartitioning\(member_id#\w+, _salt", plan_of(view))
+    assert_matches_sql(view, sql_definition(JOBS[name]), data_dir / "sf0.01")
+
+
+def test_all_measures_of_the_transactions_share_one_aggregation(session, awkward_dir):
+    chosen = ["total_revenue", "unique_transacting_members", "churn_risk_members", "avg_lifetime_spend"]
+    plan = plan_of(JOBS["measure_query"](session, awkward_dir, measures=chosen))
+    assert plan.count("member_transactions.parquet") == plan.count("loyalty_members.parquet") == 1
+
+
 def test_the_member_summary_shuffles_each_table_once_and_reads_few_columns(session, awkward_dir):
     summary = member_summary(session, awkward_dir)
     assert plan_of(summary).count("Exchange") == 3
     assert scanned(summary)["member_points"] == {"member_id", "points_amount"}
 
 
+def test_the_points_flow_reduces_each_member_before_the_join(session, awkward_dir):
+    _, below_the_join = plan_of(JOBS["points_flow"](session, awkward_dir)).split("Join", 1)
+    assert "partial_count" in below_the_join
+
+
 def test_a_narrow_question_on_a_wide_view_skips_the_facts(session, awkward_dir):
     publish_views(session, awkward_dir)
     count = answer(session, "active_members_in_tier")
@@ -86,8 +114,9 @@ def test_a_narrow_question_on_a_wide_view_skips_the_facts(session, awkward_dir):
     assert "GreaterThanOrEqual(transaction_date,2026-01-01)" in this_year
 
 
-def test_a_period_reaches_the_scan_of_the_undated_lines(session, data_dir):
-    plan = plan_of(declining_categories(session, data_dir / "sf0.01"))
+@pytest.mark.parametrize("name", ["declining_categories", "cross_fact_measures"])
+def test_a_period_reaches_the_scan_of_the_undated_lines(session, data_dir, name):
+    plan = plan_of(JOBS[name](session, data_dir / "sf0.01"))
     (lines,) = [line for line in plan.splitlines() if "transaction_items.parquet" in line]
     assert "GreaterThanOrEqual(transaction_id," in lines
 
