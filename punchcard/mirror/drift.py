@@ -1,86 +1,153 @@
-"""Columns that the source has added since the snapshot."""
+"""Columns that the source has added since the snapshot, however many there are."""
 
 import re
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from punchcard.functions.arithmetic import only
+from punchcard.functions.arithmetic import only, or_zero
 from punchcard.functions.json_fields import all_json_fields, json_type
 from punchcard.mirror.feed import MIRRORED_TABLES, valid_changes, winning_rows
+from punchcard.mirror.replica import Replica
 from punchcard.operators.changes import apply_changes
-from punchcard.operators.conform import SchemaError
 from punchcard.operators.relational import union_all
+from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.literals import literal_table
-from punchcard.sources.schemas import SCHEMAS, primary_key
-from punchcard.sources.storage import Target, concurrently, output_folder
-from punchcard.sources.tables import Source, Tables, open_tables, write_tables
+from punchcard.sources.schemas import SCHEMAS, STRING, columns, primary_key
+from punchcard.sources.storage import Target, child, concurrently, output_folder, stage
+from punchcard.sources.tables import Source, open_tables, write_tables
 
-# More new names than this in one feed are data used as keys, not a change of schema.
-MAX_NEW_COLUMNS = 1000
-
-_REPORT = """
-    table_name string, column_name string, first_change_seq bigint, change_count bigint,
-    filled_rows bigint, null_rows bigint"""
-
-
-class NewColumn(NamedTuple):
-    """A payload field that the declared schema lacks, and how the replica stores it."""
-
-    name: str
-    stored_as: str
-    data_type: str
-    first_change_seq: int
-    change_count: int
+# Columns that the replicas and their merges use for themselves.
+_WORKING_COLUMNS = ("last_change_seq", "op", "payload", "fields", "stored")
 
 
 def schema_drift(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Find new columns in the feed, write both replicas with them, and report how full they are.
 
-    Rows that have not changed since a column appeared hold null in it.
+    A column is boolean, bigint or double if all its values are, and text otherwise. Rows that have
+    not changed since it appeared hold null in it.
     """
     tables = open_tables(spark, source)
-    feed = tables["mirror_changes"]
-    found = concurrently(spark, lambda table: new_columns(feed, table), MIRRORED_TABLES)
-    added = dict(zip(MIRRORED_TABLES, found))
-    evolved = {table: _evolved(tables, table, columns) for table, columns in added.items()}
-    replicas = write_tables(tables, output_folder(spark, target, "schema_drift"), evolved)
-    reports = (_fill_report(replicas, table, added[table]) for table in added if added[table])
-    return union_all([literal_table(spark, [], _REPORT), *reports])
+    feed, folder = tables["mirror_changes"], output_folder(spark, target, "schema_drift")
+
+    def evolve(table: str) -> DataFrame:
+        found = stage(new_columns(feed, table))
+        listed = found.orderBy("first_change_seq", "column_name").select("column_name", "kinds")
+        types = {name: _sql_type(set(kinds)) for name, kinds in listed.collect()}
+        winners = winning_rows(feed, table)
+        widened = _with_fields(winners, _storable(types, SCHEMAS[table].names), types)
+        evolved = apply_changes(tables[table], widened.drop("payload"), primary_key(table))
+        replica = write_tables(tables, folder, {table: evolved}).as_stored(table)
+
+        filled = _new_fields(winners, table).groupBy("column_name").agg(F.count("kind").alias("n"))
+        return found.join(filled, "column_name", "left").select(
+            F.lit(table).alias("table_name"),
+            "column_name",
+            "first_change_seq",
+            "change_count",
+            or_zero("n").alias("filled_rows"),
+            (F.lit(replica.count()) - or_zero("n")).alias("null_rows"),
+        )
+
+    return union_all(concurrently(spark, evolve, MIRRORED_TABLES))
 
 
-def new_columns(feed: DataFrame, table: str) -> list[NewColumn]:
-    """The undeclared fields of a table's valid upserts, in the order they first appeared.
+def new_columns(feed: DataFrame, table: str) -> DataFrame:
+    """Per undeclared field of a table's valid upserts: when and how often it came, and as what."""
+    return (
+        _new_fields(valid_changes(feed, table), table, "change_seq")
+        .groupBy("column_name")
+        .agg(
+            F.min("change_seq").alias("first_change_seq"),
+            F.count_distinct("change_seq").alias("change_count"),
+            F.collect_set("kind").alias("kinds"),
+        )
+    )
+
+
+class EvolvingReplica(Replica):
+    """A replica, under ``<folder>/evolving``, that gains a column for each new payload field.
 
-    A column is boolean, bigint or double if all its values are, and text otherwise.
+    The added columns are text, since a later batch may bring any type: a string's content, or else
+    the value as JSON. ``added`` maps each field to its column. That list is stored before any row
+    that needs it, and older rows are not rewritten but read as null there.
     """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str):
+        folder = child(folder, "evolving")
+        super().__init__(spark, folder, table)
+        names = columns(field=STRING, stored_as=STRING)
+        self._names = KeyedTable(spark, child(folder, f"{table}_columns"), names, ["field"])
+        self.added: dict[str, str] = {}
+        self._widen(dict(sorted(self._names.read().collect())))
+
+    def commit(self, pending: DataFrame, feed: DataFrame) -> None:
+        """Add the columns that a batch brings, and store its pending rows with them filled in."""
+        seen = _new_fields(valid_changes(feed, self.table), self.table).select("column_name")
+        unknown = sorted({name for name, in seen.distinct().collect()} - self.added.keys())
+        if unknown:
+            names = _storable(unknown, self.rows.schema.names)
+            self._names.upsert(literal_table(self.spark, names.items(), self._names.schema))
+            self._widen(names)
+        super().commit(_with_fields(pending, self.added, {}), feed)
+
+    def added_cells(self) -> DataFrame:
+        """One row for each value in an added column."""
+        fields = F.lit(list(self.added)).cast("array<string>")
+        values = F.array(*self.added.values()).cast("array<string>")
+        return (
+            self.read()
+            .where(F.isnotnull("last_change_seq"))
+            .select(self.key, "last_change_seq", F.posexplode(values).alias("place", "value_text"))
+            .where(F.isnotnull("value_text"))
+            .select(
+                F.lit(self.table).alias("table_name"),
+                F.col(self.key).alias("row_id"),
+                F.get(fields, "place").alias("column_name"),
+                "last_change_seq",
+                "value_text",
+            )
+        )
+
+    def _widen(self, names: Mapping[str, str]) -> None:
+        self.added |= names
+        added = columns(**dict.fromkeys(names.values(), STRING))
+        self.rows.schema = StructType([*self.rows.schema, *added])
+
+
+def _new_fields(changes: DataFrame, table: str, *kept: str) -> DataFrame:
+    """The ``column_name`` and JSON ``kind``, null for null, of each undeclared field of an upsert."""
     kind = json_type(F.col("value"))
-    fields = (
-        valid_changes(feed, table)
-        .where(F.col("op") != "delete")
-        .select("change_seq", F.explode_outer(all_json_fields("payload")))
-        .where(~F.col("key").isin(SCHEMAS[table].names))
-        .select("key", "change_seq", only(kind, kind != "null").alias("kind"))
-        .groupBy("key")
-        .agg(F.min("change_seq"), F.count_distinct("change_seq"), F.collect_set("kind"))
-        .toDF("name", "first", "count", "kinds")
-        .orderBy("first", "name")
-        .take(MAX_NEW_COLUMNS + 1)
+    return (
+        changes.where(F.col("op") != "delete")
+        .select(*kept, F.explode_outer(all_json_fields("payload")).alias("column_name", "value"))
+        .where(~F.col("column_name").isin(SCHEMAS[table].names))
+        .select(*kept, "column_name", only(kind, kind != "null").alias("kind"))
     )
-    if len(fields) > MAX_NEW_COLUMNS:
-        raise SchemaError(f"the feed has more than {MAX_NEW_COLUMNS} new columns for {table}")
 
-    taken = {*SCHEMAS[table].names, "last_change_seq", "op", "payload", "fields"}
-    columns = []
-    for name, first, count, kinds in fields:
-        # Spark's column names ignore case, so "Tier" cannot be stored beside "tier".
-        stored_as = re.sub(r"\W", "_", name) or "_"
-        while stored_as.lower() in taken:
-            stored_as += "_"
-        taken.add(stored_as.lower())
-        columns.append(NewColumn(name, stored_as, _sql_type(set(kinds)), first, count))
-    return columns
+
+def _storable(fields: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
+    """A column name for each field: its own, unless that is taken or has odd characters."""
+    # Spark's column names ignore case, so "Tier" cannot be stored beside "tier".
+    taken, names = {name.lower() for name in (*existing, *_WORKING_COLUMNS)}, {}
+    for field in fields:
+        name = re.sub(r"^(?![a-zA-Z0-9])", "field", re.sub(r"\W", "_", field, flags=re.ASCII))
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names[field] = name
+    return names
+
+
+def _with_fields(rows: DataFrame, names: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Add payload fields under their column names, as text unless given another type."""
+    values = {
+        name: F.col("fields")[field].try_cast(types.get(field, "string"))
+        for field, name in names.items()
+    }
+    return rows.withColumn("fields", all_json_fields("payload")).withColumns(values).drop("fields")
 
 
 def _sql_type(kinds: set[str]) -> str:
@@ -89,29 +156,3 @@ def _sql_type(kinds: set[str]) -> str:
     if kinds == {"integer"}:
         return "bigint"
     return "double" if kinds and kinds <= {"integer", "number"} else "string"
-
-
-def _evolved(tables: Tables, table: str, columns: list[NewColumn]) -> DataFrame:
-    values = {c.stored_as: F.col("fields")[c.name].try_cast(c.data_type) for c in columns}
-    winners = (
-        winning_rows(tables["mirror_changes"], table)
-        .withColumn("fields", all_json_fields("payload"))
-        .withColumns(values)
-        .drop("payload", "fields")
-    )
-    return apply_changes(tables[table], winners, primary_key(table))
-
-
-def _fill_report(replicas: Tables, table: str, columns: list[NewColumn]) -> DataFrame:
-    rows = (
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column.name).alias("column_name"),
-            F.lit(column.first_change_seq).cast("bigint").alias("first_change_seq"),
-            F.lit(column.change_count).cast("bigint").alias("change_count"),
-            F.count(column.stored_as).alias("filled_rows"),
-            (F.count("*") - F.count(column.stored_as)).alias("null_rows"),
-        )
-        for column in columns
-    )
-    return replicas.as_stored(table).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punchcard.mirror.feed import MIRRORED_TABLES, rejected_changes, winning_rows
-from punchcard.sources.keyed_table import KeyedTable
+from punchcard.sources.keyed_table import KeyedTable, Ranges
 from punchcard.sources.schemas import BIGINT, SCHEMAS, STRING, columns, primary_key
 from punchcard.sources.storage import Target, child, concurrently, output_folder
 from punchcard.sources.tables import Source, open_tables
 
+IDS_PER_RANGE = 1 << 20
+
 
 class Replica:
     """The table ``<table>`` in a folder, with its invalid changes in ``<table>_quarantine``.
 
     Each row remembers the change that made it, and a deleted row stays as a marker. A change that
-    is late or comes again therefore loses, and merging a batch twice is harmless.
+    is late or comes again therefore loses, and merging a batch twice is harmless. Rows are stored
+    by ranges of their key, and a batch reads only the ranges that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str):
@@ -25,7 +28,8 @@ class Replica:
         self.table = table
         self.key = primary_key(table)
         tracked = StructType([*SCHEMAS[table], *columns(last_change_seq=BIGINT, op=STRING)])
-        self.rows = KeyedTable(spark, child(folder, table), tracked, [self.key])
+        ranges = Ranges(self.key, IDS_PER_RANGE)
+        self.rows = KeyedTable(spark, child(folder, table), tracked, [self.key], ranges=ranges)
         rejected = StructType([*SCHEMAS["mirror_changes"], *columns(reason=STRING)])
         quarantine = child(folder, f"{table}_quarantine")
         self.quarantine = KeyedTable(spark, quarantine, rejected, ["change_seq"])
@@ -40,7 +44,7 @@ class Replica:
         """Apply a batch of the change feed."""
         # Only a row that was changed before can beat a change. Parquet's statistics let this
         # filter skip the untouched bulk of the table.
-        rivals = self._stored_for(feed).where(F.isnotnull("last_change_seq"))
+        rivals = self.stored_for(feed).where(F.isnotnull("last_change_seq"))
         self.commit(self._newer_than(rivals, feed), feed)
 
     def pending(self, feed: DataFrame, *compared: str) -> DataFrame:
@@ -48,7 +52,7 @@ class Replica:
 
         Each has the ``op`` and the ``compared`` columns of the row it replaces as ``stored``.
         """
-        stored = self._stored_for(feed).select(self.key, "last_change_seq", "op", *compared)
+        stored = self.stored_for(feed).select(self.key, "last_change_seq", "op", *compared)
         return self._newer_than(stored, feed)
 
     def commit(self, pending: DataFrame, feed: DataFrame) -> None:
@@ -60,14 +64,14 @@ class Replica:
         """The current rows, with ``last_change_seq`` null on those still as in the snapshot."""
         return self.rows.read().where(F.col("op") != "delete").drop("op")
 
-    def _stored_for(self, feed: DataFrame) -> DataFrame:
-        return self.rows.read(keys=feed.where(F.col("table_name") == self.table))
+    def stored_for(self, feed: DataFrame) -> DataFrame:
+        """The stored rows and delete markers of the keys that a batch names."""
+        return self.rows.look_up(feed.where(F.col("table_name") == self.table))
 
     def _newer_than(self, stored: DataFrame, feed: DataFrame) -> DataFrame:
         stored_seq = F.col("stored.last_change_seq")
         return (
             winning_rows(feed, self.table)
-            .drop("payload")
             .join(stored.select(self.key, F.struct("*").alias("stored")), self.key, "left")
             .where(stored_seq.isNull() | (stored_seq < F.col("last_change_seq")))
         )

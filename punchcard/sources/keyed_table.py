@@ -1,9 +1,12 @@
 """Upserts into plain Parquet, which has no MERGE and cannot overwrite what a job is reading."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from punchcard.functions.arithmetic import or_zero, whole_quotient
 from punchcard.sources import storage
 from punchcard.sources.literals import literal_table
 
@@ -14,14 +17,32 @@ _UPSERT, _ALL_UPSERTS, _WHOLE = "upsert", "upserts", "whole"
 # The full copy is rewritten once the upserts reach this share of its size.
 _REWRITE_SHARE = 0.2
 
+# Ranges of ids take turns over this many folders, so that scattered ids cannot make more.
+_RANGE_FOLDERS = 4096
+
+
+class Ranges(NamedTuple):
+    """Stretches of ``size`` consecutive values of an integer column, or seconds of a timestamp."""
+
+    column: str
+    size: int
+
+    def folder(self) -> Column:
+        """The number of the folder that a row belongs in."""
+        stretch = whole_quotient(F.col(self.column).cast("bigint"), F.lit(self.size))
+        return F.pmod(or_zero(stretch), F.lit(_RANGE_FOLDERS)).cast("int")
+
 
 class KeyedTable:
-    """A table with a unique, non-null key, kept as a full copy plus the upserts made since.
+    """A table with a unique key, kept as a full copy plus the upserts made since.
 
     Every write goes to a new numbered folder and counts only once it is complete, so a failed
     write leaves the table as it was. An upsert writes just its own rows. To keep reads cheap, every
     ``max_upserts`` of them are folded into one, or into a new full copy once they have grown large.
-    There must be one writer at a time.
+    With ``ranges`` the full copy is partitioned, and a lookup reads only the ranges it touches.
+
+    There must be one writer at a time. It removes the folders that it has itself written and
+    replaced, but for the latest ``keep``, so a running stream occupies a bounded number.
     """
 
     def __init__(
@@ -31,27 +52,36 @@ class KeyedTable:
         schema: StructType,
         key: list[str],
         max_upserts: int = 24,
+        *,
+        ranges: Ranges | None = None,
+        keep: int = 25,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = key
         self.max_upserts = max_upserts
+        self.ranges = ranges
+        self._retention = storage.Retention(spark, keep)
 
     def version(self) -> int:
         """The number of writes so far."""
         return _last_version(self._live_parts())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those with the given keys."""
-        live = self._live_parts()
-        if not live:
-            return literal_table(self.spark, [], self.schema)
-        rows = self._scan(live[:1], keys)
-        if upserts := live[1:]:
-            untouched = rows.join(self._scan(upserts, keys), self.key, "left_anti")
-            rows = untouched.unionByName(self._newest_rows(upserts, keys))
-        return rows.select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(F.lit(True))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a wanted one in the ranged column, or else in the key."""
+        if not self.ranges:
+            return self.read().join(wanted, self.key, "left_semi").select(*self.schema.names)
+        touched = [number for number, in wanted.select(self.ranges.folder()).distinct().collect()]
+        return (
+            self._current(F.col("_range").isin(touched) | F.isnull("_range"))
+            .join(wanted, self.ranges.column, "left_semi")
+            .select(*self.schema.names)
+        )
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, replacing those that have the same keys."""
@@ -76,7 +106,7 @@ class KeyedTable:
         self._write_part(rows, self.version() + 1, _WHOLE)
 
     def superseded(self) -> list[str]:
-        """Folders that new reads no longer use, for the owner's retention policy to remove."""
+        """Folders that new reads no longer use. Those of earlier runs are the owner's to remove."""
         names = storage.complete_tables(self.spark, self.folder)
         unused = set(names) - set(_still_in_use(names))
         return [storage.child(self.folder, name) for name in sorted(unused)]
@@ -94,17 +124,35 @@ class KeyedTable:
 
     def _write_part(self, rows: DataFrame, version: int, kind: str) -> None:
         path = storage.child(self.folder, f"{version:010d}-{kind}")
-        storage.save(rows.select(*self.schema.names), path)
+        rows = rows.select(*self.schema.names)
+        if self.ranges and kind == _WHOLE:
+            storage.save(rows.withColumn("_range", self.ranges.folder()), path, "parquet", ["_range"])
+        else:
+            storage.save(rows, path)
+        self._retention.wrote(path)
+        if kind != _UPSERT:
+            self._retention.clear([storage.child(self.folder, n) for n in self._live_parts()])
+
+    def _current(self, in_full_copy: Column) -> DataFrame:
+        live = self._live_parts()
+        if not live:
+            return literal_table(self.spark, [], self.schema)
+        rows = self._scan(live[:1]).where(in_full_copy)
+        if upserts := live[1:]:
+            newer = self._scan(upserts).select(F.struct(*self.key).alias("_newer"))
+            replaced = [F.col(name).eqNullSafe(F.col("_newer")[name]) for name in self.key]
+            rows = rows.join(newer, replaced, "left_anti").unionByName(self._newest_rows(upserts))
+        return rows.select(*self.schema.names)
 
-    def _scan(self, parts: list[str], keys: DataFrame | None) -> DataFrame:
-        """The rows of some folders, each with its folder's name as ``_part``."""
+    def _scan(self, parts: list[str]) -> DataFrame:
+        """The rows of some folders, each with its ``_range`` and its folder's name as ``_part``."""
         paths = [storage.child(self.folder, name) for name in parts]
         part = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        rows = self.spark.read.schema(self.schema).parquet(*paths).withColumn("_part", part)
-        return rows if keys is None else rows.join(keys, self.key, "left_semi")
+        stored = StructType([*self.schema, StructField("_range", IntegerType())])
+        return self.spark.read.schema(stored).parquet(*paths).withColumn("_part", part)
 
-    def _newest_rows(self, upserts: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(upserts, keys)
+    def _newest_rows(self, upserts: list[str]) -> DataFrame:
+        rows = self._scan(upserts)
         if len(upserts) == 1:
             return rows
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))

@@ -1,17 +1,24 @@
-"""Streams of new transactions and ledger entries, aggregated in Spark's own state store."""
+"""Totals kept current from streams of new transactions and ledger entries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from punchcard.functions.arithmetic import only, summed
 from punchcard.functions.codes import is_purchase, is_refund
 from punchcard.functions.dates import utc_date
-from punchcard.functions.money import money_total
-from punchcard.sources.keyed_table import KeyedTable
+from punchcard.functions.money import from_cents, money_total, to_cents
+from punchcard.operators.relational import union_all
+from punchcard.sources.keyed_table import KeyedTable, Ranges
+from punchcard.sources.schemas import BIGINT, columns
 from punchcard.sources.storage import Target, child, output_folder
 from punchcard.sources.tables import Source, open_tables
 from punchcard.streaming.run import run_streams
 from punchcard.summaries import ledger_by_member
 
+_SECONDS_PER_RANGE = 90 * 24 * 60 * 60
+
 
 def daily_sales(transactions: DataFrame, stores: DataFrame) -> DataFrame:
     """Transactions, purchases, revenue and refunds per date and region, of a table or a stream."""
@@ -43,9 +50,7 @@ def live_sales_by_region(
     stored = KeyedTable(spark, child(folder, "daily_sales"), totals.schema, totals.columns[:2])
     undated = transactions.where(F.isnull("transaction_date")).writeStream.format("parquet")
     writers = {
-        "daily_sales": totals.writeStream.outputMode("complete").foreachBatch(
-            lambda batch, _: stored.replace(batch.hint("rebalance"))
-        ),
+        "daily_sales": _updates_into(stored, totals),
         "undated_transactions": undated.option("path", child(folder, "undated_transactions")),
     }
     run_streams(folder, every, writers)
@@ -58,31 +63,55 @@ def live_store_postings(
     target: Target = None,
     *,
     window: str = "1 day",
-    delay: str = "7 days",
     every: str | None = None,
 ) -> DataFrame:
     """Keep what each known store posted per tumbling ``window`` in the table ``store_postings``.
 
     This goes by when a transaction was posted, so it shows tills that fall silent or upload a
-    backlog. Short windows make much state, so a window closes once postings ``delay`` newer have
-    been seen, and no longer takes rows after that.
+    backlog. Each batch is added to the stored totals of the windows that it touches. No window
+    ever closes, so a posting counts however late it comes, and one till's wrong clock affects no
+    other. Rows without a posting time or a known store go to ``unposted`` with the ``reason``.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, target, "live_postings")
-    totals = (
-        tables.stream("member_transactions")
-        .withWatermark("created_at", delay)
-        .join(tables["stores"], "store_id")
-        .groupBy(F.window("created_at", window), "store_id", "store_name", "region")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_if(F.col("transaction_date") < utc_date("created_at")).alias("posted_late"),
-            money_total("total", is_purchase()).alias("revenue"),
-        )
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
+    stores = tables["stores"].select("store_id", "store_name", "region", F.lit(True).alias("known"))
+    postings = tables.stream("member_transactions").join(stores, "store_id", "left")
+    reason = F.when(F.isnull("created_at"), "no posting time")
+    reason = reason.when(F.isnull("known"), "unknown store")
+    postings = postings.withColumn("reason", reason).drop("known")
+    counted = postings.where("reason IS NULL").select(
+        F.window("created_at", window)["start"].alias("window_start"),
+        *stores.columns[:3],
+        F.lit(1).cast("bigint").alias("transaction_count"),
+        (F.col("transaction_date") < utc_date("created_at")).cast("bigint").alias("posted_late"),
+        only(to_cents("total"), is_purchase()).alias("cents"),
     )
-    return _keep_current(totals, ["window_start", "store_id"], folder, "store_postings", every)
+    key = ["window_start", "store_id"]
+    schema = StructType([*counted.schema, *columns(last_batch=BIGINT)])
+    ranges = Ranges("window_start", _SECONDS_PER_RANGE)
+    stored = KeyedTable(spark, child(folder, "store_postings"), schema, key, ranges=ranges)
+
+    def add(batch: DataFrame, number: int) -> None:
+        totals = (
+            union_all([batch, stored.look_up(batch)])
+            .groupBy(*key)
+            .agg(
+                *(F.max_by(n, F.isnull("last_batch")).alias(n) for n in ("store_name", "region")),
+                *summed("transaction_count", "posted_late", "cents"),
+                F.max("last_batch").alias("last_batch"),
+            )
+        )
+        # A batch that is replayed after a crash finds its own number on the totals that have it.
+        pending = totals.where(~F.col("last_batch").eqNullSafe(number))
+        stored.upsert(pending.withColumn("last_batch", F.lit(number).cast(BIGINT)))
+
+    unposted = postings.where("reason IS NOT NULL").writeStream.format("parquet")
+    writers = {
+        "store_postings": counted.writeStream.foreachBatch(add),
+        "unposted": unposted.option("path", child(folder, "unposted")),
+    }
+    run_streams(folder, every, writers)
+    return stored.read().withColumn("revenue", from_cents("cents")).drop("cents", "last_batch")
 
 
 def live_points_balance(
@@ -97,14 +126,12 @@ def live_points_balance(
     folder = output_folder(spark, target, "live_points")
     accounts = ledger_by_member(tables.stream("member_points"))
     balances = accounts.drop("points_gained", "points_spent")
-    return _keep_current(balances, ["member_id"], folder, "points_balances", every)
+    stored = KeyedTable(spark, child(folder, "points_balances"), balances.schema, ["member_id"])
+    run_streams(folder, every, {"points_balances": _updates_into(stored, balances)})
+    return stored.read()
 
 
-def _keep_current(
-    aggregate: DataFrame, key: list[str], folder: str, name: str, every: str | None
-) -> DataFrame:
+def _updates_into(stored: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     """Upsert the groups that each batch changes. A replayed batch writes the same rows again."""
-    stored = KeyedTable(aggregate.sparkSession, child(folder, name), aggregate.schema, key)
     changes = aggregate.writeStream.outputMode("update")
-    run_streams(folder, every, {name: changes.foreachBatch(lambda batch, _: stored.upsert(batch))})
-    return stored.read()
+    return changes.foreachBatch(lambda batch, _: stored.upsert(batch.hint("rebalance")))

@@ -1,20 +1,19 @@
 """Streams of the change feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from punchcard.functions.arithmetic import summed
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.dates import month_of
 from punchcard.functions.money import from_cents, to_cents
+from punchcard.mirror.drift import EvolvingReplica
+from punchcard.mirror.feed import MIRRORED_TABLES
 from punchcard.mirror.replica import Replica
 from punchcard.operators.relational import union_all
-from punchcard.sources.storage import Target, child, output_folder, save
-from punchcard.sources.tables import Source, Tables, open_tables
-from punchcard.streaming.run import run_streams
+from punchcard.sources.storage import Retention, Target, child, concurrently, output_folder, save
+from punchcard.sources.tables import Source, open_tables
+from punchcard.streaming.run import feed_into, run_streams
 
 _REVENUE_COLUMNS = ("store_id", "transaction_date", "transaction_type", "total")
 
@@ -35,7 +34,7 @@ def mirror_table(
     folder = output_folder(spark, target, "replica")
     replica = Replica(spark, folder, table)
     replica.seed(tables[table])
-    run_streams(folder, every, {table: _feed_into(tables, replica.merge)})
+    run_streams(folder, every, {table: feed_into(tables, replica.merge)})
     return replica.read()
 
 
@@ -46,6 +45,26 @@ def mirror_transactions(
     return mirror_table(spark, source, target, table="member_transactions", every=every)
 
 
+def mirror_evolving_replicas(
+    spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
+) -> DataFrame:
+    """Keep both replicas current as the source adds columns; list what those columns hold.
+
+    The result has a row for each filled cell of an added column. ``EvolvingReplica(spark, target,
+    table).read()`` gives a whole replica.
+    """
+    tables = open_tables(spark, source)
+    folder = output_folder(spark, target, "evolving_replicas")
+    replicas = [EvolvingReplica(spark, folder, table) for table in MIRRORED_TABLES]
+    concurrently(spark, lambda replica: replica.seed(tables[replica.table]), replicas)
+
+    def merge(feed: DataFrame) -> None:
+        concurrently(spark, lambda replica: replica.merge(feed), replicas)
+
+    run_streams(folder, every, {"evolving": feed_into(tables, merge)})
+    return union_all(replica.added_cells() for replica in replicas)
+
+
 def live_revenue_corrections(
     spark: SparkSession, source: Source, target: Target = None, *, every: str | None = None
 ) -> DataFrame:
@@ -54,7 +73,7 @@ def live_revenue_corrections(
     folder = child(output_folder(spark, target, "revenue_corrections"), "monthly_revenue")
     revenue = MonthlyRevenue(spark, folder)
     revenue.seed(tables["member_transactions"])
-    run_streams(folder, every, {"totals": _feed_into(tables, revenue.merge)})
+    run_streams(folder, every, {"totals": feed_into(tables, revenue.merge)})
     return revenue.read()
 
 
@@ -64,15 +83,16 @@ class MonthlyRevenue:
     A batch takes the replaced rows out of the totals and puts the new ones in, so the table is
     never aggregated again. Totals are stored under the number of the replica version that they
     describe, and before it. Storing the replica thus commits both, and a batch that fails earlier
-    is redone from the same state.
+    is redone from the same state. Of the totals that a run has replaced, it keeps the last ``keep``.
     """
 
     _TOTALS = "store_id bigint, month date, purchase_count bigint, cents bigint"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int = 25):
         self.spark = spark
         self.folder = folder
         self.replica = Replica(spark, folder, "member_transactions")
+        self._retention = Retention(spark, keep)
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless that has been done."""
@@ -84,7 +104,7 @@ class MonthlyRevenue:
         """Apply a batch of the change feed."""
         version = self.replica.rows.version()
         pending = self.replica.pending(feed, *_REVENUE_COLUMNS)
-        pending = save(pending, child(self.folder, "pending"))
+        pending = save(pending.drop("payload"), child(self.folder, "pending"))
         exists = F.col("op") != "delete"
         self._store(
             version + 1,
@@ -93,6 +113,7 @@ class MonthlyRevenue:
             _contributions(pending.where(exists), +1),
         )
         self.replica.commit(pending, feed)
+        self._retention.clear([self._path(version + 1)])
 
     def read(self) -> DataFrame:
         """The current totals of every store and month that has purchases."""
@@ -109,10 +130,7 @@ class MonthlyRevenue:
         groups = union_all(parts).groupBy("store_id", "month")
         totals = groups.agg(*summed("purchase_count", "cents"))
         save(totals.where(F.col("purchase_count") > 0), self._path(version))
-
-
-def _feed_into(tables: Tables, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
-    return tables.stream("mirror_changes").writeStream.foreachBatch(lambda batch, _: merge(batch))
+        self._retention.wrote(self._path(version))
 
 
 def _contributions(transactions: DataFrame, sign: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """Starting streams from their checkpoints and waiting for them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from punchcard.sources.storage import child
+from punchcard.sources.tables import Tables
 
 _POLL_SECONDS = 5
 
@@ -27,3 +29,8 @@ def run_streams(folder: str, every: str | None, writers: Mapping[str, DataStream
     finally:
         for query in running:
             query.stop()
+
+
+def feed_into(tables: Tables, merge: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A stream that hands each batch of the change feed to ``merge``."""
+    return tables.stream("mirror_changes").writeStream.foreachBatch(lambda batch, _: merge(batch))

@@ -1,4 +1,3 @@
--- Holds as long as no posting arrives after its window has closed.
 SELECT date_trunc('day', created_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
        store_id, store_name, region,
        count(*) AS transaction_count,

@@ -9,9 +9,8 @@ from punchcard import FolderTables
 from punchcard.mirror import drift, erasure
 from punchcard.mirror.history import member_snapshot_diff, member_tier_history
 from punchcard.mirror.lag import lag_percentiles
-from punchcard.mirror.replica import Replica, merge_member_changes
+from punchcard.mirror.replica import IDS_PER_RANGE, Replica, merge_member_changes
 from punchcard.operators.changes import apply_changes
-from punchcard.operators.conform import SchemaError
 from tests.support import FEED_START, by_key, change, frame, tables_of, tuples
 
 MEMBERS = "loyalty_members"
@@ -44,12 +43,14 @@ def test_late_and_replayed_changes_lose_across_merges(spark, programme, tmp_path
 
 
 def test_invalid_changes_are_quarantined_once_with_a_reason(spark, programme, tmp_path):
-    # The cut-off payload is made up for the test.
+    # The broken payloads are made up for the test.
     invalid = [
         member_change(1, "update", None, {}),
         member_change(2, "lock", 1, {}),
         member_change(3, "insert", 1, '{"tier": "Go'),
         member_change(4, "update", 1),
+        member_change(5, "update", 1, '{"tier":"Gold"},null]'),
+        member_change(6, "update", 1, '{"tier":"Gold"},{}] junk'),
     ]
     for _ in range(2):
         replica = merge_member_changes(spark, with_feed(programme, *invalid, *invalid), tmp_path)
@@ -58,8 +59,7 @@ def test_invalid_changes_are_quarantined_once_with_a_reason(spark, programme, tm
     assert by_key(quarantine, "change_seq", "reason") == {
         1: "missing key",
         2: "unknown operation",
-        3: "payload is not a JSON object",
-        4: "payload is not a JSON object",
+        **dict.fromkeys((3, 4, 5, 6), "payload is not a JSON object"),
     }
 
 
@@ -95,11 +95,27 @@ def test_new_columns_are_typed_and_null_on_older_rows(spark, programme, tmp_path
     assert rows[3] == (None,) * 6
 
 
-def test_payloads_keyed_by_data_are_not_taken_for_columns(programme, monkeypatch):
-    monkeypatch.setattr(drift, "MAX_NEW_COLUMNS", 2)
-    source = with_feed(programme, member_change(1, "update", 1, {"a": 1, "b": 1, "c": 1}))
-    with pytest.raises(SchemaError, match="more than 2 new columns"):
-        drift.new_columns(source["mirror_changes"], MEMBERS)
+def test_any_number_of_new_columns_is_reported_and_stored(spark, programme, tmp_path):
+    fields = {f"field_{n}": n for n in range(1500)}
+    source = with_feed(programme, member_change(1, "update", 1, fields))
+    report = drift.schema_drift(spark, source, tmp_path)
+    assert by_key(report, "column_name", "filled_rows", "null_rows") == dict.fromkeys(fields, (1, 4))
+    replicas = FolderTables(spark, tmp_path)
+    assert fields.items() <= by_key(replicas.as_stored(MEMBERS), "member_id")[1].items()
+    assert replicas["member_transactions"].count() == 5
+
+
+def test_a_small_batch_reads_only_the_ranges_of_ids_that_it_touches(spark, programme, tmp_path):
+    replica, members = Replica(spark, str(tmp_path), MEMBERS), programme[MEMBERS]
+    replica.seed(members.withColumn("member_id", F.col("member_id") * IDS_PER_RANGE))
+    # Made-up damage: reading any other range would now fail.
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != "_range=3"]
+    assert len(others) == 4
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    feed = frame(spark, "mirror_changes", [member_change(1, "delete", 3 * IDS_PER_RANGE)])
+    assert tuples(replica.pending(feed, "tier").select("stored.tier")) == [("Platinum",)]
+    replica.merge(feed)
 
 
 def test_the_written_diff_rebuilds_the_newer_snapshot(spark, awkward_dir, programme, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punchcard import FolderTables, JdbcTables
+from punchcard.operators.conform import SchemaError
 from punchcard.reports.stores import store_revenue_ranking
 from punchcard.sources import storage
 from punchcard.sources.keyed_table import KeyedTable
@@ -21,6 +22,18 @@ def test_a_missing_table_is_named(spark, tmp_path):
         FolderTables(spark, tmp_path)["coupons"]
 
 
+def test_a_missing_column_is_named_instead_of_read_as_null(spark, programme, tmp_path):
+    renamed = programme["member_transactions"].withColumnRenamed("total", "grand_total")
+    folder = write_folder(tmp_path)
+    assert store_revenue_ranking(spark, folder).count() == 0
+    renamed.write.parquet(str(folder / "member_transactions.parquet"), "overwrite")
+    for source in (folder, programme.replacing(member_transactions=renamed)):
+        with pytest.raises(SchemaError, match="member_transactions lacks column total"):
+            store_revenue_ranking(spark, source)
+    with pytest.raises(SchemaError, match="lacks column total"):
+        FolderTables(spark, folder).stream("member_transactions")
+
+
 def test_filters_flow_from_parents_to_children_only(programme):
     west = programme.sliced({"stores": "region = 'West'"})
     assert tuples(west["member_transactions"].select("transaction_id")) == [(103,), (104,)]
@@ -101,7 +114,7 @@ class TestKeyedTable:
             assert table.read().columns == ["v", "id"]
         assert table.version() == 5
         assert len(table.superseded()) == 4
-        assert tuples(table.read(keys=rows({3: "", 9: ""}))) == [("f", 3)]
+        assert tuples(table.look_up(rows({3: "", 9: ""}))) == [("f", 3)]
 
     def test_small_upserts_never_rewrite_a_large_table(self, table, rows):
         expected = {n: f"value {n}" for n in range(5000)}
@@ -119,6 +132,15 @@ class TestKeyedTable:
         full_copy, _ = plan_of(table.read().where("v = 'x'")).split("BroadcastExchange", 1)
         assert "EqualTo(v,x)" in full_copy and "Exchange" not in full_copy
 
+    def test_a_long_run_keeps_few_folders_and_removes_only_its_own(self, spark, table, rows):
+        table.upsert(rows({None: "from an earlier run"}))
+        running = KeyedTable(spark, table.folder, table.schema, ["id"], 3, keep=2)
+        for n in range(14):
+            running.upsert(rows({None: str(n), n % 2: str(n)}))
+            assert len(list(Path(table.folder).iterdir())) <= 1 + 3 + 2
+        assert by_key(table.read(), "id", "v") == {None: "13", 0: "12", 1: "13"}
+        assert Path(table.folder, "0000000001-whole").exists()
+
     def test_a_failed_write_changes_nothing(self, table, rows):
         table.upsert(rows({1: "a"}))
         failing = rows({1: "b"}).repartition(2).withColumn(

@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from punchcard import CatalogTables, FolderTables
 from punchcard.definitions import sql_definition
+from punchcard.mirror.drift import EvolvingReplica
 from punchcard.mirror.replica import merge_member_changes
 from punchcard.plans.load import load_into_catalog
 from punchcard.sources.keyed_table import KeyedTable
+from punchcard.streaming.history import live_transaction_history
 from punchcard.streaming.live import live_points_balance, live_sales_by_region, live_store_postings
 from punchcard.streaming.replication import (
     live_revenue_corrections,
+    mirror_evolving_replicas,
     mirror_table,
     mirror_transactions,
 )
@@ -49,6 +52,9 @@ def crash_on_next_write(patch, *, after_writing):
     [
         (mirror_transactions, "mirror_changes"),
         (live_revenue_corrections, "mirror_changes"),
+        (mirror_evolving_replicas, "mirror_changes"),
+        (live_transaction_history, "mirror_changes"),
+        (live_store_postings, "member_transactions"),
         (live_sales_by_region, "member_transactions"),
         (live_points_balance, "member_points"),
     ],
@@ -97,14 +103,81 @@ def test_undated_transactions_are_set_aside_once(spark, tmp_path):
     assert tuples(aside.select("transaction_id")) == [(900,), (901,)]
 
 
-def test_a_window_takes_late_postings_until_it_closes(spark, tmp_path):
+def test_every_posting_is_counted_or_set_aside_whatever_the_clocks_say(spark, tmp_path):
     source = write_folder(tmp_path / "source", stores=PROGRAMME["stores"])
-    for hours in ([0, 3, 4], [0, 3]):
-        posted = [(n, 10, FEED_START + timedelta(hours=n)) for n in hours]
-        sales = records("transaction_id store_id created_at", *posted)
-        add_file(source, "member_transactions", sales)
-        totals = live_store_postings(spark, source, tmp_path, window="1 hour", delay="2 hours")
-    assert [row[4] for row in tuples(totals)] == [1, 2, 1]
+    far_future = FEED_START + timedelta(days=9000)
+    batches = [
+        [(1, 10, FEED_START), (2, 11, far_future), (3, 10, None)],
+        [(4, 10, FEED_START), (5, 99, FEED_START)],
+        [(6, 10, FEED_START + timedelta(minutes=59)), (7, 10, FEED_START - timedelta(days=400))],
+    ]
+    for batch in batches:
+        add_file(source, "member_transactions", records("transaction_id store_id created_at", *batch))
+        totals = live_store_postings(spark, source, tmp_path, window="1 hour")
+    assert by_key(totals, "window_start", "transaction_count") == {
+        FEED_START - timedelta(days=400): 1,
+        FEED_START: 3,
+        far_future: 1,
+    }
+    aside = by_key(spark.read.parquet(str(tmp_path / "unposted")), "transaction_id", "reason")
+    assert aside == {3: "no posting time", 5: "unknown store"}
+
+
+def test_running_replicas_gain_columns_across_restarts(spark, tmp_path):
+    def update(seq, member_id, **fields):
+        return change(seq, "update", "loyalty_members", fields, member_id=member_id)
+
+    source = write_folder(tmp_path / "source", **PROGRAMME)
+    batches = [
+        [update(5, 1, cars=2, Tier="x"), update(6, 2, cars=1)],
+        [update(7, 2, tier="Gold", **{"a.b": {"c": [1.5]}, "_part": True}), update(1, 1, lost="y")],
+    ]
+    for batch in batches:
+        add_file(source, "mirror_changes", batch)
+        cells = mirror_evolving_replicas(spark, source, tmp_path)
+    assert tuples(cells.drop("table_name")) == [
+        (1, "Tier", 5, "x"),
+        (1, "cars", 5, "2"),
+        (2, "_part", 7, "true"),
+        (2, "a.b", 7, '{"c":[1.5]}'),
+    ]
+    replica = EvolvingReplica(spark, str(tmp_path), "loyalty_members").read()
+    members = by_key(replica, "member_id", "tier", "Tier_", "cars", "lost")
+    assert [members[n] for n in (1, 2, 3)] == [
+        (None, "x", "2", None),
+        ("Gold", None, None, None),
+        ("Platinum", None, None, None),
+    ]
+
+
+def test_the_stored_history_follows_members_who_change_leave_and_arrive_late(spark, tmp_path):
+    def member(seq, op, member_id, tier=None):
+        return change(seq, op, "loyalty_members", {"tier": tier}, member_id=member_id)
+
+    def sale(seq, transaction_id, member_id):
+        ids = {"transaction_id": transaction_id, "member_id": member_id, "store_id": 10}
+        return change(seq, "update", "member_transactions", {}, **ids)
+
+    source = write_folder(tmp_path / "source", **PROGRAMME)
+
+    def after(*changes):
+        add_file(source, "mirror_changes", changes)
+        history = live_transaction_history(spark, source, tmp_path)
+        return by_key(history, "transaction_id", "member_tier")
+
+    assert after(sale(1, 200, 8), member(2, "delete", 1), member(3, "update", 2, "Gold")) == {
+        102: "Gold",
+        103: "Platinum",
+        104: "Bronze",
+    }
+    returning = [member(4, "insert", 1, "Silver"), member(5, "insert", 8, "New")]
+    assert after(*returning, sale(6, 101, 3), member(7, "delete", 5)) == {
+        100: "Silver",
+        101: "Platinum",
+        102: "Gold",
+        103: "Platinum",
+        200: "New",
+    }
 
 
 def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
