@@ -8,13 +8,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from punchcard.functions.arithmetic import or_zero, whole_quotient
 from punchcard.functions.codes import is_purchase, is_sold_line, look_up
 from punchcard.functions.dates import shift_months
 from punchcard.functions.money import to_cents
 from punchcard.operators.ordered import balance_before_floor, row_number, scan
+from punchcard.operators.relational import union_all
 from punchcard.programme import (
     AS_OF,
     DOUBLE_POINTS_WINDOWS,
@@ -23,13 +24,16 @@ from punchcard.programme import (
     TIER_THRESHOLDS,
 )
 from punchcard.sources.keyed_table import KeyedTable
-from punchcard.sources.schemas import DATE, SCHEMAS
-from punchcard.sources.storage import Target, child, output_folder
+from punchcard.sources.schemas import BIGINT, BOOLEAN, DATE, SCHEMAS, columns
+from punchcard.sources.storage import Target, child, output_folder, stage
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import ledger_by_member, spend_or_zero, with_purchases
 
-# The stored ledger also records, on each expiry, the last activity that it was based on.
-_LEDGER = StructType([*SCHEMAS["member_points"], StructField("last_activity_date", DATE)])
+# The source knows nothing of the expiries posted here, and gives their ids to its own next entries.
+# A stored entry is therefore named by its id together with ``posted_here``. An expiry also records
+# the source entry whose balance it closed, and the last activity that it was based on.
+_EXPIRY_DETAILS = columns(posted_here=BOOLEAN, closed_point_id=BIGINT, last_activity_date=DATE)
+_LEDGER = StructType([*SCHEMAS["member_points"], *_EXPIRY_DETAILS])
 
 
 def purchase_points(
@@ -72,15 +76,17 @@ def accrue_points(
     """Award points for every purchase, by tier multiplier and double-points windows.
 
     The :func:`purchase_points` are stored in ``points_awards`` by transaction, so a rerun corrects
-    an award but never repeats it.
+    an award but never repeats it. An award whose purchase no longer qualifies is revoked: it stays
+    in the table with 0 points, and is left out of the result.
     """
     tables = open_tables(spark, source)
     transactions, members = tables["member_transactions"], tables["loyalty_members"]
     earned = purchase_points(transactions, members, multipliers, windows)
     folder = child(output_folder(spark, target, "accrue_points"), "points_awards")
     awards = KeyedTable(spark, folder, earned.schema, ["transaction_id"])
-    awards.upsert_changed(earned)
-    return awards.read()
+    no_longer_due = awards.read().join(earned.select("transaction_id"), "transaction_id", "left_anti")
+    awards.upsert_changed(union_all([earned, no_longer_due.withColumn("points", F.lit(0))]))
+    return awards.read().where("points > 0")
 
 
 def line_points(spark: SparkSession, source: Source, *, bonus_factor: float = 2) -> DataFrame:
@@ -134,13 +140,20 @@ def expiry_entries(
     """A new ledger entry for each positive reported balance on an account idle that long.
 
     Both ledger entries and transactions count as activity; an account without any dated activity
-    is left alone. The new ids continue the ledger's.
+    is left alone, and so is a balance that an earlier expiry has closed. The new ids continue those
+    of the ledger, which is one as :func:`expire_points` stores it.
     """
-    holders = ledger_by_member(ledger).where(F.col("reported_balance") > 0)
+    closed = ledger.where("posted_here").select(F.col("closed_point_id").alias("last_point_id"))
+    holders = (
+        ledger_by_member(ledger.where("NOT posted_here"))
+        .where(F.col("reported_balance") > 0)
+        .join(closed, "last_point_id", "left_anti")
+    )
     last_activity = F.greatest("last_activity_date", "last_visit")
-    idle = (
+    idle = stage(
         with_purchases(holders, transactions)
-        .select("member_id", "reported_balance", last_activity.alias("last_activity_date"))
+        .withColumn("last_activity_date", last_activity)
+        .select("member_id", "last_point_id", "reported_balance", "last_activity_date")
         .where(F.col("last_activity_date") <= shift_months(as_of, -idle_months))
     )
     return scan(idle, [], ["member_id"], position=row_number()).select(
@@ -154,6 +167,8 @@ def expiry_entries(
         F.lit(None).cast("string").alias("reference_id"),
         F.lit(f"Expired after {idle_months} months without activity").alias("description"),
         F.lit(f"{as_of}T00:00:00Z").cast("timestamp").alias("created_at"),
+        F.lit(True).alias("posted_here"),
+        F.col("last_point_id").alias("closed_point_id"),
         "last_activity_date",
     )
 
@@ -169,17 +184,18 @@ def expire_points(
     """Expire the balances of accounts that have been idle too long; return the entries posted.
 
     The :func:`expiry_entries` are appended to ``points_ledger``, a copy of the ledger that first
-    takes in any entries it lacks. They leave a balance of zero, so a rerun posts nothing more.
+    takes in any entries it lacks, also those that reuse an expiry's id. Each balance is closed
+    once, so a rerun posts nothing more.
     """
     tables = open_tables(spark, source)
     folder = child(output_folder(spark, target, "expire_points"), "points_ledger")
-    ledger = KeyedTable(spark, folder, _LEDGER, ["point_id"])
-    not_an_expiry = F.lit(None).cast(DATE)
-    ledger.insert_new(tables["member_points"].withColumn("last_activity_date", not_an_expiry))
+    ledger = KeyedTable(spark, folder, _LEDGER, ["point_id", "posted_here"])
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in _EXPIRY_DETAILS}
+    ledger.insert_new(tables["member_points"].withColumns(blanks | {"posted_here": F.lit(False)}))
     ledger.upsert(expiry_entries(ledger.read(), tables["member_transactions"], as_of, idle_months))
     return (
         ledger.read()
-        .where(F.isnotnull("last_activity_date") & (F.col("activity_date") == as_of))
+        .where(F.col("posted_here") & (F.col("activity_date") == as_of))
         .select(
             "member_id",
             "point_id",

@@ -36,6 +36,15 @@ def test_a_rerun_corrects_awards_but_never_repeats_them(spark, tmp_path):
     assert by_key(awards, "transaction_id", "points") == {0: 15, 1: 60, 2: 3}
 
 
+def test_a_purchase_corrected_to_a_return_loses_its_award_until_it_is_restored(spark, tmp_path):
+    source = gold_purchases(spark, (None, 20.0), (None, 2.0))
+    kind = F.when(F.col("transaction_id") == 0, "return").otherwise("purchase")
+    corrected = source["member_transactions"].withColumn("transaction_type", kind)
+    nights = [source, source.replacing(member_transactions=corrected), source]
+    awards = [by_key(points.accrue_points(spark, n, tmp_path), "transaction_id", "points") for n in nights]
+    assert awards == [{0: 30, 1: 3}, {1: 3}, {0: 30, 1: 3}]
+
+
 def test_a_shortfall_is_forgotten(spark, programme):
     balances = points.points_running_balance(spark, programme)
     found = by_key(balances, "point_id", "running_balance", "was_floored", "drift")
@@ -58,6 +67,24 @@ def test_points_expire_once_on_the_anniversary_of_the_last_activity(spark, progr
     assert tuples(stored.select("point_id")) == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_a_source_entry_that_reuses_an_expirys_id_is_kept(spark, tmp_path):
+    def night(as_of, *entries):
+        ledger = records("point_id member_id activity_date balance_after", *entries)
+        posted = points.expire_points(spark, tables_of(spark, member_points=ledger), tmp_path, as_of=as_of)
+        return by_key(posted, "member_id", "point_id", "points_amount")
+
+    entries = [(1, 1, day("2025-01-01"), 100), (2, 2, day("2025-04-02"), 500)]
+    assert night(day("2026-04-01"), *entries) == {1: (3, -100)}
+    entries.append((3, 2, day("2026-04-02"), 540))
+    assert night(day("2026-04-02"), *entries) == {}
+    stored = spark.read.parquet(str(tmp_path / "points_ledger" / "*")).where("point_id = 3")
+    assert by_key(stored, "member_id", "balance_after") == {1: 0, 2: 540}
+
+    # The expired account earns again, and a year later both are idle.
+    entries.append((4, 1, day("2026-04-02"), 7))
+    assert night(day("2027-04-02"), *entries) == {1: (5, -7), 2: (6, -540)}
+
+
 def campaign(spark, existing=()):
     members = [(1, "Bronze"), (2, "Gold"), (3, None)]
     return tables_of(
