@@ -22,7 +22,10 @@ from punchcard.sources.schemas import SNAPSHOT_TABLES
 from punchcard.sources.storage import Target, child
 from punchcard.sources.tables import FolderTables, Source, Tables, open_tables, write_tables
 from punchcard.summaries import with_points, with_purchases
-from punchcard.views.publish import publish_views
+from punchcard.views.publish import VIEW_COLUMNS
+from punchcard.views.releases import open_releases
+
+_PUBLISHED = "published_run.txt"
 
 
 def nightly_refresh(
@@ -32,19 +35,24 @@ def nightly_refresh(
     *,
     as_of: date = AS_OF,
     run_id: str | None = None,
+    schema: str | None = None,
     limits: Limits = checks.DEFAULT_LIMITS,
 ) -> DataFrame:
     """Load the snapshot, apply the change feed, publish the views, check, and summarise by tier.
 
-    The target gets the ``snapshot`` as loaded, the ``merged`` members and transactions, and under
-    ``runs/<run_id>`` the quarantined changes, quality results, summary and ``stages`` log. The run
-    id is the ``as_of`` date unless given. Running an id again resumes at its first unfinished
-    stage, so a new extract needs a new id.
+    Each run has a folder ``runs/<run_id>`` with the ``snapshot`` as loaded, the ``merged`` members
+    and transactions, the quarantined changes, quality results, summary and ``stages`` log. Only its
+    publish stage switches the views in ``schema``, and :func:`refreshed_tables`, over to it. Until
+    then, and if it fails before, the previous run is served.
+
+    Running an id again resumes at its first unfinished stage. By default the id names ``as_of`` and
+    the source's files, so a changed extract starts afresh. A source without files does so always.
     """
     origin = open_tables(spark, source)
-    folder = storage.output_folder(spark, target, "nightly_refresh")
-    run = child(folder, "runs", run_id or as_of.isoformat())
-    snapshot = FolderTables(spark, child(folder, "snapshot"))
+    releases = open_releases(spark, target, schema, "nightly_refresh")
+    run_id = run_id or f"{as_of}-{origin.edition([*SNAPSHOT_TABLES, 'mirror_changes'])}"
+    run = child(releases.folder, "runs", run_id)
+    snapshot = FolderTables(spark, child(run, "snapshot"))
 
     def load() -> None:
         write_tables(origin, snapshot.folder, validated(origin, SNAPSHOT_TABLES))
@@ -52,12 +60,19 @@ def nightly_refresh(
     def merge() -> None:
         fed = snapshot.replacing(mirror_changes=origin["mirror_changes"])
         merged = {table: after_changes(fed, table) for table in MIRRORED_TABLES}
-        write_tables(origin, child(folder, "merged"), merged)
+        write_tables(origin, child(run, "merged"), merged)
 
     def quarantine() -> None:
         rejected = (rejected_changes(origin["mirror_changes"], table) for table in MIRRORED_TABLES)
         storage.save(union_all(rejected), child(run, "quarantine"))
 
+    def publish() -> None:
+        releases.store(run_id, current, as_of)
+        releases.serve(run_id)
+        storage.write_text(spark, child(releases.folder, _PUBLISHED), run_id)
+        for name in VIEW_COLUMNS:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {releases.schema}.{name}")
+
     def check() -> None:
         storage.save_all(
             child(run, "quality"),
@@ -70,9 +85,9 @@ def nightly_refresh(
     log.run_once("load", load)
     log.run_once("merge", merge)
     log.run_once("quarantine", quarantine)
-    current = refreshed_tables(spark, folder)
-    # Views live in the session, so a resumed run has to publish them again.
-    log.run("publish", lambda: publish_views(spark, current, as_of=as_of))
+    current = _tables_of_run(spark, run)
+    # A resumed run may be in another session or catalog, and so has to publish again.
+    log.run("publish", publish)
     log.run_once("check", check)
     summary = tier_summary(current)
     log.run_once("summarise", lambda: storage.save(summary, child(run, "summary")))
@@ -80,9 +95,14 @@ def nightly_refresh(
 
 
 def refreshed_tables(spark: SparkSession, folder: str) -> Tables:
-    """The current tables in the target of a nightly refresh, as a source for any other job."""
-    merged = FolderTables(spark, child(folder, "merged"))
-    snapshot = FolderTables(spark, child(folder, "snapshot"))
+    """The tables last published in the target of a nightly refresh, as a source for any job."""
+    run_id = spark.read.text(child(folder, _PUBLISHED)).first().value
+    return _tables_of_run(spark, child(folder, "runs", run_id))
+
+
+def _tables_of_run(spark: SparkSession, run: str) -> Tables:
+    merged = FolderTables(spark, child(run, "merged"))
+    snapshot = FolderTables(spark, child(run, "snapshot"))
     return snapshot.replacing(**{table: merged[table] for table in MIRRORED_TABLES})
 
 

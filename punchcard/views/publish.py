@@ -74,7 +74,7 @@ VIEW_COLUMNS = {
 def business_views(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF
 ) -> dict[str, DataFrame]:
-    """The nine views by name. Nothing is computed until one is queried."""
+    """The nine views by name. Their rows are computed only when they are queried."""
     tables = open_tables(spark, source)
     return {
         "v_member_summary": members.member_summary(spark, tables),
@@ -103,12 +103,13 @@ def publish_views(
     verify_views(spark)
 
 
-def verify_views(spark: SparkSession) -> None:
-    """Fail unless all nine views exist with the columns that consumers rely on."""
-    if missing := [name for name in VIEW_COLUMNS if not spark.catalog.tableExists(name)]:
+def verify_views(spark: SparkSession, schema: str | None = None) -> None:
+    """Fail unless the session, or a schema, has all nine views with their promised columns."""
+    views = {f"{schema}.{name}" if schema else name: ddl for name, ddl in VIEW_COLUMNS.items()}
+    if missing := [name for name in views if not spark.catalog.tableExists(name)]:
         raise SchemaError(f"views are missing: {', '.join(missing)}")
-    for name, columns in VIEW_COLUMNS.items():
-        verify_schema(spark.table(name), StructType.fromDDL(columns), name)
+    for name, view in zip(views, concurrently(spark, spark.table, views)):
+        verify_schema(view, StructType.fromDDL(views[name]), name)
 
 
 def publish_and_count_views(

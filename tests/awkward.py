@@ -25,6 +25,10 @@ SIZES = {
     "agent_messages": 120,
     "customer": 20,
     "orders": 40,
+    "lineitem": 90,
+    "supplier": 6,
+    "nation": 3,
+    "region": 2,
 }
 
 # Days on and beside the edges of the bands and periods that the jobs use.
@@ -58,6 +62,8 @@ BY_COLUMN = {
     "csr_id": [1, 1, 2, 3, 4, 99],
     "session_id": [1, 1, 2, 3, 5, 10],
     "o_custkey": [*range(1, 15), 99],
+    "l_orderkey": [*range(1, 36), 99],
+    "l_suppkey": [*range(7), 99],
     "sku": [f"P{n}" for n in range(1, 13)] + ["p1", "P1 ", ""],
     "first_name": ["Ada", " ada ", "ÉVA", "éva", "", "Bo"],
     "last_name": ["Stone", "STONE ", "Reed"],

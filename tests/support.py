@@ -11,13 +11,19 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from punchcard import FrameTables
-from punchcard.sources.schemas import BIGINT, DOUBLE, SCHEMAS, STRING, TIMESTAMP, columns
+from punchcard.sources.schemas import BIGINT, DOUBLE, INT, SCHEMAS, STRING, TIMESTAMP, columns
 
 ALL_SCHEMAS = SCHEMAS | {
     "customer": columns(c_custkey=BIGINT, c_name=STRING, c_acctbal=DOUBLE, c_mktsegment=STRING),
     "orders": columns(
         o_orderkey=BIGINT, o_custkey=BIGINT, o_totalprice=DOUBLE, o_orderdate=TIMESTAMP
     ),
+    "lineitem": columns(
+        l_linenumber=INT, l_orderkey=BIGINT, l_suppkey=BIGINT, l_extendedprice=DOUBLE, l_tax=DOUBLE
+    ),
+    "supplier": columns(s_suppkey=BIGINT, s_name=STRING, s_nationkey=INT),
+    "nation": columns(n_nationkey=INT, n_name=STRING, n_regionkey=INT),
+    "region": columns(r_regionkey=INT, r_name=STRING),
 }
 
 FEED_START = datetime(2026, 4, 2, tzinfo=timezone.utc)

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from punchcard import CatalogTables, FolderTables, FrameTables
 from punchcard.operators.conform import SchemaError
 from punchcard.plans import refresh
+from punchcard.plans.archive import archive_old_transactions
 from punchcard.plans.export import masked_member_export
 from punchcard.plans.load import load_into_catalog, load_snapshot
 from punchcard.plans.migration import (
@@ -11,11 +13,25 @@ from punchcard.plans.migration import (
     reconcile_migration,
     remapped,
     swapped_member_summary,
+    swapped_transaction_history,
 )
 from punchcard.sources.schemas import SNAPSHOT_TABLES
 from punchcard.sources.tables import MissingTableError
 from punchcard.views.members import member_summary
-from tests.support import FEED_START, by_key, change, frame, records, tuples
+from punchcard.views.releases import ViewReleases
+from tests.handmade import PROGRAMME
+from tests.support import (
+    FEED_START,
+    add_file,
+    by_key,
+    change,
+    day,
+    frame,
+    records,
+    tables_of,
+    tuples,
+    write_folder,
+)
 
 
 def test_a_load_keeps_every_value_and_repairs_a_broken_target(spark, awkward_dir, tmp_path):
@@ -77,11 +93,11 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, programme, tmp_path):
     source = programme.replacing(mirror_changes=frame(spark, "mirror_changes", changes))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(refresh.checks, "null_rate_checks", lambda *_, **__: 1 / 0)
-        refresh.nightly_refresh(spark, source, tmp_path)
+        refresh.nightly_refresh(spark, source, tmp_path, run_id="first")
 
     # Finished stages are not repeated, so the resumed run needs no source at all.
     session = spark.newSession()
-    summary = refresh.nightly_refresh(session, FrameTables(session, {}), tmp_path)
+    summary = refresh.nightly_refresh(session, FrameTables(session, {}), tmp_path, run_id="first")
     assert tuples(summary) == [
         ("Bronze", 1, 0, 1, 0.0, 0),
         ("Gold", 2, 1, 2, 150.0, 20),
@@ -89,7 +105,7 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, programme, tmp_path):
     ]
     assert session.table("v_member_summary").count() == 4
 
-    run = tmp_path / "runs" / "2026-04-01"
+    run = tmp_path / "runs" / "first"
     stages = ("check", "load", "merge", "publish", "quarantine", "summarise")
     assert tuples(spark.read.json(str(run / "stages")).select("stage", "status")) == [
         ("check", "failed"),
@@ -101,8 +117,95 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, programme, tmp_path):
     }
     assert written == {"row_counts": 11, "foreign_keys": 7, "null_rates": 23}
 
-    next_night = refresh.nightly_refresh(spark, programme, tmp_path, run_id="next")
-    assert sum(row.members for row in next_night.collect()) == 5
+
+def test_each_night_serves_its_own_extract_and_a_failed_one_the_last(spark, tmp_path):
+    source, target = write_folder(tmp_path / "source", **PROGRAMME), tmp_path / "target"
+
+    def served():
+        reader = spark.newSession()
+        tables = refresh.refreshed_tables(reader, str(target))
+        return reader.table("nightly.v_member_summary").count(), tables["loyalty_members"].count()
+
+    refresh.nightly_refresh(spark, source, target, schema="nightly")
+    assert served() == (5, 5)
+
+    add_file(source, "loyalty_members", [{"member_id": 6}])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(refresh, "rejected_changes", lambda *_: 1 / 0)
+        refresh.nightly_refresh(spark, source, target, schema="nightly")
+    assert served() == (5, 5)
+
+    summary = refresh.nightly_refresh(spark, source, target, schema="nightly")
+    assert served() == (6, 6) and sum(row.members for row in summary.collect()) == 6
+    assert len(list((target / "runs").iterdir())) == 2
+
+
+def test_views_switch_only_to_a_complete_release_and_roll_back_without_a_source(
+    spark, programme, tmp_path
+):
+    def members_served():
+        return spark.newSession().table("released.v_member_summary").count()
+
+    releases = ViewReleases(spark, str(tmp_path / "it's here"), "released")
+    releases.store("one", programme)
+    releases.serve("one")
+    gold = programme.sliced({"loyalty_members": "tier = 'Gold'"})
+    lost = programme["coupons"].repartition(2).withColumn("status", F.raise_error("lost").cast("string"))
+    with pytest.raises(PySparkException):
+        releases.store("two", gold.replacing(coupons=lost))
+    with pytest.raises(RuntimeError, match="not complete"):
+        releases.serve("two")
+    assert members_served() == 5
+
+    releases.store("two", gold)
+    releases.serve("two")
+    assert members_served() == 1
+    releases.store("one", FrameTables(spark, {}))
+    releases.serve("one")
+    assert members_served() == 5
+
+
+def test_the_archive_takes_newly_aged_rows_and_keeps_those_gone_from_the_source(
+    spark, programme, tmp_path
+):
+    def run(source, as_of):
+        return archive_old_transactions(spark, source, tmp_path, as_of=day(as_of), retention_months=6)
+
+    run(programme, "2026-01-01")
+    later = programme.sliced({"member_transactions": "transaction_id <> 104"})
+    for _ in range(2):
+        assert tuples(run(later, "2026-04-03")) == [
+            ("member_transactions", "archived", day("2025-01-01"), 1, -10.0),
+            ("member_transactions", "archived", day("2025-10-01"), 1, 200.0),
+            ("member_transactions", "kept", day("2025-10-01"), 1, 50.0),
+            ("member_transactions", "kept", day("2026-03-01"), 2, 60.0),
+            ("transaction_items", "archived", day("2025-10-01"), 1, 199.99),
+            ("transaction_items", "kept", day("2025-10-01"), 1, 50.0),
+            ("transaction_items", "kept", day("2026-03-01"), 3, 60.0),
+        ]
+
+
+@pytest.mark.parametrize(
+    "link, complaint",
+    [
+        ({"table": "lineitem", "on": {"o_orderkey": "l_orderkey"}}, "would multiply rows"),
+        ({"table": "lineitem", "on": {"o_orderkey": "l_order"}}, "l_order"),
+        ({"table": "lineitem", "on": {"o_id": "l_orderkey"}}, "o_id"),
+        ({"table": "parts", "on": {"o_orderkey": "id"}}, "parts is missing"),
+    ],
+)
+def test_a_swap_rejects_links_that_do_not_fit(spark, link, complaint):
+    foreign = tables_of(spark, orders=[{"o_orderkey": 1}], lineitem=[{"l_orderkey": 1}] * 2)
+    with pytest.raises((SchemaError, MissingTableError), match=complaint):
+        swapped_transaction_history(spark, foreign, mapping=ORDERS_AS_TRANSACTIONS | {"links": [link]})
+
+
+def test_a_format_that_would_change_values_is_refused(spark, programme, tmp_path):
+    with pytest.raises(ValueError, match="csv may change values"):
+        load_snapshot(spark, programme, tmp_path, tables=["stores"], file_format="csv")
+    with pytest.raises(ValueError, match="json may change values"):
+        load_into_catalog(spark, programme, database="default", file_format="json")
+    assert not list(tmp_path.iterdir())
 
 
 def test_views_run_unchanged_on_a_remapped_source(spark, programme):
