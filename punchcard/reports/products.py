@@ -26,7 +26,14 @@ from punchcard.functions.codes import (
 )
 from punchcard.functions.dates import in_months, quarter_start, shift_months
 from punchcard.functions.money import cents_total, from_cents
-from punchcard.operators.relational import at_levels, having_match, union_all
+from punchcard.operators.joins import within_key_range
+from punchcard.operators.relational import (
+    at_levels,
+    having_match,
+    rollup_levels,
+    union_all,
+    with_blank_row,
+)
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, Tables, open_tables
 from punchcard.summaries import LINE_TOTALS, line_totals, product_sales
@@ -71,6 +78,47 @@ def category_brand_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def bonus_product_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """Bonus against standard products, and units per buyer, by category and overall."""
+    tables = open_tables(spark, source)
+    is_bonus = F.col("is_bonus_eligible").eqNullSafe(True)
+    products = tables["sku_reference"].select("sku", "category", "is_bonus_eligible")
+    purchases = (
+        tables["transaction_items"]
+        .where(is_sold_line())
+        .drop("category")
+        .join(tables["member_transactions"].select("transaction_id", "member_id"), "transaction_id")
+        .join(products, "sku")
+        .groupBy("category", "member_id")
+        .agg(
+            cents_total("line_total", is_bonus).alias("bonus"),
+            cents_total("line_total", ~is_bonus).alias("standard"),
+            total("quantity").alias("units_sold"),
+        )
+    )
+    rows = at_levels(union_all([purchases, products]), rollup_levels(category="category"))
+    return (
+        with_blank_row(rows, level="all")
+        .groupBy("level", "category")
+        .agg(
+            percent(F.count_if(is_bonus), F.count("sku")).alias("bonus_sku_pct"),
+            *summed("bonus", "standard", "units_sold"),
+            F.count_distinct("member_id").alias("buyers"),
+        )
+        .select(
+            "level",
+            "category",
+            "bonus_sku_pct",
+            from_cents("bonus").alias("bonus_revenue"),
+            from_cents("standard").alias("standard_revenue"),
+            percent("bonus", F.col("bonus") + F.col("standard")).alias("bonus_share_pct"),
+            "units_sold",
+            "buyers",
+            ratio("units_sold", "buyers").alias("units_per_buyer"),
+        )
+    )
+
+
 def high_return_products(
     spark: SparkSession, source: Source, *, min_units: int = 50, above_pct: float = 10.0
 ) -> DataFrame:
@@ -261,10 +309,8 @@ def _sales_with_buyer_marks(tables: Tables, products: DataFrame, active: DataFra
 def _sold_lines(tables: Tables, start: date, months: int) -> DataFrame:
     """Lines that are not returns, of transactions dated in some months, with that date."""
     dated = tables["member_transactions"].where(in_months("transaction_date", start, months))
-    # Lines carry no date. Ids mostly rise with time, so their range lets the scan skip old files.
-    low, high = dated.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    in_range = F.col("transaction_id").between(F.lit(low), F.lit(high))
-    lines = tables["transaction_items"].where(is_sold_line() & in_range)
+    sold = tables["transaction_items"].where(is_sold_line())
+    lines = within_key_range(sold, dated, "transaction_id")
     return lines.join(dated.select("transaction_id", "transaction_date"), "transaction_id")
 
 

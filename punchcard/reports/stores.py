@@ -5,11 +5,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import percent, pooled, precise_ratio, ratio, summed, total
+from punchcard.functions.arithmetic import (
+    only,
+    percent,
+    pooled,
+    precise_ratio,
+    ratio,
+    summed,
+    total,
+)
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.dates import in_year
 from punchcard.functions.money import cents_total, from_cents
-from punchcard.operators.relational import side_by_side
+from punchcard.operators.relational import (
+    at_levels,
+    rollup_levels,
+    side_by_side,
+    union_all,
+    with_blank_row,
+)
 from punchcard.programme import AS_OF
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import store_sales
@@ -123,3 +137,40 @@ def network_scorecard(spark: SparkSession, source: Source, *, as_of: date = AS_O
     tables = open_tables(spark, source)
     as_one_region = tables.replacing(stores=tables["stores"].withColumn("region", F.lit("all")))
     return regional_scorecard(spark, as_one_region, as_of=as_of).drop("region")
+
+
+def regional_store_productivity(spark: SparkSession, source: Source) -> DataFrame:
+    """Transactions and members per store and revenue per transaction, by region and overall.
+
+    Idle stores count. ``activity_index`` holds a region's transactions per store against the
+    network's.
+    """
+    tables = open_tables(spark, source)
+    stores = tables["stores"].select("store_id", "region")
+    shoppers = (
+        tables["member_transactions"]
+        .join(stores, "store_id")
+        .groupBy("region", "member_id")
+        .agg(F.count("*").alias("transactions"), cents_total("total", is_purchase()).alias("cents"))
+    )
+    per_store = ratio("transactions", "store_count")
+    network = pooled(only(per_store, F.col("level") == "all"))
+    rows = at_levels(union_all([shoppers, stores]), rollup_levels(region="region"))
+    return (
+        with_blank_row(rows, level="all")
+        .groupBy("level", "region")
+        .agg(
+            F.count("store_id").alias("store_count"),
+            F.count_distinct("member_id").alias("members"),
+            *summed("transactions", "cents"),
+        )
+        .select(
+            "level",
+            "region",
+            "store_count",
+            per_store.alias("transactions_per_store"),
+            ratio("members", "store_count").alias("members_per_store"),
+            ratio(from_cents("cents"), "transactions").alias("revenue_per_transaction"),
+            ratio(per_store, network).alias("activity_index"),
+        )
+    )
