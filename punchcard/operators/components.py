@@ -28,7 +28,12 @@ def edges_from_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each ``node`` on an edge ``(a, b)``: its component's ``lowest`` node and ``size``.
+    """For each ``node`` on an edge ``(a, b)``: its component's ``lowest`` node and ``size``."""
+    return _describe(component_roots(edges, edges_per_task))
+
+
+def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each ``node`` on an edge ``(a, b)``: the ``root``, one node that names its component.
 
     Each pass merges what it can inside every task. A node seen by several tasks then links their
     results, and those links are the much smaller graph of the next pass. The number of passes
@@ -54,7 +59,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         labelled = earlier.join(final, "root", "left").select(
             "node", F.coalesce("final_root", "root").alias("root")
         )
-    return _describe(labelled)
+    return labelled
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
