@@ -22,6 +22,8 @@ BLOCK_TAGS = frozenset(
 # HTML's elements whose content is not text of the page.
 UNSHOWN_TAGS = frozenset("iframe noscript script style svg template textarea title".split())
 
+# What stands between the links of a menu.
+_SEPARATORS = " \t\r\n\xa0|/,>-–—·•»›"
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _LAYOUT_TAGS = ("div", "table", "tr", "td")
 # The open elements that a start tag ends by itself.
@@ -108,19 +110,20 @@ class _Builder:
         self.page = Page([self.current], [])
         self.open_tags = Counter()
         self.in_link = False
-        self.texts, self.linked = [], 0
+        self.texts, self.prose = [], 0
 
-    def add_text(self, text: str) -> None:
-        if text:
-            self.texts.append(_decoded(text))
-            self.linked += len(self.texts[-1]) + 1 if self.in_link else 0
+    def add_text(self, source: str) -> None:
+        if text := _decoded(source):
+            self.texts.append(text)
+            if not self.in_link and text.strip(_SEPARATORS):
+                self.prose += len(text.strip())
 
     def end_block(self, place: int) -> None:
         if text := " ".join("".join(self.texts).split()):
-            block = Block(text, max(len(text) - self.linked, 0), self.current, place - 1)
+            block = Block(text, min(self.prose, len(text)), self.current, place - 1)
             self.current.blocks.append(block)
             self.page.blocks.append(block)
-        self.texts, self.linked = [], 0
+        self.texts, self.prose = [], 0
 
     def start(self, tag: str, attributes: str, place: int) -> None:
         self.end_block(place)
@@ -146,7 +149,7 @@ class _Builder:
 
 
 def _decoded(text: str) -> str:
-    # Python refuses to read a number of thousands of digits; none of more than seven is a character.
+    # Python refuses to read a number of thousands of digits, and eight are beyond any character.
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 

@@ -22,6 +22,9 @@ FURNITURE_WORDS = frozenset(
 # Elements that wrap parts of a page, as opposed to paragraphs, lists and headings.
 _WRAPPERS = frozenset("article center div form main section table tbody td tr".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_PARAGRAPHS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+# Class names that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -46,12 +49,15 @@ def main_text(page: Page, template: Template) -> str:
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
     fixed = {block for block in blocks if block.token in matched}
-    if fixed and _article_is_fixed(page, blocks, fixed):
+    if fixed and _article_is_fixed(page, furniture, blocks, fixed):
         fixed = set()
     slots = [block for block in blocks if block not in fixed]
 
-    containers = _containers(page, _weights(page, slots, fixed, template, matched))
+    containers = _containers(page, furniture, _weights(page, slots, fixed, template, matched))
     article = _inside(page, containers, slots)
+    if containers[0].tag != "article":
+        # Unless the page itself says that this is all article, bare links are a menu.
+        article = [block for block in article if block.prose or block.element.tag in _PARAGRAPHS]
     if not any(block.prose for block in article):
         return ""
     return " ".join(block.text for block in _opening(slots, article, containers[0]) + article)
@@ -65,12 +71,22 @@ def _inside(page: Page, containers: list[Element], blocks: list[Block]) -> list[
     return [block for block in blocks if block.element in inside]
 
 
-def _article_is_fixed(page: Page, blocks: list[Block], fixed: set[Block]) -> bool:
+def _article_is_fixed(
+    page: Page, furniture: set[Element], blocks: list[Block], fixed: set[Block]
+) -> bool:
     """Whether the host's pages are copies of one article, which then only looks like template."""
-    containers = _containers(page, _totals(page, {block: block.prose for block in blocks}))
+    containers = _containers(page, furniture, _totals(page, {block: block.prose for block in blocks}))
     article = _inside(page, containers, blocks)
-    declared = containers[0].tag == "article" or any(b.element.tag == "h1" for b in article)
-    return all(block in fixed for block in (article if declared else blocks) if block.prose)
+
+    def fixed_share(among: list[Block]) -> float:
+        return sum(b.prose for b in among if b in fixed) / max(sum(b.prose for b in among), 1)
+
+    headlines = [block for block in article if block.element.tag == "h1"]
+    if headlines:
+        return fixed.issuperset(headlines) and fixed_share(article) > 0.5
+    if containers[0].tag == "article":
+        return fixed_share(article) > 0.9
+    return fixed_share(blocks) == 1
 
 
 def _matched_tokens(page: Page, template: Template) -> set[int]:
@@ -94,7 +110,7 @@ def _furniture(page: Page) -> set[Element]:
     """The elements that are marked as no part of the article, with all that is inside them.
 
     A mark is not believed on an element that wraps the headline and most of the prose, as in
-    ``<div class="with-sidebar">``. The header of an article belongs to the article.
+    ``<div class="sidebar-left">``. The header of an article belongs to the article.
     """
     prose = _totals(page, {block: block.prose for block in page.blocks})
     headlines = _totals(page, {block: 1 for block in page.blocks if block.element.tag == "h1"})
@@ -112,7 +128,7 @@ def _furniture(page: Page) -> set[Element]:
 def _marks(element: Element) -> set[str]:
     marks = {element.tag} & FURNITURE_TAGS
     if attributes := element.attributes:
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         if not re.fullmatch(r"h\d", element.tag):
             marks |= {word.lower() for word in _NAME_WORDS.findall(names)} & FURNITURE_WORDS
         marks |= {attributes.get("role")} & FURNITURE_ROLES
@@ -152,29 +168,53 @@ def _totals(page: Page, values: Mapping[Block, float]) -> Counter:
     return totals
 
 
-def _containers(page: Page, weights: Counter) -> list[Element]:
+def _containers(page: Page, furniture: set[Element], weights: Counter) -> list[Element]:
     """The innermost elements of one role that hold the article.
 
-    The search follows the heaviest role. It ends at an ``article``, or where paragraphs stand
-    beside the wrapper that it would enter next.
+    The search starts at the page's only ``article`` or ``main``, if it has such, and follows the
+    heaviest role. It ends at an ``article``, or where that role is just one part of the text.
     """
     chosen = page.elements[:1]
+    for tag in ("main", "article"):
+        declared = [each for each in page.elements if each.tag == tag and each not in furniture]
+        if len(declared) == 1 and (tag == "main" or _is_the_article(declared[0], page, weights)):
+            chosen = declared
     while chosen[0].tag != "article":
         roles = defaultdict(list)
         for child in (child for element in chosen for child in element.children):
             if child.tag in _WRAPPERS and weights[child]:
                 roles[child.token].append(child)
-        wrapped = {token: sum(map(weights.get, elements)) for token, elements in roles.items()}
-        if not wrapped:
-            break
-        heaviest = max(wrapped, key=wrapped.get)
-        loose = sum(weights[element] for element in chosen) - sum(wrapped.values())
-        if wrapped[heaviest] <= loose * (1 if roles[heaviest][0].tag in ("article", "main") else 3):
+        heaviest = max(roles.values(), key=lambda role: sum(map(weights.get, role)), default=None)
+        if not heaviest or _is_only_a_part(heaviest, chosen, weights):
             break
-        chosen = roles[heaviest]
+        chosen = heaviest
     return chosen
 
 
+def _is_the_article(declared: Element, page: Page, weights: Counter) -> bool:
+    """Whether a page's one ``article`` is its own, and not a teaser or comment below a headline."""
+    headlines = (b for b in page.blocks if b.element.tag == "h1" and weights[b.element])
+    return all(headline.start > declared.start for headline in headlines)
+
+
+def _is_only_a_part(role: list[Element], parents: list[Element], weights: Counter) -> bool:
+    """Whether the article goes on beside the heaviest wrappers of some elements."""
+    children = [child for parent in parents for child in parent.children]
+    own, whole = (sum(weights[element] for element in each) for each in (role, parents))
+    loose = whole - sum(weights[child] for child in children if child.tag in _WRAPPERS)
+    if role[0].tag in ("article", "main"):
+        return own <= loose
+    if own <= 3 * loose:
+        return True
+    if parents[0].parent is None:
+        return False
+    under_headline = any(child.tag == "h1" and weights[child] for child in children)
+    if role[0].children:
+        return under_headline and not role[0].attributes
+    # A wrapper of nothing but text may be one paragraph of several.
+    return under_headline or 2 * own <= whole
+
+
 def _opening(slots: list[Block], article: list[Block], container: Element) -> list[Block]:
     """The headline above an article that has none, with the lead if they share a wrapper."""
     above = slots[: slots.index(article[0])]

@@ -111,9 +111,10 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
             ]
             yield block.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
+    template_bytes = _ENTRY_BYTES * (F.size("template") + 2)
     return (
         _sources(pages)
-        .join(broadcast_if_small(templates, _ENTRY_BYTES * (F.size("template") + 2)), "host", "left")
+        .join(broadcast_if_small(templates, template_bytes), "host", "left")
         .mapInArrow(extract, "page_id bigint, url string, text string")
     )
 

@@ -42,7 +42,7 @@ def page(layout, n):
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         menu="".join(f'<a href="/{k}">{prose(n + k, 2)}</a> ' for k in range(6)),
         aside=prose(n + 5000, 30),
-        comments="".join(f"<div><b>Reader</b><p>{prose(n + k, 25)}</p></div>" for k in range(n % 3)),
+        comments="".join(f"<div><b>Reader</b><p>{prose(n + k, 25)}</div>" for k in range(n % 3)),
     )
     return source, " ".join([title, *paragraphs])
 
@@ -93,6 +93,13 @@ def test_what_articles_have_in_common_is_not_taken_for_template(spark):
         ("<P TITLE='a>b'>one<!-- <p>no --></div></P><STYLE>p{}</Style><p>two", "one two"),
         ("<article><p>see <a href=x>this</a><ul><li>a<li><a href=y>b</a></ul>", "see this a b"),
         ("<p>shown<p hidden>no<p style='display: none'>no<p>too<script>never closed", "shown too"),
+        ("<ul><li><a href=/>Home</a> | <a href=/a>About</a></ul><h2>A</h2><p>b<p>c", "A b c"),
+        ("<div><h1>A</h1><div><p>the first part</div><div><p>b</div>", "A the first part b"),
+        ("<div><div class=a>one</div><div class=b>two</div><div class=c>six</div>", "one two six"),
+        ("<div class='post has-comments'><h2>A</h2><p>b</div><div class=comments>c</div>", "A b"),
+        ("<div class=x><p>a long and unmarked sidebar</div><article>brief</article>", "brief"),
+        ("<div class=x><p>an unmarked sidebar</div><article></article>", ""),
+        ("<div class=x><h1>A</h1><p>the story</div><article>teaser</article>", "A the story"),
         ("<nav>Home</nav><div><a href='/'>Only links</a></div>", ""),
         ("no markup &#" + "9" * 5000 + "; <a", "no markup �"),
         ("<div>" * 20_000 + "deep", "deep"),
