@@ -191,7 +191,8 @@ def _split(phrases: pa.Array) -> pa.ListArray:
     phrases = phrases.cast(pa.string())
     plain = pc.match_substring_regex(phrases, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
     others = phrases.filter(~plain).to_numpy(zero_copy_only=False)
-    searched = pa.array(list(map(regex.compile(SPLIT_PATTERN).findall, others)), pa.list_(pa.utf8()))
+    find_words = regex.compile(SPLIT_PATTERN).findall
+    searched = pa.array(list(map(find_words, others)), pa.list_(pa.string()))
     whole = list_array(phrases.filter(plain), np.ones(plain.sum(), int))
     place = np.where(plain, np.cumsum(plain), len(whole) + np.cumsum(~plain)) - 1
     return pa.concat_arrays([whole, searched]).take(place).cast(pa.list_(pa.binary()))

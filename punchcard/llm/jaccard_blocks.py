@@ -73,8 +73,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     short = (words.counts > 0) & (counts == 0)
     brief = Sets(words.hashes, words.counts).heads(words.counts * short)
     whole = row_sums(combine(brief.members, ranges(0, brief.counts)), brief.counts)[short]
-    hashes = np.insert(gram_hashes(words.hashes, width)[starts], bounds_of(counts)[1:][short], whole)
-    listed = Sets(hashes, counts + short).sorted()
+    hashes = gram_hashes(words.hashes, width)[starts]
+    listed = Sets(np.insert(hashes, bounds_of(counts)[1:][short], whole), counts + short).sorted()
     return listed.where(run_starts(listed.members) | run_starts(rows_of(listed.counts)))
 
 

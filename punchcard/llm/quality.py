@@ -29,6 +29,7 @@ MIN_PROBABILITY = 0.5
 TRAINING_ROWS = 4000
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+_SAMPLE = "draw bigint, quality boolean, columns array<int>, values array<float>"
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, base_failed boolean, kept boolean, probability double"
@@ -63,13 +64,13 @@ def train_quality_model(
         .join(F.broadcast(drawn), "doc_id")
         .groupBy(F.xxhash64("doc_id").alias("draw"), "quality")
         .agg(F.max("text").alias("text"))
-        .mapInArrow(featurise, "draw long, quality boolean, columns array<int>, values array<float>")
+        .mapInArrow(featurise, _SAMPLE)
         .toArrow()
         .sort_by([("draw", "ascending"), ("quality", "ascending")])
     )
     columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
-    features = Features(columns.flatten().to_numpy(), values.flatten().to_numpy(), counts_of(values))
-    return fit(features, sample["quality"].to_numpy().astype(bool))
+    flat = (lists.flatten().to_numpy() for lists in (columns, values))
+    return fit(Features(*flat, counts_of(values)), sample["quality"].to_numpy().astype(bool))
 
 
 def assessment(

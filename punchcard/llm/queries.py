@@ -6,7 +6,16 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm import bpe, html_template, jaccard_join, packing, pii, quality, suffix_dedup, warc
+from punchcard.llm import (
+    bpe,
+    html_template,
+    jaccard_join,
+    packing,
+    pii,
+    quality,
+    suffix_dedup,
+    warc,
+)
 from punchcard.llm.quality_model import QualityModel
 from punchcard.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
 from punchcard.sources.storage import Target, child, output_folder, save, stage
@@ -76,7 +85,9 @@ def pseudonymised_documents(spark: SparkSession, source: Folder) -> DataFrame:
     return rewritten.withColumn("n_findings", F.size("findings").cast("bigint"))
 
 
-def packed_pieces(spark: SparkSession, source: Folder, tokenizer: Folder | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, source: Folder, tokenizer: Folder | None = None
+) -> DataFrame:
     """Where each piece of each document goes in sequences of 1,024 tokens, with its checksum."""
     pieces = document_pieces(read_table(spark, source, "documents"), tokenizer)
     return packing.place_pieces(pieces.drop("ids"))

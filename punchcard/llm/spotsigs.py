@@ -43,7 +43,7 @@ def spot_signatures(
     Words are runs of letters and digits, in lower case. A chain takes every ``spot_distance``-th
     content word from the one behind its anchor, and is cut short at the end of the text. The start
     of the text is an anchor too. So that a text in which no content word follows an anchor can
-    still be told from others, it has a chain at every word. A text without words, or null, has none.
+    still be told from others, it has a chain at every word. A null or wordless text has none.
     """
 
     def signatures(words: Column, content: Column, everywhere: bool) -> Column:

@@ -146,4 +146,5 @@ def _digest_holds(label: str, data: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().strip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (digest.hex(), base32.rstrip("="))

@@ -83,7 +83,8 @@ def test_a_hot_length_repeated_rows_and_clashing_columns(spread_out):
     chance = random.Random(2)
     lengths = [chance.choice([5, chance.randint(1, 16)]) for _ in range(900)]
     rows = [(n % 300, 0, length, "a", "b", "c", "d") for n, length in enumerate(lengths)]
-    schema = "doc_id int, piece int, length int, share string, rank string, row string, offset string"
+    extras = "share string, rank string, row string, offset string"
+    schema = f"doc_id int, piece int, length int, {extras}"
     placed = packing.place_pieces(literal_table(spread_out, rows, schema), capacity=16)
     assert sum(sequence_lengths(placed, 16)) == sum(lengths)
     assert set(rows_of(placed, "share", "rank", "row")) == {("a", "b", "c")}

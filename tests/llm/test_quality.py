@@ -81,7 +81,8 @@ def test_the_model_does_not_depend_on_partitioning(spark):
 
 
 def test_held_out_documents_are_judged_rightly_and_with_calibrated_odds(spark, data_dir):
-    docs, labels = (queries.read_table(spark, data_dir / "sf0.1", n) for n in ("documents", "labels"))
+    folder = data_dir / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     model = quality.train_quality_model(docs, labels.where("doc_id % 2 = 0"))
     held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
     scored = rows_of(held_out, "quality", quality.assessment(model)["probability"])

@@ -45,7 +45,8 @@ def test_awkward_rows_get_fingerprints_without_python_or_a_shuffle(spark):
     assert [doc_id for doc_id, _ in found] == [row[0] for row in in_order(AWKWARD)]
     by_id = dict(found)
     assert by_id[1] == by_id[2] == by_id[3] == "" and by_id[4] == by_id[5] != ""
-    plan = plan_of(spotsigs.fingerprint_documents(spark.range(3).selectExpr("id doc_id", "id text")))
+    numbers = spark.range(3).selectExpr("id AS doc_id", "id AS text")
+    plan = plan_of(spotsigs.fingerprint_documents(numbers))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
