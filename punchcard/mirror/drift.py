@@ -118,7 +118,7 @@ class EvolvingReplica(Replica):
 
 
 def _new_fields(changes: DataFrame, table: str, *kept: str) -> DataFrame:
-    """The ``column_name`` and JSON ``kind``, null for null, of each undeclared field of an upsert."""
+    """The ``column_name`` and JSON ``kind``, null for null, of upserts' undeclared fields."""
     kind = json_type(F.col("value"))
     return (
         changes.where(F.col("op") != "delete")

@@ -3,15 +3,17 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions import ColumnOrName
+from punchcard.functions import ColumnOrName, as_column
 
 _SAMPLED_PER_SLICE = 32
 
 
-def with_slices(rows: DataFrame, order: Sequence[ColumnOrName], slices: int, name: str) -> DataFrame:
+def with_slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], slices: int, name: str
+) -> DataFrame:
     """Add the column ``name``: a number from 0 that rises along the order, with nulls last.
 
     The bounds between slices come from one bounded sample of the keys and then stand in the plan as
@@ -36,6 +38,6 @@ def with_slices(rows: DataFrame, order: Sequence[ColumnOrName], slices: int, nam
     return sliced
 
 
-def _sort_key(order: Sequence[ColumnOrName]):
-    parts = (part for column in order for part in (F.isnull(column), F.coalesce(column)))
+def _sort_key(order: Sequence[ColumnOrName]) -> Column:
+    parts = (part for column in order for part in (F.isnull(column), as_column(column)))
     return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))

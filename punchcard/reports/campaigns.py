@@ -27,7 +27,11 @@ def campaign_store_engagement(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("redemptions"))
         .join(tables["member_transactions"], "transaction_id")
         .groupBy(*outlet, "member_id")
-        .agg(*summed("redemptions"), F.count("*").alias("baskets"), cents_total("total").alias("cents"))
+        .agg(
+            *summed("redemptions"),
+            F.count("*").alias("baskets"),
+            cents_total("total").alias("cents"),
+        )
         .groupBy(*outlet)
         .agg(*summed("redemptions", "baskets", "cents"), F.count("member_id").alias("engaged"))
     )

@@ -137,7 +137,8 @@ def operations_report(
 
     def of_known_members(events: DataFrame, **figures: Column) -> DataFrame:
         per_member = events.groupBy("member_id").agg(*(f.alias(n) for n, f in figures.items()))
-        return having_match(per_member, tables["loyalty_members"], "member_id").agg(*summed(*figures))
+        known = having_match(per_member, tables["loyalty_members"], "member_id")
+        return known.agg(*summed(*figures))
 
     sales = of_known_members(
         having_match(tables["member_transactions"], tables["stores"], "store_id"),

@@ -102,7 +102,8 @@ def cross_department_summary(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
 
     def dated(table: str, day: str) -> DataFrame:
-        return tables[table].where(F.isnotnull(day)).withColumn("quarter", period_of(day, "quarter"))
+        rows = tables[table].where(F.isnotnull(day))
+        return rows.withColumn("quarter", period_of(day, "quarter"))
 
     def quarterly(rows: DataFrame, **figures: Column) -> DataFrame:
         return rows.groupBy("quarter").agg(*(figure.alias(n) for n, figure in figures.items()))

@@ -84,8 +84,8 @@ def accrue_points(
     earned = purchase_points(transactions, members, multipliers, windows)
     folder = child(output_folder(spark, target, "accrue_points"), "points_awards")
     awards = KeyedTable(spark, folder, earned.schema, ["transaction_id"])
-    no_longer_due = awards.read().join(earned.select("transaction_id"), "transaction_id", "left_anti")
-    awards.upsert_changed(union_all([earned, no_longer_due.withColumn("points", F.lit(0))]))
+    revoked = awards.read().join(earned.select("transaction_id"), "transaction_id", "left_anti")
+    awards.upsert_changed(union_all([earned, revoked.withColumn("points", F.lit(0))]))
     return awards.read().where("points > 0")
 
 

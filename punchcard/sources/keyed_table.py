@@ -126,7 +126,8 @@ class KeyedTable:
         path = storage.child(self.folder, f"{version:010d}-{kind}")
         rows = rows.select(*self.schema.names)
         if self.ranges and kind == _WHOLE:
-            storage.save(rows.withColumn("_range", self.ranges.folder()), path, "parquet", ["_range"])
+            ranged = rows.withColumn("_range", self.ranges.folder())
+            storage.save(ranged, path, partition_by=["_range"])
         else:
             storage.save(rows, path)
         self._retention.wrote(path)

@@ -63,7 +63,8 @@ class StoredHistory:
         concurrently(self.tables.spark, lambda each: each.seed(self.tables[each.table]), replicas)
         if self.rows.version() == 0:
             self.shown.replace(_labels(self.members.rows.read()))
-            self.rows.replace(self._joined(_flagged(self.transactions.rows.read()), self.shown.read()))
+            transactions = _flagged(self.transactions.rows.read())
+            self.rows.replace(self._joined(transactions, self.shown.read()))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a batch of the change feed."""
@@ -71,8 +72,8 @@ class StoredHistory:
         concurrently(self.tables.spark, lambda each: each.merge(feed), replicas)
 
         labels = _labels(self.members.stored_for(feed))
-        named = feed.where(F.col("table_name") == self.members.table)
-        relabelled = save(labels.subtract(self.shown.look_up(named)), child(self.folder, "relabelled"))
+        shown = self.shown.look_up(feed.where(F.col("table_name") == self.members.table))
+        relabelled = save(labels.subtract(shown), child(self.folder, "relabelled"))
         changed = _flagged(self.transactions.stored_for(feed))
         of_relabelled = self.rows.look_up(relabelled).join(changed, "transaction_id", "left_anti")
         affected = union_all([changed, of_relabelled.select(*changed.columns)])

@@ -83,7 +83,7 @@ class MonthlyRevenue:
     A batch takes the replaced rows out of the totals and puts the new ones in, so the table is
     never aggregated again. Totals are stored under the number of the replica version that they
     describe, and before it. Storing the replica thus commits both, and a batch that fails earlier
-    is redone from the same state. Of the totals that a run has replaced, it keeps the last ``keep``.
+    is redone from the same state. A run keeps the last ``keep`` of the totals it has replaced.
     """
 
     _TOTALS = "store_id bigint, month date, purchase_count bigint, cents bigint"

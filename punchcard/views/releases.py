@@ -48,8 +48,8 @@ class ViewReleases:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{home}'")
 
         def switch(name: str) -> None:
-            rows = storage.qualified(self.spark, child(self._path(release), name)).replace("`", "``")
-            view = f"{self.schema}.{name}"
+            path = storage.qualified(self.spark, child(self._path(release), name))
+            view, rows = f"{self.schema}.{name}", path.replace("`", "``")
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{rows}`")
 
         storage.concurrently(self.spark, switch, VIEW_COLUMNS)
@@ -61,7 +61,9 @@ class ViewReleases:
         return child(self.folder, "releases", release)
 
 
-def open_releases(spark: SparkSession, target: Target, schema: str | None, job: str) -> ViewReleases:
+def open_releases(
+    spark: SparkSession, target: Target, schema: str | None, job: str
+) -> ViewReleases:
     """The releases in a job's target.
 
     A trial run, which names neither a target nor a schema, gets a schema of its own, so that it

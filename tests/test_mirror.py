@@ -99,7 +99,8 @@ def test_any_number_of_new_columns_is_reported_and_stored(spark, programme, tmp_
     fields = {f"field_{n}": n for n in range(1500)}
     source = with_feed(programme, member_change(1, "update", 1, fields))
     report = drift.schema_drift(spark, source, tmp_path)
-    assert by_key(report, "column_name", "filled_rows", "null_rows") == dict.fromkeys(fields, (1, 4))
+    filling = by_key(report, "column_name", "filled_rows", "null_rows")
+    assert filling == dict.fromkeys(fields, (1, 4))
     replicas = FolderTables(spark, tmp_path)
     assert fields.items() <= by_key(replicas.as_stored(MEMBERS), "member_id")[1].items()
     assert replicas["member_transactions"].count() == 5

@@ -150,7 +150,8 @@ def test_views_switch_only_to_a_complete_release_and_roll_back_without_a_source(
     releases.store("one", programme)
     releases.serve("one")
     gold = programme.sliced({"loyalty_members": "tier = 'Gold'"})
-    lost = programme["coupons"].repartition(2).withColumn("status", F.raise_error("lost").cast("string"))
+    failure = F.raise_error("lost").cast("string")
+    lost = programme["coupons"].repartition(2).withColumn("status", failure)
     with pytest.raises(PySparkException):
         releases.store("two", gold.replacing(coupons=lost))
     with pytest.raises(RuntimeError, match="not complete"):
@@ -169,7 +170,8 @@ def test_the_archive_takes_newly_aged_rows_and_keeps_those_gone_from_the_source(
     spark, programme, tmp_path
 ):
     def run(source, as_of):
-        return archive_old_transactions(spark, source, tmp_path, as_of=day(as_of), retention_months=6)
+        period = {"as_of": day(as_of), "retention_months": 6}
+        return archive_old_transactions(spark, source, tmp_path, **period)
 
     run(programme, "2026-01-01")
     later = programme.sliced({"member_transactions": "transaction_id <> 104"})
@@ -196,8 +198,9 @@ def test_the_archive_takes_newly_aged_rows_and_keeps_those_gone_from_the_source(
 )
 def test_a_swap_rejects_links_that_do_not_fit(spark, link, complaint):
     foreign = tables_of(spark, orders=[{"o_orderkey": 1}], lineitem=[{"l_orderkey": 1}] * 2)
+    mapping = ORDERS_AS_TRANSACTIONS | {"links": [link]}
     with pytest.raises((SchemaError, MissingTableError), match=complaint):
-        swapped_transaction_history(spark, foreign, mapping=ORDERS_AS_TRANSACTIONS | {"links": [link]})
+        swapped_transaction_history(spark, foreign, mapping=mapping)
 
 
 def test_a_format_that_would_change_values_is_refused(spark, programme, tmp_path):

@@ -40,8 +40,10 @@ def test_a_purchase_corrected_to_a_return_loses_its_award_until_it_is_restored(s
     source = gold_purchases(spark, (None, 20.0), (None, 2.0))
     kind = F.when(F.col("transaction_id") == 0, "return").otherwise("purchase")
     corrected = source["member_transactions"].withColumn("transaction_type", kind)
-    nights = [source, source.replacing(member_transactions=corrected), source]
-    awards = [by_key(points.accrue_points(spark, n, tmp_path), "transaction_id", "points") for n in nights]
+    awards = [
+        by_key(points.accrue_points(spark, night, tmp_path), "transaction_id", "points")
+        for night in (source, source.replacing(member_transactions=corrected), source)
+    ]
     assert awards == [{0: 30, 1: 3}, {1: 3}, {0: 30, 1: 3}]
 
 
@@ -70,7 +72,8 @@ def test_points_expire_once_on_the_anniversary_of_the_last_activity(spark, progr
 def test_a_source_entry_that_reuses_an_expirys_id_is_kept(spark, tmp_path):
     def night(as_of, *entries):
         ledger = records("point_id member_id activity_date balance_after", *entries)
-        posted = points.expire_points(spark, tables_of(spark, member_points=ledger), tmp_path, as_of=as_of)
+        source = tables_of(spark, member_points=ledger)
+        posted = points.expire_points(spark, source, tmp_path, as_of=as_of)
         return by_key(posted, "member_id", "point_id", "points_amount")
 
     entries = [(1, 1, day("2025-01-01"), 100), (2, 2, day("2025-04-02"), 500)]

@@ -89,8 +89,8 @@ def test_the_event_views_spread_their_members_and_keep_their_rows(session, data_
 
 
 def test_all_measures_of_the_transactions_share_one_aggregation(session, awkward_dir):
-    chosen = ["total_revenue", "unique_transacting_members", "churn_risk_members", "avg_lifetime_spend"]
-    plan = plan_of(JOBS["measure_query"](session, awkward_dir, measures=chosen))
+    chosen = "total_revenue unique_transacting_members churn_risk_members avg_lifetime_spend"
+    plan = plan_of(JOBS["measure_query"](session, awkward_dir, measures=chosen.split()))
     assert plan.count("member_transactions.parquet") == plan.count("loyalty_members.parquet") == 1
 
 

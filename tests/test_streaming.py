@@ -112,7 +112,8 @@ def test_every_posting_is_counted_or_set_aside_whatever_the_clocks_say(spark, tm
         [(6, 10, FEED_START + timedelta(minutes=59)), (7, 10, FEED_START - timedelta(days=400))],
     ]
     for batch in batches:
-        add_file(source, "member_transactions", records("transaction_id store_id created_at", *batch))
+        sales = records("transaction_id store_id created_at", *batch)
+        add_file(source, "member_transactions", sales)
         totals = live_store_postings(spark, source, tmp_path, window="1 hour")
     assert by_key(totals, "window_start", "transaction_count") == {
         FEED_START - timedelta(days=400): 1,

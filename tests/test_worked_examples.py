@@ -21,8 +21,12 @@ SHOP = {
         ("B", "Oil", None, None),
         ("C", None, "Acme", False),
     ),
-    "loyalty_members": records("member_id member_status", (1, "active"), (2, "active"), (3, "Active")),
-    "member_transactions": records("transaction_id member_id", (10, 1), (11, 99), (12, None), (13, 2)),
+    "loyalty_members": records(
+        "member_id member_status", (1, "active"), (2, "active"), (3, "Active")
+    ),
+    "member_transactions": records(
+        "transaction_id member_id", (10, 1), (11, 99), (12, None), (13, 2)
+    ),
     "transaction_items": records(
         "item_id transaction_id sku quantity line_total is_return",
         (1, 10, "A", 2, 10.0, False),
@@ -39,8 +43,9 @@ SHOP = {
 
 
 def test_product_popularity_counts_returns_as_contact_but_not_as_sales(run):
-    figures = "units_sold total_revenue units_returned return_rate_pct transaction_count unique_buyers"
-    assert by_key(run("product_popularity", **SHOP), "sku", *figures.split()) == {
+    sales = ("units_sold", "total_revenue", "units_returned", "return_rate_pct")
+    contact = ("transaction_count", "unique_buyers")
+    assert by_key(run("product_popularity", **SHOP), "sku", *sales, *contact) == {
         "A": (8, 30.0, 2, 25.0, 4, 3),
         "B": (2, 10.0, 0, 0.0, 2, 2),
         "C": (0, 0.0, 0, 0.0, 0, 0),
@@ -168,7 +173,9 @@ def test_retention_goes_by_calendar_quarters_and_not_by_the_next_row(run):
 
 
 NETWORK = {
-    "stores": records("store_id region state city", (1, "N", "S", "C"), (2, "N", "S", None), (3, "N", "S", None)),
+    "stores": records(
+        "store_id region state city", (1, "N", "S", "C"), (2, "N", "S", None), (3, "N", "S", None)
+    ),
     "loyalty_members": records(
         "member_id tier member_status enrollment_date",
         (1, "Gold", "active", day("2026-03-31")),
@@ -281,7 +288,8 @@ def test_a_cohort_counts_purchases_from_the_day_of_enrolment(run):
 def test_the_liability_carries_over_idle_months_and_follows_the_highest_id(run):
     ledger = records(
         "point_id member_id activity_date balance_after",
-        *[(5, 1, JAN, 300), (4, 1, MAR, 999), (6, 2, MAR, -100), (7, 1, APR, None), (8, 1, None, 9)],
+        *[(5, 1, JAN, 300), (4, 1, MAR, 999), (6, 2, MAR, -100)],
+        *[(7, 1, APR, None), (8, 1, None, 9)],
     )
     assert tuples(run("points_liability_trend", member_points=ledger)) == [
         (JAN, None, 1, 300, 3.0, None),
