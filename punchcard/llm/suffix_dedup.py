@@ -65,11 +65,9 @@ def repeated_spans(
         raise ValueError("passages and seeds must have at least one word")
     texts = keyed_texts(docs)
     suffixes = _retained_suffixes(texts, min_words, min(seed_words, min_words))
-    matches = stage(
-        _matching_neighbours(suffixes, min_words)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("first_start", "last_start")).alias("matches"))
-    )
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    matched = _matching_neighbours(suffixes, min_words).groupBy(*KEY)
+    matches = stage(matched.agg(let(in_order, _merged).alias("matches")))
     earliest = (
         _extensions(texts, matches, min_words)
         .groupBy("passage")
@@ -79,9 +77,10 @@ def repeated_spans(
         .toDF("owner_id", "owner_hash", "originals")
     )
     owns = F.col("doc_id").eqNullSafe(F.col("owner_id")) & F.expr("text_hash = owner_hash")
-    extended = F.flatten(F.transform("matches", lambda m: F.sequence(m.first_start, m.last_start)))
+    extended = F.flatten(F.transform("matches", lambda each: F.sequence(each.start, each.end - 1)))
     repeats = F.sort_array(F.array_except(extended, F.coalesce("originals", F.array())))
-    spans = let(repeats, lambda starts: _merged(starts, min_words)).alias("spans")
+    passages = F.transform(repeats, lambda start: _span(start, start + min_words))
+    spans = let(passages, _merged).alias("spans")
     return stage(matches.join(earliest, owns, "left").select(*KEY, spans)).where("size(spans) > 0")
 
 
@@ -102,7 +101,7 @@ def remove_repeats(docs: DataFrame, spans_column: str | None = None, **options)
 
 
 def _retained_suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Each minimiser's ``position``, ``suffix``, and the starts of the stretches that chose it.
+    """Each minimiser's ``position`` and ``suffix``, and the span where the stretches that chose it begin.
 
     A suffix is spelt with one byte per word. Words that share a byte can only make a match look too
     long, which the extension then finds out.
@@ -125,19 +124,19 @@ def _retained_suffixes(texts: DataFrame, min_words: int, seed_words: int) -> Dat
             letters = np.pad(words.hashes.astype(np.uint8), (0, min_words))
             in_text = np.arange(min_words) < (bounds[row + 1] - position)[:, None]
             spelling = sliding_window_view(letters, min_words)[position] * in_text
-            places = {"position": position, "first_start": starts[first], "last_start": starts[last]}
+            places = {"position": position, "start": starts[first], "end": starts[last] + 1}
             yield pa.record_batch(
                 {name: block[name].take(row) for name in KEY}
                 | {name: (place - bounds[row]).astype(np.int32) for name, place in places.items()}
                 | {"suffix": binary_array(spelling.ravel(), min_words * np.arange(len(row) + 1))}
             )
 
-    schema = f"{KEY_SCHEMA}, position int, first_start int, last_start int, suffix binary"
+    schema = f"{KEY_SCHEMA}, position int, start int, end int, suffix binary"
     return texts.mapInArrow(retain, schema)
 
 
 def _matching_neighbours(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """For each suffix, the starts of those stretches whose end a neighbour's match reaches."""
+    """Narrow each suffix's span to the stretches whose last word a neighbour's match reaches."""
 
     def compare(batches):
         for batch in filter(len, batches):
@@ -146,14 +145,14 @@ def _matching_neighbours(suffixes: DataFrame, min_words: int) -> DataFrame:
             # A neighbour in another batch is taken to match, and left to the extension.
             agreement = np.pad(agreement, 1, constant_values=min_words)
             reach = batch["position"].to_numpy() + np.maximum(agreement[:-1], agreement[1:])
-            last = np.minimum(batch["last_start"].to_numpy(), reach - min_words).astype(np.int32)
-            matched = batch.select([*KEY, "first_start"]).append_column("last_start", pa.array(last))
-            yield matched.filter(batch["first_start"].to_numpy() <= last)
+            end = np.minimum(batch["end"].to_numpy(), reach - min_words + 1).astype(np.int32)
+            matched = batch.select([*KEY, "start"]).append_column("end", pa.array(end))
+            yield matched.filter(batch["start"].to_numpy() < end)
 
     return (
         suffixes.repartitionByRange("suffix", "doc_id", "position")
         .sortWithinPartitions("suffix")
-        .mapInArrow(compare, f"{KEY_SCHEMA}, first_start int, last_start int")
+        .mapInArrow(compare, f"{KEY_SCHEMA}, start int, end int")
     )
 
 
@@ -163,9 +162,9 @@ def _extensions(texts: DataFrame, matches: DataFrame, min_words: int) -> DataFra
     def extend(batches):
         for block in text_blocks(batches):
             words = split_words(block["text"])
-            first, last = (column.to_numpy() for column in block["matches"].flatten().flatten())
-            row = np.repeat(rows_of(counts_of(block["matches"])), last - first + 1)
-            start = ranges(first, last - first + 1)
+            first, end = (column.to_numpy() for column in block["matches"].flatten().flatten())
+            row = np.repeat(rows_of(counts_of(block["matches"])), end - first)
+            start = ranges(first, end - first)
             passage = gram_hashes(words.hashes, min_words)[bounds_of(words.counts)[row] + start]
             yield pa.record_batch(
                 {name: block[name].take(row) for name in KEY}
@@ -179,16 +178,20 @@ def _extensions(texts: DataFrame, matches: DataFrame, min_words: int) -> DataFra
     )
 
 
-def _merged(starts: Column, width: int) -> Column:
-    """The spans that stretches of ``width`` words cover, given their starts in rising order."""
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _merged(spans: Column) -> Column:
+    """Spans with rising starts and ends, joined wherever they touch or overlap."""
 
     def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier > width, F.lit(True))
+        return F.coalesce(later["start"] > earlier["end"], F.lit(True))
 
     return F.zip_with(
-        F.filter(starts, lambda start, index: apart(F.get(starts, index - 1), start)),
-        F.filter(starts, lambda start, index: apart(start, F.get(starts, index + 1))),
-        lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")),
+        F.filter(spans, lambda span, index: apart(F.get(spans, index - 1), span)),
+        F.filter(spans, lambda span, index: apart(span, F.get(spans, index + 1))),
+        lambda first, last: _span(first["start"], last["end"]),
     )
 
 
