@@ -23,6 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punchcard.functions.arithmetic import whole_quotient
 from punchcard.llm.arrays import (
     binary_array,
     bounds_of,
@@ -44,6 +45,7 @@ from punchcard.llm.documents import (
     with_text,
 )
 from punchcard.llm.words import gram_hashes, slide, split_words, windows
+from punchcard.operators.ordered import row_number, scan
 from punchcard.sources.storage import stage
 
 MIN_WORDS = 50
@@ -67,21 +69,23 @@ def repeated_spans(
     suffixes = _retained_suffixes(texts, min_words, min(seed_words, min_words))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
     matched = _matching_neighbours(suffixes, min_words).groupBy(*KEY)
-    matches = stage(matched.agg(let(in_order, _merged).alias("matches")))
+    matched = stage(matched.agg(let(in_order, _merged).alias("matches")))
+    # A document's number and a word's make one place, so that the earliest is a plain minimum.
+    matches = stage(scan(matched, [], KEY, number=row_number()))
+    stride = matches.agg(F.max(F.array_max("matches.end"))).first()[0] or 1
     earliest = (
         _extensions(texts, matches, min_words)
         .groupBy("passage")
-        .agg(F.min(corpus_order("start")).alias("earliest"))
-        .groupBy("earliest.doc_id", "earliest.text_hash")
-        .agg(F.collect_list("earliest.start"))
-        .toDF("owner_id", "owner_hash", "originals")
+        .agg(F.min(F.col("number") * stride + F.col("start")).alias("place"))
+        .groupBy(whole_quotient(F.col("place"), F.lit(stride)).alias("number"))
+        .agg(F.collect_list((F.col("place") % stride).cast("int")).alias("originals"))
     )
-    owns = F.col("doc_id").eqNullSafe(F.col("owner_id")) & F.expr("text_hash = owner_hash")
     extended = F.flatten(F.transform("matches", lambda each: F.sequence(each.start, each.end - 1)))
     repeats = F.sort_array(F.array_except(extended, F.coalesce("originals", F.array())))
     passages = F.transform(repeats, lambda start: _span(start, start + min_words))
     spans = let(passages, _merged).alias("spans")
-    return stage(matches.join(earliest, owns, "left").select(*KEY, spans)).where("size(spans) > 0")
+    found = stage(matches.join(earliest, "number", "left").select(*KEY, spans))
+    return found.where("size(spans) > 0")
 
 
 def remove_repeats(docs: DataFrame, spans_column: str | None = None, **options) -> DataFrame:
@@ -166,15 +170,13 @@ def _extensions(texts: DataFrame, matches: DataFrame, min_words: int) -> DataFra
             row = np.repeat(rows_of(counts_of(block["matches"])), end - first)
             start = ranges(first, end - first)
             passage = gram_hashes(words.hashes, min_words)[bounds_of(words.counts)[row] + start]
-            yield pa.record_batch(
-                {name: block[name].take(row) for name in KEY}
-                | {"start": start.astype(np.int32), "passage": passage.view(np.int64)}
-            )
+            columns = [block["number"].take(row), start, passage.view(np.int64)]
+            yield pa.record_batch(columns, names=["number", "start", "passage"])
 
     return (
         attach(texts, matches, "found", "inner", 32 * F.size("matches"))
-        .select(*KEY, "text", "found.matches")
-        .mapInArrow(extend, f"{KEY_SCHEMA}, start int, passage bigint")
+        .select("text", "found.number", "found.matches")
+        .mapInArrow(extend, "number bigint, start bigint, passage bigint")
     )
 
 
