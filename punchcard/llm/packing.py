@@ -7,7 +7,7 @@ length takes the n-th slot that the plan has for that length.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,28 +74,17 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     those two names. A length that is null or outside 1 to ``capacity`` is refused.
     """
     spark = pieces.sparkSession
-    # One length can hold most pieces, so each is numbered in many shares.
-    shares = _SHARES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = stage(pieces.drop("sequence_id", "offset")).select(
         F.col("length").cast("bigint"),
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)).alias("share"),
         F.struct("*").alias("row"),
         F.struct("_metadata.file_name", "_metadata.row_index").alias("stored_at"),
     )
-    counts = rows.groupBy("length", "share").count()
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
-    in_share = Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece", "stored_at")
-    ranked = (
-        rows.withColumn("place", F.row_number().over(in_share) - 1)
-        .join(counts.withColumn("earlier", earlier).hint("shuffle_hash"), ["length", "share"])
-        .withColumn("rank", F.col("earlier") + F.col("place"))
-    )
-
+    histogram = _length_histogram(rows, capacity)
     # The plan has a few patterns per length, however many pieces there are.
-    plan = plan_sequences(_length_histogram(rows, capacity), capacity)
-    slots = F.broadcast(literal_table(spark, _slots(plan), _SLOTS))
+    slots = literal_table(spark, _slots(plan_sequences(histogram, capacity)), _SLOTS)
     return (
-        ranked.join(slots, "length")
+        _ranked(rows, histogram)
+        .join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
             "row.*",
@@ -128,6 +117,33 @@ def _length_histogram(rows: DataFrame, capacity: int) -> dict[int, int]:
     return histogram
 
 
+def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add each piece's ``rank``, from 0, among those of its length.
+
+    One length can have most pieces, so each is numbered in as many shares as its count calls for.
+    In all there are a few shares per task and one more per length, whatever the size of the corpus.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_share = sum(histogram.values()) // (_SHARES_PER_TASK * tasks) + 1
+    lengths = range(max(histogram, default=0) + 1)
+    shares = F.lit(np.array([histogram.get(length, 0) // per_share + 1 for length in lengths]))
+    share = F.pmod(F.xxhash64("row.doc_id", "row.piece"), shares[F.col("length").cast("int")])
+    rows = rows.withColumn("share", share)
+
+    numbered, firsts = Counter(), []
+    for length, number, count in sorted(rows.groupBy("length", "share").count().collect()):
+        firsts.append((length, number, numbered[length]))
+        numbered[length] += count
+    firsts = literal_table(spark, firsts, "length bigint, share bigint, first bigint")
+    in_share = Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece", "stored_at")
+    return (
+        rows.withColumn("rank", F.row_number().over(in_share))
+        .join(F.broadcast(firsts), ["length", "share"])
+        .withColumn("rank", F.col("first") + F.col("rank") - 1)
+    )
+
+
 def _slots(plan: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """Which ranks of each length go to which sequences, and where in them."""
     placed, sequence = Counter(), 0
