@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, spans_column: str | None = None, **options)
 
 
 def _retained_suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Each minimiser's ``position`` and ``suffix``, and the span where the stretches that chose it begin.
+    """Each minimiser's ``position`` and ``suffix``, and the span in which its stretches begin.
 
     A suffix is spelt with one byte per word. Words that share a byte can only make a match look too
     long, which the extension then finds out.
