@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from punchcard.llm.arrays import list_array, row_sums, text_blocks
 from punchcard.llm.documents import KEY, attach, corpus_order, keyed_texts, unused_name
 from punchcard.llm.jaccard_blocks import Block, links_between, lowest_reachable, shingle_sets
-from punchcard.operators.components import connected_components
+from punchcard.operators.components import component_roots
 from punchcard.session import split_skewed_joins
 from punchcard.sources.storage import stage
 
@@ -249,10 +249,9 @@ def _classes(linked: DataFrame, sets: DataFrame) -> DataFrame:
     """Per linked ``node``: its ``links`` to other sets' rows, and the first document of its class."""
     edges = linked.where("root <> node").select("root", "node").toDF("a", "b").distinct()
     nodes = stage(
-        connected_components(edges)
-        .select("node", "lowest")
+        component_roots(edges)
         .join(sets.select("node", "first"), "node")
         .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node")
     )
-    firsts = stage(nodes.groupBy("lowest").agg(F.min("first").alias("class_first")))
-    return nodes.join(firsts, "lowest").select("node", "links", "class_first")
+    firsts = stage(nodes.groupBy("root").agg(F.min("first").alias("class_first")))
+    return nodes.join(firsts, "root").select("node", "links", "class_first")
