@@ -8,10 +8,11 @@ They must also share a prefix shingle under every further order, and only then a
 2. A set with too many shingles that no other set has can link with nothing. Most of a corpus is of
    that kind, and one part of the hash range is enough to prove it.
 3. The other sets are put in rare-first order, and gathered with their likes in bounded blocks.
-4. Blocks that share a prefix shingle meet in a task, which filters and verifies their sets and
-   returns one row per linked set. A large group of near copies thus spreads over many tasks, and
-   its pairs are counted but never written.
-5. Those rows are the edges of the connected components.
+4. Where very many are alike, those close enough to their consensus form a clique. They all link by
+   the triangle inequality, so they are counted and never compared with each other.
+5. Other blocks that share a prefix shingle meet in a task, which filters and verifies their sets
+   and returns one row per linked set. Pairs of documents are counted there but never written.
+6. Those rows are the edges of the connected components.
 
 Shingles and whole sets are compared by their 64-bit hashes.
 """
@@ -23,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punchcard.functions.arithmetic import whole_quotient
 from punchcard.llm.arrays import list_array, row_sums, text_blocks
 from punchcard.llm.documents import KEY, attach, corpus_order, keyed_texts, unused_name
 from punchcard.llm.jaccard_blocks import Block, links_between, lowest_reachable, shingle_sets
 from punchcard.operators.components import component_roots
+from punchcard.operators.ordered import running_sum, scan
 from punchcard.session import split_skewed_joins
 from punchcard.sources.storage import stage
 
@@ -76,8 +79,9 @@ def similarity_classes(
     sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
     ordered = _rare_first(texts, sets.where("alone IS NULL"), shingle_words, ratio)
-    blocks = stage(_blocks(ordered, block_shingles))
-    linked = stage(_verified(blocks, _candidate_blocks(blocks, ratio), ratio, orders))
+    blocks = stage(_blocks(_housed(ordered, ratio, block_shingles), block_shingles))
+    verified = _verified(blocks, _candidate_blocks(blocks, ratio), ratio, orders)
+    linked = stage(verified.union(_clique_links(blocks)))
 
     first = F.coalesce("class_first", "first", corpus_order())
     links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
@@ -119,7 +123,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _shingled(texts: DataFrame, width: int, part: float) -> DataFrame:
-    """Replace ``text`` by its set's ``size``, hash, and ``shingles`` in a part of the hash range."""
+    """Replace ``text`` by its set's ``size``, hash, and ``shingles`` in part of the hash range."""
     highest = np.uint64(min(int(part * 2**64), 2**64 - 1))
 
     def shingle(batches):
@@ -137,9 +141,9 @@ def _shingled(texts: DataFrame, width: int, part: float) -> DataFrame:
     return texts.mapInArrow(shingle, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
-def _least_overlap(ratio: Fraction) -> Column:
-    """How many of a set's shingles each of its partners must have."""
-    return F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
+def _share_of(size: Column, ratio: Fraction) -> Column:
+    """A share of a number of shingles, rounded up."""
+    return whole_quotient(size * ratio.numerator + ratio.denominator - 1, F.lit(ratio.denominator))
 
 
 def _lone_sets(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
@@ -157,13 +161,13 @@ def _lone_sets(texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
         .where("set_hash IS NOT NULL")
         .groupBy(*_SET)
         .count()
-        .where(F.col("size") - F.col("count") < _least_overlap(ratio))
+        .where(F.col("size") - F.col("count") < _share_of(F.col("size"), ratio))
         .select(*_SET, F.lit(True).alias("alone"))
     )
 
 
 def _rare_first(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction) -> DataFrame:
-    """Each set's ``shared`` shingles from rare to common, and how many are in its ``prefix``."""
+    """The ``shared`` shingles, from rare to common, of each set that has enough of them."""
     wanted = sets.select("first.doc_id", "first.text_hash", "node", "copies")
     chosen = attach(texts, wanted, "set", "inner", 16).select("set.node", "set.copies", "text")
     whole = stage(_shingled(chosen, width, part=1).drop("set_hash").dropDuplicates(["node"]))
@@ -175,50 +179,100 @@ def _rare_first(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction)
         .groupBy("node")
         .agg(in_order["shingle"].alias("shared"))
         .join(whole.drop("shingles"), "node")
-        .withColumn("prefix", (F.size("shared") - _least_overlap(ratio) + 1).cast("int"))
-        .where("prefix > 0")
+        .where(F.size("shared") >= _share_of(F.col("size"), ratio))
     )
 
 
-def _blocks(ordered: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets in blocks of about ``block_shingles``, similar ones mostly together.
+def _housed(ordered: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
+    """Give each set a ``home`` that similar sets mostly share, and say if it is ``in_clique``.
 
-    A set's home is its lowest shingle between the prefix, where near copies differ, and the common
-    half, where unrelated texts agree. A crowded home is split over as many blocks as it needs.
+    The home is its lowest shingle between the rarest quarter, where near copies differ, and the
+    commonest half, where unrelated texts agree. A crowded home has a consensus: the shingles of
+    most of its sets. Sets within half the allowed distance of it are within that of each other.
     """
-    middle = F.greatest(F.lit(1), (F.size("shared") / 2).cast("int") - F.col("prefix"))
-    housed = ordered.withColumn("home", F.array_min(F.slice("shared", F.col("prefix"), middle)))
-    load = F.sum(F.size("shared") + _SET_OVERHEAD)
-    homes = stage(housed.groupBy("home").agg(F.ceil(load / block_shingles).alias("blocks")))
-    return (
-        housed.join(homes, "home")
-        .groupBy(F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"))
-        .agg(F.collect_list(F.struct("node", "size", "copies", "prefix", "shared")).alias("sets"))
+    quarter = F.ceil(F.size("shared") / 4).cast("int")
+    housed = ordered.withColumns(
+        {
+            "home": F.array_min(F.slice("shared", quarter, quarter)),
+            "load": F.size("shared") + _SET_OVERHEAD,
+        }
+    )
+    homes = housed.groupBy("home").agg(F.count("*").alias("crowd"), F.sum("load").alias("load"))
+    crowded = stage(homes.where(F.col("load") > block_shingles).drop("load"))
+    consensus = stage(
+        housed.join(crowded, "home")
+        .select("home", "crowd", F.explode("shared").alias("shingle"))
+        .groupBy("home", "crowd", "shingle")
+        .count()
+        .where("2 * count > crowd")
+        .groupBy("home")
+        .agg(F.collect_list("shingle").alias("consensus"))
+    )
+    common = F.array_size(F.array_intersect("shared", "consensus"))
+    union = F.col("size") + F.array_size("consensus") - common
+    in_clique = (common >= _share_of(union, (1 + ratio) / 2)).eqNullSafe(True)
+    compared = housed.join(consensus, "home", "left")
+    return compared.withColumn("in_clique", in_clique).drop("consensus")
+
+
+def _blocks(housed: DataFrame, block_shingles: int) -> DataFrame:
+    """The ``sets`` of each home in blocks of about ``block_shingles``, by their rarest shingles.
+
+    Candidates are sought between units. A whole clique is one ``unit``, and so is any other block.
+    """
+    placed = scan(
+        housed, ["home", "in_clique"], [F.col("shared")[0], "node"], filled=running_sum("load")
+    )
+    number = whole_quotient(F.col("filled") - F.col("load"), F.lit(block_shingles))
+    block = F.xxhash64("home", "in_clique", number)
+    unit = F.when(F.col("in_clique"), F.col("home")).otherwise(block)
+    return placed.groupBy(block.alias("block"), unit.alias("unit"), "in_clique").agg(
+        F.collect_list(F.struct("node", "size", "copies", "shared")).alias("sets")
     )
 
 
 def _candidate_blocks(blocks: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs of a ``block`` and an ``other``, or itself, that may hold a link."""
-    prefixes = F.transform("sets", lambda each: F.slice(each["shared"], 1, each["prefix"]))
-    postings = blocks.select(
-        "block",
-        F.array_min("sets.size").alias("smallest"),
-        F.array_max("sets.size").alias("largest"),
-        F.explode(F.array_distinct(F.flatten(prefixes))).alias("shingle"),
+    """Pairs of a ``block`` and an ``other``, or itself, that may hold a link outside a clique."""
+
+    def postings(side: str, least_share: Fraction) -> DataFrame:
+        def prefix(each: Column) -> Column:
+            spare = F.size(each["shared"]) - _share_of(each["size"], least_share)
+            return F.slice(each["shared"], 1, F.greatest(spare + 1, F.lit(0)).cast("int"))
+
+        sizes = (F.array_min("sets.size").alias("low"), F.array_max("sets.size").alias("high"))
+        shingles = F.explode(F.array_distinct(F.flatten(F.transform("sets", prefix))))
+        return (
+            blocks.select("unit", *sizes, shingles.alias("shingle"))
+            .groupBy("shingle", "unit")
+            .agg(F.min("low"), F.max("high"))
+            .toDF("shingle", side, f"{side}_low", f"{side}_high")
+        )
+
+    # The smaller set of a pair must have more of itself in common, so its prefix is shorter.
+    units = (
+        postings("larger", ratio)
+        .join(postings("smaller", 2 * ratio / (1 + ratio)), "shingle")
+        .where("larger <> smaller AND larger_high >= smaller_low")
+        .where(F.col("smaller_high") >= _share_of(F.col("larger_low"), ratio))
+        .select(F.least("larger", "smaller").alias("a"), F.greatest("larger", "smaller").alias("b"))
+        .distinct()
     )
-    others = postings.toDF("other", "other_smallest", "other_largest", "shingle")
-    above, below = ratio.numerator, ratio.denominator
     return (
-        postings.join(others, "shingle")
-        .where("block < other")
-        .where(below * F.col("largest") >= above * F.col("other_smallest"))
-        .where(below * F.col("other_largest") >= above * F.col("smallest"))
+        units.join(blocks.select("unit", "block").toDF("a", "block"), "a")
+        .join(blocks.select("unit", "block").toDF("b", "other"), "b")
         .select("block", "other")
-        .union(blocks.where(F.size("sets.node") > 1).select("block", "block"))
-        .distinct()
+        .union(blocks.where("NOT in_clique AND size(sets.node) > 1").select("block", "block"))
     )
 
 
+def _clique_links(blocks: DataFrame) -> DataFrame:
+    """Per ``node`` of a clique: a ``root`` there, and its ``links`` to the other sets' rows."""
+    members = blocks.where("in_clique").selectExpr("unit", "inline(sets)")
+    totals = (F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    cliques = members.groupBy("unit").agg(*totals)
+    return members.join(cliques, "unit").selectExpr("node", "root", "rows - copies AS links")
+
+
 def _verified(blocks: DataFrame, pairs: DataFrame, ratio: Fraction, orders: int) -> DataFrame:
     """Per pair of blocks and linked ``node``: the rows it ``links`` with, and a ``root`` there."""
 
@@ -237,16 +291,17 @@ def _verified(blocks: DataFrame, pairs: DataFrame, ratio: Fraction, orders: int)
                     found.append(report(right, right_roots, left.copies @ links))
             yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
 
+    contents = blocks.select("block", "sets")
     return (
-        pairs.join(blocks, "block")
-        .join(blocks.toDF("other", "other_sets"), "other")
+        pairs.join(contents, "block")
+        .join(contents.toDF("other", "other_sets"), "other")
         .select("sets", "other_sets")
         .mapInArrow(verify, "node bigint, root bigint, links bigint")
     )
 
 
 def _classes(linked: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per linked ``node``: its ``links`` to other sets' rows, and the first document of its class."""
+    """Per linked ``node``: its ``links`` to other sets' rows, and its class's first document."""
     edges = linked.where("root <> node").select("root", "node").toDF("a", "b").distinct()
     nodes = stage(
         component_roots(edges)

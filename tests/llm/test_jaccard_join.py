@@ -56,11 +56,31 @@ def test_a_large_group_of_near_copies_is_split_over_blocks_without_losing_links(
     assert_like_brute_force(spread_out, rows + AWKWARD, 5, 0.8, block_shingles=5000)
 
 
+@pytest.mark.parametrize("own_words, links", [(1, 1999), (12, 0)])
+def test_a_crowd_of_very_close_or_just_too_distant_texts_is_not_compared(
+    spark, monkeypatch, own_words, links
+):
+    compared, verified = [], jaccard_join._verified
+
+    def counting(blocks, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(blocks, pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    base = prose(1, 70)
+    rows = [(n, " ".join([base, *(f"{n}.{k}" for k in range(own_words))])) for n in range(2000)]
+    classes = jaccard_join.similarity_classes(documents(spark, rows), block_shingles=50_000)
+    assert set(rows_of(classes, "n_links")) == {(links,)}
+    # The distant texts fill 23 blocks, each of which meets only itself.
+    assert compared == [0 if links else 23]
+
+
 @pytest.mark.parametrize("width, threshold, orders", [(1, 0.5, 1), (2, 0.85, 5), (3, 1.0, 2)])
 def test_dense_sets_with_many_pairs_at_the_threshold(spark, width, threshold, orders):
     chance = random.Random(width)
     texts = [" ".join(chance.choices("aAbcdÉé", k=chance.randint(0, 9))) for _ in range(250)]
-    assert_like_brute_force(spark, list(enumerate(texts)), width, threshold, orders=orders)
+    rows = list(enumerate(texts))
+    assert_like_brute_force(spark, rows, width, threshold, orders=orders, block_shingles=1200)
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
