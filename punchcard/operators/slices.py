@@ -27,14 +27,15 @@ def with_slices(
     in_order = F.sort_array(F.collect_list(_sort_key(keys.columns)))
     chosen = F.filter(in_order, lambda _, place: (place > 0) & (place % _SAMPLED_PER_SLICE == 0))
     listed = sample.agg(chosen.alias("bounds"))
-    text = listed.select(F.to_json("bounds")).first()[0]
-    bounds = F.from_json(F.lit(text), listed.schema["bounds"].dataType)
+    bounds = json.loads(listed.select(F.to_json("bounds")).first()[0])
 
-    # A binary search, with one projection for each bit of the slice's number.
+    # A binary search. Each bit of the number has a projection, with just the bounds it can meet.
     sliced, number = rows.withColumn(name, F.lit(0)), F.col(name)
-    for bit in reversed(range(len(json.loads(text)).bit_length())):
-        passed = F.get(bounds, number + 2**bit - 1) <= _sort_key(order)
-        sliced = sliced.withColumn(name, number + F.when(passed, 2**bit).otherwise(0))
+    for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
+        text = F.lit(json.dumps(bounds[step - 1 :: 2 * step]))
+        bound = F.get(F.from_json(text, listed.schema["bounds"].dataType), number)
+        passed = F.when(bound <= _sort_key(order), 1).otherwise(0)
+        sliced = sliced.withColumn(name, 2 * number + passed)
     return sliced
 
 
