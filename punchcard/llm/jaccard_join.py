@@ -40,6 +40,7 @@ BLOCK_SHINGLES = 250_000
 
 # A set takes this much of a block beyond its shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 500
+_VOTERS = 32
 _SET = ["set_hash", "size"]
 
 
@@ -187,8 +188,9 @@ def _housed(ordered: DataFrame, ratio: Fraction, block_shingles: int) -> DataFra
     """Give each set a ``home`` that similar sets mostly share, and say if it is ``in_clique``.
 
     The home is its lowest shingle between the rarest quarter, where near copies differ, and the
-    commonest half, where unrelated texts agree. A crowded home has a consensus: the shingles of
-    most of its sets. Sets within half the allowed distance of it are within that of each other.
+    commonest half, where unrelated texts agree. A crowded home gets a consensus, and sets within
+    half the allowed distance of that are within the whole of each other. This holds for any
+    consensus, so a few of the sets may vote on it without changing a result.
     """
     quarter = F.ceil(F.size("shared") / 4).cast("int")
     housed = ordered.withColumns(
@@ -201,10 +203,13 @@ def _housed(ordered: DataFrame, ratio: Fraction, block_shingles: int) -> DataFra
     crowded = stage(homes.where(F.col("load") > block_shingles).drop("load"))
     consensus = stage(
         housed.join(crowded, "home")
-        .select("home", "crowd", F.explode("shared").alias("shingle"))
-        .groupBy("home", "crowd", "shingle")
+        .where(F.pmod(F.xxhash64("node"), F.col("crowd")) < _VOTERS)
+        .groupBy("home")
+        .agg(F.collect_list("shared").alias("votes"))
+        .selectExpr("home", "size(votes) AS voters", "explode(flatten(votes)) AS shingle")
+        .groupBy("home", "voters", "shingle")
         .count()
-        .where("2 * count > crowd")
+        .where("2 * count > voters")
         .groupBy("home")
         .agg(F.collect_list("shingle").alias("consensus"))
     )
