@@ -28,6 +28,9 @@ def text_blocks(
     for batch in batches:
         for rows in block_slices(batch[column], size):
             yield batch[rows]
+    # The worker outlives its task, and would otherwise hold on to the task's peak of memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
