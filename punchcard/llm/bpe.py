@@ -29,13 +29,13 @@ from punchcard.llm.arrays import (
     run_starts,
     text_blocks,
 )
-from punchcard.llm.documents import texts_of
+from punchcard.llm.documents import texts_of, use_small_batches
 from punchcard.llm.vocabulary import Vocabulary
 
 # The words of GPT-2 style vocabularies; merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The text in one replay. More of it repeats more words, and takes more memory.
+# A replay takes one Arrow batch, or this much of it. More text repeats more words, and needs room.
 REPLAY_BYTES = 16 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -50,6 +50,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
     With ``decoded``, the same task turns the ids back into bytes, in a column of that name. A null
     or empty text has no ids. Null and repeated ids pass through, and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     codec = Codec(vocabulary)
 
     def encode(batches):
@@ -68,6 +69,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
+    use_small_batches(encoded.sparkSession)
     codec = Codec(vocabulary)
 
     def decode(batches):

@@ -6,7 +6,7 @@ a document by its id and the hash of its text, and bring only their decisions ba
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.operators.joins import broadcast_if_small
@@ -15,6 +15,16 @@ KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 
 _KEY_BYTES = 48
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MiB at a time, unless the session has made its own choice.
+
+    A task holds several copies of a batch outside the heap, and Spark's default is far larger.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from punchcard.llm.arrays import text_blocks
-from punchcard.llm.documents import text_or_empty
+from punchcard.llm.documents import text_or_empty, use_small_batches
 from punchcard.llm.html_page import Page, read_page
 from punchcard.llm.html_slots import Template, main_text
 from punchcard.operators.joins import broadcast_if_small
@@ -46,6 +46,7 @@ def deduce_templates(
     quote has a vector of its own, and stays content.
     """
     split_skewed_joins(pages.sparkSession)
+    use_small_batches(pages.sparkSession)
 
     def list_tokens(batches):
         for block in text_blocks(batches, column="html"):
@@ -98,6 +99,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     Null or empty html gives the empty text. Other columns are ignored.
     """
     split_skewed_joins(pages.sparkSession)
+    use_small_batches(pages.sparkSession)
     templates = deduce_templates(pages) if templates is None else templates
 
     def extract(batches):

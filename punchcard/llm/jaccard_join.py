@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import whole_quotient
 from punchcard.llm.arrays import list_array, row_sums, text_blocks
-from punchcard.llm.documents import KEY, attach, corpus_order, keyed_texts, unused_name
+from punchcard.llm.documents import (
+    KEY,
+    attach,
+    corpus_order,
+    keyed_texts,
+    unused_name,
+    use_small_batches,
+)
 from punchcard.llm.jaccard_blocks import Block, links_between, lowest_reachable, shingle_sets
 from punchcard.operators.components import component_roots
 from punchcard.operators.ordered import running_sum, scan
@@ -68,6 +75,7 @@ def similarity_classes(
     if not 0 < ratio <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and shingles not empty")
     split_skewed_joins(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
 
     texts = keyed_texts(docs)
     members = stage(_shingled(texts, shingle_words, part=0).drop("shingles"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from punchcard.llm.arrays import binary_array, bounds_of, counts_of, ranges, rows_of, text_blocks
 from punchcard.llm.bpe import REPLAY_BYTES, Codec
-from punchcard.llm.documents import texts_of
+from punchcard.llm.documents import texts_of, use_small_batches
 from punchcard.llm.packing_plan import Pattern, plan_sequences
 from punchcard.llm.vocabulary import Vocabulary
 from punchcard.sources.literals import literal_table
@@ -42,6 +42,7 @@ def cut_documents(
     32-bit numbers. A null or empty text is the end id alone. Every row is a document of its own,
     also with a null or repeated id. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     codec = Codec(vocabulary)
 
     def cut(batches):

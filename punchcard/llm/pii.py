@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.llm.documents import text_or_empty, unused_name, with_text
+from punchcard.llm.documents import text_or_empty, unused_name, use_small_batches, with_text
 from punchcard.llm.feistel import Cipher
 from punchcard.llm.pii_formats import FORMATS
 
@@ -37,6 +37,7 @@ def pseudonymise(
     ``backwards`` restores the values. A date comes back as the same day, but perhaps in another
     spelling if its pseudonym changed the width of a part or can be read in two ways.
     """
+    use_small_batches(docs.sparkSession)
     name = unused_name()
     rewritten = docs.withColumn(name, _rewriting(Cipher(key, backwards)))
     result = with_text(rewritten, F.coalesce(F.col(name)["text"], "text"))

@@ -17,7 +17,7 @@ from punchcard.llm.arrays import (
     rows_of,
     text_blocks,
 )
-from punchcard.llm.documents import text_or_empty, texts_of
+from punchcard.llm.documents import text_or_empty, texts_of, use_small_batches
 from punchcard.llm.quality_model import Features, QualityModel, fit, hashed_families
 from punchcard.llm.words import Words, combine, gram_hashes, split_words, windows
 
@@ -45,6 +45,7 @@ def train_quality_model(
     of their ids; only their features leave the executors. Labels with a null, or without a
     document, are skipped. Unless both kinds remain, the model rejects nothing.
     """
+    use_small_batches(docs.sparkSession)
 
     def featurise(batches):
         for block in text_blocks(batches):
@@ -101,6 +102,7 @@ def assessment(
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, **options) -> DataFrame:
     """The rows that :func:`assessment` keeps, unchanged. Each is judged by its text alone."""
+    use_small_batches(docs.sparkSession)
     return docs.where(assessment(model, **options)["kept"])
 
 

@@ -42,6 +42,7 @@ from punchcard.llm.documents import (
     keyed_texts,
     let,
     unused_name,
+    use_small_batches,
     with_text,
 )
 from punchcard.llm.words import gram_hashes, slide, split_words, windows
@@ -65,6 +66,8 @@ def repeated_spans(
     """
     if min_words < 1 or seed_words < 1:
         raise ValueError("passages and seeds must have at least one word")
+    use_small_batches(docs.sparkSession)
+
     texts = keyed_texts(docs)
     suffixes = _retained_suffixes(texts, min_words, min(seed_words, min_words))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))

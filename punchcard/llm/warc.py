@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from punchcard.llm.arrays import BLOCK_BYTES, text_blocks
-from punchcard.llm.documents import text_or_empty
+from punchcard.llm.documents import text_or_empty, use_small_batches
 from punchcard.llm.warc_records import Gap, gzip_member, salvage, serialise, sha1_label
 from punchcard.operators.joins import broadcast_if_small
 from punchcard.session import split_skewed_joins
@@ -51,6 +51,7 @@ def write_archives(
     repeats both id and html gives the same record id again. Other columns are ignored.
     """
     split_skewed_joins(pages.sparkSession)
+    use_small_batches(pages.sparkSession)
     payload = text_or_empty("html").cast("binary")
     captures = pages.select(
         F.col("page_id").cast("bigint"),
