@@ -42,9 +42,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
-def corpus_order(*more: str) -> Column:
+def corpus_order() -> Column:
     """A key that sorts by ``doc_id``, with null ids last and equal ids by their texts' hashes."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, *more)
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
 
 
 def unused_name() -> str:

@@ -75,7 +75,8 @@ def _article_is_fixed(
     page: Page, furniture: set[Element], blocks: list[Block], fixed: set[Block]
 ) -> bool:
     """Whether the host's pages are copies of one article, which then only looks like template."""
-    containers = _containers(page, furniture, _totals(page, {block: block.prose for block in blocks}))
+    own_weights = _totals(page, {block: block.prose for block in blocks})
+    containers = _containers(page, furniture, own_weights)
     article = _inside(page, containers, blocks)
 
     def fixed_share(among: list[Block]) -> float:

@@ -38,7 +38,6 @@ from punchcard.llm.documents import (
     KEY,
     KEY_SCHEMA,
     attach,
-    corpus_order,
     keyed_texts,
     let,
     unused_name,
