@@ -6,7 +6,7 @@ import pytest
 
 from punchcard.programme import TIERS
 from punchcard.rules import experiments
-from tests.support import by_key, records, tables_of, tuples
+from tests.support import records, tables_of, tuples
 
 TIER_CYCLE = [*TIERS, "Bronze", "gold ", None]
 MEMBERS = 14_000
