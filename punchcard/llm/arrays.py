@@ -29,6 +29,11 @@ def text_blocks(
         for rows in block_slices(batch[column], size):
             yield batch[rows]
     # The worker outlives its task, and would otherwise hold on to the task's peak of memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy cannot reuse what the other has freed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -25,6 +25,7 @@ from punchcard.llm.arrays import (
     list_array,
     ranges,
     raw_bytes,
+    release_memory,
     row_sums,
     run_starts,
     text_blocks,
@@ -42,6 +43,7 @@ REPLAY_BYTES = 16 << 20
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
 
 _WORD_END, _MERGED_AWAY = -1, -2
+_INDEXED_AT_ONCE = 1 << 17
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
@@ -95,12 +97,15 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        release_memory()
         phrases, phrases_per_text = _cut_before_spaces(texts)
         phrases = phrases.dictionary_encode()
         matches = _split(phrases.dictionary)
         words = matches.flatten().dictionary_encode()
 
+        release_memory()
         word_ids = self._replay(words.dictionary)
+        release_memory()
         phrase_ids = _concatenate(word_ids.take(words.indices), counts_of(matches))
         return _concatenate(phrase_ids.take(phrases.indices), phrases_per_text)
 
@@ -117,7 +122,8 @@ class Codec:
         following = np.arange(1, len(token) + 1, dtype=np.int32)
         preceding = following - 2
         index = defaultdict(list)
-        self._index_pairs(index, following[:-1] - 1, token[:-1], token[1:])
+        for at in np.array_split(preceding[1:], len(token) // _INDEXED_AT_ONCE + 1):
+            self._index_pairs(index, at, token.take(at), token.take(at + 1))
 
         for rank in range(len(self.merges)):
             if rank not in index:
