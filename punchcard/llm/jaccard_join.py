@@ -89,8 +89,8 @@ def similarity_classes(
 
     ordered = _rare_first(texts, sets.where("alone IS NULL"), shingle_words, ratio)
     blocks = stage(_blocks(_housed(ordered, ratio, block_shingles), block_shingles))
-    verified = _verified(blocks, _candidate_blocks(blocks, ratio), ratio, orders)
-    linked = stage(verified.union(_clique_links(blocks)))
+    verified = _verified(blocks, stage(_candidate_blocks(blocks, ratio)), ratio, orders)
+    linked = stage(verified).union(_clique_links(blocks))
 
     first = F.coalesce("class_first", "first", corpus_order())
     links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
@@ -280,10 +280,14 @@ def _candidate_blocks(blocks: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _clique_links(blocks: DataFrame) -> DataFrame:
     """Per ``node`` of a clique: a ``root`` there, and its ``links`` to the other sets' rows."""
-    members = blocks.where("in_clique").selectExpr("unit", "inline(sets)")
-    totals = (F.min("node").alias("root"), F.sum("copies").alias("rows"))
-    cliques = members.groupBy("unit").agg(*totals)
-    return members.join(cliques, "unit").selectExpr("node", "root", "rows - copies AS links")
+    parts = blocks.where("in_clique").select("unit", "sets.node", "sets.copies")
+    rows = F.aggregate("copies", F.lit(0).cast("bigint"), lambda total, copies: total + copies)
+    totals = (F.min(F.array_min("node")).alias("root"), F.sum(rows).alias("rows"))
+    return (
+        parts.join(parts.groupBy("unit").agg(*totals), "unit")
+        .selectExpr("root", "rows", "inline(arrays_zip(node, copies))")
+        .selectExpr("node", "root", "rows - copies AS links")
+    )
 
 
 def _verified(blocks: DataFrame, pairs: DataFrame, ratio: Fraction, orders: int) -> DataFrame:
