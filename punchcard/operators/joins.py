@@ -33,7 +33,7 @@ def join_spread(
     keys. Facts with such a key are spread over all tasks by ``row_id``, and each task gets a copy
     of that key's row in the dimension. The sample decides only where rows meet, never whether.
     """
-    if _will_be_broadcast(dimension):
+    if is_small(dimension):
         return facts.join(dimension, key, how)
     counts = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
     busiest = counts.where("count > 1").orderBy(F.desc("count")).take(_BUSIEST_KEYS)
@@ -58,7 +58,7 @@ def within_key_range(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the rows' size is within its threshold."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within its threshold for broadcasts."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from punchcard.functions import ColumnOrName
 from punchcard.functions.arithmetic import or_zero
+from punchcard.operators.joins import is_small
 from punchcard.operators.relational import left_join_groups
 from punchcard.operators.slices import with_slices
 from punchcard.sources.storage import stage
 
 # Slices are dealt to tasks by hash, which evens out when each task gets several.
 _SLICES_PER_TASK = 8
+_WORKING_COLUMNS = ("_slice", "_is_last", "_received")
 
 
 class Step(NamedTuple):
@@ -42,19 +44,24 @@ def scan(
 
     The order is rising, with nulls last; negate a number to have it fall.
     """
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_slice = Window.partitionBy(*groups, "_slice").orderBy(*map(F.asc_nulls_last, order))
-    # The one shuffle. Its result is stored, as both the hand-over and the rows come from it.
-    local = stage(
-        with_slices(rows, [*groups, *order], slices, "_slice").withColumns(
-            {"_is_last": F.lead("_slice").over(in_slice).isNull()}
-            | {name: step.local(in_slice) for name, step in steps.items()}
-        )
-    )
     group = Window.partitionBy(*groups)
     received = F.struct(
         *(s.handed_over(F.col(n), group.orderBy("_slice")).alias(n) for n, s in steps.items())
     )
+    in_slice = Window.partitionBy(*groups, "_slice").orderBy(*map(F.asc_nulls_last, order))
+    states = {name: step.local(in_slice) for name, step in steps.items()}
+    results = {n: s.result(F.col(n), F.col("_received")[n]) for n, s in steps.items()}
+    if is_small(rows):
+        # Rows that could be broadcast fit into one slice, which receives nothing.
+        local = rows.withColumn("_slice", F.lit(0)).withColumns(states)
+        nothing = F.when(F.lit(False), received)
+        return local.withColumn("_received", nothing).withColumns(results).drop(*_WORKING_COLUMNS)
+
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = with_slices(rows, [*groups, *order], slices, "_slice")
+    is_last = F.lead("_slice").over(in_slice).isNull()
+    # The one shuffle. Its result is stored, as both the hand-over and the rows come from it.
+    local = stage(sliced.withColumns({"_is_last": is_last} | states))
     hand_over = (
         local.where("_is_last")
         .withColumns({"_received": received, "_slices": F.count("*").over(group)})
@@ -64,8 +71,8 @@ def scan(
     # Only a slice's first and last group can continue elsewhere: at most two rows per slice.
     return (
         left_join_groups(local, F.broadcast(hand_over), [*groups, "_slice"])
-        .withColumns({n: s.result(F.col(n), F.col("_received")[n]) for n, s in steps.items()})
-        .drop("_slice", "_is_last", "_received")
+        .withColumns(results)
+        .drop(*_WORKING_COLUMNS)
     )
 
 

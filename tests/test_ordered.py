@@ -18,7 +18,9 @@ def ledger(size=900):
     return [(n, chance.choice(accounts), chance.choice([None, 0, 7, 40, -9, -45])) for n in ids]
 
 
-def test_scan_equals_a_loop_when_groups_span_many_slices(spread_out):
+@pytest.mark.parametrize("session", ["spread_out", "spark"])
+def test_scan_equals_a_loop_over_many_slices_and_in_one(request, session):
+    session = request.getfixturevalue(session)
     entries = ledger()
     histories = defaultdict(list)
     for entry, account, amount in sorted(entries):
@@ -39,7 +41,7 @@ def test_scan_equals_a_loop_when_groups_span_many_slices(spread_out):
         "after": ordered.following("amount"),
         "due": ordered.balance_before_floor("amount"),
     }
-    rows = literal_table(spread_out, entries, "entry bigint, account int, amount int")
+    rows = literal_table(session, entries, "entry bigint, account int, amount int")
     assert by_key(ordered.scan(rows, ["account"], ["entry"], **steps), "entry", *steps) == expected
 
 
