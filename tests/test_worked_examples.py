@@ -340,3 +340,22 @@ def test_a_quarter_appears_for_any_department_and_category_ties_go_to_the_lowest
         (JAN, 9.0, 0.0, 4, "Pads", 0, 0, 0, 0, 0.0, 0),
         (APR, 0.0, 0.0, 0, None, 0, 0, 0, 0, 0.0, 1),
     ]
+
+
+def test_an_order_becomes_one_transaction_at_its_lowest_supplier(run):
+    history = run(
+        "swapped_transaction_history",
+        orders=records("o_orderkey o_custkey o_totalprice", (1, 7, 50.0), (2, 7, 1.0), (3, 9, 1.0)),
+        lineitem=records(
+            "l_orderkey l_suppkey l_extendedprice l_tax",
+            *[(1, 5, 10.0, 0.5), (1, 5, 10.0, 0.5), (1, 4, 4.0, None), (1, None, None, 0.5)],
+            (3, 4, 1.0, 0.0),
+        ),
+        customer=records("c_custkey c_name", (7, "Ada Stone")),
+        supplier=records("s_suppkey s_nationkey", (4, 1), (5, 2)),
+        nation=records("n_nationkey n_name n_regionkey", (1, "North", 404)),
+    )
+    shown = "member_tier store_id store_state store_region subtotal tax total item_count".split()
+    assert by_key(history, "transaction_id", *shown) == {
+        1: ("Bronze", 4, "North", None, 24.0, 10.0, 50.0, 4)
+    }
