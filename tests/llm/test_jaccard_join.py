@@ -91,8 +91,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert rows_of(classes, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-def test_one_document_of_each_class_stays(spark):
-    docs = documents(spark, [*AWKWARD, (10, edited(prose(3, 120), 1, 1))])
+def test_one_document_of_each_class_stays(spread_out):
+    docs = documents(spread_out, [*AWKWARD, (10, edited(prose(3, 120), 1, 1))])
     kept = jaccard_join.drop_near_duplicates(docs)
     assert rows_of(kept, "doc_id", "text") == in_order(
         set(AWKWARD) - {(5, "wORD"), (None, prose(2, 120))}
