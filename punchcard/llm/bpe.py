@@ -15,33 +15,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.llm.arrays import (
-    binary_array,
+    bounds_of,
     counts_of,
     list_array,
     ranges,
     raw_bytes,
     release_memory,
-    row_sums,
     run_starts,
     text_blocks,
 )
+from punchcard.llm.bpe_words import character_kinds, split_texts
 from punchcard.llm.documents import texts_of, use_small_batches
 from punchcard.llm.vocabulary import Vocabulary
 
-# The words of GPT-2 style vocabularies; merges never cross from one match to the next.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A replay takes one Arrow batch, or this much of it. More text repeats more words, and needs room.
 REPLAY_BYTES = 16 << 20
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
-
 _WORD_END, _MERGED_AWAY = -1, -2
 _INDEXED_AT_ONCE = 1 << 17
 
@@ -86,6 +79,7 @@ class Codec:
     """A vocabulary in the form that tasks apply to Arrow columns."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self.kinds = character_kinds()
         self.tokens = pa.array(vocabulary.tokens, pa.binary())
         self.merges = np.array(vocabulary.merges, np.int32).reshape(-1, 3)
         self.whole_words = np.array(vocabulary.whole_words, np.int32)
@@ -98,16 +92,12 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         release_memory()
-        phrases, phrases_per_text = _cut_before_spaces(texts)
-        phrases = phrases.dictionary_encode()
-        matches = _split(phrases.dictionary)
-        words = matches.flatten().dictionary_encode()
-
+        words, words_per_text = split_texts(texts, self.kinds)
+        words = words.dictionary_encode()
         release_memory()
         word_ids = self._replay(words.dictionary)
         release_memory()
-        phrase_ids = _concatenate(word_ids.take(words.indices), counts_of(matches))
-        return _concatenate(phrase_ids.take(phrases.indices), phrases_per_text)
+        return _concatenate(word_ids.take(words.indices), words_per_text)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
@@ -179,33 +169,6 @@ def _without_overlaps(at: np.ndarray, following: np.ndarray) -> np.ndarray:
     return at[(place - np.maximum.accumulate(run_start)) % 2 == 0]
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in short phrases, and the number of phrases in each.
-
-    A space before a visible character always starts a match of the pattern. Cutting there is cheap,
-    and leaves only the distinct phrases for the regular expression.
-    """
-    data, bounds = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts), np.diff(np.searchsorted(cuts, bounds))
-
-
-def _split(phrases: pa.Array) -> pa.ListArray:
-    """The matches of the pattern in each phrase. One that is all letters needs no search."""
-    phrases = phrases.cast(pa.string())
-    plain = pc.match_substring_regex(phrases, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-    others = phrases.filter(~plain).to_numpy(zero_copy_only=False)
-    find_words = regex.compile(SPLIT_PATTERN).findall
-    searched = pa.array(list(map(find_words, others)), pa.list_(pa.string()))
-    whole = list_array(phrases.filter(plain), np.ones(plain.sum(), int))
-    place = np.where(plain, np.cumsum(plain), len(whole) + np.cumsum(~plain)) - 1
-    return pa.concat_arrays([whole, searched]).take(place).cast(pa.list_(pa.binary()))
-
-
 def _concatenate(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     """Join each ``count`` consecutive lists into one."""
-    return list_array(lists.flatten(), row_sums(counts_of(lists), counts))
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds_of(counts)), lists.values)

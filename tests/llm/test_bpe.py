@@ -1,14 +1,16 @@
 import base64
 import hashlib
+from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from punchcard.llm import bpe, queries, vocabulary
+from punchcard.llm import bpe, bpe_words, queries, vocabulary
 from punchcard.sources.literals import literal_table
 from tests.llm.corpora import AWKWARD, documents, in_order, rows_of, stored
 
@@ -17,7 +19,7 @@ TRICKY = st.text("ab e'stl\n\r\t\x1c\x85\xa0 　é1²!日🎉", max_size=40)
 
 def library_encoder(ranks):
     encoding = tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=bpe_words.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return encoding.encode_ordinary
 
@@ -34,7 +36,7 @@ def test_ids_equal_the_librarys_on_any_text(multilingual):
     codec, expected = bpe.Codec(multilingual[0]), multilingual[1]
 
     @settings(max_examples=60, deadline=None, derandomize=True)
-    @given(st.lists(TRICKY | st.text(st.characters(codec="utf-8", max_codepoint=0x5FF))))
+    @given(st.lists(TRICKY | st.text(st.characters(codec="utf-8"))))
     def check(texts):
         ids = codec.encode(pa.array(texts, pa.string()))
         assert ids.to_pylist() == [expected(text) for text in texts]
@@ -43,6 +45,21 @@ def test_ids_equal_the_librarys_on_any_text(multilingual):
     check()
 
 
+def test_every_short_text_is_cut_as_the_pattern_cuts_it():
+    texts = ["".join(each) for size in range(6) for each in product(" \n'slre1é!", repeat=size)]
+    words, counts = bpe_words.split_texts(pa.array(texts), bpe_words.character_kinds())
+    matches = list(map(regex.compile(bpe_words.SPLIT_PATTERN).findall, texts))
+    assert counts.tolist() == list(map(len, matches))
+    assert words.to_pylist() == [word.encode() for each in matches for word in each]
+
+
+def test_every_character_encodes_as_in_the_library(multilingual):
+    planes = (*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF)
+    texts = [f"{each}'s a{each} 1{each}" for each in map(chr, planes)]
+    found = bpe.Codec(multilingual[0]).encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != multilingual[1](text)] == []
+
+
 def test_every_token_that_is_text_encodes_as_in_the_library(multilingual):
     texts = [token.decode(errors="ignore") for token in multilingual[0].tokens]
     found = bpe.Codec(multilingual[0]).encode(pa.array(texts)).to_pylist()
