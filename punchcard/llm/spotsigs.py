@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.llm.documents import let, texts_of
+from punchcard.llm.stars import contract_to_stars
 from punchcard.session import split_skewed_joins
 from punchcard.sources.storage import stage
 
@@ -31,6 +32,8 @@ CHAIN_LENGTH = 2
 SPOT_DISTANCE = 1
 THRESHOLD = 0.5
 
+_BUCKET = ["signature", "partition"]
+
 
 def spot_signatures(
     text: Column,
@@ -111,45 +114,76 @@ def fingerprint_documents(docs: DataFrame, **options) -> DataFrame:
     return texts_of(docs).select("doc_id", as_fingerprint(signatures).alias("fingerprint"))
 
 
-def match_fingerprints(
-    fingerprints: DataFrame, threshold: float = THRESHOLD
-) -> tuple[DataFrame, DataFrame]:
-    """All documents that reach the threshold with each other, as membership and links.
+def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per ``doc_id``, its ``class_id``: the lowest id that a chain of alike documents leads to.
+
+    Two documents are alike if their :func:`likeness` reaches the threshold. Equal fingerprints
+    collapse into one set. Each set is first compared with just the lowest one in each of its
+    buckets, which gathers a group of near copies in linear work. After that only sets of different
+    groups meet, so no link between classes is lost and no group is expanded into its pairs.
 
-    The first result gives each ``doc_id`` its ``representative``, the lowest id with an equal
-    fingerprint. The second has the ``likeness`` of linked representatives ``a`` below ``b``. Only
-    each set's rarest signatures are indexed, as many as a partner cannot all lack, and they meet
-    only within a length partition and the next. Rows with a null id are left out, a repeated id
-    counts once with its lowest fingerprint, and empty fingerprints have no links.
+    Rows with a null id are left out, and a repeated id counts once with its lowest fingerprint.
+    Null and empty fingerprints form one class. Other columns are ignored.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     split_skewed_joins(fingerprints.sparkSession)
     named = fingerprints.where("doc_id IS NOT NULL").groupBy("doc_id")
     rows = stage(named.agg(F.coalesce(F.min("fingerprint"), F.lit("")).alias("fingerprint")))
-    classes = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("representative")))
-    membership = rows.join(classes, "fingerprint").select("doc_id", "representative")
+    copies = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    sets = copies.select("node", as_signatures(F.col("fingerprint")).alias("set"))
+    index = stage(_prefix_index(sets, threshold))
+
+    leaders = index.groupBy(*_BUCKET).agg(F.min("node").alias("other"))
+    groups = contract_to_stars(stage(_alike(index.join(leaders, _BUCKET), sets, threshold)))
+    bridges = _alike(_across_classes(_classified(index, groups)), sets, threshold)
+    classes = contract_to_stars(stage(groups.union(bridges)))
+    return rows.join(_classified(copies, classes), "fingerprint").select("doc_id", "class_id")
 
-    sets = classes.select("representative", as_signatures(F.col("fingerprint"))).toDF("a", "set")
-    postings = sets.select("a", F.explode("set").alias("signature"))
+
+def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` in the buckets of its rarest signatures: more than a partner could lack."""
+    postings = sets.select("node", F.explode("set").alias("signature"))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
     spare = F.floor(F.size("set") * (1 - threshold) + 1e-6).cast("int")
-    index = stage(
+    return (
         postings.join(stage(postings.groupBy("signature").count()), "signature")
-        .groupBy("a")
+        .groupBy("node")
         .agg(rare_first.alias("set"))
         .withColumn("partition", length_partition(F.col("set"), threshold))
-        .select("a", "partition", F.explode(F.slice("set", 1, spare + 1)).alias("signature"))
+        .select("node", "partition", F.explode(F.slice("set", 1, spare + 1)).alias("signature"))
     )
+
+
+def _classified(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``class_id``, which is the node itself if it has no lower link."""
+    joined = nodes.join(stars.toDF("class_id", "node"), "node", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "node"))
+
+
+def _across_classes(index: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``other`` classes' sets in its buckets, or one partition below."""
     probes = index.selectExpr(
-        "a AS b", "signature", "explode(array(partition, partition + 1)) AS partition"
+        "node AS other",
+        "class_id AS other_class",
+        "signature",
+        "explode(array(partition, partition + 1)) AS partition",
+    )
+    return (
+        index.join(probes.drop("other").distinct(), _BUCKET)
+        .where("class_id <> other_class")
+        .join(probes, [*_BUCKET, "other_class"])
     )
-    links = (
-        index.join(probes, ["signature", "partition"])
-        .where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _alike(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a ``node`` and an ``other`` that reach the threshold, as ``a`` below ``b``."""
+    return (
+        candidates.where("node <> other")
+        .selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
         .distinct()
-        .join(sets, "a")
-        .join(sets.toDF("b", "other"), "b")
-        .select("a", "b", likeness(F.col("set"), F.col("other"), threshold).alias("likeness"))
-        .where("likeness > 0")
+        .join(sets.toDF("a", "set"), "a")
+        .join(sets.toDF("b", "other_set"), "b")
+        .where(likeness(F.col("set"), F.col("other_set"), threshold) > 0)
+        .select("a", "b")
     )
-    return membership, links

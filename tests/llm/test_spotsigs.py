@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.llm import spotsigs
+from punchcard.llm.stars import contract_to_stars
 from tests.llm.corpora import AWKWARD, documents, edited, in_order, prose, rows_of
 from tests.support import plan_of
 
@@ -56,17 +57,34 @@ def test_pruned_matching_finds_what_comparing_all_pairs_does(spark, threshold):
     rows = [*enumerate(texts + texts[:5] + [None, ""]), (0, texts[0]), (None, texts[1])]
     fingerprints = spotsigs.fingerprint_documents(documents(spark, rows))
     by_id = dict(rows_of(fingerprints.where("doc_id IS NOT NULL"), "*"))
-    lowest = {by_id[doc_id]: doc_id for doc_id in sorted(by_id, reverse=True)}
-    sets = {n: {text[i : i + 8] for i in range(0, len(text), 8)} for text, n in lowest.items()}
-    pairs = [
-        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
-        for a, b in combinations(sorted(sets), 2)
-    ]
-    membership, links = spotsigs.match_fingerprints(fingerprints, threshold)
-    assert rows_of(membership, "*") == in_order((n, lowest[text]) for n, text in by_id.items())
-    assert rows_of(links, "*") == in_order(pair for pair in pairs if pair[2] >= threshold) != []
+    sets = {n: {text[i : i + 8] for i in range(0, len(text), 8)} for n, text in by_id.items()}
+    classes = {n: n for n in sets}
+    for a, b in combinations(sets, 2):
+        if sets[a] == sets[b] or len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold:
+            low, high = sorted((classes[a], classes[b]))
+            classes = {n: low if each == high else each for n, each in classes.items()}
+    assert 4 < len(set(classes.values())) < len(set(by_id.values()))
+    found = spotsigs.match_fingerprints(fingerprints, threshold)
+    assert rows_of(found, "*") == in_order(classes.items())
+
+
+def test_a_huge_group_of_near_copies_is_not_expanded_into_its_pairs(spark):
+    own = F.col("id").cast("int")
+    signatures = F.array_append(F.sequence(F.lit(-10), F.lit(-1)), own)
+    fingerprint = spotsigs.as_fingerprint(signatures).alias("fingerprint")
+    copies = spark.range(50_000).select(own.alias("doc_id"), fingerprint)
+    found = spotsigs.match_fingerprints(copies)
+    assert rows_of(found.groupBy("class_id").count(), "*") == [(0, 50_000)]
+
+
+def test_chains_in_any_order_contract_to_their_lowest_node(spark):
+    ends = "id * 7 % 41, (id + 1) * 7 % 41"
+    steps = spark.range(40).where("id <> 5")
+    links = steps.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
+    expected = [(0 if node % 7 == 0 else 1, node) for node in range(2, 41)]
+    assert rows_of(contract_to_stars(links), "*") == in_order(expected)
 
 
 def test_no_documents(spark):
-    results = spotsigs.match_fingerprints(spotsigs.fingerprint_documents(documents(spark, [])))
-    assert [result.count() for result in results] == [0, 0]
+    fingerprints = spotsigs.fingerprint_documents(documents(spark, []))
+    assert spotsigs.match_fingerprints(fingerprints).count() == 0
