@@ -248,6 +248,28 @@ def test_tied_products_rank_by_sku_and_unsold_ones_rank_last(sales):
     )
 
 
+def test_product_subtotals_net_returns_and_keep_lines_without_a_transaction(sales):
+    assert_rows(
+        sales("product_measures").where("level IN ('all', 'category')"),
+        ("all", None, None, None, None, 4, 0, None, 8, 170, 21.25, 218, 3, 149, 500, 0),
+        ("category", "Oil", None, None, None, 3, 0, None, 6, 170, 170 / 6, 120, 2, 100, 200, 0),
+        ("category", None, None, None, None, 1, 0, None, 2, 0, 0, 98, 1, 49, 300, 0),
+    )
+
+
+def test_an_anonymous_coupon_is_no_orphan(sales):
+    assert_rows(
+        sales("foreign_key_checks"),
+        ("member_transactions", "member_id", "loyalty_members", 1, "FAIL"),
+        ("member_transactions", "store_id", "stores", 1, "FAIL"),
+        ("transaction_items", "transaction_id", "member_transactions", 1, "FAIL"),
+        ("transaction_items", "sku", "sku_reference", 0, "PASS"),
+        ("coupons", "member_id", "loyalty_members", 1, "FAIL"),
+        ("csr_activities", "csr_id", "csr", 0, "PASS"),
+        ("csr_activities", "member_id", "loyalty_members", 0, "PASS"),
+    )
+
+
 def test_quarters_part_at_the_new_year(sales):
     assert_rows(
         sales("quarter_comparison"),
