@@ -10,11 +10,14 @@ from punchcard.llm import (
     bpe,
     html_template,
     jaccard_join,
+    mixing,
     packing,
     pii,
     quality,
+    search,
     suffix_dedup,
     warc,
+    whitening,
 )
 from punchcard.llm.quality_model import QualityModel
 from punchcard.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
@@ -113,6 +116,38 @@ def page_articles(spark: SparkSession, source: Folder) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def whitened_embeddings(spark: SparkSession, source: Folder) -> DataFrame:
+    """Every usable embedding on each of the eight leading components, with how well they whiten."""
+    vector = F.col("vector")
+    integers = whitening.quantised(F.col("embedding"), scale=1024, offset=100_000).alias("vector")
+    vectors = read_table(spark, source, "embeddings").select("vec_id", integers)
+    fit = whitening.fit_whitening(vectors, "vector", n_components=8)
+    figures = {"deviation": fit.deviation(vector), "all": fit.whitened(vector)}
+    projected = stage(vectors.withColumns(figures).drop("vector"))
+    error = whitening.identity_error(projected, "all", len(fit.variances))
+    return projected.select("*", F.posexplode("all").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, source: Folder) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    docs, items = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return search.rank_documents(docs, items, top=20, k1_tenths=12, b_percent=25)
+
+
+def mixed_documents(spark: SparkSession, source: Folder) -> DataFrame:
+    """What a mix of 150% of the corpus, in two epochs at most, takes of every document."""
+    docs = read_table(spark, source, "documents")
+    return mixing.words_taken(mixing.schedule_mix(docs, (5, 2, 1), budget_share=1.5, max_epochs=2))
+
+
 def labelled_quality_model(spark: SparkSession, source: Folder) -> QualityModel:
     """The quality model of a folder's ``documents`` and ``labels``."""
     docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))

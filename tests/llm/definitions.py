@@ -7,6 +7,6 @@ from tests.llm.corpora import in_order
 
 def rows_by_sql(sql, folder):
     connection = duckdb.connect()
-    for name in ("documents", "conversations"):
+    for name in ("documents", "conversations", "benchmark"):
         connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
     return in_order(connection.sql(sql).fetchall())
