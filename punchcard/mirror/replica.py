@@ -18,7 +18,7 @@ class Replica:
 
     Each row remembers the change that made it, and a deleted row stays as a marker. A change that
     is late or comes again therefore loses, and merging a batch twice is harmless. Rows are stored
-    by ranges of their key, and a batch reads only the ranges that it changes.
+    in the order of their key, and a batch reads only the pages that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str):

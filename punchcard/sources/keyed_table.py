@@ -1,13 +1,16 @@
 """Upserts into plain Parquet, which has no MERGE and cannot overwrite what a job is reading."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from punchcard.functions.arithmetic import or_zero, whole_quotient
+from punchcard.operators.relational import union_all
 from punchcard.sources import storage
+from punchcard.sources.key_pages import PAGE_ROWS, among, page_options
 from punchcard.sources.literals import literal_table
 
 # What a folder holds: one upsert, all upserts since the full copy, or a full copy. The names sort
@@ -20,6 +23,12 @@ _REWRITE_SHARE = 0.2
 # Ranges of ids take turns over this many folders, so that scattered ids cannot make more.
 _RANGE_FOLDERS = 4096
 
+# A lookup names its keys to the scans unless there are too many for a plan, or so many for the size
+# of the table that most pages hold one.
+_KEYS_PER_SCAN = 250
+_MOST_KEYS = 50_000
+_BYTES_PER_KEY = 32 * PAGE_ROWS
+
 
 class Ranges(NamedTuple):
     """Stretches of ``size`` consecutive values of an integer column, or seconds of a timestamp."""
@@ -39,7 +48,8 @@ class KeyedTable:
     Every write goes to a new numbered folder and counts only once it is complete, so a failed
     write leaves the table as it was. An upsert writes just its own rows. To keep reads cheap, every
     ``max_upserts`` of them are folded into one, or into a new full copy once they have grown large.
-    With ``ranges`` the full copy is partitioned, and a lookup reads only the ranges it touches.
+    With ``ranges`` of a key column, the full copy is partitioned and all files are sorted by that
+    column. A lookup then reads only the pages that hold its keys, however scattered those are.
 
     There must be one writer at a time. It removes the folders that it has itself written and
     replaced, but for the latest ``keep``, so a running stream occupies a bounded number.
@@ -56,6 +66,8 @@ class KeyedTable:
         ranges: Ranges | None = None,
         keep: int = 25,
     ):
+        if ranges and ranges.column not in key:
+            raise ValueError(f"the ranged column {ranges.column} is not part of the key")
         self.spark = spark
         self.folder = folder
         self.schema = schema
@@ -70,18 +82,21 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(F.lit(True))
+        return self._current(self._live_parts(), [F.lit(True)])
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a wanted one in the ranged column, or else in the key."""
         if not self.ranges:
             return self.read().join(wanted, self.key, "left_semi").select(*self.schema.names)
-        touched = [number for number, in wanted.select(self.ranges.folder()).distinct().collect()]
-        return (
-            self._current(F.col("_range").isin(touched) | F.isnull("_range"))
-            .join(wanted, self.ranges.column, "left_semi")
-            .select(*self.schema.names)
-        )
+        live = self._live_parts()
+        rows = self._current(live, self._covering(wanted, live[0]) if live else [])
+        return rows.join(wanted, self.ranges.column, "left_semi").select(*self.schema.names)
+
+    def last_upserted(self) -> DataFrame:
+        """The rows that the latest :meth:`upsert` was given."""
+        version = self.version()
+        part = _part_name(version, _UPSERT if version > 1 else _WHOLE)
+        return self._scan([part]).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, replacing those that have the same keys."""
@@ -120,29 +135,47 @@ class KeyedTable:
         if sum(sizes[1:]) >= _REWRITE_SHARE * sizes[0]:
             self._write_part(self.read(), version, _WHOLE)
         else:
-            self._write_part(self._newest_rows(live[1:]), version, _ALL_UPSERTS)
+            newest = self._newest_rows(self._scan(live[1:]), live[1:])
+            self._write_part(newest, version, _ALL_UPSERTS)
 
     def _write_part(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = storage.child(self.folder, f"{version:010d}-{kind}")
-        rows = rows.select(*self.schema.names)
+        path = storage.child(self.folder, _part_name(version, kind))
+        rows, layout = rows.select(*self.schema.names), {}
+        if self.ranges:
+            layout = {"sort_by": [self.ranges.column], "options": page_options(self.ranges.column)}
         if self.ranges and kind == _WHOLE:
-            ranged = rows.withColumn("_range", self.ranges.folder())
-            storage.save(ranged, path, partition_by=["_range"])
-        else:
-            storage.save(rows, path)
+            rows = rows.withColumn("_range", self.ranges.folder())
+            layout["partition_by"] = ["_range"]
+        storage.save(rows, path, **layout)
         self._retention.wrote(path)
         if kind != _UPSERT:
             self._retention.clear([storage.child(self.folder, n) for n in self._live_parts()])
 
-    def _current(self, in_full_copy: Column) -> DataFrame:
-        live = self._live_parts()
-        if not live:
+    def _covering(self, wanted: DataFrame, full_copy: str) -> list[Column]:
+        """Conditions, one for each scan, such that any wanted row meets exactly one."""
+        column, folder = self.ranges.column, self.ranges.folder()
+        size = storage.size_in_bytes(self.spark, storage.child(self.folder, full_copy))
+        limit = min(size // _BYTES_PER_KEY, _MOST_KEYS)
+        if limit >= _KEYS_PER_SCAN and isinstance(self.schema[column].dataType, IntegralType):
+            found = sorted(wanted.select(column, folder).dropna().distinct().take(limit + 1))
+            if len(found) <= limit:
+                starts = range(0, len(found), _KEYS_PER_SCAN)
+                shares = (zip(*found[start : start + _KEYS_PER_SCAN]) for start in starts)
+                return [_in_folders(folders) & among(column, keys) for keys, folders in shares]
+        if len(self._scan([full_copy]).inputFiles()) <= 1:
+            return [F.lit(True)]
+        return [_in_folders([number for number, in wanted.select(folder).distinct().collect()])]
+
+    def _current(self, live: list[str], conditions: list[Column]) -> DataFrame:
+        if not live or not conditions:
             return literal_table(self.spark, [], self.schema)
-        rows = self._scan(live[:1]).where(in_full_copy)
+        rows = union_all(map(self._scan(live[:1]).where, conditions))
         if upserts := live[1:]:
-            newer = self._scan(upserts).select(F.struct(*self.key).alias("_newer"))
+            changed = union_all(map(self._scan(upserts).where, conditions))
+            newer = changed.select(F.struct(*self.key).alias("_newer"))
             replaced = [F.col(name).eqNullSafe(F.col("_newer")[name]) for name in self.key]
-            rows = rows.join(newer, replaced, "left_anti").unionByName(self._newest_rows(upserts))
+            rows = rows.join(newer, replaced, "left_anti")
+            rows = rows.unionByName(self._newest_rows(changed, upserts))
         return rows.select(*self.schema.names)
 
     def _scan(self, parts: list[str]) -> DataFrame:
@@ -152,14 +185,22 @@ class KeyedTable:
         stored = StructType([*self.schema, StructField("_range", IntegerType())])
         return self.spark.read.schema(stored).parquet(*paths).withColumn("_part", part)
 
-    def _newest_rows(self, upserts: list[str]) -> DataFrame:
-        rows = self._scan(upserts)
+    def _newest_rows(self, rows: DataFrame, upserts: list[str]) -> DataFrame:
         if len(upserts) == 1:
             return rows
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _in_folders(numbers: Sequence[int]) -> Column:
+    """Whether a row lies in one of some range folders, or in an upsert, which has none."""
+    return F.col("_range").isin(set(numbers)) | F.isnull("_range")
+
+
+def _part_name(version: int, kind: str) -> str:
+    return f"{version:010d}-{kind}"
+
+
 def _still_in_use(names: list[str]) -> list[str]:
     """Of sorted folder names, the last full copy and the upserts that a read must apply to it."""
     live = []

@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -59,15 +59,26 @@ def require_exact_format(file_format: str) -> None:
 
 
 def save(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Write a table, replacing its earlier data and schema, and read it back."""
+    """Write a table, replacing its earlier data and schema, and read it back.
+
+    ``sort_by`` orders the rows within each file.
+    """
     require_exact_format(file_format)
     if partition_by:
         # Otherwise every task would write a small file into every partition.
         rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     (
         rows.write.mode("overwrite")
+        .options(**options or {})
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
@@ -186,6 +197,11 @@ def complete_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Have a folder of several tables count as one of the :func:`complete_tables` of its parent."""
+    write_text(spark, child(folder, _SUCCESS_MARKER), "")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     file_system, location = _locate(spark, path)

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from punchcard.mirror.replica import IDS_PER_RANGE, Replica
+from punchcard.mirror.replica import Replica
 from punchcard.operators.joins import join_spread
 from punchcard.operators.relational import union_all
 from punchcard.sources.keyed_table import KeyedTable, Ranges
-from punchcard.sources.schemas import BIGINT, BOOLEAN, SCHEMAS, STRING, columns
-from punchcard.sources.storage import Target, child, concurrently, output_folder, save
+from punchcard.sources.schemas import BOOLEAN, SCHEMAS, columns
+from punchcard.sources.storage import Target, child, concurrently, output_folder, save_all
 from punchcard.sources.tables import Source, Tables, open_tables
 from punchcard.streaming.run import feed_into, run_streams
 from punchcard.views.activity import member_labels, store_labels
 from punchcard.views.publish import VIEW_COLUMNS
 
 _MEMBERS_PER_RANGE = 1 << 14
-_LABELS = columns(member_id=BIGINT, member_name=STRING, member_tier=STRING, has_member=BOOLEAN)
 _FLAGS = columns(has_transaction=BOOLEAN, has_member=BOOLEAN, has_store=BOOLEAN)
 
 
@@ -39,9 +38,9 @@ def live_transaction_history(
 class StoredHistory:
     """Every transaction beside its member and store, with flags for which of the three exist.
 
-    Rows are stored by ranges of members. A batch rewrites its own transactions, and those of the
-    members whose label differs from the one ``shown``. It takes both from the replicas after
-    merging into them, and records the shown labels last, so it can be redone from any point.
+    Rows are stored by member, and a transaction that changes hands leaves a hidden row behind. A
+    batch rewrites its own transactions, and those of the members whose label it changes. The
+    replicas take the batch last, so until then it can be redone from the same pending rows.
     """
 
     def __init__(self, tables: Tables, folder: str):
@@ -50,38 +49,39 @@ class StoredHistory:
         spark = tables.spark
         self.members = Replica(spark, folder, "loyalty_members")
         self.transactions = Replica(spark, folder, "member_transactions")
-        by_id, by_member = (Ranges("member_id", n) for n in (IDS_PER_RANGE, _MEMBERS_PER_RANGE))
         stored = StructType([*StructType.fromDDL(VIEW_COLUMNS["v_transaction_history"]), *_FLAGS])
-        self.rows = KeyedTable(
-            spark, child(folder, "rows"), stored, ["transaction_id"], ranges=by_member
-        )
-        self.shown = KeyedTable(spark, child(folder, "shown"), _LABELS, ["member_id"], ranges=by_id)
+        key, ranges = ["member_id", "transaction_id"], Ranges("member_id", _MEMBERS_PER_RANGE)
+        self.rows = KeyedTable(spark, child(folder, "by_member"), stored, key, ranges=ranges)
 
     def seed(self) -> None:
         """Start from the snapshot, as far as that has not been done."""
         replicas = [self.members, self.transactions]
         concurrently(self.tables.spark, lambda each: each.seed(self.tables[each.table]), replicas)
         if self.rows.version() == 0:
-            self.shown.replace(_labels(self.members.rows.read()))
             transactions = _flagged(self.transactions.rows.read())
-            self.rows.replace(self._joined(transactions, self.shown.read()))
+            self.rows.replace(self._joined(transactions, _labels(self.members.rows.read())))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply a batch of the change feed."""
-        replicas = [self.members, self.transactions]
-        concurrently(self.tables.spark, lambda each: each.merge(feed), replicas)
-
-        labels = _labels(self.members.stored_for(feed))
-        shown = self.shown.look_up(feed.where(F.col("table_name") == self.members.table))
-        relabelled = save(labels.subtract(shown), child(self.folder, "relabelled"))
-        changed = _flagged(self.transactions.stored_for(feed))
-        of_relabelled = self.rows.look_up(relabelled).join(changed, "transaction_id", "left_anti")
-        affected = union_all([changed, of_relabelled.select(*changed.columns)])
-        affected = save(affected, child(self.folder, "affected"))
-
-        owners = affected.select("member_id").distinct()
-        self.rows.upsert(self._joined(affected, _labels(self.members.rows.look_up(owners))))
-        self.shown.upsert(relabelled)
+        members, sales = save_all(
+            child(self.folder, "pending"),
+            members=self.members.pending(feed, "first_name", "last_name", "tier").drop("payload"),
+            sales=self.transactions.pending(feed, "member_id").drop("payload"),
+        ).values()
+
+        changed = _flagged(sales)
+        relabelled = _labels(members).subtract(_labels(members.select("stored.*")))
+        theirs = self.rows.look_up(relabelled).where("has_transaction").select(*changed.columns)
+        affected = union_all([changed, theirs.join(sales, "transaction_id", "left_anti")])
+        owners = self.members.rows.look_up(sales).join(members, "member_id", "left_anti")
+        labels = union_all([_labels(members), _labels(owners)])
+        moved = F.isnotnull("stored") & ~F.equal_null("member_id", "stored.member_id")
+        hidden = F.lit(False).alias("has_transaction")
+        left_behind = sales.where(moved).select("transaction_id", "stored.member_id", hidden)
+        self.rows.upsert(union_all([self._joined(affected, labels), left_behind]))
+
+        pending = {self.members: members, self.transactions: sales}
+        concurrently(self.tables.spark, lambda each: each.commit(pending[each], feed), pending)
 
     def read(self) -> DataFrame:
         """The current view."""

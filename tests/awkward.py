@@ -29,6 +29,7 @@ SIZES = {
     "supplier": 6,
     "nation": 3,
     "region": 2,
+    "part": 30,
 }
 
 # Days on and beside the edges of the bands and periods that the jobs use.

@@ -24,6 +24,7 @@ ALL_SCHEMAS = SCHEMAS | {
     "supplier": columns(s_suppkey=BIGINT, s_name=STRING, s_nationkey=INT),
     "nation": columns(n_nationkey=INT, n_name=STRING, n_regionkey=INT),
     "region": columns(r_regionkey=INT, r_name=STRING),
+    "part": columns(p_partkey=BIGINT),
 }
 
 FEED_START = datetime(2026, 4, 2, tzinfo=timezone.utc)
@@ -138,3 +139,27 @@ def assert_matches_sql(result, sql, folder):
 def plan_of(result):
     """The physical plan as text; after an action, the plan that was finally run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def task_metrics(spark, folder, action):
+    """An action's result, and the rows that its tasks read and shuffled by Spark's event log."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "measured", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        result = action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    lines = [line for file in folder.rglob("events_*") for line in file.read_text().splitlines()]
+    tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return result, read, shuffled
