@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.functions import ColumnOrName
 from punchcard.functions.arithmetic import or_zero, percent, total
 from punchcard.functions.dates import days_since
 from punchcard.functions.money import from_cents
@@ -22,7 +23,12 @@ def member_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     members = with_purchases(tables["loyalty_members"], tables["member_transactions"])
-    return with_points(members, tables["member_points"]).select(
+    return with_points(members, tables["member_points"]).select(*summary_columns())
+
+
+def summary_columns() -> list[ColumnOrName]:
+    """The member summary's columns, from a member with their purchase and points figures."""
+    return [
         "member_id",
         "first_name",
         "last_name",
@@ -45,7 +51,7 @@ def member_summary(spark: SparkSession, source: Source) -> DataFrame:
         F.col("last_visit").alias("last_purchase_date"),
         "created_at",
         "updated_at",
-    )
+    ]
 
 
 def member_engagement(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchcard.functions import ColumnOrName
 from punchcard.functions.arithmetic import or_zero, percent, summed
 from punchcard.functions.money import from_cents, money_mean, money_total
 from punchcard.sources.tables import Source, open_tables
@@ -18,7 +19,12 @@ from punchcard.summaries import (
 def store_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's transactions, purchase revenue and distinct members."""
     tables = open_tables(spark, source)
-    return store_sales(tables).select(
+    return store_sales(tables).select(*performance_columns())
+
+
+def performance_columns() -> list[ColumnOrName]:
+    """The store view's columns, from a store with the figures of its transactions."""
+    return [
         "store_id",
         "store_name",
         "city",
@@ -35,7 +41,7 @@ def store_performance(spark: SparkSession, source: Source) -> DataFrame:
         "unique_members",
         "first_transaction_date",
         "last_transaction_date",
-    )
+    ]
 
 
 def product_popularity(spark: SparkSession, source: Source) -> DataFrame:
