@@ -1,7 +1,7 @@
 """Strict reading of JSON objects whose fields may be absent, new or of the wrong type."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from punchcard.functions import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Valid JSON holds no raw control character, so this one can mark where its fields end.
+_FIELD_END = "\x01"
+
 # ISO 8601 dates, and timestamps with an optional time of day and zone.
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
@@ -23,8 +27,38 @@ def json_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
 
 
 def all_json_fields(text: ColumnOrName) -> Column:
-    """Every top-level field of a JSON object as a map of variants; null for other text."""
-    return _single_value(text, T.MapType(T.StringType(), T.VariantType()))
+    """Every top-level field of a JSON object as a map of JSON texts; null for other text.
+
+    The values are cut out and not decoded, so a number keeps all its digits. Only white space
+    outside strings is dropped. Of fields with the same name, the last one counts.
+    """
+
+    def mark_ends(read: Column, piece: Column) -> Column:
+        step = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        marked = F.regexp_replace(piece, rf'\G((?:{_STRING}|[^",]++)*+),', f"$1{_FIELD_END}")
+        longer = F.concat(read["text"], F.when(read["depth"] == 0, marked).otherwise(piece))
+        return F.struct(longer.alias("text"), (read["depth"] + step).alias("depth"))
+
+    def entry(field: Column) -> Column:
+        def split(name: Column) -> Column:
+            value = F.substr(field, F.length(name) + 2)
+            return F.struct(json_content(name).alias("name"), value.alias("value"))
+
+        return _once(F.regexp_extract(field, _STRING, 0), split)
+
+    def last_of_each(entries: Column) -> Column:
+        def kept(names: Column) -> Column:
+            return F.filter(entries, lambda e, i: F.array_position(names, e["name"]) + i == count)
+
+        count = F.size(entries)
+        return _once(F.reverse(entries["name"]), kept)
+
+    inside = F.regexp_extract(F.regexp_replace(text, rf"({_STRING})|\s++", "$1"), "(?s).(.*).", 1)
+    pieces = F.regexp_extract_all(inside, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
+    fields = F.array_remove(F.split(F.aggregate(pieces, start, mark_ends)["text"], _FIELD_END), "")
+    entries = _once(F.transform(fields, entry), last_of_each)
+    return F.when(is_json_object(text), F.map_from_entries(entries))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -33,14 +67,25 @@ def is_json_object(text: ColumnOrName) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """'string', 'boolean', 'integer', 'number', 'null' or 'nested' for a variant."""
-    found = F.schema_of_variant(value)
+    """'string', 'number', 'boolean', 'array', 'object' or 'null' for the JSON text of a value."""
+    first = F.left(value, F.lit(1))
+    return (
+        F.when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first != "n", "number")
+        .otherwise("null")
+    )
+
+
+def json_content(value: Column) -> Column:
+    """What the JSON text of a string says, null for JSON's null, and any other text as it is."""
+    escaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StringType()))
     return (
-        F.when(found.isNull() | (found == "VOID"), "null")
-        .when(found.isin("STRING", "BOOLEAN"), F.lower(found))
-        .when(found == "BIGINT", "integer")
-        .when(found.rlike("^(DECIMAL|DOUBLE)"), "number")
-        .otherwise("nested")
+        F.when(~value.startswith('"'), F.when(value != "null", value))
+        .when(value.contains("\\"), escaped[0])
+        .otherwise(F.substr(value, F.lit(2), F.length(value) - 2))
     )
 
 
@@ -67,19 +112,22 @@ def typed(value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"cannot read {data_type.simpleString()} from JSON")
 
 
-def _single_value(text: ColumnOrName, data_type: T.StructType | T.MapType) -> Column:
+def _single_value(text: ColumnOrName, data_type: T.StructType) -> Column:
     # Spark stops reading at the end of the first value. Inside an array it must read on, up to a
     # second object that holds the text's own hash, which no text can supply by closing the array.
-    field = data_type.names[0] if isinstance(data_type, T.StructType) else "seal"
+    field = data_type.names[0]
     seal = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{{json.dumps(field)}:"'), seal, F.lit('"}]'))
 
     def unwrap(found: Column) -> Column:
         return F.when(F.get(found, 1)[field].try_cast("string") == seal, found[0])
 
-    # Going through a lambda names the parsed array, so that the text is parsed only once.
-    values = F.from_json(wrapped, T.ArrayType(data_type), _STANDARD_JSON)
-    return F.transform(F.array(values), unwrap)[0]
+    return _once(F.from_json(wrapped, T.ArrayType(data_type), _STANDARD_JSON), unwrap)
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``. Going through a lambda names the value, so that it is computed only once."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _with_zone(text: Column) -> Column:

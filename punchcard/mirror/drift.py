@@ -3,12 +3,12 @@
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punchcard.functions.arithmetic import only, or_zero
-from punchcard.functions.json_fields import all_json_fields, json_type
+from punchcard.functions.json_fields import all_json_fields, json_content, json_type
 from punchcard.mirror.feed import MIRRORED_TABLES, valid_changes, winning_rows
 from punchcard.mirror.replica import Replica
 from punchcard.operators.changes import apply_changes
@@ -22,6 +22,8 @@ from punchcard.sources.tables import Source, open_tables, write_tables
 # Columns that the replicas and their merges use for themselves.
 _WORKING_COLUMNS = ("last_change_seq", "op", "payload", "fields", "stored")
 
+_DOUBLE_DIGITS = 17
+
 
 def schema_drift(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Find new columns in the feed, write both replicas with them, and report how full they are.
@@ -119,7 +121,7 @@ class EvolvingReplica(Replica):
 
 def _new_fields(changes: DataFrame, table: str, *kept: str) -> DataFrame:
     """The ``column_name`` and JSON ``kind``, null for null, of upserts' undeclared fields."""
-    kind = json_type(F.col("value"))
+    kind = _kind(F.col("value"))
     return (
         changes.where(F.col("op") != "delete")
         .select(*kept, F.explode_outer(all_json_fields("payload")).alias("column_name", "value"))
@@ -128,6 +130,18 @@ def _new_fields(changes: DataFrame, table: str, *kept: str) -> DataFrame:
     )
 
 
+def _kind(value: Column) -> Column:
+    """A value's JSON type, with numbers told apart by the column type that would keep them."""
+    digits = F.regexp_replace(value, r"^[-0.]+|\.|[eE].*", "")
+    is_short = (F.length(digits) <= _DOUBLE_DIGITS) & ~value.rlike(r"[eE][-+]?\d{3}")
+    return (
+        F.when(json_type(value) != "number", json_type(value))
+        .when(value.rlike(r"^-?\d+$") & value.try_cast("bigint").isNotNull(), "integer")
+        .when(is_short, "number")
+        .otherwise("long number")
+    )
+
+
 def _storable(fields: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
     """A column name for each field: its own, unless that is taken or has odd characters."""
     # Spark's column names ignore case, so "Tier" cannot be stored beside "tier".
@@ -144,7 +158,7 @@ def _storable(fields: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
 def _with_fields(rows: DataFrame, names: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
     """Add payload fields under their column names, as text unless given another type."""
     values = {
-        name: F.col("fields")[field].try_cast(types.get(field, "string"))
+        name: json_content(F.col("fields")[field]).try_cast(types.get(field, "string"))
         for field, name in names.items()
     }
     return rows.withColumn("fields", all_json_fields("payload")).withColumns(values).drop("fields")
