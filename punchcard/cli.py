@@ -57,7 +57,7 @@ def _value(spark: SparkSession, text: str, annotation: object) -> object:
     """An option's value: a date, the path of a Parquet table, plain text, or else JSON."""
     if annotation is date:
         return date.fromisoformat(text)
-    if annotation is DataFrame:
+    if annotation in (DataFrame, DataFrame | None):
         return spark.read.parquet(text)
     if annotation is Limits:
         return Limits.from_json(text)

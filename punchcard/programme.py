@@ -18,6 +18,12 @@ TIER_THRESHOLDS = {"Silver": 500.0, "Gold": 1500.0, "Platinum": 3000.0}
 # Points per unit of spend. Any other tier earns one.
 TIER_MULTIPLIERS = {"Gold": 1.5, "Platinum": 2.0}
 
+# The first and last day (None: no end) of each scale of multipliers, from Bronze to Platinum.
+DATED_MULTIPLIERS = (
+    (None, date(2024, 12, 31), (1.0, 1.0, 1.5, 2.0)),
+    (date(2025, 1, 1), None, (1.0, 1.5, 2.0, 3.0)),
+)
+
 # First and last day of each double-points promotion.
 DOUBLE_POINTS_WINDOWS = (
     (date(2023, 11, 20), date(2023, 12, 5)),
@@ -42,6 +48,9 @@ CAMPAIGN_SEASONS = {
 # Money owed for one outstanding point.
 POINT_VALUE = 0.01
 
+# Days for which new points are pending before they can be redeemed.
+POINTS_HOLD_DAYS = 30
+
 # A member who stays away for more days than this is at risk of churning.
 CHURN_DAYS = 180
 
