@@ -32,6 +32,7 @@ from punchcard.functions.dates import (
 )
 from punchcard.functions.money import from_cents, mean_from_cents
 from punchcard.functions.text import folded, full_name
+from punchcard.operators.edit_distance import edit_distance_join
 from punchcard.operators.ordered import row_number, scan, top_per_group
 from punchcard.operators.relational import at_levels, having_match, rollup_levels, with_blank_row
 from punchcard.operators.timeline import fill_gaps
@@ -225,12 +226,17 @@ def lookup_name() -> Column:
 
 
 def member_lookup(
-    spark: SparkSession, source: Source, requests: DataFrame, *, as_of: date = AS_OF
+    spark: SparkSession,
+    source: Source,
+    requests: DataFrame,
+    *,
+    as_of: date = AS_OF,
+    max_distance: int = 0,
 ) -> DataFrame:
     """The service profile, with unmasked contact details, of every requested member.
 
     ``requests`` has a ``member_id`` column, or else a ``lookup_name`` column in any case. A name
-    finds all its namesakes.
+    finds all its namesakes, and everyone whose name is within ``max_distance`` edits of it.
     """
     tables = open_tables(spark, source)
     members = tables["loyalty_members"].withColumn("lookup_name", lookup_name())
@@ -238,6 +244,10 @@ def member_lookup(
         found = having_match(members, requests, "member_id")
     else:
         names = requests.select(F.lower("lookup_name").alias("lookup_name"))
+        if max_distance:
+            spelt = members.select("lookup_name").toDF("text")
+            near = edit_distance_join(names.toDF("text"), spelt, max_distance)
+            names = near.select(F.col("other").alias("lookup_name"))
         found = having_match(members, stage(names.distinct()), "lookup_name")
     # Once the matches have a known size, a short list is broadcast and no fact table is shuffled.
     found = stage(found)
