@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from punchcard.functions.arithmetic import summed, total
 from punchcard.functions.dates import month_of, shift_months
 from punchcard.functions.money import cents_total, from_cents, to_cents
-from punchcard.operators.relational import having_match, row_counts, union_all
+from punchcard.operators.relational import having_match, union_all
+from punchcard.operators.row_differences import row_differences
 from punchcard.programme import AS_OF
 from punchcard.sources.keyed_table import KeyedTable
 from punchcard.sources.schemas import SCHEMAS, primary_key
@@ -29,18 +30,19 @@ def archive_old_transactions(
 ) -> DataFrame:
     """Archive old transactions with their lines; return rows and amounts per place and month.
 
-    The ``archive`` only ever takes rows in, so it keeps those that a later source no longer has.
-    The tables under ``kept`` are the source without the archived rows: undated transactions stay,
-    and so do lines without a transaction. The job fails unless every row is in exactly one place.
+    Every row of the source is placed by its current date, so a corrected one can leave the
+    ``archive`` again. That also keeps the rows that a later source no longer has. The tables under
+    ``kept`` are the source without the archived rows: undated transactions stay, and so do lines
+    without a transaction. The job fails unless every row is in exactly one place, unchanged.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, target, "transaction_archive")
     refuse_as_target(tables, child(folder, "kept"))
     archive = archived_tables(spark, folder)
     is_old = F.col("transaction_date") < shift_months(as_of, -retention_months)
-    archive[_HEADERS].upsert_changed(tables[_HEADERS].where(is_old))
+    _place(archive[_HEADERS], tables[_HEADERS], tables[_HEADERS].where(is_old))
     lines = having_match(tables[_LINES], archive[_HEADERS].read(), "transaction_id")
-    archive[_LINES].upsert_changed(lines)
+    _place(archive[_LINES], tables[_LINES], lines)
 
     archived = tables.replacing(**{name: archive[name].read() for name in _TABLES})
     remaining = {n: tables[n].join(archived[n], primary_key(n), "left_anti") for n in _TABLES}
@@ -57,13 +59,21 @@ def archived_tables(spark: SparkSession, folder: str) -> Mapping[str, KeyedTable
     }
 
 
+def _place(archive: KeyedTable, source: DataFrame, due: DataFrame) -> None:
+    """Of a source's rows, have the archive hold exactly those that are due."""
+    not_due = source.join(due, archive.key, "left_anti")
+    if archive.version() and not having_match(archive.read(), not_due, *archive.key).isEmpty():
+        archive.replace(union_all([archive.read().join(source, archive.key, "left_anti"), due]))
+    else:
+        archive.upsert_changed(due)
+
+
 def _verify_whole(source: Tables, kept: Tables, archived: Tables) -> None:
     for name in _TABLES:
-        moved = having_match(archived[name], source[name], primary_key(name))
-        parts = {"source": source[name], "kept": kept[name], "archived": moved}
-        counts = dict(row_counts(parts, "place").collect())
-        if counts["kept"] + counts["archived"] != counts["source"]:
-            raise RuntimeError(f"the rows of {name} do not add up: {counts}")
+        key = primary_key(name)
+        placed = union_all([kept[name], having_match(archived[name], source[name], key)])
+        if wrong := row_differences(source[name], placed, [key]).first():
+            raise RuntimeError(f"the rows of {name} do not add up: {wrong.asDict()}")
 
 
 def _account(tables: Tables, place: str) -> DataFrame:

@@ -68,8 +68,8 @@ def nightly_refresh(
 
     def publish() -> None:
         releases.store(run_id, current, as_of)
-        releases.serve(run_id)
-        storage.write_text(spark, child(releases.folder, _PUBLISHED), run_id)
+        with releases.switching_to(run_id):
+            storage.write_text(spark, child(releases.folder, _PUBLISHED), run_id)
         for name in VIEW_COLUMNS:
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {releases.schema}.{name}")
 

@@ -1,11 +1,15 @@
 """Views that outlive their session, served from releases that can be switched and rolled back."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from punchcard.mirror.feed import MIRRORED_TABLES, after_changes
+from punchcard.operators.conform import verify_schema
 from punchcard.operators.relational import row_counts, union_all
 from punchcard.programme import AS_OF
 from punchcard.sources import storage
@@ -42,20 +46,51 @@ class ViewReleases:
 
     def serve(self, release: str) -> SparkSession:
         """Point the views at a complete release; return the new session that has verified them."""
+        with self.switching_to(release) as reader:
+            return reader
+
+    @contextmanager
+    def switching_to(self, release: str) -> Iterator[SparkSession]:
+        """Like :meth:`serve`, with further steps that belong to the switch.
+
+        The stored rows are verified before any view is touched. If anything fails after that, be
+        it one of those steps, all nine views get their earlier definitions back.
+        """
         if lacking := self.lacking(release):
             raise RuntimeError(f"release {release} is not complete: it lacks {', '.join(lacking)}")
-        home = child(self.folder, "catalog").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{home}'")
 
-        def switch(name: str) -> None:
+        def verified(name: str) -> str:
             path = storage.qualified(self.spark, child(self._path(release), name))
-            view, rows = f"{self.schema}.{name}", path.replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{rows}`")
+            query = f"SELECT * FROM parquet.`{path.replace('`', '``')}`"
+            verify_schema(self.spark.sql(query), StructType.fromDDL(VIEW_COLUMNS[name]), name)
+            return query
 
-        storage.concurrently(self.spark, switch, VIEW_COLUMNS)
-        reader = self.spark.newSession()
-        verify_views(reader, self.schema)
-        return reader
+        queries = storage.concurrently(self.spark, verified, VIEW_COLUMNS)
+        home = child(self.folder, "catalog").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{home}'")
+        earlier = storage.concurrently(self.spark, self._definition, VIEW_COLUMNS)
+        try:
+            self._define(queries)
+            reader = self.spark.newSession()
+            verify_views(reader, self.schema)
+            yield reader
+        except BaseException:
+            self._define(earlier)
+            raise
+
+    def _definition(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+            return None
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.schema}.{name}").collect()
+        return next(row.data_type for row in details if row.col_name == "View Text")
+
+    def _define(self, queries: list[str | None]) -> None:
+        named = {f"{self.schema}.{name}": query for name, query in zip(VIEW_COLUMNS, queries)}
+        statements = [
+            f"CREATE OR REPLACE VIEW {view} AS {query}" if query else f"DROP VIEW IF EXISTS {view}"
+            for view, query in named.items()
+        ]
+        storage.concurrently(self.spark, self.spark.sql, statements)
 
     def _path(self, release: str) -> str:
         return child(self.folder, "releases", release)
@@ -92,10 +127,10 @@ def release_lasting_views(
     snapshot, refreshed = f"{edition}-snapshot", f"{edition}-refreshed"
 
     def counted(stage: str, release: str) -> DataFrame:
-        reader = releases.serve(release)
-        views = {name: reader.table(f"{releases.schema}.{name}") for name in VIEW_COLUMNS}
-        counts = row_counts(views, "view_name").select(F.lit(stage).alias("stage"), "*")
-        return spark.createDataFrame(counts.toArrow())
+        with releases.switching_to(release) as reader:
+            views = {name: reader.table(f"{releases.schema}.{name}") for name in VIEW_COLUMNS}
+            counts = row_counts(views, "view_name").select(F.lit(stage).alias("stage"), "*")
+            return spark.createDataFrame(counts.toArrow())
 
     def changed(table: str) -> DataFrame:
         return storage.stage(after_changes(tables, table))

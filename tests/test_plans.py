@@ -1,10 +1,12 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from punchcard import CatalogTables, FolderTables, FrameTables
 from punchcard.operators.conform import SchemaError
-from punchcard.plans import refresh
+from punchcard.plans import archive, refresh
 from punchcard.plans.archive import archive_old_transactions
 from punchcard.plans.export import masked_member_export
 from punchcard.plans.load import load_into_catalog, load_snapshot
@@ -18,6 +20,7 @@ from punchcard.plans.migration import (
 from punchcard.sources.schemas import SNAPSHOT_TABLES
 from punchcard.sources.tables import MissingTableError
 from punchcard.views.members import member_summary
+from punchcard.views.publish import VIEW_COLUMNS
 from punchcard.views.releases import ViewReleases
 from tests.handmade import PROGRAMME
 from tests.support import (
@@ -166,6 +169,66 @@ def test_views_switch_only_to_a_complete_release_and_roll_back_without_a_source(
     assert members_served() == 5
 
 
+def test_a_release_that_fails_at_any_step_leaves_all_earlier_views_served(
+    spark, programme, tmp_path, monkeypatch
+):
+    def served():
+        tables = map(spark.newSession().table, (f"guarded.{name}" for name in VIEW_COLUMNS))
+        return {table.inputFiles()[0].split("/")[-3] for table in tables}
+
+    releases = ViewReleases(spark, str(tmp_path), "guarded")
+    releases.store("good", programme)
+    for copy in ("narrow", "next"):
+        shutil.copytree(tmp_path / "releases" / "good", tmp_path / "releases" / copy)
+    with pytest.raises(OSError), releases.switching_to("good"):
+        raise OSError("the first release of all fails")
+    assert not spark.catalog.tableExists("guarded.v_audit_trail")
+    releases.serve("good")
+
+    narrow = member_summary(spark, programme).drop("tier")
+    narrow.write.parquet(str(tmp_path / "releases" / "narrow" / "v_member_summary"), "overwrite")
+    with pytest.raises(SchemaError, match="tier"):
+        releases.serve("narrow")
+    assert served() == {"good"}
+
+    with pytest.raises(OSError), releases.switching_to("next"):
+        assert served() == {"next"}
+        raise OSError("a step after the switch fails")
+    assert served() == {"good"}
+
+    def refusing_one_view(statement):
+        if statement.startswith("CREATE") and "next/v_store_performance" in statement:
+            raise OSError("the catalog is busy")
+        return type(spark).sql(spark, statement)
+
+    monkeypatch.setattr(spark, "sql", refusing_one_view)
+    with pytest.raises(OSError):
+        releases.serve("next")
+    assert served() == {"good"}
+
+
+def test_a_corrected_transaction_leaves_the_archive_with_its_lines(spark, programme, tmp_path):
+    def run(source, target):
+        return tuples(archive_old_transactions(spark, source, target, retention_months=3))
+
+    run(programme, tmp_path)
+    correction = {"transaction_date": day("2026-02-02"), "total": 1.5}
+    sales = [
+        sale | correction if sale["transaction_id"] == 103 else sale
+        for sale in PROGRAMME["member_transactions"]
+    ]
+    corrected = programme.replacing(member_transactions=frame(spark, "member_transactions", sales))
+    again = run(corrected, tmp_path)
+    assert again == run(corrected, None)
+    assert ("member_transactions", "kept", day("2026-02-01"), 1, 1.5) in again
+    assert ("transaction_items", "kept", day("2026-02-01"), 1, 199.99) in again
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="total"):
+        patch.setattr(archive, "_place", lambda *_: None)
+        stale = corrected["member_transactions"].replace(50.0, 51.0, ["total"])
+        run(corrected.replacing(member_transactions=stale), tmp_path)
+
+
 def test_the_archive_takes_newly_aged_rows_and_keeps_those_gone_from_the_source(
     spark, programme, tmp_path
 ):
