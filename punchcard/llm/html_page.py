@@ -5,7 +5,7 @@ each block has a token, which tells its role on the page by the path that leads
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,6 +22,19 @@ BLOCK_TAGS = frozenset(
 # HTML's elements whose content is not text of the page.
 UNSHOWN_TAGS = frozenset("iframe noscript script style svg template textarea title".split())
 
+# The words by which class names mark an advert.
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+
+# HTML's elements that have no content, or the whole page.
+_UNJUDGED_TAGS = frozenset(
+    "area base body br col embed head hr html img input link meta source track wbr".split()
+)
+_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Class names that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?:category|has|no|tag|with)[-_]")
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MAY_BE_MARKED = re.compile("class|hidden|style", re.IGNORECASE)
+
 # What stands between the links of a menu.
 _SEPARATORS = " \t\r\n\xa0|/,>-–—·•»›"
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -75,21 +88,38 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Read any text as HTML. Stray end tags are ignored, and missing ones are implied."""
-    builder = _Builder()
-    for text, tag, is_end, attributes, place in _markup(html):
+    """Read any text as HTML. Stray end tags are ignored, and missing ones are implied.
+
+    Inline elements that are hidden or marked as adverts give no text.
+    """
+    builder, markup = _Builder(), list(_markup(html))
+    ends = _inline_ends(markup)
+    for text, tag, is_end, attributes, place in markup:
         builder.add_text(text)
         if tag in BLOCK_TAGS:
             builder.end(tag, place) if is_end else builder.start(tag, attributes, place)
         elif tag in ("br", "hr"):
             builder.add_text(" ")
-        elif tag == "a":
-            builder.in_link = not is_end and "href" in attributes.lower()
+        elif is_end:
+            builder.end_inlines(lambda inline: inline.end == place)
+        elif attributes and tag not in _UNJUDGED_TAGS:
+            builder.start_inline(tag, attributes, ends.get(place))
     builder.end_block(len(html))
     _name_roles(builder.page)
     return builder.page
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    return "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style", "")))
+
+
+def name_words(names: str) -> list[set[str]]:
+    """The words of each class name or id that says what an element is."""
+    telling = (name for name in names.split() if not _QUALIFIER.match(name))
+    return [{word.lower() for word in _NAME_WORDS.findall(name)} for name in telling]
+
+
 def _markup(html: str) -> Iterator[tuple[str, str, bool, str, int]]:
     """Each tag with the text before it, whether it is an end tag, its attributes and its place."""
     position = 0
@@ -104,33 +134,66 @@ def _markup(html: str) -> Iterator[tuple[str, str, bool, str, int]]:
     yield html[position:], "", False, "", len(html)
 
 
+def _inline_ends(markup: list[tuple]) -> dict[int, int]:
+    """By the place of a start tag, that of its end tag. A link cannot hold another link."""
+    ends, unclosed = {}, defaultdict(list)
+    for _, tag, is_end, _, place in markup:
+        if not is_end:
+            if tag == "a":
+                unclosed[tag].clear()
+            unclosed[tag].append(place)
+        elif unclosed[tag]:
+            ends[unclosed[tag].pop()] = place
+    return ends
+
+
+class _Inline(NamedTuple):
+    """An open inline element. It ends at its end tag, or else with its block, or with its owner."""
+
+    owner: Element
+    end: int | None
+
+
 class _Builder:
     def __init__(self):
         self.current = Element("html", {}, None, -2)
         self.page = Page([self.current], [])
         self.open_tags = Counter()
-        self.in_link = False
+        self.inlines: dict[str, _Inline] = {}
         self.texts, self.prose = [], 0
 
     def add_text(self, source: str) -> None:
-        if text := _decoded(source):
-            self.texts.append(text)
-            if not self.in_link and text.strip(_SEPARATORS):
+        if source and "unshown" not in self.inlines:
+            self.texts.append(text := _decoded(source))
+            if "link" not in self.inlines and text.strip(_SEPARATORS):
                 self.prose += len(text.strip())
 
+    def start_inline(self, tag: str, attributes: str, end: int | None) -> None:
+        if tag == "a" and "href" in attributes.lower():
+            self.inlines["link"] = _Inline(self.current, end)
+        if _MAY_BE_MARKED.search(attributes) and not attributes.endswith("/"):
+            values = _attribute_values(attributes)
+            is_advert = any(name & ADVERT_WORDS for name in name_words(values.get("class", "")))
+            if is_advert or is_hidden(values):
+                self.inlines.setdefault("unshown", _Inline(self.current, end))
+
+    def end_inlines(self, has_ended) -> None:
+        if self.inlines:
+            self.inlines = {kind: one for kind, one in self.inlines.items() if not has_ended(one)}
+
     def end_block(self, place: int) -> None:
         if text := " ".join("".join(self.texts).split()):
             block = Block(text, min(self.prose, len(text)), self.current, place - 1)
             self.current.blocks.append(block)
             self.page.blocks.append(block)
         self.texts, self.prose = [], 0
+        self.end_inlines(lambda inline: inline.end is None)
 
     def start(self, tag: str, attributes: str, place: int) -> None:
         self.end_block(place)
         while self.current.tag in _ENDED_BY.get(tag, ("p",)):
             self._leave()
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        self.current = Element(tag, values, self.current, place)
+        self.current = Element(tag, _attribute_values(attributes), self.current, place)
         self.current.parent.children.append(self.current)
         self.page.elements.append(self.current)
         self.open_tags[tag] += 1
@@ -143,11 +206,16 @@ class _Builder:
                 pass
 
     def _leave(self) -> str:
+        self.end_inlines(lambda inline: inline.owner is self.current)
         tag, self.current = self.current.tag, self.current.parent
         self.open_tags[tag] -= 1
         return tag
 
 
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
 def _decoded(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and eight are beyond any character.
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)

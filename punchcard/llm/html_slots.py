@@ -5,27 +5,28 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from punchcard.llm.html_page import Block, Element, Page
+from punchcard.llm.html_page import ADVERT_WORDS, Block, Element, Page, is_hidden, name_words
 
 # The tags, ARIA roles and words in class names by which a page marks what is not its article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
+    reply share sidebar social subscribe widget""".split()
+)
+# The words that stand beside those in the names of furniture, as opposed to the topic of a section.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container content form icons inline left
+    links list main media page panel post posts reader right section signup site slot stories thread
+    tools top unit user wrap wrapper""".split()
 )
 
 # Elements that wrap parts of a page, as opposed to paragraphs, lists and headings.
 _WRAPPERS = frozenset("article center div form main section table tbody td tr".split())
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PARAGRAPHS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
-# Class names that say what an element has or is about, not what it is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Template(NamedTuple):
@@ -54,13 +55,24 @@ def main_text(page: Page, template: Template) -> str:
     slots = [block for block in blocks if block not in fixed]
 
     containers = _containers(page, furniture, _weights(page, slots, fixed, template, matched))
-    article = _inside(page, containers, slots)
-    if containers[0].tag != "article":
-        # Unless the page itself says that this is all article, bare links are a menu.
-        article = [block for block in article if block.prose or block.element.tag in _PARAGRAPHS]
+    if containers[0].tag == "article":
+        # The page itself says that this is all article, however many others have the same text.
+        article = _inside(page, containers, blocks)
+    else:
+        article = list(filter(_is_no_menu, _inside(page, containers, slots)))
     if not any(block.prose for block in article):
         return ""
-    return " ".join(block.text for block in _opening(slots, article, containers[0]) + article)
+    own = _opening(slots, article, containers[0]) + article
+    if own[0].element is containers[0].parent:
+        containers = [own[0].element]
+    # Fixed text between the article's own slots, such as a standing subheading, is part of it.
+    standing = [block for block in fixed if own[0].start < block.start < own[-1].start]
+    chosen = {*own, *filter(_is_no_menu, _inside(page, containers, standing))}
+    return " ".join(block.text for block in blocks if block in chosen)
+
+
+def _is_no_menu(block: Block) -> bool:
+    return bool(block.prose) or block.element.tag in _PARAGRAPHS
 
 
 def _inside(page: Page, containers: list[Element], blocks: list[Block]) -> list[Block]:
@@ -119,23 +131,26 @@ def _furniture(page: Page) -> set[Element]:
     for element in page.elements[1:]:
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
-        marks = _marks(element) - ({"header"} if element in in_article else set())
+        marks = _marks(element, element in in_article)
         wraps_page = headlines[element] and 2 * prose[element] > prose[page.elements[0]]
         if element.parent in furniture or marks and not (wraps_page and element.tag in _WRAPPERS):
             furniture.add(element)
     return furniture
 
 
-def _marks(element: Element) -> set[str]:
+def _marks(element: Element, in_article: bool) -> set[str]:
     marks = {element.tag} & FURNITURE_TAGS
     if attributes := element.attributes:
-        names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        if not re.fullmatch(r"h\d", element.tag):
-            marks |= {word.lower() for word in _NAME_WORDS.findall(names)} & FURNITURE_WORDS
+        for attribute in () if re.fullmatch(r"h\d", element.tag) else ("class", "id"):
+            # Here a name may well be a topic, such as "related-work" or "social-history".
+            may_be_topic = element.tag == "section" or in_article and attribute == "id"
+            for words in name_words(attributes.get(attribute, "")):
+                if not may_be_topic or words - LAYOUT_WORDS <= FURNITURE_WORDS:
+                    marks |= words & FURNITURE_WORDS
         marks |= {attributes.get("role")} & FURNITURE_ROLES
-        if "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
+        if is_hidden(attributes):
             marks.add("hidden")
-    return marks
+    return marks - {"header"} if in_article else marks
 
 
 def _weights(

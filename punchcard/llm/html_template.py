@@ -24,7 +24,7 @@ from punchcard.operators.joins import broadcast_if_small
 from punchcard.session import split_skewed_joins
 from punchcard.sources.storage import stage
 
-MIN_PAGES = 4
+MIN_PAGES = 2
 MIN_SHARE = 0.1
 
 _PAGE_TOKEN = 0
@@ -44,6 +44,9 @@ def deduce_templates(
     A class must be on ``min_pages`` pages and ``min_share`` of them, which bounds a template by the
     size of an average page. It must also include markup: a sentence that many articles happen to
     quote has a vector of its own, and stays content.
+
+    Pages without a host take no part, null html is an empty page, and a repeated row counts each
+    time. An empty table gives no templates.
     """
     split_skewed_joins(pages.sparkSession)
     use_small_batches(pages.sparkSession)
@@ -93,10 +96,11 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     """``page_id``, ``url`` and the article's ``text`` for every row, repeated ones included.
 
     The text is the article's blocks in page order, with character references decoded and white
-    space collapsed. Fixed text of the template is left out, and so are the slots outside the
-    article. ``templates`` may come from an earlier crawl; by default they are deduced from these
-    pages. A page whose URL is null, or whose host has no template, is read by its own structure.
-    Null or empty html gives the empty text. Other columns are ignored.
+    space collapsed. The template's fixed text and slots around the article are left out.
+    ``templates`` may come from an earlier crawl; by default they are deduced from these pages. A
+    page whose URL is null, or that is its host's only one, is read by its own structure, and
+    ``has_template`` is false. Null or empty html gives the empty text, and an empty table no rows.
+    Other columns are ignored.
     """
     split_skewed_joins(pages.sparkSession)
     use_small_batches(pages.sparkSession)
@@ -111,13 +115,14 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
                 main_text(read_page(html), known[host])
                 for host, html in zip(hosts, block["html"].to_pylist())
             ]
-            yield block.select(["page_id", "url"]).append_column("text", pa.array(texts))
+            articles = block.select(["page_id", "url"]).append_column("text", pa.array(texts))
+            yield articles.append_column("has_template", block["template"].is_valid())
 
     template_bytes = _ENTRY_BYTES * (F.size("template") + 2)
     return (
         _sources(pages)
         .join(broadcast_if_small(templates, template_bytes), "host", "left")
-        .mapInArrow(extract, "page_id bigint, url string, text string")
+        .mapInArrow(extract, "page_id bigint, url string, text string, has_template boolean")
     )
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -86,6 +87,37 @@ def test_what_articles_have_in_common_is_not_taken_for_template(spark):
     assert extracted(spark, rows) == in_order(expected)
 
 
+def test_standing_headings_and_topical_sections_stay_on_hosts_of_any_size(spark):
+    body = """<h1>{0}</h1><h2>Ingredients</h2><p>{1}<span class="ad">Buy now</span></p>
+        <h2>Method</h2><p>Preheat the oven.</p><section id="related-work"><p>{2}</section>
+        <section id="social-history"><p>{3}</section><section id="related-posts">{1}</section>"""
+    frames = {"declared": "<article>{}<p>Enjoy.</p></article>", "bare": "<div class=b7>{}</div>"}
+    menu, rows, expected = "<nav><ul><li><a href='/x'>Home</ul></nav>", [], []
+    for name, frame in frames.items():
+        for size in (1, 3, 4, 40):
+            for n in range(len(rows), len(rows) + size):
+                parts = [prose(10 * n + k, 20) for k in range(4)]
+                rows.append((n, f"//{name}{size}.test", menu + frame.format(body.format(*parts))))
+                text = "{} Ingredients {} Method Preheat the oven. {} {}".format(*parts)
+                expected.append((n, text + " Enjoy." * (name == "declared"), size > 1))
+    found = html_template.extract_articles(pages_of(spark, rows))
+    assert rows_of(found, "page_id", "text", "has_template") == in_order(expected)
+
+
+def test_the_classes_are_those_of_the_whole_occurrence_vectors(spark):
+    sources = [page(layout, n)[0] for layout in ("cryptic", "named") for n in range(14)]
+    pages, classes = list(map(read_page, sources)), defaultdict(set)
+    counts = [Counter(part.token for part in each.elements + each.blocks) for each in pages]
+    for token in set().union(*counts):
+        classes[tuple(count[token] for count in counts)].add(token)
+    markup = {element.token for each in pages for element in each.elements}
+    expected = [c for vector, c in classes.items() if sum(map(bool, vector)) >= 2.8 and c & markup]
+
+    crawl = pages_of(spark, [(n, "//site.example", source) for n, source in enumerate(sources)])
+    (row,) = html_template.deduce_templates(crawl).collect()
+    assert sorted(map(sorted, Template.of(row.template).classes)) == sorted(map(sorted, expected))
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
@@ -102,6 +134,10 @@ def test_what_articles_have_in_common_is_not_taken_for_template(spark):
         ("<div class=x><h1>A</h1><p>the story</div><article>teaser</article>", "A the story"),
         ("<nav>Home</nav><div><a href='/'>Only links</a></div>", ""),
         ("no markup &#" + "9" * 5000 + "; <a", "no markup �"),
+        ("<nav><ul><li><a href='/x'>Home</ul></nav><article>the story</article>", "the story"),
+        ("<a href=/>Home<div><h1>A</h1><p>b <a href=x>c</a></div>", "A b c"),
+        ("<p>a <b class=ad>buy <b>it</b> now</b>b<i hidden>no</i> <img hidden>c", "a b c"),
+        ("<body class=ads><p>a <b style='display:none'>open<p>b <i class=comment>c</i>", "a b c"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:12],
@@ -128,5 +164,5 @@ def test_stored_pages_give_the_text_of_their_article_element(spark, data_dir, sc
         return page_id, url, text, len(text)
 
     pages = stored(data_dir / scale, "pages", "page_id", "url", "html")
-    found = rows_of(queries.page_articles(spark, data_dir / scale), "*")
+    found = rows_of(queries.page_articles(spark, data_dir / scale).drop("has_template"), "*")
     assert found == in_order(expected(*row) for row in pages)
