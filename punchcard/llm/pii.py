@@ -1,14 +1,16 @@
 """Replacing personal data in texts by keyed pseudonyms of the same format.
 
 Card and bank account numbers, social security and phone numbers, IPv4 addresses and dates are
-validated, and then permuted within the values that their format allows; so are email addresses.
-A pseudonym depends only on the key and the value. Equal values therefore stay linked across
-documents, tasks and runs, different values stay different, and nothing is shuffled or looked up.
+validated, and then permuted within the values that their format allows; so are email addresses and
+labelled access tokens. A pseudonym depends only on the key and the value. Equal values therefore
+stay linked across documents, tasks and runs, different values stay different, and nothing is
+shuffled or looked up.
 
 Whoever holds the key can undo the mapping, so it must be kept like the data itself.
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from punchcard.llm.pii_formats import FORMATS
 
 # Every format has one of these characters, and none spans lines.
 _CLUE = re.compile("[0-9@]")
+_GROUP_END = re.compile(r"\w(?=\W)")
 _FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
@@ -33,9 +36,10 @@ def pseudonymise(
     Texts without any, null included, are untouched. Each row is treated by its text alone; other
     columns pass through, and ``n_chars`` follows the text. ``findings_column`` names a column to
     hold each pseudonym's ``kind``, ``start`` and ``end`` in the new text, in code points from 0.
+    An empty table gives no rows.
 
     ``backwards`` restores the values. A date comes back as the same day, but perhaps in another
-    spelling if its pseudonym changed the width of a part or can be read in two ways.
+    spelling if its pseudonym changed the width of a part.
     """
     use_small_batches(docs.sparkSession)
     name = unused_name()
@@ -74,14 +78,38 @@ def _replacements(text: str, cipher: Cipher) -> Iterator[tuple[int, int, str, st
     offset = 0
     for line in text.split("\n"):
         if _CLUE.search(line):
-            taken = bytearray(len(line))
-            for kind, pattern, replace in FORMATS:
-                position = 0
-                while match := pattern.search(line, position):
-                    start, end = match.span()
-                    pseudonym = None if any(taken[start:end]) else replace(match, cipher)
-                    position = end if pseudonym else start + 1
-                    if pseudonym:
-                        taken[start:end] = b"\1" * (end - start)
-                        yield offset + start, offset + end, kind, pseudonym
+            for start, end, kind, pseudonym in _best_reading(list(_candidates(line, cipher))):
+                yield offset + start, offset + end, kind, pseudonym
         offset += len(line) + 1
+
+
+def _candidates(line: str, cipher: Cipher) -> Iterator[tuple[int, int, str, str]]:
+    """Every valid value in a line, also those that overlap, in the order of the formats."""
+    for kind, pattern, replace, open_ended in FORMATS:
+        position = 0
+        while longest := pattern.search(line, position):
+            start, position = longest.start(), longest.start() + 1
+            cuts = _GROUP_END.finditer(line, *longest.span()) if open_ended else ()
+            for match in (longest, *(pattern.fullmatch(line, start, cut.end()) for cut in cuts)):
+                if match and (pseudonym := replace(match, cipher)):
+                    yield *match.span(pattern.groupindex.get("value", 0)), kind, pseudonym
+
+
+def _best_reading(candidates: list[tuple[int, int, str, str]]) -> Iterator[tuple]:
+    """The values without overlaps that leave the fewest letters and digits in the clear.
+
+    Among such readings, one of more values wins, and then one of earlier formats.
+    """
+    candidates.sort(key=lambda candidate: candidate[1])
+    ends = [end for _, end, _, _ in candidates]
+    # For the first 0, 1, 2, ... candidates: the best reading's score, and its values as a chain.
+    best = [((0, 0), None)]
+    for candidate in candidates:
+        start, _, _, pseudonym = candidate
+        (covered, count), chain = best[bisect_right(ends, start)]
+        score = covered + sum(map(str.isalnum, pseudonym)), count + 1
+        best.append((score, (candidate, chain)) if score > best[-1][0] else best[-1])
+    _, chain = best[-1]
+    while chain:
+        candidate, chain = chain
+        yield candidate

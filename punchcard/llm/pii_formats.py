@@ -7,6 +7,7 @@ and not on its spelling, so ``4111 1111 1111 1111`` and ``4111111111111111`` sta
 import re
 import string
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -20,18 +21,57 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+# The countries whose bank account numbers have each length. Those of others may have any.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES PK RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+
+# The calling codes behind which a phone number has at most each number of digits.
+PHONE_DIGITS = {
+    8: "45 47 65",
+    9: "27 31 32 33 34 36 40 41 48 51 56 61 66",
+    10: "1 7 20 30 44 52 57 63 64 81 82 90 91 92",
+    11: "39 54 55 86",
+}
+
 # The area, group and serial numbers of a US social security number that can be issued.
 _SSN_PARTS = ((*range(1, 666), *range(667, 900)), range(1, 100), range(1, 10_000))
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _LETTERS_AT_ONCE = 128
+_IBAN_LENGTH = {code: n for n, codes in IBAN_LENGTHS.items() for code in codes.split()}
+_PHONE_DIGITS = {code: n for n, codes in PHONE_DIGITS.items() for code in codes.split()}
+# A hexadecimal token stays one, and any other does not become one.
+_TOKEN_ALPHABETS = (
+    string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:]
+)
+_FIRSTS = [date(y, m, 1) for y in range(FIRST_DATE.year, LAST_DATE.year + 1) for m in range(1, 13)]
 
 
 class Format(NamedTuple):
-    """``replace`` gives the text for a match of ``pattern``, or None if the value is not valid."""
+    """``replace`` gives the text for a match of ``pattern``, or None if the value is not valid.
+
+    The value is the group of that name, if there is one. An ``open_ended`` pattern may also match
+    what merely follows the value.
+    """
 
     kind: str
     pattern: re.Pattern
     replace: Callable[[re.Match, Cipher], str | None]
+    open_ended: bool = False
 
 
 def _email(match: re.Match, cipher: Cipher) -> str:
@@ -46,11 +86,24 @@ def _email(match: re.Match, cipher: Cipher) -> str:
     return "".join(new.upper() if "A" <= old <= "Z" else new for old, new in spelt) + ending
 
 
+def _token(match: re.Match, cipher: Cipher) -> str | None:
+    """A secret is known by its label. Each character becomes another of its own kind."""
+    characters, changed = list(filter(str.isalnum, match["value"])), []
+    if not _digits(match["value"]):
+        return None
+    for low in range(0, len(characters), _LETTERS_AT_ONCE):
+        part = characters[low : low + _LETTERS_AT_ONCE]
+        kinds = [kind for each in part for kind in _TOKEN_ALPHABETS if each in kind]
+        changed += cipher.choices("token", part, kinds)
+    return _refill(match["value"], changed, str.isalnum)
+
+
 def _iban(match: re.Match, cipher: Cipher) -> str | None:
     """The country stays, and the check digits are worked out anew."""
     plain = match[0].replace(" ", "")
     country, account = plain[:2], plain[4:]
-    if not 15 <= len(plain) <= 34 or _iban_check(country, account) != plain[2:4]:
+    fits = 15 <= len(plain) <= 34 and len(plain) == _IBAN_LENGTH.get(country, len(plain))
+    if not fits or _iban_check(country, account) != plain[2:4]:
         return None
     account = "".join(cipher.choices(f"iban {country}", account, list(map(_alphabet, account))))
     return _refill(match[0], country + _iban_check(country, account) + account, str.isalnum)
@@ -91,8 +144,7 @@ def _date(match: re.Match, cipher: Cipher) -> str | None:
         return None
     if not FIRST_DATE <= found <= LAST_DATE:
         return None
-    days = cipher.number("date", (found - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1)
-    moved = FIRST_DATE + timedelta(days)
+    moved = _moved(found, cipher)
     name = MONTHS[moved.month - 1][: None if month in MONTHS else 3]
     spelt = {
         "year": str(moved.year),
@@ -103,18 +155,44 @@ def _date(match: re.Match, cipher: Cipher) -> str | None:
     return re.sub(r"\w+", lambda _: next(in_order), match[0])
 
 
+def _moved(found: date, cipher: Cipher) -> date:
+    """Another day. Those that could pass for a month stay among themselves, and so do the others.
+
+    A pseudonym is therefore read day first exactly if its original was.
+    """
+
+    def late_days_before(month: int) -> int:
+        return (_FIRSTS[month] - FIRST_DATE).days - 12 * month
+
+    month = 12 * (found.year - FIRST_DATE.year) + found.month - 1
+    if found.day <= 12:
+        place = cipher.number("early date", 12 * month + found.day - 1, 12 * len(_FIRSTS))
+        return _FIRSTS[place // 12] + timedelta(place % 12)
+    late_days = (LAST_DATE - FIRST_DATE).days + 1 - 12 * len(_FIRSTS)
+    place = cipher.number("late date", late_days_before(month) + found.day - 13, late_days)
+    month = bisect_right(range(len(_FIRSTS)), place, key=late_days_before) - 1
+    return _FIRSTS[month] + timedelta(12 + place - late_days_before(month))
+
+
 def _american_phone(match: re.Match, cipher: Cipher) -> str:
     digits = _digits(match[0])
     return _refill(match[0], digits[:-10] + cipher.digits("phone 1", digits[-10:]))
 
 
 def _international_phone(match: re.Match, cipher: Cipher) -> str | None:
-    """The country code stays: one digit in zones 1 and 7, elsewhere its first two."""
-    digits = _digits(match[0])
-    if not 8 <= len(digits) <= 15:
+    """The country code stays: one digit in zones 1 and 7, elsewhere its first two.
+
+    A group of digits that follows a number which is already complete is no part of it.
+    """
+    # The zero that is dialled only inside the country is often written too, in brackets.
+    spelt = match[0].replace("(0)", "(_)")
+    digits = _digits(spelt)
+    code = digits[: 1 if digits[0] in "17" else 2]
+    before_last_group = len(_digits(spelt.rstrip(string.digits))) - len(code)
+    if not 8 <= len(digits) <= 15 or before_last_group >= _PHONE_DIGITS.get(code, 15):
         return None
-    kept = 1 if digits[0] in "17" else 2
-    return _refill(match[0], digits[:kept] + cipher.digits(f"phone {digits[:kept]}", digits[kept:]))
+    changed = code + cipher.digits(f"phone {code}", digits[len(code) :])
+    return _refill(spelt, changed).replace("(_)", "(0)")
 
 
 def _luhn_check(body: str) -> str:
@@ -155,12 +233,14 @@ def _whole(pattern: str, followed_by: str = "") -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _NAMED_MONTH = "(?P<month>{})".format("|".join([*MONTHS, *(name[:3] for name in MONTHS)]))
+_SECRET_LABEL = r"""(?i:(?:token|key|secret|password)["']? ?[=:] ?["']?|bearer )"""
 
-# Where two formats could claim the same characters, the earlier one has them.
+# Where two formats claim exactly the same characters, the earlier one has them.
 FORMATS = (
     Format("email", re.compile(r"(?<![\w.%+-])([\w.%+-]+@(?:[\w-]+\.)+)([^\W\d_]{2,})"), _email),
-    Format("iban", _whole(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
-    Format("phone", _whole(r"\+[1-9]\d{7,14}"), _international_phone),
+    Format("token", re.compile(rf"{_SECRET_LABEL}(?P<value>[\w-]{{16,}})", re.ASCII), _token),
+    Format("iban", _whole(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban, True),
+    Format("phone", _whole(r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"), _international_phone, True),
     Format("card", _whole(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     Format("ssn", _whole(r"(\d{3})-(\d\d)-(\d{4})"), _ssn),
     Format("ip_address", _whole(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"), _ip_address),
@@ -174,5 +254,4 @@ FORMATS = (
         _whole(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
         _american_phone,
     ),
-    Format("phone", _whole(r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"), _international_phone),
 )
