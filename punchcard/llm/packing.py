@@ -40,7 +40,7 @@ def cut_documents(
     Only a longer document is cut, and only its first piece may be short. Per piece: ``doc_id``,
     ``piece`` from 0, ``start`` in the document, ``length``, and ``ids`` as little-endian unsigned
     32-bit numbers. A null or empty text is the end id alone. Every row is a document of its own,
-    also with a null or repeated id. Other columns are ignored.
+    also with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
     """
     use_small_batches(docs.sparkSession)
     codec = Codec(vocabulary)
@@ -72,7 +72,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0, and their pieces lie without gaps from offset 0. Every row gets a
     place of its own, repeated rows included. Other columns pass through, but for earlier ones of
-    those two names. A length that is null or outside 1 to ``capacity`` is refused.
+    those two names. A length that is null or outside 1 to ``capacity`` is refused. An empty table
+    gives no rows.
     """
     spark = pieces.sparkSession
     rows = stage(pieces.drop("sequence_id", "offset")).select(
@@ -96,7 +97,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Every row is a piece, repeated or not, and equal offsets go by id. A null ``doc_id`` stays null,
+    and null ``ids`` make those of the sequence null. An empty table gives no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         placed.groupBy("sequence_id")

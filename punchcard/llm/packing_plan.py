@@ -4,16 +4,17 @@ This is non-negative least-squares histogram packing (Krell et al., 2021). Its i
 per length, so its cost depends on the capacity and not on the size of the corpus.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# The fit keeps a square matrix of this side. With a larger capacity it covers the commonest
-# lengths, and the others are packed with the residue.
-FITTED_LENGTHS = 1024
+# The fit keeps a square matrix of this side. With a larger capacity it measures lengths in units of
+# several tokens, rounded up, so that all of them still take part.
+FITTED_UNITS = 1024
 
 # A pattern that would explain less than this part of a piece cannot survive rounding.
 _TOLERANCE = 0.05
@@ -28,16 +29,16 @@ class Pattern(NamedTuple):
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that together hold exactly the pieces of ``{length: count}``."""
-    commonest = sorted(histogram, key=lambda length: (-histogram[length], length))
-    lengths = np.sort(np.array(commonest[:FITTED_LENGTHS], int))
-    patterns = full_patterns(lengths, capacity)
-    wanted = np.zeros(capacity + 1)
-    wanted[lengths] = [histogram[length] for length in lengths]
+    unit = math.ceil(capacity / FITTED_UNITS)
+    wanted = np.zeros(math.ceil(capacity / unit) + 1)
+    for length, count in histogram.items():
+        wanted[math.ceil(length / unit)] += count
+    patterns = full_patterns(np.flatnonzero(wanted), capacity // unit)
     fitted = fit_repeats(patterns, wanted)
 
     def completed(round_up_from: float) -> list[Pattern]:
-        rounded, residue = _rounded(patterns, fitted, histogram, round_up_from)
-        return rounded + best_fit(residue, capacity)
+        rounded, residue = _rounded(patterns, fitted, histogram, unit, round_up_from)
+        return best_fit(residue, capacity, rounded)
 
     # With few pieces of each length the rounding matters, so several are tried.
     return min(map(completed, (0.5, 0.75, 1)), key=lambda plan: sum(p.repeats for p in plan))
@@ -83,9 +84,14 @@ def fit_repeats(patterns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return fitted
 
 
-def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+def best_fit(
+    histogram: Mapping[int, int], capacity: int, begun: Sequence[Pattern] = ()
+) -> list[Pattern]:
     """Pack from long to short into the fullest sequence with room, equal sequences at once."""
-    sequences = [(capacity, (), sum(histogram.values()))]
+    sequences = sorted(
+        (capacity - sum(map(math.prod, contents)), contents, repeats)
+        for contents, repeats in [*begun, Pattern((), sum(histogram.values()))]
+    )
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             room, contents, repeats = sequences.pop(bisect_left(sequences, (length,)))
@@ -99,7 +105,11 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def _rounded(
-    patterns: np.ndarray, fitted: np.ndarray, histogram: Mapping[int, int], round_up_from: float
+    patterns: np.ndarray,
+    fitted: np.ndarray,
+    histogram: Mapping[int, int],
+    unit: int,
+    round_up_from: float,
 ) -> tuple[list[Pattern], Counter]:
     """Whole repeats, rounded down and then up while the pieces last, and the pieces left over."""
     used = np.flatnonzero(fitted)
@@ -108,11 +118,23 @@ def _rounded(
     claims += [(index, 1) for index in by_fraction if fitted[index] % 1 >= round_up_from]
     left, repeats = Counter(histogram), Counter()
     for index, claimed in claims:
-        needs = Counter(length for length in patterns[index].tolist() if length)
-        granted = min(claimed, *(left[length] // pieces for length, pieces in needs.items()))
-        repeats[tuple(needs.items())] += granted
-        left.subtract({length: pieces * granted for length, pieces in needs.items()})
-    return [Pattern(*item) for item in (+repeats).items()], +left
+        while claimed and (needs := _longest_left(patterns[index].tolist(), unit, left)):
+            granted = min(claimed, *(left[length] // pieces for length, pieces in needs.items()))
+            repeats[tuple(needs.items())] += granted
+            left.subtract({length: pieces * granted for length, pieces in needs.items()})
+            claimed -= granted
+    return [Pattern(*item) for item in repeats.items()], +left
+
+
+def _longest_left(pattern: list[int], unit: int, left: Counter) -> Counter | None:
+    """The lengths in tokens that fill a pattern in units once more; None if one has run out."""
+    needs = Counter()
+    for units in filter(None, pattern):
+        lengths = range(units * unit, (units - 1) * unit, -1)
+        if not (longest := next((n for n in lengths if left[n] > needs[n]), None)):
+            return None
+        needs[longest] += 1
+    return needs
 
 
 def _histogram(patterns: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray:

@@ -55,6 +55,24 @@ def test_the_fit_meets_the_conditions_of_a_least_squares_optimum():
     assert np.abs(gradient[repeats > 0]).max() < 1e-6
 
 
+@pytest.mark.parametrize("capacity", [8192, 5001])
+def test_every_length_takes_part_in_the_fit_of_a_large_capacity(capacity):
+    chance, histogram = random.Random(1), Counter()
+    for _ in range(60_000):
+        two = [chance.randrange(capacity // 4, capacity * 3 // 8) for _ in range(2)]
+        histogram.update([*two, capacity - 24 - sum(two)])
+    histogram[capacity] = 5
+    assert len(histogram) > packing_plan.FITTED_UNITS
+    plan, held = packing_plan.plan_sequences(histogram, capacity), Counter()
+    for contents, repeats in plan:
+        assert sum(length * pieces for length, pieces in contents) <= capacity
+        for length, pieces in contents:
+            held[length] += pieces * repeats
+    assert held == histogram
+    plain = packing_plan.best_fit(histogram, capacity)
+    assert sum(each.repeats for each in plan) < 61_000 < sum(each.repeats for each in plain)
+
+
 def test_patterns_find_the_exact_fit_that_best_fit_misses():
     histogram = {4: 600, 3: 1200}
     assert sum(pattern.repeats for pattern in packing_plan.best_fit(histogram, 10)) == 700
