@@ -32,6 +32,9 @@ CHAIN_LENGTH = 2
 SPOT_DISTANCE = 1
 THRESHOLD = 0.5
 
+# Prose in the anchors' languages hardly ever goes on for this many words without one.
+ANCHOR_REACH = 16
+
 _BUCKET = ["signature", "partition"]
 
 
@@ -44,30 +47,30 @@ def spot_signatures(
     """The sorted, distinct 32-bit hashes of a whole text's spot signatures.
 
     Words are runs of letters and digits, in lower case. A chain takes every ``spot_distance``-th
-    content word from the one behind its anchor, and is cut short at the end of the text. The start
-    of the text is an anchor too. So that a text in which no content word follows an anchor can
-    still be told from others, it has a chain at every word. A null or wordless text has none.
+    content word from the one behind its anchor, and is cut short at the end of the text, whose last
+    word always counts as content. So that other languages can be told apart too, every word starts
+    a chain that has no anchor within ``ANCHOR_REACH`` words before it, or near the start among
+    the first so many. An edit thus changes only the signatures near it. A null or wordless text has
+    none.
     """
 
-    def signatures(words: Column, content: Column, everywhere: bool) -> Column:
-        def signature(place: Column, index: Column) -> Column:
-            links = (F.get(content, index + n * spot_distance) for n in range(1, chain_length))
-            chain = F.hash(*(F.get(words, at) for at in (place - 1, place, *links)))
-            follows_content = F.get(content, index - 1).eqNullSafe(place - 1)
-            return chain if everywhere else F.when(~follows_content, chain)
-
-        return F.transform(content, signature)
-
     def of_words(words: Column) -> Column:
         def of_content(content: Column) -> Column:
-            anchored = F.try_element_at(content, F.lit(-1)) >= F.size(content)
-            places = F.transform(words, lambda _, place: place)
-            return F.when(anchored, signatures(words, content, False)).otherwise(
-                let(places, lambda every: signatures(words, every, True))
-            )
+            def signature(place: Column, index: Column) -> Column:
+                links = (F.get(content, index + n * spot_distance) for n in range(1, chain_length))
+                chain = F.hash(*(F.get(words, at) for at in (place - 1, place, *links)))
+                follows_anchor = ~F.get(content, index - 1).eqNullSafe(place - 1)
+                out_of_reach = F.get(content, index - ANCHOR_REACH) == place - ANCHOR_REACH
+                in_bare_opening = (place == index) & (F.get(content, opening) == opening)
+                return F.when(follows_anchor | out_of_reach | in_bare_opening, chain)
+
+            opening = F.least(F.lit(ANCHOR_REACH), F.size(words)) - 1
+            return F.transform(content, signature)
 
-        content = F.transform(words, lambda word, place: F.when(~word.isin(*anchors), place))
-        return let(F.array_compact(content), of_content)
+        def place_of_content(word: Column, place: Column) -> Column:
+            return F.when(~word.isin(*anchors) | (place == F.size(words) - 1), place)
+
+        return let(F.array_compact(F.transform(words, place_of_content)), of_content)
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.sort_array(F.array_compact(F.array_distinct(let(words, of_words))))
@@ -109,7 +112,11 @@ def likeness(left: Column, right: Column, threshold: float = 0) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for every row, whatever its id. Other columns are ignored."""
+    """``doc_id`` and ``fingerprint`` for every row, whatever its id.
+
+    A null or empty text has the empty fingerprint, and an empty table gives no rows. Other columns
+    are ignored.
+    """
     signatures = spot_signatures(F.col("text"), **options)
     return texts_of(docs).select("doc_id", as_fingerprint(signatures).alias("fingerprint"))
 
@@ -123,7 +130,8 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
     groups meet, so no link between classes is lost and no group is expanded into its pairs.
 
     Rows with a null id are left out, and a repeated id counts once with its lowest fingerprint.
-    Null and empty fingerprints form one class. Other columns are ignored.
+    Null and empty fingerprints form one class. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

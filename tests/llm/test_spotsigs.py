@@ -1,3 +1,5 @@
+import random
+import re
 from itertools import combinations
 
 import pytest
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from punchcard.llm import spotsigs
 from punchcard.llm.stars import contract_to_stars
+from punchcard.sources.literals import literal_table
 from tests.llm.corpora import AWKWARD, documents, edited, in_order, prose, rows_of
 from tests.support import plan_of
 
@@ -32,6 +35,37 @@ def test_signatures_are_the_chains_behind_anchors(spark, text, options, chains):
     assert found == sorted(set(expected))
 
 
+def chains_of(text):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    anchors = {n for n, word in enumerate(words[:-1]) if word in spotsigs.ANCHORS}
+    content = [n for n in range(len(words)) if n not in anchors]
+    for index, n in enumerate(content):
+        near = range(n - spotsigs.ANCHOR_REACH, max(n, spotsigs.ANCHOR_REACH))
+        if n == 0 or n - 1 in anchors or anchors.isdisjoint(near):
+            yield [words[at] for at in [n - 1, *content[index : index + 2]] if at >= 0]
+
+
+def cyrillic(seed, n_words):
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("абвгдежзиклм", k=5)) for _ in range(n_words))
+
+
+def test_signatures_equal_a_walk_along_the_words(spark):
+    texts = [f"{prose(n, n % 30)} {cyrillic(n, n % 41)} {prose(-n, n % 7)}" for n in range(150)]
+    texts += [text for _, text in AWKWARD]
+    rows = [(text, list(chains_of(text))) for text in texts]
+    table = literal_table(spark, rows, "text string, chains array<array<string>>")
+    hashes = F.sort_array(F.array_distinct(F.transform("chains", lambda chain: F.hash(chain))))
+    assert table.where(spotsigs.spot_signatures(F.col("text")) == hashes).count() == len(texts)
+
+
+def test_one_anchor_changes_little_of_a_text_in_another_script(spark):
+    first, second, third = cyrillic(1, 300), cyrillic(2, 100), cyrillic(3, 100)
+    for layout in ("{} {} the end", "the {} {}", "{} of {}"):
+        assert likeness_of(spark, f"{first} {second}", layout.format(first, second)) > 0.9
+    assert 0.5 < likeness_of(spark, f"a {first} {second}", f"a {first} {third}") < 0.7
+
+
 def test_likeness_ignores_menus_and_follows_the_prose(spark):
     article = f"The {prose(1, 400)}"
     assert likeness_of(spark, f"Home | News {article}", f"Shop Cart Login {article}") > 0.95
