@@ -48,7 +48,8 @@ def write_archives(
     Each record is a gzip member of its own. Among equal payloads of at least
     ``revisit_from_bytes``, the lowest page id is the response and the others are revisits of it.
     Null html is an empty payload, a null URL is ``about:blank``, and null ids come last. A row that
-    repeats both id and html gives the same record id again. Other columns are ignored.
+    repeats both id and html gives the same record id again. Other columns are ignored, and an
+    empty table gives an archive without records.
     """
     split_skewed_joins(pages.sparkSession)
     use_small_batches(pages.sparkSession)
@@ -117,13 +118,14 @@ def resolve_revisits(records: DataFrame, *carried: str) -> DataFrame:
     """Add the struct ``original``: the ``carried`` columns of the response that a revisit names.
 
     It is null for other rows, and for a revisit whose response was lost. The records are read
-    several times, so they should be stored.
+    several times, so they should be stored. An earlier column of that name is replaced.
     """
     split_skewed_joins(records.sparkSession)
+    responses, records = records.where("record_type = 'response'"), records.drop("original")
     revisits = records.where("refers_to IS NOT NULL")
     originals = stage(
-        records.where("record_type = 'response'")
-        .select(F.col("record_id").alias("refers_to"), F.struct(*carried).alias("original"))
+        responses.select("record_id", F.struct(*carried))
+        .toDF("refers_to", "original")
         .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
         .dropDuplicates(["refers_to"])
     )

@@ -12,7 +12,11 @@ _GZIP_MEMBER = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MEMBER + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):([^\x00-\x08\x0a-\x1f]*)", re.ASCII)
+_FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]++):((?:[^\x00-\x08\x0a-\x1f]++|\r\n[ \t])*+)\r\n")
+_FOLD = re.compile(rb"\r\n[ \t]+")
+# A URL may end like a version line. Each such line is another start from which the rest of a header
+# is read, so a header with more of them than it has fields for URLs counts as damaged.
+_MOST_VERSION_MARKS = 4
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _INFLATE_STEP = 1 << 14
 
@@ -107,11 +111,7 @@ def _read_record(archive: bytes, start: int) -> tuple[list[Record], int]:
     version = _VERSION_LINE.match(archive, start)
     if not version:
         raise _Damaged("no version line")
-    header_end = archive.find(_BLANK_LINE, start)
-    if header_end < 0:
-        raise _Damaged("truncated header")
-    headers = _parse_fields(archive[version.end() : header_end])
-    block_start = header_end + len(_BLANK_LINE)
+    headers, block_start = _read_fields(archive, version.end())
     block_end = block_start + int(headers["content-length"])
     if not archive.startswith(_BLANK_LINE, block_end):
         raise _Damaged("no record end after the stated length")
@@ -122,22 +122,27 @@ def _read_record(archive: bytes, start: int) -> tuple[list[Record], int]:
     return [Record(start, end - start, headers, block)], end
 
 
-def _parse_fields(header: bytes) -> dict[str, str]:
-    """The fields by their names in lower case. Repeated ones are joined by commas."""
-    fields = {}
-    for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n"):
-        field = _FIELD.fullmatch(line)
+def _read_fields(archive: bytes, position: int) -> tuple[dict[str, str], int]:
+    """The fields by their names in lower case, repeated ones joined by commas, and their end.
+
+    Reading stops at the first bad line, which keeps the search through damaged bytes linear.
+    """
+    fields, marks = {}, 0
+    while not archive.startswith(b"\r\n", position):
+        field = _FIELD.match(archive, position)
         if not field:
             raise _Damaged("malformed header")
-        name, value = field[1].lower(), field[2].strip(" \t")
-        if name in fields and name in _REQUIRED_FIELDS:
+        name, position = field[1].decode().lower(), field.end()
+        value = _FOLD.sub(b" ", field[2]).decode(errors="replace").strip(" \t")
+        marks += bool(_VERSION_LINE.search(field[0]))
+        if name in fields and name in _REQUIRED_FIELDS or marks > _MOST_VERSION_MARKS:
             raise _Damaged("header runs into the next one")
         fields[name] = f"{fields[name]}, {value}" if name in fields else value
     if not all(name in fields for name in _REQUIRED_FIELDS):
         raise _Damaged("missing mandatory field")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("malformed length")
-    return fields
+    return fields, position + 2
 
 
 def _digest_holds(label: str, data: bytes) -> bool:
