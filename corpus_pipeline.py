@@ -3,7 +3,7 @@
 Each stage is a function ``(spark, docs, sf_dir)`` of all that the stage before it kept; ``sf_dir``
 is the folder of tables. Every result is written as Parquet to the shared folder and read again, so
 a lost executor repeats only the stage that is running. Nulls, repeated rows and extra columns are
-treated as each stage's operator describes.
+treated as each stage's operator describes, and every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms under the session's key."""
-    return pii.pseudonymise(docs, queries.pseudonym_key(spark))
+    """Replace personal data by pseudonyms under the session's key, or in a trial a public one."""
+    return pii.pseudonymise(docs, queries.pseudonym_key(spark, trial=True))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to the folder's ``documents``."""
+    """Apply the stages in turn to the folder's ``documents``. A trial run needs no key."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def run_for_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but refusing to start unless the session has a key for the pseudonyms."""
+    queries.pseudonym_key(spark)
+    return run(spark, sf_dir)

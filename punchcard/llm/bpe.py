@@ -43,7 +43,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
     """``doc_id`` and the token ``ids`` of its whole text, one row per input row.
 
     With ``decoded``, the same task turns the ids back into bytes, in a column of that name. A null
-    or empty text has no ids. Null and repeated ids pass through, and other columns are ignored.
+    or empty text has no ids. Null and repeated ids pass through, and other columns are ignored. An
+    empty table gives no rows.
     """
     use_small_batches(docs.sparkSession)
     codec = Codec(vocabulary)
@@ -63,6 +64,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the bytes ``decoded`` from its ``ids``, which need not be whole characters.
 
     The result is null if the list is null, or holds a null or an id that the vocabulary lacks.
+    An empty table gives no rows.
     """
     use_small_batches(encoded.sparkSession)
     codec = Codec(vocabulary)

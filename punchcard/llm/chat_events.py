@@ -31,7 +31,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Events apply in the order of ``seq``, nulls first; ties go in the order of ``KINDS`` and then by
     role and text. An event that was delivered twice counts once, and one of a null or unknown kind
     is skipped. A null text is empty. A message has the last role that its events name, or else the
-    empty one. A null id or turn is a value like any other. Other columns are ignored.
+    empty one. A null id or turn is a value like any other. Other columns are ignored, and an empty
+    log gives no rows.
 
     The result is partitioned by conversation and part, so rendering it takes no further shuffle.
     """

@@ -78,7 +78,7 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     and ``length`` in code points of one text of a trained role.
 
     Every row is a turn, repeated ones included. They go by ``turn``, nulls last, then by role and
-    text. A null role or text is empty. Other columns are ignored.
+    text. A null role or text is empty. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = F.col("role"), F.col("text")
     opening = F.concat(F.lit(template.turn_start), template.escape(role), F.lit(template.role_end))

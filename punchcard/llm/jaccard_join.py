@@ -107,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The first document of each class of :func:`similarity_classes`, with all its columns.
 
     Texts without words all stay. Of rows that repeat both id and text, one stays: the first by its
-    other columns.
+    other columns. Like the classes themselves, an empty table gives no rows.
     """
     verdicts = stage(
         similarity_classes(docs, **options)

@@ -43,7 +43,8 @@ def train_quality_model(
 
     The fit uses the whole texts of at most ``max_rows`` labelled rows, those with the lowest hashes
     of their ids; only their features leave the executors. Labels with a null, or without a
-    document, are skipped. Unless both kinds remain, the model rejects nothing.
+    document, are skipped. A repeated id counts once, with its greatest text. Unless both kinds
+    remain, as with an empty table, the model rejects nothing.
     """
     use_small_batches(docs.sparkSession)
 
@@ -101,7 +102,11 @@ def assessment(
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, **options) -> DataFrame:
-    """The rows that :func:`assessment` keeps, unchanged. Each is judged by its text alone."""
+    """The rows that :func:`assessment` keeps, unchanged.
+
+    Each is judged by its text alone, so null and empty texts go and repeated rows fare alike. An
+    empty table gives no rows.
+    """
     use_small_batches(docs.sparkSession)
     return docs.where(assessment(model, **options)["kept"])
 

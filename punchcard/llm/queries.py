@@ -1,6 +1,7 @@
 """Each corpus operator applied to a folder of Parquet tables, with its production settings."""
 
 import os
+import time
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +53,11 @@ def token_digests(spark: SparkSession, source: Folder, ranks: Folder | None = No
 
 
 def archived_pages(spark: SparkSession, source: Folder, target: Target = None) -> DataFrame:
-    """Archive every page under a new ``target``, and list the records as read back from there.
+    """Archive every page in a new folder under ``target``, and list the records as read back.
 
     Bytes that could not be read are logged beside the archives, in the table ``quarantine``.
     """
-    folder = output_folder(spark, target, "archived_pages")
+    folder = child(output_folder(spark, target, "archived_pages"), f"crawl-{time.time_ns()}")
     warc.write_archives(read_table(spark, source, "pages"), child(folder, "archives"))
     records = stage(
         warc.read_archives(spark, child(folder, "archives"))
@@ -84,7 +85,7 @@ def repeated_passages(spark: SparkSession, source: Folder) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, source: Folder) -> DataFrame:
     """Every document with its personal data replaced, and where the pseudonyms stand."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
-    rewritten = pii.pseudonymise(docs, pseudonym_key(spark), "findings")
+    rewritten = pii.pseudonymise(docs, pseudonym_key(spark, trial=True), "findings")
     return rewritten.withColumn("n_findings", F.size("findings").cast("bigint"))
 
 
@@ -113,7 +114,8 @@ def similar_documents(spark: SparkSession, source: Folder) -> DataFrame:
 def page_articles(spark: SparkSession, source: Folder) -> DataFrame:
     """The main text of every page."""
     articles = html_template.extract_articles(read_table(spark, source, "pages"))
-    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "has_template")
 
 
 def whitened_embeddings(spark: SparkSession, source: Folder) -> DataFrame:
@@ -161,9 +163,11 @@ def document_pieces(docs: DataFrame, tokenizer: Folder | None = None) -> DataFra
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Without one, a public key lets trial runs work."""
+def pseudonym_key(spark: SparkSession, trial: bool = False) -> bytes:
+    """The session's key for pseudonyms. Only a ``trial`` may do without, and gets a public one."""
     key = spark.conf.get(KEY_SETTING, None)
+    if not key and not trial:
+        raise LookupError(f"set {KEY_SETTING} to the key for pseudonyms")
     if not key:
         warnings.warn(f"{KEY_SETTING} is not set: anyone can undo these pseudonyms", stacklevel=2)
     return (key or _PUBLIC_KEY).encode()

@@ -95,7 +95,7 @@ def remove_repeats(docs: DataFrame, spans_column: str | None = None, **options)
 
     Other texts, null included, are untouched, and a text that is all repeat becomes empty. Other
     columns pass through, and ``n_chars`` follows the text. ``spans_column`` names a column to hold
-    what was cut.
+    what was cut. An empty table gives no rows.
     """
     found, span_bytes = unused_name(), 32 * F.size("spans")
     marked = attach(docs, repeated_spans(docs, **options), found, fact_bytes=span_bytes)

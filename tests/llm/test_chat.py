@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from punchcard.llm.chat_events import fold_events, in_parts
+from punchcard.llm.chat_events import KINDS, fold_events, in_parts
 from punchcard.llm.chat_template import ChatTemplate, render
 from punchcard.sources.literals import literal_table
 from tests.llm.corpora import in_order, rows_of
@@ -57,6 +57,24 @@ def test_deltas_edits_regenerations_and_deletes_fold_in_sequence(spark):
     ]
 
 
+def test_a_random_log_folds_as_when_its_events_are_replayed_one_by_one(spark):
+    chance, events, messages = random.Random(5), [], {}
+    for seq in range(3000):
+        conv_id, turn = chance.randrange(8), chance.randrange(-5, 70)
+        kind = chance.choice([*KINDS, "delta", "delta", "typing"])
+        role = chance.choice([None, None, "user", "assistant"])
+        text = chance.choice([None, "", f"é{seq}"]) if seq % 500 else "long " * 200_000
+        events += [(conv_id, turn, turn, seq, kind, role, text)] * chance.randint(1, 2)
+        if kind in KINDS:
+            known_role, so_far, deleted = messages.get((conv_id, turn), ("", "", False))
+            if kind != "delta":
+                so_far, deleted = "", kind == "delete"
+            messages[conv_id, turn] = role or known_role, so_far + (text or ""), deleted
+    chance.shuffle(events)
+    found = rows_of(fold_events(log_of(spark, events)), "conv_id", "turn", "role", "text")
+    assert found == in_order((*key, *final) for key, (*final, gone) in messages.items() if not gone)
+
+
 def test_the_rendered_text_and_its_loss_mask(spark):
     rows = [
         (1, None, None, None),

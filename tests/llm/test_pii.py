@@ -1,5 +1,5 @@
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -9,19 +9,25 @@ from tests.llm.corpora import AWKWARD, assert_extras_kept, documents, in_order,
 
 # The key and all personal data in this file are made up for the tests.
 KEY = b"test key"
+TOKEN = 'api_token = "0123456789abcdef0123456789abcdef"'
 VALUES = [
     ("card", "4111111111111111"),
     ("card", "5500 0000 0000 0004"),
     ("card", "3782-822463-10005"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("iban", "DE89370400440532013000"),
+    ("iban", "BE68 5390 0754 7034"),
+    ("iban", "ES9121000418450200051332"),
     ("ssn", "123-45-6789"),
     ("ip_address", "192.0.2.17"),
     ("phone", "+1 (017) 555-0113"),
     ("phone", "212.555.0100"),
     ("phone", "+44 20 7946 0958"),
     ("phone", "+442079460958"),
+    ("phone", "+44 (0)20 7946 0958"),
+    ("phone", "+33 1 99 00 12 34"),
     ("date", "1984-02-29"),
+    ("date", "12/03/2021"),
     ("date", "31.12.1999"),
     ("email", "Ann.Roe7@mail.example.com"),
     ("email", "ñandú.08@example.org"),
@@ -60,10 +66,37 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value):
 
 
 def test_neighbouring_values_are_replaced_each_by_itself():
-    values = [value for _, value in VALUES if value != "+44 20 7946 0958"]
+    values = [value for _, value in VALUES] + [TOKEN]
     for one in values:
-        for other in values:
-            assert replaced(f"{one} {other}") == f"{replaced(one)} {replaced(other)}"
+        for other in [*values, "24 hours", "7", "2021", "BIC GKCCBEBB", "EUR", "IBAN", "A"]:
+            for pair in ((one, other), (other, one)):
+                assert replaced(" ".join(pair)) == " ".join(map(replaced, pair))
+                assert replaced(replaced(" ".join(pair)), backwards=True) == " ".join(pair)
+
+
+def test_a_number_of_no_fixed_length_gives_way_to_the_value_after_it():
+    phone = "+49 30 901820"
+    for value in ("12/03/2021", "192.0.2.17", "5500 0000 0000 0004"):
+        assert replaced(f"{phone} {value}") == f"{replaced(phone)} {replaced(value)}"
+
+
+def test_a_labelled_token_is_permuted_and_a_bare_checksum_is_not():
+    label, secret, _ = TOKEN.split('"')
+    text, findings = pii.rewrite(TOKEN, Cipher(KEY))
+    assert re.fullmatch(f'{label}"[0-9a-f]{{32}}"', text) and secret not in text
+    assert findings == [("token", len(label) + 1, len(TOKEN) - 1)]
+    assert replaced(f"Bearer {secret.upper()}")[7:] == text.split('"')[1].upper()
+    for harmless in (f"commit {secret}", "key: internationalisation 2"):
+        assert replaced(harmless) == harmless
+
+
+@pytest.mark.parametrize("layout", ["%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y"])
+def test_every_day_is_restored_whichever_part_comes_first(layout):
+    days = [date(1900, 1, 1), date(2099, 12, 31)]
+    days += [date(1999, 6, 1) + timedelta(n) for n in range(1812)]
+    written = " ".join(day.strftime(layout) for day in days)
+    assert len(set(replaced(written).split())) == len(days)
+    assert replaced(replaced(written), backwards=True) == written
 
 
 def test_a_value_stays_linked_across_spellings():
@@ -100,10 +133,12 @@ def test_awkward_rows_pass_and_equal_values_link_across_tasks(spark):
 
 
 def test_no_personal_data_of_a_stored_corpus_survives(spark, data_dir):
-    private = re.compile(r"\S+@[\w.]+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b(?:\d+\.){3}\d+")
+    private = re.compile(
+        r"\S+@[\w.]+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b(?:\d+\.){3}\d+|\b[0-9a-fA-F]{30,}"
+    )
     session = spark.newSession()
     with pytest.warns(UserWarning, match="anyone can undo"):
-        queries.pseudonym_key(session)
+        queries.pseudonym_key(session, trial=True)
     session.conf.set(queries.KEY_SETTING, KEY.decode())
     result = queries.pseudonymised_documents(session, data_dir / "sf0.01")
     after = {row.doc_id: row for row in result.collect()}

@@ -1,17 +1,32 @@
+from itertools import combinations
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from punchcard.llm import queries
+from punchcard.llm import pii, queries
+from punchcard.llm.feistel import Cipher
 from punchcard.llm.vocabulary import tokenizer_file
 from punchcard.sources.storage import stage
-from tests.llm.corpora import AWKWARD, assert_extras_kept, documents, edited, rows_of, stored
-from tests.llm.test_packing import sequence_lengths
+from tests.llm.corpora import (
+    AWKWARD,
+    assert_extras_kept,
+    documents,
+    edited,
+    in_order,
+    rows_of,
+    stored,
+)
+from tests.llm.test_packing import pieces_by_hand, sequence_lengths
+from tests.llm.test_suffix_dedup import cut_by_hand
+
+KEY = "a key made up for the test"
 
 
 def keyed_session(spark):
     session = spark.newSession()
-    session.conf.set(queries.KEY_SETTING, "a key made up for the test")
+    session.conf.set(queries.KEY_SETTING, KEY)
     return session
 
 
@@ -59,7 +74,30 @@ def test_every_stage_takes_an_empty_table(spark, data_dir):
         assert apply(session, documents(session, []), str(data_dir / "sf0.001")).count() == 0
 
 
-def test_a_stored_corpus_ends_in_full_sequences(spark, data_dir):
-    packed = corpus_pipeline.run(keyed_session(spark), str(data_dir / "sf0.001"))
-    assert 130 < packed.select("doc_id").distinct().count() < 180
+def test_a_release_is_refused_without_a_key(spark):
+    with pytest.raises(LookupError, match="key for pseudonyms"):
+        corpus_pipeline.run_for_release(spark, "never read")
+
+
+def first_of_each_group(rows):
+    words = {doc_id: text.encode().lower().split() for doc_id, text in rows}
+    sets = {n: {tuple(each[i : i + 5]) for i in range(len(each) - 4)} for n, each in words.items()}
+    groups = {n: n for n in sets}
+    for a, b in combinations(sets, 2):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            low, high = sorted((groups[a], groups[b]))
+            groups = {n: low if group == high else group for n, group in groups.items()}
+    return [(doc_id, text) for doc_id, text in rows if groups[doc_id] == doc_id]
+
+
+def test_a_whole_run_equals_the_plain_versions_of_its_stages_in_turn(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    kept = dict(rows_of(queries.quality_verdicts(spark, folder), "doc_id", "kept"))
+    rows = [row for row in stored(folder, "documents", "doc_id", "text") if kept[row[0]]]
+    rows = cut_by_hand(first_of_each_group(rows), 50)
+    rows = [(doc_id, pii.rewrite(text, Cipher(KEY.encode()))[0]) for doc_id, text in rows]
+
+    packed = corpus_pipeline.run_for_release(keyed_session(spark), str(folder))
+    assert rows_of(packed, *packed.columns[:5]) == in_order(pieces_by_hand(rows))
+    assert 130 < len(rows) < 180
     assert np.mean(sequence_lengths(packed)) > 0.97 * 1024

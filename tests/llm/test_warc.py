@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import time
 from itertools import accumulate
 
 import pytest
@@ -64,6 +65,14 @@ def test_gaps_name_the_check_that_failed():
     ]
 
 
+@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"x: WARC/1.1\r\n", b" WARC/1.1\r\n"])
+def test_a_flood_of_version_lines_is_passed_in_linear_time(line):
+    # Made-up damage, which would take many minutes if each line were read from every start.
+    started = time.process_time()
+    blocks, gaps = blocks_and_gaps(line * 100_000 + b"junk" + record(1))
+    assert (len(blocks), len(gaps)) == (1, 1) and time.process_time() - started < 20
+
+
 def test_an_archive_compressed_as_one_member_is_read_too():
     found = list(salvage(gzip.compress(record(0) + b"junk" + record(1))))
     assert [type(each) for each in found] == [Record, Gap, Record]
@@ -121,6 +130,16 @@ def test_damaged_files_are_salvaged_and_logged(spark, tmp_path):
     assert (gap.archive[-12:], gap.offset, gap.length) == ("torn.warc.gz", len(members[0]), 40)
 
 
+def test_a_second_run_on_one_target_and_a_column_named_original(spark, tmp_path):
+    pages_of(spark, [(1, "u", "a"), (2, "u", "a")]).write.parquet(str(tmp_path / "pages.parquet"))
+    for _ in range(2):
+        listed = queries.archived_pages(spark, tmp_path, tmp_path / "out")
+        assert rows_of(listed, "page_id", "refers_to") == [(1, None), (2, 1)]
+    records = warc.read_archives(spark, str(tmp_path / "out")).selectExpr("*", "7 AS original")
+    resolved = warc.resolve_revisits(records, "page_id")
+    assert rows_of(resolved, "original.page_id") == [(1,), (1,), (None,), (None,)]
+
+
 def test_no_pages(spark, tmp_path):
     pages_of(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, tmp_path).count() == 0
