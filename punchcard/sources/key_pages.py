@@ -7,13 +7,14 @@ skips every row group that lacks them, and in the others decodes about one page
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_ROWS = 512
 
 # Spark hands longer lists to Parquet as a set, of which pages are matched only against the ends.
-_KEYS_PER_LIST = 10
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_KEYS_PER_LIST = 128
 
 
 def page_options(column: str) -> dict[str, str]:
@@ -30,14 +31,18 @@ def page_options(column: str) -> dict[str, str]:
     }
 
 
-def among(column: str, keys: Sequence[int]) -> Column:
+def among(spark: SparkSession, column: str, keys: Sequence[int]) -> Column:
     """Whether a column holds one of some sorted integers, in a form that Parquet can skip by.
 
-    The condition is a search tree, so it is shallow and a row is compared with few of the keys.
+    The condition is a search tree over lists of keys, so it is shallow. Long lists are far quicker
+    to plan, and are allowed here unless the session has made its own choice.
     """
+    if spark.conf.get(_LIST_SETTING, None) is None:
+        spark.conf.set(_LIST_SETTING, _KEYS_PER_LIST)
+    per_list = max(min(int(spark.conf.get(_LIST_SETTING)), _KEYS_PER_LIST), 1)
 
     def search(keys: Sequence[int]) -> str:
-        if len(keys) <= _KEYS_PER_LIST:
+        if len(keys) <= per_list:
             return f"`{column}` IN ({', '.join(f'{key}L' for key in keys)})"
         lower, upper = keys[: len(keys) // 2], keys[len(keys) // 2 :]
         below = f"`{column}` <= {lower[-1]}L AND {search(lower)}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from punchcard.functions.arithmetic import or_zero, whole_quotient
+from punchcard.operators.joins import is_small
 from punchcard.operators.relational import union_all
 from punchcard.sources import storage
 from punchcard.sources.key_pages import PAGE_ROWS, among, page_options
@@ -24,10 +25,10 @@ _REWRITE_SHARE = 0.2
 _RANGE_FOLDERS = 4096
 
 # A lookup names its keys to the scans unless there are too many for a plan, or so many for the size
-# of the table that most pages hold one.
-_KEYS_PER_SCAN = 250
-_MOST_KEYS = 50_000
-_BYTES_PER_KEY = 32 * PAGE_ROWS
+# of the table that most pages hold one. A table that could spare only a few keys is simply read.
+_KEYS_PER_SCAN = 2000
+_FEWEST_KEYS, _MOST_KEYS = 100, 100_000
+_BYTES_PER_KEY = 96 * PAGE_ROWS
 
 
 class Ranges(NamedTuple):
@@ -90,7 +91,10 @@ class KeyedTable:
             return self.read().join(wanted, self.key, "left_semi").select(*self.schema.names)
         live = self._live_parts()
         rows = self._current(live, self._covering(wanted, live[0]) if live else [])
-        return rows.join(wanted, self.ranges.column, "left_semi").select(*self.schema.names)
+        # A batch may name one busy key a great many times.
+        keys = wanted.select(self.ranges.column)
+        keys = keys if is_small(keys) else keys.distinct()
+        return rows.join(keys, self.ranges.column, "left_semi").select(*self.schema.names)
 
     def last_upserted(self) -> DataFrame:
         """The rows that the latest :meth:`upsert` was given."""
@@ -156,12 +160,12 @@ class KeyedTable:
         column, folder = self.ranges.column, self.ranges.folder()
         size = storage.size_in_bytes(self.spark, storage.child(self.folder, full_copy))
         limit = min(size // _BYTES_PER_KEY, _MOST_KEYS)
-        if limit >= _KEYS_PER_SCAN and isinstance(self.schema[column].dataType, IntegralType):
+        if limit >= _FEWEST_KEYS and isinstance(self.schema[column].dataType, IntegralType):
             found = sorted(wanted.select(column, folder).dropna().distinct().take(limit + 1))
             if len(found) <= limit:
                 starts = range(0, len(found), _KEYS_PER_SCAN)
                 shares = (zip(*found[start : start + _KEYS_PER_SCAN]) for start in starts)
-                return [_in_folders(folders) & among(column, keys) for keys, folders in shares]
+                return [_in_folders(at) & among(self.spark, column, keys) for keys, at in shares]
         if len(self._scan([full_copy]).inputFiles()) <= 1:
             return [F.lit(True)]
         return [_in_folders([number for number, in wanted.select(folder).distinct().collect()])]
