@@ -137,16 +137,17 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
         raise ValueError("the threshold must be above 0 and at most 1")
     split_skewed_joins(fingerprints.sparkSession)
     named = fingerprints.where("doc_id IS NOT NULL").groupBy("doc_id")
-    rows = stage(named.agg(F.coalesce(F.min("fingerprint"), F.lit("")).alias("fingerprint")))
-    copies = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    sets = copies.select("node", as_signatures(F.col("fingerprint")).alias("set"))
-    index = stage(_prefix_index(sets, threshold))
+    lowest = F.coalesce(F.min("fingerprint"), F.lit(""))
+    rows = stage(named.agg(F.sha1(lowest).alias("digest"), as_signatures(lowest).alias("set")))
+    copies = stage(rows.groupBy("digest").agg(F.min("doc_id").alias("node")))
+    sets = rows.selectExpr("doc_id AS node", "set")
+    index = stage(_prefix_index(sets.join(copies, "node", "left_semi"), threshold))
 
     leaders = index.groupBy(*_BUCKET).agg(F.min("node").alias("other"))
     groups = contract_to_stars(stage(_alike(index.join(leaders, _BUCKET), sets, threshold)))
     bridges = _alike(_across_classes(_classified(index, groups)), sets, threshold)
     classes = contract_to_stars(stage(groups.union(bridges)))
-    return rows.join(_classified(copies, classes), "fingerprint").select("doc_id", "class_id")
+    return rows.join(_classified(copies, classes), "digest").select("doc_id", "class_id")
 
 
 def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
