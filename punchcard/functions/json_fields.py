@@ -27,7 +27,7 @@ def json_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
 
 
 def all_json_fields(text: ColumnOrName) -> Column:
-    """Every top-level field of a JSON object as a map of JSON texts; null for other text.
+    """Every top-level field of a text that :func:`is_json_object`, as a map of JSON texts.
 
     The values are cut out and not decoded, so a number keeps all its digits. Only white space
     outside strings is dropped. Of fields with the same name, the last one counts.
@@ -57,8 +57,16 @@ def all_json_fields(text: ColumnOrName) -> Column:
     pieces = F.regexp_extract_all(inside, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
     fields = F.array_remove(F.split(F.aggregate(pieces, start, mark_ends)["text"], _FIELD_END), "")
-    entries = _once(F.transform(fields, entry), last_of_each)
-    return F.when(is_json_object(text), F.map_from_entries(entries))
+    return F.map_from_entries(_once(F.transform(fields, entry), last_of_each))
+
+
+def json_outline(text: ColumnOrName) -> Column:
+    """A JSON object with only as much of each value as its :func:`json_type` needs.
+
+    A feed has few different outlines, so it pays to cut those into fields and not every payload.
+    """
+    name_or_value = rf'({_STRING})(?=\s*+:)|(?=(")){_STRING}|-?\d[\d.eE+-]*+'
+    return F.regexp_replace(text, name_or_value, "$1$2$2")
 
 
 def is_json_object(text: ColumnOrName) -> Column:

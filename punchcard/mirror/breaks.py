@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import only, or_zero
 from punchcard.functions.codes import look_up
-from punchcard.functions.json_fields import all_json_fields, json_type
+from punchcard.functions.json_fields import all_json_fields, is_json_object, json_outline, json_type
 from punchcard.mirror.feed import MIRRORED_TABLES
 from punchcard.operators.change_points import stable_runs
 from punchcard.operators.ordered import following, previous, row_number, scan
@@ -29,7 +29,7 @@ def schema_breaks(
     The findings are written as ``schema_breaks``. ``payload_columns`` gets every field that has not
     ended up dropped, with its last settled type, or else its commonest.
     """
-    segments = _segments(_shapes(open_tables(spark, source)["mirror_changes"]))
+    segments = _segments(open_tables(spark, source)["mirror_changes"])
     state = F.col("state")
     presence = segments.withColumn("state", look_up(state, {"absent": "absent"}, "present"))
     types = segments.where(~state.isin("absent", "null"))
@@ -47,38 +47,49 @@ def schema_breaks(
     return written["schema_breaks"]
 
 
-def _shapes(feed: DataFrame) -> DataFrame:
-    """Once for each upsert of an object: its ``shape``, the name and type of each field."""
-    kinds = F.transform_values(all_json_fields("payload"), lambda _, value: json_type(value))
-    is_upsert = F.col("op").isin("insert", "update")
-    return stage(
-        feed.where(F.col("table_name").isin(*MIRRORED_TABLES) & is_upsert)
-        # The generator keeps the filter above it, so that each payload is read only once.
-        .select("table_name", "change_seq", F.explode_outer(F.array(F.map_entries(kinds))))
-        .toDF("table_name", "change_seq", "shape")
-        .where("shape IS NOT NULL")
-        .distinct()
-    )
-
+def _turns(upserts: DataFrame) -> DataFrame:
+    """Each field whose ``state`` differs from that in the upsert before, with the ``place``.
 
-def _segments(shapes: DataFrame) -> DataFrame:
-    """Each field's stretches of upserts in one ``state``: 'absent', 'null' or a type.
-
-    Each upsert is compared with the one before it, and only the fields that differ become rows.
+    Only the hashes of the outlines are put in order. What changes from one to another is worked out
+    once for each pair that occurs.
     """
-    shape, place = F.col("shape"), F.col("place")
-    earlier = F.coalesce("earlier", F.array())
+    kinds = F.transform_values(all_json_fields("outline"), lambda _, value: json_type(value))
+    outlines = upserts.select("own", "outline").distinct()
+    shapes = stage(outlines.select("own", F.map_entries(kinds).alias("shape")))
+    steps = {"place": row_number(), "earlier": previous("own")}
+    in_order = scan(upserts.drop("outline").distinct(), ["table_name"], ["change_seq"], **steps)
+    moves = stage(in_order.fillna(0, ["earlier"]).where("own <> earlier"))
+
+    shape, before = F.col("shape"), F.coalesce("before", F.array())
     gone = F.transform(
-        F.array_except(earlier["key"], shape["key"]),
+        F.array_except(before["key"], shape["key"]),
         lambda name: F.struct(name.alias("key"), F.lit("absent").alias("value")),
     )
-    differing = F.concat(F.array_except(shape, earlier), gone)
-    turns = stage(
-        scan(shapes, ["table_name"], ["change_seq"], place=row_number(), earlier=previous(shape))
-        .select("table_name", "change_seq", place, F.inline(differing))
+    differences = stage(
+        moves.select("own", "earlier")
+        .distinct()
+        .join(shapes, "own")
+        .join(shapes.toDF("earlier", "before"), "earlier", "left")
+        .select("own", "earlier", F.concat(F.array_except(shape, before), gone).alias("turns"))
+    )
+    return (
+        moves.join(differences, ["own", "earlier"])
+        .select("table_name", "change_seq", "place", F.inline("turns"))
         .toDF("table_name", "start", "place", "column_name", "state")
     )
-    tables = shapes.groupBy("table_name").agg(F.min("change_seq"), F.count("*")).collect()
+
+
+def _segments(feed: DataFrame) -> DataFrame:
+    """Each field's stretches of upserts in one ``state``: 'absent', 'null' or a type."""
+    is_upsert = F.col("op").isin("insert", "update") & is_json_object("payload")
+    upserts = stage(
+        feed.where(F.col("table_name").isin(*MIRRORED_TABLES) & is_upsert)
+        .select("table_name", "change_seq", json_outline("payload").alias("outline"))
+        .withColumn("own", F.xxhash64("outline"))
+    )
+    turns, place = stage(_turns(upserts)), F.col("place")
+    extent = F.min("change_seq"), F.count_distinct("change_seq")
+    tables = upserts.groupBy("table_name").agg(*extent).collect()
     first_seq = look_up("table_name", {name: first for name, first, _ in tables}, 0)
     beyond = look_up("table_name", {name: count + 1 for name, _, count in tables}, 0)
 

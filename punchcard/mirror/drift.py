@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punchcard.functions.arithmetic import only, or_zero
-from punchcard.functions.json_fields import all_json_fields, json_content, json_type
+from punchcard.functions.json_fields import all_json_fields, json_content, json_outline, json_type
 from punchcard.mirror.feed import MIRRORED_TABLES, valid_changes, winning_rows
 from punchcard.mirror.replica import Replica
 from punchcard.operators.changes import apply_changes
@@ -87,7 +87,9 @@ class EvolvingReplica(Replica):
 
     def commit(self, pending: DataFrame, feed: DataFrame) -> None:
         """Add the columns that a batch brings, and store its pending rows with them filled in."""
-        seen = _new_fields(valid_changes(feed, self.table), self.table).select("column_name")
+        outline = json_outline("payload").alias("payload")
+        outlines = valid_changes(feed, self.table).select("op", outline).distinct()
+        seen = _new_fields(outlines, self.table).select("column_name")
         unknown = sorted({name for name, in seen.distinct().collect()} - self.added.keys())
         if unknown:
             names = _storable(unknown, self.rows.schema.names)
@@ -161,7 +163,8 @@ def _with_fields(rows: DataFrame, names: Mapping[str, str], types: Mapping[str,
         name: json_content(F.col("fields")[field]).try_cast(types.get(field, "string"))
         for field, name in names.items()
     }
-    return rows.withColumn("fields", all_json_fields("payload")).withColumns(values).drop("fields")
+    fields = only(all_json_fields("payload"), F.col("op") != "delete")
+    return rows.withColumn("fields", fields).withColumns(values).drop("fields")
 
 
 def _sql_type(kinds: set[str]) -> str:

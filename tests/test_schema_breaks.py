@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from punchcard import FolderTables
-from punchcard.functions.json_fields import all_json_fields
+from punchcard.functions.json_fields import all_json_fields, json_outline, json_type
 from punchcard.mirror.breaks import schema_breaks
 from punchcard.mirror.drift import schema_drift
 from punchcard.sources.literals import literal_table
@@ -77,8 +77,10 @@ def test_breaks_in_sliced_sequences_equal_a_walk_along_the_feed(spread_out):
 def test_the_fields_of_any_object_are_cut_out_as_they_were(spark, objects):
     texts = (json.dumps(o, indent=n % 3 or None, ensure_ascii=n % 2) for n, o in enumerate(objects))
     table = literal_table(spark, enumerate(texts), "n int, text string")
-    for n, fields in table.select("n", all_json_fields(F.col("text"))).collect():
+    outlined = F.transform_values(all_json_fields(json_outline("text")), lambda _, v: json_type(v))
+    for n, fields, kinds in table.select("n", all_json_fields("text"), outlined).collect():
         assert {name: json.loads(text) for name, text in fields.items()} == objects[n]
+        assert kinds == {name: JSON_TYPES.get(type(v), "null") for name, v in objects[n].items()}
 
 
 def test_rare_values_reach_the_replicas_unchanged(spark, tmp_path):
