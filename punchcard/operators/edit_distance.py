@@ -32,8 +32,8 @@ def edit_distance_join(
         texts = rows.select("text").dropna().distinct()
         return stage(texts.select(F.monotonically_increasing_id().alias("number"), "text"))
 
-    sides = concurrently(left.sparkSession, numbered, (left, right))
-    own, others = (_neighbourhoods(side, max_distance, indexed_characters) for side in sides)
+    sides = concurrently(left.sparkSession, numbered, [left] if left is right else [left, right])
+    own, others = (_neighbourhoods(sides[n], max_distance, indexed_characters) for n in (0, -1))
     distance = F.levenshtein("text", "other", max_distance)
     return (
         own.join(others.toDF("other_number", "other_length", "variant"), "variant")
@@ -41,7 +41,7 @@ def edit_distance_join(
         .select("number", "other_number")
         .distinct()
         .join(sides[0], "number")
-        .join(sides[1].toDF("other_number", "other"), "other_number")
+        .join(sides[-1].toDF("other_number", "other"), "other_number")
         .select("text", "other", distance.alias("distance"))
         .where("distance >= 0")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from punchcard.functions.arithmetic import only
 from punchcard.operators.ordered import running_sum, scan
 from punchcard.operators.relational import union_all
+from punchcard.sources.storage import stage
 
 # The bins of each level are four times as long as those of the level below.
 _LEVEL_BITS = 2
@@ -53,7 +54,7 @@ def covered_lengths(
     ends = F.expr("stack(2, low, 1, high, -1)").alias("_at", "_turn")
     at, turn = F.col("_at"), F.col("_turn")
     asked = intervals.select(*groups, F.struct("*").alias("_interval"), ends)
-    events = union_all([asked, covers.select(*groups, F.col("kind").alias("_kind"), ends)])
+    events = stage(union_all([asked, covers.select(*groups, F.col("kind").alias("_kind"), ends)]))
     steps = {}
     for number, kind in enumerate(kinds):
         steps[f"_open_{number}"] = running_sum(only(turn, F.col("_kind") == kind))

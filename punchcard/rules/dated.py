@@ -11,7 +11,6 @@ from punchcard.functions.arithmetic import or_zero, whole_quotient
 from punchcard.functions.codes import is_purchase
 from punchcard.functions.money import from_cents, to_cents
 from punchcard.operators.intervals import join_periods
-from punchcard.operators.joins import join_spread
 from punchcard.operators.ordered import previous, scan
 from punchcard.operators.relational import union_all
 from punchcard.programme import DATED_MULTIPLIERS, DOUBLE_POINTS_WINDOWS, TIER_THRESHOLDS, TIERS
@@ -24,6 +23,9 @@ RULE_SCHEMA = f"tier string, min_spend double, multiplier double, {WINDOW_SCHEMA
 
 _DATE, _PERIOD = "transaction_date", ("valid_from", "valid_to")
 
+# Multipliers count to six decimals, as integers. In doubles, 100 x 1.15 would be truncated to 114.
+_MILLION = 10**6
+
 
 def programme_rules(spark: SparkSession) -> DataFrame:
     """The tier rules that the programme has had."""
@@ -63,25 +65,25 @@ def replay_tier_rules(
         .select("transaction_id", "member_id", _DATE, to_cents("total").alias("cents"))
     )
     calendar = _calendar(stage(purchases.select(_DATE).distinct()), rules, bonus_windows)
-    replayed = purchases.join(_prior_spend(purchases, lookback_days), ["member_id", _DATE])
-
-    reached = F.filter("rules", lambda rule: ~(F.col("prior") < rule["cents"]).eqNullSafe(True))
-    multiplier = F.coalesce("rule.multiplier", F.lit(1.0))
-    # In doubles, 100 x 1.15 would be truncated to 114.
-    earned = F.abs("cents").cast("decimal(19,0)") * multiplier.cast("decimal(18,9)")
-    points = whole_quotient(earned, F.lit(100)) * F.when(F.col("is_bonus"), 2).otherwise(1)
-    return (
-        join_spread(replayed, calendar, _DATE, "transaction_id")
-        .withColumn("rule", F.array_max(reached))
-        .select(
-            "transaction_id",
-            "member_id",
-            _DATE,
-            from_cents("prior").alias("prior_spend"),
-            "rule.tier",
-            multiplier.alias("multiplier"),
-            F.greatest(points, F.lit(1)).alias("points"),
-        )
+    reached = F.size(F.filter("thresholds", lambda cents: cents <= F.col("prior")))
+    standings = (
+        _prior_spend(purchases, lookback_days)
+        .join(calendar, _DATE)
+        .withColumn("rule", F.get("rules", reached - 1))
+        .select("member_id", _DATE, "prior", "is_bonus", "rule.tier", "rule.multiplier")
+        .fillna(1.0, ["multiplier"])
+    )
+    earned = F.abs("cents") * F.rint(F.col("multiplier") * _MILLION).cast("bigint")
+    points = whole_quotient(earned, F.lit(100 * _MILLION))
+    points = F.greatest(points * F.when(F.col("is_bonus"), 2).otherwise(1), F.lit(1))
+    return purchases.join(standings, ["member_id", _DATE]).select(
+        "transaction_id",
+        "member_id",
+        _DATE,
+        from_cents("prior").alias("prior_spend"),
+        "tier",
+        "multiplier",
+        points.alias("points"),
     )
 
 
@@ -99,14 +101,16 @@ def verify_rules(rules: DataFrame) -> None:
 
 
 def _calendar(days: DataFrame, rules: DataFrame, bonus_windows: DataFrame) -> DataFrame:
-    """Each day with its ``rules``, at most one for each tier, and whether it ``is_bonus``."""
+    """Each day with its ``rules`` by rising ``thresholds``, and whether it ``is_bonus``."""
     multiplier = F.col("multiplier").cast("double").alias("multiplier")
-    rule = F.struct(to_cents("min_spend").alias("cents"), multiplier, "tier")
+    threshold = F.coalesce(to_cents("min_spend"), F.lit(-(2**63))).alias("cents")
+    rule = F.struct(threshold, multiplier, "tier")
     in_force = join_periods(days, _DATE, rules.select(rule.alias("rule"), *_PERIOD), *_PERIOD)
     bonus_days = join_periods(days, _DATE, bonus_windows.select(*_PERIOD).distinct(), *_PERIOD)
     marks = union_all([days, in_force, bonus_days.withColumn("is_bonus", F.lit(True))])
-    figures = F.collect_list("rule").alias("rules"), F.max("is_bonus").alias("is_bonus")
-    return stage(marks.groupBy(_DATE).agg(*figures))
+    rising = F.sort_array(F.collect_list("rule")).alias("rules")
+    calendar = marks.groupBy(_DATE).agg(rising, F.max("is_bonus").alias("is_bonus"))
+    return stage(calendar.withColumn("thresholds", F.col("rules.cents")))
 
 
 def _prior_spend(purchases: DataFrame, lookback_days: int) -> DataFrame:
