@@ -109,6 +109,11 @@ class StoredViews:
         """A view with all its columns."""
         return self.views[name].read().where("is_listed").drop("is_listed", "last_refresh")
 
+    def publish(self) -> None:
+        """Have the session's SQL see both views, as they are now, under their names."""
+        for name in self.views:
+            self.read(name).createOrReplaceTempView(name)
+
     def headlines(self, name: str) -> DataFrame:
         """A view's headline figures, under the same names for both views."""
         table = self.views[name]

@@ -68,6 +68,9 @@ def test_a_refresh_writes_only_the_members_and_stores_that_it_touches(spark, pro
     assert by_key(views.headlines(MEMBER_VIEW), "row_id", "revenue", "last_refresh") == {
         1: (100.0, 1), 2: (0.0, 1), 4: (0.0, 0), 5: (0.0, 0), 8: (7.0, 2)
     }
+    session = spark.newSession()
+    StoredViews(session, str(tmp_path)).publish()
+    assert session.sql(f"SELECT tier FROM {MEMBER_VIEW} WHERE member_id = 8").first().tier == "New"
     logged = views.log().dropna().select("refresh", "changed_rows")
     assert tuples(logged) == [(1, 0), (1, 3), (2, 2)]
     reasons = by_key(views.members.quarantine.read(), "change_seq", "reason")
