@@ -151,16 +151,23 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
 
 
 def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each ``node`` in the buckets of its rarest signatures: more than a partner could lack."""
+    """Each ``node`` in the buckets of its rarest signatures: more than a partner could lack.
+
+    Those that no other set has come first, and take up their places without needing a bucket.
+    """
     postings = sets.select("node", F.explode("set").alias("signature"))
+    shared = stage(postings.groupBy("signature").count().where("count > 1"))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
-    spare = F.floor(F.size("set") * (1 - threshold) + 1e-6).cast("int")
+    partition = length_partition(F.col("set"), threshold).alias("partition")
+    spare = F.floor(F.col("size") * (1 - threshold) + 1e-6).cast("int")
+    places_left = F.greatest(spare + 1 - (F.col("size") - F.size("shared")), F.lit(0))
     return (
-        postings.join(stage(postings.groupBy("signature").count()), "signature")
+        postings.join(shared, "signature")
         .groupBy("node")
-        .agg(rare_first.alias("set"))
-        .withColumn("partition", length_partition(F.col("set"), threshold))
-        .select("node", "partition", F.explode(F.slice("set", 1, spare + 1)).alias("signature"))
+        .agg(rare_first.alias("shared"))
+        .join(sets.select("node", F.size("set").alias("size"), partition), "node")
+        .select("node", "partition", F.explode(F.slice("shared", 1, places_left)))
+        .toDF("node", "partition", "signature")
     )
 
 
