@@ -36,6 +36,8 @@ THRESHOLD = 0.5
 ANCHOR_REACH = 16
 
 _BUCKET = ["signature", "partition"]
+_OTHER = {"node": "other", "size": "other_size", "reach": "other_reach"}
+_WITHIN_REACH = "other_size <= reach AND size <= other_reach"
 
 
 def spot_signatures(
@@ -125,9 +127,9 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
     """Per ``doc_id``, its ``class_id``: the lowest id that a chain of alike documents leads to.
 
     Two documents are alike if their :func:`likeness` reaches the threshold. Equal fingerprints
-    collapse into one set. Each set is first compared with just the lowest one in each of its
-    buckets, which gathers a group of near copies in linear work. After that only sets of different
-    groups meet, so no link between classes is lost and no group is expanded into its pairs.
+    collapse into one set. Each set is first compared with just the most promising one in each of
+    its buckets, which gathers a group of near copies in linear work. After that only sets of
+    different groups meet, so no link between classes is lost and no group is expanded into pairs.
 
     Rows with a null id are left out, and a repeated id counts once with its lowest fingerprint.
     Null and empty fingerprints form one class. Other columns are ignored, and an empty table gives
@@ -143,8 +145,10 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
     sets = rows.selectExpr("doc_id AS node", "set")
     index = stage(_prefix_index(sets.join(copies, "node", "left_semi"), threshold))
 
-    leaders = index.groupBy(*_BUCKET).agg(F.min("node").alias("other"))
-    groups = contract_to_stars(stage(_alike(index.join(leaders, _BUCKET), sets, threshold)))
+    most_promising = F.struct(F.col("size") - F.col("reach"), "node")
+    leader = (F.min_by(own, most_promising).alias(other) for own, other in _OTHER.items())
+    led = index.join(index.groupBy(*_BUCKET).agg(*leader), _BUCKET).where(_WITHIN_REACH)
+    groups = contract_to_stars(stage(_alike(led, sets, threshold)))
     bridges = _alike(_across_classes(_classified(index, groups)), sets, threshold)
     classes = contract_to_stars(stage(groups.union(bridges)))
     return rows.join(_classified(copies, classes), "digest").select("doc_id", "class_id")
@@ -153,7 +157,9 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
 def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` in the buckets of its rarest signatures: more than a partner could lack.
 
-    Those that no other set has come first, and take up their places without needing a bucket.
+    Those that no other set has come first, and take up their places without needing a bucket. Two
+    sets share nothing before the rarest signature that they share. What is left of a set from there
+    on bounds the ``size`` of a partner, which is its ``reach`` in that bucket.
     """
     postings = sets.select("node", F.explode("set").alias("signature"))
     shared = stage(postings.groupBy("signature").count().where("count > 1"))
@@ -161,13 +167,16 @@ def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     partition = length_partition(F.col("set"), threshold).alias("partition")
     spare = F.floor(F.col("size") * (1 - threshold) + 1e-6).cast("int")
     places_left = F.greatest(spare + 1 - (F.col("size") - F.size("shared")), F.lit(0))
+    left = F.col("shared") - F.col("place")
+    reach = F.floor(left * (1 + 1 / threshold) + 1e-6) - F.col("size")
     return (
         postings.join(shared, "signature")
         .groupBy("node")
         .agg(rare_first.alias("shared"))
         .join(sets.select("node", F.size("set").alias("size"), partition), "node")
-        .select("node", "partition", F.explode(F.slice("shared", 1, places_left)))
-        .toDF("node", "partition", "signature")
+        .withColumns({"prefix": F.slice("shared", 1, places_left), "shared": F.size("shared")})
+        .select("*", F.posexplode("prefix").alias("place", "signature"))
+        .select("node", *_BUCKET, "size", reach.alias("reach"))
     )
 
 
@@ -178,17 +187,23 @@ def _classified(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _across_classes(index: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``other`` classes' sets in its buckets, or one partition below."""
-    probes = index.selectExpr(
-        "node AS other",
-        "class_id AS other_class",
-        "signature",
-        "explode(array(partition, partition + 1)) AS partition",
+    """Each ``node`` with the ``other`` classes' sets in its buckets, or one partition below.
+
+    The other is the smaller of the two, so it must have at least its own size within reach.
+    """
+    probes = (
+        index.where("size <= reach")
+        .withColumnsRenamed(_OTHER | {"class_id": "other_class"})
+        .withColumn("partition", F.expr("explode(array(partition, partition + 1))"))
     )
+    limits = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    may_match = f"{_WITHIN_REACH} AND other_size <= size"
     return (
-        index.join(probes.drop("other").distinct(), _BUCKET)
-        .where("class_id <> other_class")
+        index.join(probes.groupBy(*_BUCKET, "other_class").agg(*limits), _BUCKET)
+        .where(f"class_id <> other_class AND {may_match}")
+        .drop("other_size", "other_reach")
         .join(probes, [*_BUCKET, "other_class"])
+        .where(may_match)
     )
 
 
