@@ -13,6 +13,7 @@ from punchcard.llm.arrays import (
     counts_of,
     list_array,
     raw_bytes,
+    release_memory,
     row_sums,
     rows_of,
     text_blocks,
@@ -67,9 +68,15 @@ def train_quality_model(
         .groupBy(F.xxhash64("doc_id").alias("draw"), "quality")
         .agg(F.max("text").alias("text"))
         .mapInArrow(featurise, _SAMPLE)
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("quality", "ascending")])
     )
+    model = _fitted(sample)
+    # The driver would otherwise hold on to the fit's working memory for the rest of the job.
+    release_memory()
+    return model
+
+
+def _fitted(featurised: DataFrame) -> QualityModel:
+    sample = featurised.toArrow().sort_by([("draw", "ascending"), ("quality", "ascending")])
     columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
     flat = (lists.flatten().to_numpy() for lists in (columns, values))
     return fit(Features(*flat, counts_of(values)), sample["quality"].to_numpy().astype(bool))
