@@ -127,9 +127,9 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
     """Per ``doc_id``, its ``class_id``: the lowest id that a chain of alike documents leads to.
 
     Two documents are alike if their :func:`likeness` reaches the threshold. Equal fingerprints
-    collapse into one set. Each set is first compared with just the most promising one in each of
-    its buckets, which gathers a group of near copies in linear work. After that only sets of
-    different groups meet, so no link between classes is lost and no group is expanded into pairs.
+    collapse into one set. Each set is first compared with just two leaders of its buckets, which
+    gathers a group of near copies in linear work. After that all sets of different groups meet, so
+    no link between classes is lost and no group is expanded into its pairs.
 
     Rows with a null id are left out, and a repeated id counts once with its lowest fingerprint.
     Null and empty fingerprints form one class. Other columns are ignored, and an empty table gives
@@ -145,10 +145,7 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
     sets = rows.selectExpr("doc_id AS node", "set")
     index = stage(_prefix_index(sets.join(copies, "node", "left_semi"), threshold))
 
-    most_promising = F.struct(F.col("size") - F.col("reach"), "node")
-    leader = (F.min_by(own, most_promising).alias(other) for own, other in _OTHER.items())
-    led = index.join(index.groupBy(*_BUCKET).agg(*leader), _BUCKET).where(_WITHIN_REACH)
-    groups = contract_to_stars(stage(_alike(led, sets, threshold)))
+    groups = contract_to_stars(stage(_alike(_with_leaders(index), sets, threshold)))
     bridges = _alike(_across_classes(_classified(index, groups)), sets, threshold)
     classes = contract_to_stars(stage(groups.union(bridges)))
     return rows.join(_classified(copies, classes), "digest").select("doc_id", "class_id")
@@ -180,6 +177,23 @@ def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _with_leaders(index: DataFrame) -> DataFrame:
+    """Each ``node`` with the first and the last of the ``other`` sets that lead its buckets.
+
+    The first draws a group together, and the last ties the group's other leaders to it.
+    """
+    promise = F.struct(F.col("other_size") - F.col("other_reach"), "other")
+    leader = (F.min_by(name, promise).alias(name) for name in _OTHER.values())
+    leaders = index.withColumnsRenamed(_OTHER).groupBy(*_BUCKET).agg(*leader)
+    return (
+        index.join(leaders, _BUCKET)
+        .where(f"node <> other AND {_WITHIN_REACH}")
+        .groupBy("node")
+        .agg(F.array(F.min_by("other", promise), F.max_by("other", promise)).alias("others"))
+        .select("node", F.explode("others").alias("other"))
+    )
+
+
 def _classified(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     """Add each ``node``'s ``class_id``, which is the node itself if it has no lower link."""
     joined = nodes.join(stars.toDF("class_id", "node"), "node", "left")
