@@ -5,25 +5,29 @@
    retain the same suffix, and about one suffix in twenty is enough.
 2. The retained suffixes are sorted by their first ``min_words`` words. No suffix matches any other
    further to the right than it matches a neighbour, so one pass over the neighbours finds all
-   matches that could be part of a repeat.
-3. Those matches are extended to the left and right, by every split that reaches ``min_words``. An
-   extension is held against all others, since the suffix that agrees on the left need not be the
-   neighbour. The earliest of equal extensions stays.
+   matches that could be part of a repeat. Neighbours with the same seed form a run.
+3. The suffixes of each run fetch the words around them and meet in a task, which extends their
+   matches to the left and right. Where a match reaches ``min_words``, the earliest copy stays.
 4. The rest overlap into maximal spans, which are cut from the texts.
 
-The result is exact up to 64-bit hashes: a word goes if and only if it lies in ``min_words``
-consecutive words that also occur earlier, in a document with a lower id or further up in its own.
-Words are compared exactly, and the white space between them is ignored. The sort is by range and
-the extensions are pre-aggregated, so a passage may occur in any number of documents.
+A run ends with its batch of the sorted array, so a passage in any number of documents is spread
+over tasks. What stays in such a cut run is then held against what stays in the others.
+
+A word goes if and only if it lies in ``min_words`` consecutive words that also occur earlier, in a
+document with a lower id or further up in its own. Each word is compared by a 32-bit hash of its
+exact spelling, and the white space between words is ignored.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import whole_quotient
 from punchcard.llm.arrays import (
     binary_array,
     bounds_of,
@@ -38,20 +42,23 @@ from punchcard.llm.documents import (
     KEY,
     KEY_SCHEMA,
     attach,
+    corpus_order,
     keyed_texts,
     let,
     unused_name,
     use_small_batches,
     with_text,
 )
-from punchcard.llm.words import gram_hashes, slide, split_words, windows
-from punchcard.operators.ordered import row_number, scan
+from punchcard.llm.suffix_extension import Side, agreement, extend_matches
+from punchcard.llm.words import combine, gram_hashes, slide, split_words, windows
 from punchcard.sources.storage import stage
 
 MIN_WORDS = 50
 SEED_WORDS = 8
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_SUFFIX = f"{KEY_SCHEMA}, position int"
+_RUN = "run bigint, is_cut boolean"
 
 
 def repeated_spans(
@@ -67,27 +74,15 @@ def repeated_spans(
         raise ValueError("passages and seeds must have at least one word")
     use_small_batches(docs.sparkSession)
 
-    texts = keyed_texts(docs)
-    suffixes = _retained_suffixes(texts, min_words, min(seed_words, min_words))
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    matched = _matching_neighbours(suffixes, min_words).groupBy(*KEY)
-    matched = stage(matched.agg(let(in_order, _merged).alias("matches")))
-    # A document's number and a word's make one place, so that the earliest is a plain minimum.
-    matches = stage(scan(matched, [], KEY, number=row_number()))
-    stride = matches.agg(F.max(F.array_max("matches.end"))).first()[0] or 1
-    earliest = (
-        _extensions(texts, matches, min_words)
-        .groupBy("passage")
-        .agg(F.min(F.col("number") * stride + F.col("start")).alias("place"))
-        .groupBy(whole_quotient(F.col("place"), F.lit(stride)).alias("number"))
-        .agg(F.collect_list((F.col("place") % stride).cast("int")).alias("originals"))
-    )
-    extended = F.flatten(F.transform("matches", lambda each: F.sequence(each.start, each.end - 1)))
-    repeats = F.sort_array(F.array_except(extended, F.coalesce("originals", F.array())))
-    passages = F.transform(repeats, lambda start: _span(start, start + min_words))
-    spans = let(passages, _merged).alias("spans")
-    found = stage(matches.join(earliest, "number", "left").select(*KEY, spans))
-    return found.where("size(spans) > 0")
+    texts, seed_words = keyed_texts(docs), min(seed_words, min_words)
+    suffixes = _retained_suffixes(texts, min_words, seed_words)
+    match = F.struct("position", "start", "end", "run", "is_cut")
+    matched = _matching_neighbours(suffixes, min_words, seed_words).groupBy(*KEY)
+    matched = stage(matched.agg(F.sort_array(F.collect_set(match)).alias("matches")))
+    found = stage(_extended(_with_surroundings(texts, matched, min_words), min_words))
+    repeats = found.where("passage IS NULL").unionByName(_repeated_across_runs(found))
+    passages = F.collect_list(_span(F.col("start"), F.col("end") + min_words - 1))
+    return stage(repeats.groupBy(*KEY).agg(let(F.sort_array(passages), _merged).alias("spans")))
 
 
 def remove_repeats(docs: DataFrame, spans_column: str | None = None, **options) -> DataFrame:
@@ -137,51 +132,145 @@ def _retained_suffixes(texts: DataFrame, min_words: int, seed_words: int) -> Dat
                 | {"suffix": binary_array(spelling.ravel(), min_words * np.arange(len(row) + 1))}
             )
 
-    schema = f"{KEY_SCHEMA}, position int, start int, end int, suffix binary"
-    return texts.mapInArrow(retain, schema)
+    return texts.mapInArrow(retain, f"{_SUFFIX}, start int, end int, suffix binary")
+
 
+def _matching_neighbours(suffixes: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Narrow each suffix's span to the stretches whose last word a neighbour's match reaches.
 
-def _matching_neighbours(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """Narrow each suffix's span to the stretches whose last word a neighbour's match reaches."""
+    Its ``run`` is named after the run's first suffix, and ``is_cut`` if it touches an end of its
+    batch. The order is total, so a task that is tried again forms the same runs.
+    """
 
     def compare(batches):
         for batch in filter(len, batches):
             spelling = raw_bytes(batch["suffix"])[0].reshape(-1, min_words)
-            agreement = np.logical_and.accumulate(spelling[1:] == spelling[:-1], axis=1).sum(axis=1)
+            agreed = agreement(spelling[1:], spelling[:-1])
+            begins_run = np.append(True, agreed < seed_words)
+            run, firsts = np.cumsum(begins_run) - 1, batch.filter(begins_run)
             # A neighbour in another batch is taken to match, and left to the extension.
-            agreement = np.pad(agreement, 1, constant_values=min_words)
-            reach = batch["position"].to_numpy() + np.maximum(agreement[:-1], agreement[1:])
+            agreed = np.pad(agreed, 1, constant_values=min_words)
+            reach = batch["position"].to_numpy() + np.maximum(agreed[:-1], agreed[1:])
             end = np.minimum(batch["end"].to_numpy(), reach - min_words + 1).astype(np.int32)
-            matched = batch.select([*KEY, "start"]).append_column("end", pa.array(end))
+            matched = pa.record_batch(
+                {name: batch[name] for name in (*KEY, "position", "start")}
+                | {"end": end, "run": _names(firsts)[run], "is_cut": (run == 0) | (run == run[-1])}
+            )
             yield matched.filter(batch["start"].to_numpy() < end)
 
     return (
         suffixes.repartitionByRange("suffix", "doc_id", "position")
-        .sortWithinPartitions("suffix")
-        .mapInArrow(compare, f"{KEY_SCHEMA}, start int, end int")
+        .sortWithinPartitions("suffix", *KEY, "position")
+        .mapInArrow(compare, f"{_SUFFIX}, start int, end int, {_RUN}")
     )
 
 
-def _extensions(texts: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
-    """Each match grown to the left as far as ``start``, and to the right to a whole ``passage``."""
+def _names(suffixes: pa.RecordBatch) -> np.ndarray:
+    """A hash of each suffix's document and position."""
+    doc_id = suffixes["doc_id"]
+    parts = suffixes["text_hash"], doc_id.fill_null(0), doc_id.is_null(), suffixes["position"]
+    return reduce(combine, (np.asarray(part).astype(np.uint64) for part in parts)).view(np.int64)
 
-    def extend(batches):
+
+def _ages(suffixes: pa.RecordBatch) -> np.ndarray:
+    """Each suffix's rank in the order of the corpus. Those of a repeated row share one."""
+    order = pc.sort_indices(suffixes, [(name, "ascending") for name in (*KEY, "position")])
+    return np.cumsum(run_starts(_names(suffixes)[order]))[np.argsort(order)]
+
+
+def _with_surroundings(texts: DataFrame, matched: DataFrame, min_words: int) -> DataFrame:
+    """Each matched suffix with the words that its stretches have ``left`` and ``right`` of it."""
+
+    def fetch(batches):
         for block in text_blocks(batches):
-            words = split_words(block["text"])
-            first, end = (column.to_numpy() for column in block["matches"].flatten().flatten())
-            row = np.repeat(rows_of(counts_of(block["matches"])), end - first)
-            start = ranges(first, end - first)
-            passage = gram_hashes(words.hashes, min_words)[bounds_of(words.counts)[row] + start]
-            columns = [block["number"].take(row), start, passage.view(np.int64)]
-            yield pa.record_batch(columns, names=["number", "start", "passage"])
+            words, matches = split_words(block["text"]), block["matches"].flatten()
+            row = rows_of(counts_of(block["matches"]))
+            place = bounds_of(words.counts)[row] + matches.field("position").to_numpy()
+            # A repeated row may have its suffix on both sides of a cut, where one is enough.
+            once = run_starts(place)
+            row, place, matches = row[once], place[once], matches.filter(once)
+            position, start, end = (column.to_numpy() for column in matches.flatten()[:3])
+            n_left, n_right = position - start, end - position + min_words - 1
+            letters = words.hashes.astype(np.uint32)
+            yield pa.record_batch(
+                {name: block[name].take(row) for name in KEY}
+                | {name: matches.field(name) for name in ("position", "run", "is_cut")}
+                | {"left": binary_array(letters[-ranges(1 - place, n_left)], 4 * bounds_of(n_left))}
+                | {"right": binary_array(letters[ranges(place, n_right)], 4 * bounds_of(n_right))}
+            )
 
     return (
-        attach(texts, matches, "found", "inner", 32 * F.size("matches"))
-        .select("text", "found.number", "found.matches")
-        .mapInArrow(extend, "number bigint, start bigint, passage bigint")
+        attach(texts, matched, "found", "inner", 56 * F.size("matches"))
+        .select(*KEY, "text", "found.matches")
+        .mapInArrow(fetch, f"{_SUFFIX}, {_RUN}, left binary, right binary")
     )
 
 
+def _extended(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """One row per extended match: repeats begin at each word from its ``start`` up to its ``end``.
+
+    Rows with the hash of a ``passage`` are not repeats within their run, but that run was cut.
+    """
+
+    def extend(batches):
+        for batch in _whole_runs(batches):
+            left, right = (Side.of(batch[side], min_words) for side in ("left", "right"))
+            repeated = extend_matches(left, right, _ages(batch))
+            row, step = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
+            yield _stretches(batch, row[::2], step[::2], step[1::2])
+
+            cut = np.flatnonzero(batch["is_cut"].to_numpy(zero_copy_only=False))
+            steps, shortfall = np.arange(min_words), min_words - right.counts[cut, None]
+            is_whole = (shortfall <= steps) & (steps <= left.counts[cut, None])
+            row, step = np.nonzero(is_whole & ~repeated[cut])
+            around = np.hstack([left.words[cut, ::-1], right.words[cut]]).ravel().astype(np.uint64)
+            passages = gram_hashes(around, min_words)[(2 * row + 1) * min_words - step]
+            yield _stretches(batch, cut[row], step, step + 1, passages.view(np.int64))
+
+    return (
+        suffixes.repartition("run")
+        .sortWithinPartitions("run", "right")
+        .mapInArrow(extend, f"{KEY_SCHEMA}, start int, end int, passage bigint")
+    )
+
+
+def _whole_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with the last run of each batch moved on to the next."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last = np.flatnonzero(run_starts(batch["run"].to_numpy()))[-1]
+        held = [batch[last:]]
+        if last:
+            yield batch[:last]
+    yield from held
+
+
+def _stretches(
+    suffixes: pa.RecordBatch,
+    row: np.ndarray,
+    nearest: np.ndarray,
+    beyond: np.ndarray,
+    passages: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """The words from ``nearest`` up to ``beyond`` steps left of some suffixes, in text order."""
+    behind = suffixes["position"].to_numpy()[row] + 1
+    return pa.record_batch(
+        {name: suffixes[name].take(row) for name in KEY}
+        | {"start": (behind - beyond).astype(np.int32), "end": (behind - nearest).astype(np.int32)}
+        | {"passage": pa.nulls(len(row), pa.int64()) if passages is None else passages}
+    )
+
+
+def _repeated_across_runs(found: DataFrame) -> DataFrame:
+    """Of the passages that stayed in cut runs, all but the earliest of each kind."""
+    stayed = found.where("passage IS NOT NULL")
+    place = F.struct(corpus_order().alias("document"), "start")
+    kinds = stayed.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("runs"))
+    shared = stage(kinds.where("runs > 1"))
+    return stayed.join(shared, "passage").where(place > F.col("first")).select(*found.columns)
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 

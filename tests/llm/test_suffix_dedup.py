@@ -1,9 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from punchcard.llm import queries, suffix_dedup
+from punchcard.llm.suffix_extension import Side, extend_matches
 from tests.llm.corpora import (
     AWKWARD,
     assert_extras_kept,
@@ -45,6 +48,43 @@ def test_texts_full_of_partial_matches_equal_brute_force(spread_out, min_words,
     assert rows_of(cleaned, "doc_id", "text") == cut_by_hand(rows, min_words)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_extension_finds_what_comparing_all_pairs_of_suffixes_does(seed):
+    chance, width = random.Random(seed), 6
+
+    def words(fewest, most):
+        return chance.choices([0, 1], [3, 1], k=chance.randint(fewest, most))
+
+    suffixes = sorted((words(1, width), words(0, width - 1)) for _ in range(1 + 4 * seed))
+    ages = chance.sample(range(1000), len(suffixes))
+    passages = {
+        (row, step): left[:step] + right[: width - step]
+        for row, (right, left) in enumerate(suffixes)
+        for step in range(width - len(right), len(left) + 1)
+    }
+    expected = {
+        (row, step)
+        for (row, step), passage in passages.items()
+        for other, age in enumerate(ages)
+        if age < ages[row] and passages.get((other, step)) == passage
+    }
+    right, left = (
+        Side.of(pa.array([np.array(each, np.uint32).tobytes() for each in side]), width)
+        for side in zip(*suffixes)
+    )
+    assert set(zip(*np.nonzero(extend_matches(left, right, np.array(ages))))) == expected
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_runs_that_are_cut_by_their_batches_lose_no_repeat(spread_out, batch_rows):
+    spread_out.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    chance = random.Random(batch_rows)
+    rows = [(n, " ".join(chance.choices("aab", k=30))) for n in [*range(40), None]]
+    rows += rows[-5:]
+    cleaned = suffix_dedup.remove_repeats(documents(spread_out, rows), min_words=11, seed_words=3)
+    assert rows_of(cleaned, "doc_id", "text") == cut_by_hand(rows, 11)
+
+
 def test_fifty_words_are_a_repeat_and_forty_nine_are_not(spark):
     long, short = prose(1, 50), prose(2, 49)
     rows = [(1, f"{long} x {short}"), (2, f" one\n{long}\n two {short} three")]
