@@ -35,6 +35,9 @@ THRESHOLD = 0.5
 # Prose in the anchors' languages hardly ever goes on for this many words without one.
 ANCHOR_REACH = 16
 
+# In a bucket of up to this many sets, an envoy would spare hardly any comparisons.
+_CROWD = 16
+
 _BUCKET = ["signature", "partition"]
 _OTHER = {"node": "other", "size": "other_size", "reach": "other_reach"}
 _WITHIN_REACH = "other_size <= reach AND size <= other_reach"
@@ -128,8 +131,9 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
 
     Two documents are alike if their :func:`likeness` reaches the threshold. Equal fingerprints
     collapse into one set. Each set is first compared with just two leaders of its buckets, which
-    gathers a group of near copies in linear work. After that all sets of different groups meet, so
-    no link between classes is lost and no group is expanded into its pairs.
+    gathers most of a group of near copies in linear work. One envoy from each crowded bucket then
+    joins the group's parts. Only after that do all sets of different groups meet, so that no link
+    between classes is lost.
 
     Rows with a null id are left out, and a repeated id counts once with its lowest fingerprint.
     Null and empty fingerprints form one class. Other columns are ignored, and an empty table gives
@@ -145,9 +149,10 @@ def match_fingerprints(fingerprints: DataFrame, threshold: float = THRESHOLD) ->
     sets = rows.selectExpr("doc_id AS node", "set")
     index = stage(_prefix_index(sets.join(copies, "node", "left_semi"), threshold))
 
-    groups = contract_to_stars(stage(_alike(_with_leaders(index), sets, threshold)))
-    bridges = _alike(_across_classes(_classified(index, groups)), sets, threshold)
-    classes = contract_to_stars(stage(groups.union(bridges)))
+    classes = contract_to_stars(stage(_alike(_with_leaders(index), sets, threshold)))
+    for candidates in (_with_envoys, _across_classes):
+        bridges = _alike(candidates(_classified(index, classes)), sets, threshold)
+        classes = contract_to_stars(stage(classes.union(bridges)))
     return rows.join(_classified(copies, classes), "digest").select("doc_id", "class_id")
 
 
@@ -194,6 +199,25 @@ def _with_leaders(index: DataFrame) -> DataFrame:
     )
 
 
+def _with_envoys(index: DataFrame) -> DataFrame:
+    """Each ``node`` with one ``other`` set from each crowded bucket near it, if of another class.
+
+    Envoys also visit the next length partition on either side, since leaders leave a group that
+    lies across a border in two halves. Every bucket draws its envoy by a hash of its own, so a set
+    that is like only a part of a group meets several members.
+    """
+    envoy = F.min_by(F.struct("class_id", *_OTHER), F.xxhash64("node", "signature"))
+    envoys = (
+        index.groupBy(*_BUCKET)
+        .agg(envoy.alias("envoy"), F.count("*").alias("n_sets"))
+        .where(F.col("n_sets") > _CROWD)
+        .select(*_BUCKET, "envoy.*")
+        .withColumnsRenamed(_OTHER | {"class_id": "other_class"})
+        .withColumn("partition", F.expr("explode(sequence(partition - 1, partition + 1))"))
+    )
+    return index.join(stage(envoys), _BUCKET).where(f"class_id <> other_class AND {_WITHIN_REACH}")
+
+
 def _classified(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     """Add each ``node``'s ``class_id``, which is the node itself if it has no lower link."""
     joined = nodes.join(stars.toDF("class_id", "node"), "node", "left")

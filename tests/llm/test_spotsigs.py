@@ -111,6 +111,23 @@ def test_a_huge_group_of_near_copies_is_not_expanded_into_its_pairs(spark):
     assert rows_of(found.groupBy("class_id").count(), "*") == [(0, 50_000)]
 
 
+def test_a_group_across_two_length_partitions_is_not_expanded_either(spark, monkeypatch):
+    own, stored_links = F.col("id").cast("int"), []
+    signatures = F.array_append(F.sequence(-15 - own % 2, F.lit(-1)), own)
+    copies = spark.range(2000).select(own.alias("doc_id"), signatures.alias("set"))
+    assert copies.select(spotsigs.length_partition(F.col("set"))).distinct().count() == 2
+
+    def counted(links):
+        stored_links.append(links.count())
+        return contract_to_stars(links)
+
+    monkeypatch.setattr(spotsigs, "contract_to_stars", counted)
+    fingerprints = copies.withColumn("fingerprint", spotsigs.as_fingerprint(F.col("set")))
+    found = spotsigs.match_fingerprints(fingerprints)
+    assert rows_of(found.groupBy("class_id").count(), "*") == [(0, 2000)]
+    assert max(stored_links) < 20 * 2000
+
+
 def test_chains_in_any_order_contract_to_their_lowest_node(spark):
     ends = "id * 7 % 41, (id + 1) * 7 % 41"
     steps = spark.range(40).where("id <> 5")
