@@ -85,6 +85,15 @@ def running_sum(amount: ColumnOrName) -> Step:
     )
 
 
+def running_max(value: ColumnOrName) -> Step:
+    """The greatest value up to and including each row, skipping nulls."""
+    return Step(
+        local=lambda rows: F.max(value).over(_so_far(rows)),
+        handed_over=lambda last, slices: F.max(last).over(_before(slices)),
+        result=F.greatest,
+    )
+
+
 def row_number() -> Step:
     """Each row's position, from 1."""
     return running_sum(F.lit(1))

@@ -1,18 +1,24 @@
 """Closing each store's sales days from the stream of transactions.
 
 Spark's watermark is one clock for all keys, so a single wrong date would close every store's days.
-Here each store has a clock of its own, kept with its open days as the stream's state.
+Here each store has a clock of its own, kept with its open days as the stream's state. A store that
+falls silent cannot advance its clock, so a timer on the posting time can close its days instead.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from punchcard.functions.arithmetic import only, summed
+from punchcard.functions.arithmetic import only, or_zero, summed, total
 from punchcard.functions.codes import is_purchase
+from punchcard.functions.dates import utc_date
 from punchcard.functions.money import from_cents, to_cents
+from punchcard.operators.ordered import running_max, scan
 from punchcard.operators.relational import union_all
 from punchcard.sources.keyed_table import KeyedTable
+from punchcard.sources.literals import literal_table
 from punchcard.sources.schemas import BIGINT, DATE, SCHEMAS, STRING, columns
 from punchcard.sources.storage import Target, child, concurrently, output_folder, save
 from punchcard.sources.tables import Source, open_tables
@@ -35,6 +41,8 @@ def close_store_days(
     target: Target = None,
     *,
     delay_days: int = 2,
+    timeout_days: int | None = None,
+    max_days_ahead: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Close each store's days once, book later rows as corrections, and return all entries.
@@ -43,32 +51,96 @@ def close_store_days(
     entry is 'open' until then, and 'final' ever after. A row that arrives for a closed day is a
     'correction' with its own id. Rows of one batch arrive in the order of ``created_at`` and id.
     Those without a store, date or posting time close nothing and go to ``set_aside``.
+
+    With ``timeout_days``, a day also closes once any store posts a row more than so many days after
+    it, by the date of ``created_at`` in UTC. With ``max_days_ahead``, a row dated more than so many
+    days after its own posting is set aside, so that a wrong date cannot close a store's future.
     """
     tables = open_tables(spark, source)
     folder = child(output_folder(spark, target, "close_store_days"), "store_days")
-    books = DayBooks(spark, folder, delay_days)
+    books = DayBooks(spark, folder, delay_days, timeout_days, max_days_ahead)
     writer = tables.stream("member_transactions").writeStream.foreachBatch(books.post)
     run_streams(folder, every, {"store_days": writer})
     return books.read()
 
 
+def restated_store_days(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    delay_days: int = 2,
+    timeout_days: int = 7,
+    max_days_ahead: int = 1,
+) -> DataFrame:
+    """Close days by delay or by timer; return each as booked, with its corrections, and restated.
+
+    The arguments are those of :func:`close_store_days`, which needs a target of its own. A day
+    whose rows all came late is final with nothing booked.
+    """
+    limits = {"timeout_days": timeout_days, "max_days_ahead": max_days_ahead}
+    entries = close_store_days(spark, source, target, delay_days=delay_days, **limits)
+    is_late, cents = F.col("entry_type") == "correction", to_cents("revenue")
+    return entries.groupBy(*_DAY).agg(
+        F.every(F.col("entry_type") != "open").alias("is_final"),
+        total("transaction_count", ~is_late).alias("booked_count"),
+        from_cents(total(cents, ~is_late)).alias("booked_revenue"),
+        total("transaction_count", is_late).alias("late_count"),
+        from_cents(total(cents, is_late)).alias("late_revenue"),
+        from_cents(total(cents)).alias("restated_revenue"),
+    )
+
+
+def closing_delay_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """For choosing the delay: how many rows, and how much revenue, each one would make late.
+
+    There is a row for each ``delay_days`` that some transactions need in order to be on time, with
+    their number as ``rows_gained``. Any other delay does as well as the next shorter one listed.
+    Rows without a store, date or posting time are left out, and there is no timer.
+    """
+    sales = open_tables(spark, source)["member_transactions"].dropna(subset=[*_DAY, "created_at"])
+    arrival = ["created_at", "transaction_id"]
+    sales = sales.select(*_DAY, *arrival, _revenue_cents())
+    clocked = scan(sales, ["store_id"], arrival, latest=running_max("transaction_date"))
+    needs = clocked.groupBy(F.datediff("latest", "transaction_date").alias("delay_days"))
+    longer = Window.orderBy(F.desc("delay_days")).rowsBetween(Window.unboundedPreceding, -1)
+    late_rows = or_zero(F.sum("rows_gained").over(longer))
+    return needs.agg(F.count("*").alias("rows_gained"), *summed("cents")).select(
+        "delay_days",
+        "rows_gained",
+        late_rows.alias("late_rows"),
+        (late_rows / F.sum("rows_gained").over(Window.partitionBy())).alias("late_share"),
+        from_cents(or_zero(F.sum("cents").over(longer))).alias("late_revenue"),
+    )
+
+
 class DayBooks:
     """The ``closed`` entries and the ``set_aside`` rows, which only grow, and the ``open_days``.
 
     Each batch writes each of them once, the open days last. A batch that is replayed after a stop
-    therefore starts from the same state, and passes over the tables that already have it.
+    therefore starts from the same state, and passes over the tables that already have it. The
+    timer is part of that state: it is the one row among the open days that has no store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay_days: int = 2):
-        if delay_days < 0:
-            raise ValueError("the delay must not be negative")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        delay_days: int = 2,
+        timeout_days: int | None = None,
+        max_days_ahead: int | None = None,
+    ):
+        if min(delay_days, timeout_days or 0, max_days_ahead or 0) < 0:
+            raise ValueError("numbers of days must not be negative")
         self.spark = spark
         self.folder = folder
         self.delay_days = delay_days
+        self.timeout_days = timeout_days
+        self.max_days_ahead = max_days_ahead
         self.closed = KeyedTable(spark, child(folder, "closed"), _ENTRY, _ENTRY.names[:4])
         rejected = StructType([*SCHEMAS["member_transactions"], *columns(reason=STRING)])
         self.set_aside = KeyedTable(spark, child(folder, "set_aside"), rejected, ["transaction_id"])
-        # A store's latest day is always open, so its clock always has a row to be kept on.
+        # A store's clock is kept on its latest day, which stays open until the timer overtakes both.
         clocked = StructType([*_ENTRY, *columns(closed_before=DATE)])
         self.open_days = KeyedTable(spark, child(folder, "open_days"), clocked, _DAY)
 
@@ -76,40 +148,61 @@ class DayBooks:
         """Book a batch of transactions. Batches are numbered from 0."""
         if self.open_days.version() > number:
             return
+        days_ahead = F.datediff("transaction_date", utc_date("created_at"))
         reason = (
             F.when(F.isnull("store_id"), "no store")
             .when(F.isnull("transaction_date"), "no date")
             .when(F.isnull("created_at"), "no posting time")
+            .when(days_ahead > F.lit(self.max_days_ahead), "dated ahead")
         )
         rows = batch.withColumn("reason", reason)
-        entries = save(self._entries(rows.where("reason IS NULL")), child(self.folder, "batch"))
+        sales = rows.where("reason IS NULL")
+        timer, new_timer = self._timer(sales)
+        entries = save(self._entries(sales, timer, new_timer), child(self.folder, "batch"))
         writes = {
             self.closed: entries.where("entry_type <> 'open'"),
             self.set_aside: rows.where("reason IS NOT NULL"),
         }
         behind = [table for table in writes if table.version() <= number]
         concurrently(self.spark, lambda table: table.upsert(writes[table]), behind)
-        self.open_days.replace(entries.where("entry_type = 'open'"))
+        timers = literal_table(self.spark, [(new_timer,)], "closed_before date").dropna()
+        self.open_days.replace(union_all([entries.where("entry_type = 'open'"), timers]))
 
     def read(self) -> DataFrame:
         """All final and open entries and corrections."""
-        entries = union_all([self.closed.read(), self.open_days.read().drop("closed_before")])
+        entries = union_all([self.closed.read(), self._open().drop("closed_before")])
         return entries.withColumn("revenue", from_cents("cents")).drop("cents")
 
-    def _entries(self, sales: DataFrame) -> DataFrame:
+    def _open(self) -> DataFrame:
+        return self.open_days.read().where("store_id IS NOT NULL")
+
+    def _timed_out_before(self, posted_at: str) -> Column:
+        """The first day that the timer leaves open at a posting time; null without a timeout."""
+        return F.date_sub(utc_date(posted_at), F.lit(self.timeout_days).cast("int"))
+
+    def _timer(self, sales: DataFrame) -> tuple[date | None, date | None]:
+        """The first day that the timer leaves open, before and after a batch. It only rises."""
+        stored = self.open_days.read().where("store_id IS NULL").select("closed_before")
+        reached = sales.select(self._timed_out_before("created_at").alias("reached")).dropna()
+        after = F.greatest(F.max("closed_before"), F.max("reached"))
+        return union_all([stored, reached]).agg(F.max("closed_before"), after).first()
+
+    def _entries(self, sales: DataFrame, timer: date | None, new_timer: date | None) -> DataFrame:
         """What the open days and a batch of sales come to."""
-        open_days = self.open_days.read()
+        day, open_days = F.col("transaction_date"), self._open()
         days = save(self._closings(open_days, sales), child(self.folder, "closings"))
         arrived = sales.select(
             *_DAY,
             _arrival().alias("arrival"),
             F.lit(1).alias("transaction_count"),
-            only(to_cents("total"), is_purchase()).alias("cents"),
+            _revenue_cents(),
         )
-        is_late = (F.col("was_closed") | (F.col("arrival") > F.col("closed_by"))).eqNullSafe(True)
+        by_store = F.col("was_closed") | (F.col("arrival") > F.col("closed_by"))
+        by_timer = day < F.greatest(F.lit(timer), self._timed_out_before("arrival.created_at"))
+        is_late = (by_store | by_timer).eqNullSafe(True)
         entry_type = (
             F.when(is_late, "correction")
-            .when(F.col("transaction_date") < F.col("closed_before"), "final")
+            .when(day < F.greatest("closed_before", F.lit(new_timer)), "final")
             .otherwise("open")
         )
         late_id = only("arrival.transaction_id", is_late).alias("transaction_id")
@@ -144,5 +237,9 @@ class DayBooks:
         )
 
 
+def _revenue_cents() -> Column:
+    return only(to_cents("total"), is_purchase()).alias("cents")
+
+
 def _arrival() -> Column:
     return F.struct("created_at", "transaction_id")

@@ -1,11 +1,16 @@
-from datetime import timedelta
+from datetime import datetime, time, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from punchcard.definitions import sql_definition
 from punchcard.sources.keyed_table import KeyedTable
-from punchcard.streaming.closing import DayBooks, close_store_days
+from punchcard.streaming.closing import (
+    DayBooks,
+    close_store_days,
+    closing_delay_profile,
+    restated_store_days,
+)
 from tests.support import (
     FEED_START,
     add_file,
@@ -31,6 +36,11 @@ def sale(transaction_id, store_id, date, total=10.0, kind="purchase"):
     }
 
 
+def posted(row, date):
+    """The same transaction, posted at noon on a day of March."""
+    return row | {"created_at": datetime.combine(march(date), time(12), timezone.utc)}
+
+
 def march(number):
     return day("2026-02-28") + timedelta(number)
 
@@ -68,6 +78,46 @@ def test_a_longer_delay_reopens_no_day(spark, tmp_path):
     assert [kind for _, kind in entries] == ["correction", "final", "open", "open"]
 
 
+def test_the_timer_closes_a_silent_store_and_a_wrong_date_closes_nothing(spark, tmp_path):
+    books = DayBooks(spark, str(tmp_path), timeout_days=5, max_days_ahead=1)
+    first = [posted(sale(1, 1, 1), 1), posted(sale(2, 1, 1), 6), posted(sale(3, 2, 9000), 6)]
+    first += [posted(sale(4, 2, 8), 7), posted(sale(5, 3, 1), 7), posted(sale(6, 3, 2), 7)]
+    books.post(frame(spark, "member_transactions", first), 0)
+    # Neither an earlier posting time nor a run without the timer reopens the silent store's day.
+    second = [posted(sale(7, 1, 1), 2), posted(sale(8, 2, 8), 8)]
+    DayBooks(spark, str(tmp_path)).post(frame(spark, "member_transactions", second), 1)
+    assert tuples(books.read()) == [
+        (1, march(1), "correction", 7, 1, 10.0),
+        (1, march(1), "final", None, 2, 20.0),
+        (2, march(8), "open", None, 2, 20.0),
+        (3, march(1), "correction", 5, 1, 10.0),
+        (3, march(2), "open", None, 1, 10.0),
+    ]
+    assert by_key(books.set_aside.read(), "transaction_id", "reason") == {3: "dated ahead"}
+
+
+def test_restated_days_do_not_depend_on_batches(spark, data_dir, tmp_path):
+    in_order = "FROM member_transactions ORDER BY created_at, transaction_id"
+    rows = duck(data_dir / "sf0.001").sql(in_order).to_arrow_table().to_pylist()
+    source = write_folder(tmp_path / "source")
+    for start in range(0, len(rows), 400):
+        add_file(source, "member_transactions", rows[start : start + 400][::-1])
+        days = restated_store_days(spark, source, tmp_path / "target")
+        assert_matches_sql(days, sql_definition(restated_store_days), source)
+
+
+def test_the_profile_tells_what_each_delay_makes_late(spread_out, tmp_path):
+    rows = [sale(1, 1, 10), sale(2, 1, 8), sale(3, 1, 3, 2.5), sale(4, 1, 3, kind="return")]
+    rows += [sale(5, 2, 1), sale(6, None, 1), sale(7, 1, None)]
+    profile = closing_delay_profile(spread_out, write_folder(tmp_path, member_transactions=rows))
+    assert tuples(profile) == [(0, 2, 3, 0.6, 12.5), (2, 1, 2, 0.4, 2.5), (7, 2, 0, 0.0, 0.0)]
+
+
+def test_the_profile_is_the_same_with_stores_split_over_tasks(spread_out, data_dir):
+    profile = closing_delay_profile(spread_out, data_dir / "sf0.01")
+    assert_matches_sql(profile, sql_definition(closing_delay_profile), data_dir / "sf0.01")
+
+
 def test_each_final_entry_is_written_once_across_batches_and_crashes(spark, data_dir, tmp_path):
     in_order = "FROM member_transactions ORDER BY created_at, transaction_id"
     rows = duck(data_dir / "sf0.001").sql(in_order).to_arrow_table().to_pylist()
