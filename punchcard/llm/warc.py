@@ -5,7 +5,7 @@ reaches, and a task that is tried again leaves no second copy.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from string import punctuation
 from urllib.parse import quote
@@ -23,12 +23,19 @@ from punchcard.operators.joins import broadcast_if_small
 from punchcard.session import split_skewed_joins
 from punchcard.sources.storage import change_extension, stage
 
-RECORDS_PER_ARCHIVE = 5000
+ARCHIVE_BYTES = 32 << 20
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # The name that the WARC standard gives to a revisit of an identical payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Spark's writer lets the start of a file's name be chosen, but not its extension.
+_WRITTEN_NAME = "warc-gz"
+ARCHIVE_NAMES = f"{{*.warc,*.warc.gz,{_WRITTEN_NAME}-*.txt}}"
+
+# The writer can cut files only by lines, so each line stands for an equal share of an archive.
+_LINES_PER_ARCHIVE = 32
+
 _RECORDS = (
     "archive string, offset bigint, length bigint, damage string, record_type string,"
     " record_id string, url string, page_id bigint, refers_to string, payload binary,"
@@ -41,7 +48,8 @@ def write_archives(
     folder: str,
     revisit_from_bytes: int = 0,
     captured_at: datetime = UNKNOWN_TIME,
-    records_per_archive: int = RECORDS_PER_ARCHIVE,
+    archive_bytes: int = ARCHIVE_BYTES,
+    standard_names: bool = False,
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder.
 
@@ -50,6 +58,10 @@ def write_archives(
     Null html is an empty payload, a null URL is ``about:blank``, and null ids come last. A row that
     repeats both id and html gives the same record id again. Other columns are ignored, and an
     empty table gives an archive without records.
+
+    An archive passes ``archive_bytes`` by at most one record. It keeps the name that its task wrote
+    it under, ``warc-gz-*.txt``, which :func:`read_archives` knows. For tools that go by extension,
+    ``standard_names`` has the driver rename each to ``.warc.gz``; on an object store that is a copy.
     """
     split_skewed_joins(pages.sparkSession)
     use_small_batches(pages.sparkSession)
@@ -70,21 +82,24 @@ def write_archives(
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def to_lines(batches):
-        for block in text_blocks(batches, column="payload"):
-            members = (gzip_member(_record(date, **row)) for row in block.to_pylist())
-            yield pa.record_batch({"line": pa.array(map(_as_line, members), pa.binary())})
+        blocks = text_blocks(batches, column="payload")
+        members = (gzip_member(_record(date, **row)) for b in blocks for row in b.to_pylist())
+        for bundle in _bundles(members, max(archive_bytes // _LINES_PER_ARCHIVE, 1)):
+            yield pa.record_batch({"line": pa.array([_as_line(bundle)], pa.binary())})
 
     (
         captures.join(broadcast_if_small(originals, 128), "content", "left")
         .mapInArrow(to_lines, "line binary")
         .select(F.col("line").cast("string"))
-        .write.option("maxRecordsPerFile", records_per_archive)
+        .write.option("maxRecordsPerFile", _LINES_PER_ARCHIVE)
+        .option("mapreduce.output.basename", _WRITTEN_NAME)
         .text(folder, compression="none", lineSep="\0")
     )
-    change_extension(pages.sparkSession, folder, ".txt", ".warc.gz")
+    if standard_names:
+        change_extension(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str, names: str = "*.{warc,warc.gz}") -> DataFrame:
+def read_archives(spark: SparkSession, path: str, names: str = ARCHIVE_NAMES) -> DataFrame:
     """Every valid record of the archives under a path, and every quarantined gap between them.
 
     A row lies in ``archive`` at ``offset`` for ``length`` bytes. For a gap, ``damage`` names the
@@ -157,13 +172,31 @@ def _record_id(page_id: int | None, content: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{content}').urn}>"
 
 
-def _as_line(member: bytes) -> bytes:
-    """A gzip member less its final zero byte, which the text writer adds back as the line's end.
+def _bundles(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Gzip members joined into bundles of at most ``size`` bytes, one for each line of an archive.
 
-    That byte is the top of the member's size. From 16 MiB on it is not zero, and an empty member
-    follows to supply one.
+    A larger member is a bundle by itself. Empty members then use up the lines whose room it took,
+    as far as its archive has any left.
+    """
+    bundle, lines = bytearray(), 0
+    for member in members:
+        if bundle and len(bundle) + len(member) > size:
+            lines += 1
+            taken = min((len(bundle) - 1) // size, -lines % _LINES_PER_ARCHIVE)
+            yield from [bytes(bundle), *[gzip_member(b"")] * taken]
+            bundle, lines = bytearray(), lines + taken
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
+def _as_line(members: bytes) -> bytes:
+    """Gzip members less their final zero byte, which the text writer adds back as the line's end.
+
+    That byte is the top of the last member's size. From 16 MiB on it is not zero, and an empty
+    member follows to supply one.
     """
-    return (member if member[-1] == 0 else member + gzip_member(b""))[:-1]
+    return (members if members[-1] == 0 else members + gzip_member(b""))[:-1]
 
 
 def _salvaged_rows(files: pa.RecordBatch) -> Iterator[dict]:

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import time
 from itertools import accumulate
 
@@ -84,8 +85,10 @@ def test_pages_make_an_exact_round_trip_through_standard_gzip(spark, tmp_path):
         (None, None, None),
         (2**63 - 1, "http://a.example/", "a" * (17 << 20)),
     ]
-    warc.write_archives(pages_of(spark, rows), str(tmp_path / "out"))
-    for archive in (tmp_path / "out").glob("part-*"):
+    warc.write_archives(pages_of(spark, rows), str(tmp_path / "out"), standard_names=True)
+    archives = list((tmp_path / "out").glob("[!._]*"))
+    assert archives
+    for archive in archives:
         assert archive.name.endswith(".warc.gz")
         assert gzip.decompress(archive.read_bytes())[:10] in (b"", b"WARC/1.1\r\n")
     assert rows_of(warc.read_archives(spark, str(tmp_path)), "page_id", "url", "payload") == [
@@ -95,6 +98,24 @@ def test_pages_make_an_exact_round_trip_through_standard_gzip(spark, tmp_path):
     ]
 
 
+def test_archives_are_cut_by_bytes_and_read_under_their_written_names(spark, tmp_path):
+    chance, limit = random.Random(2), 64_000
+    sizes = [chance.choice([10, 10, 10, 300, 5000, 20_000]) for _ in range(300)] + [200_000]
+    rows = [(n, "u", chance.randbytes(size).hex()) for n, size in enumerate(sizes)]
+    warc.write_archives(pages_of(spark, rows), str(tmp_path / "out"), archive_bytes=limit)
+    (tmp_path / "out" / "notes.txt").write_text("not an archive")
+
+    records = warc.read_archives(spark, str(tmp_path)).collect()
+    found = sorted((each.page_id, bytes(each.payload)) for each in records)
+    assert found == [(n, html.encode()) for n, _, html in rows]
+    archives = list((tmp_path / "out").glob("warc-gz-*.txt"))
+    assert 3 < len(archives) < 3 * sum(sizes) / limit
+    for archive in archives:
+        lengths = [each.length for each in records if each.archive.endswith(archive.name)]
+        assert archive.stat().st_size <= limit + max(lengths)
+        assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\n") == len(lengths)
+
+
 def test_equal_payloads_become_revisits_of_the_lowest_page(spread_out, tmp_path):
     rows = [(n, "u", "hot") for n in range(20, 320)]
     rows += [(5, "u", None), (4, "u", ""), (6, "u", "é"), (6, "u", "é"), (None, "u", "é")]
