@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions.arithmetic import only
-from punchcard.operators.ordered import running_sum, scan
+from punchcard.operators.ordered import running_max, running_sum, scan
 from punchcard.operators.relational import union_all
 from punchcard.sources.storage import stage
 
@@ -41,6 +41,28 @@ def join_periods(rows: DataFrame, day: str, periods: DataFrame, first: str, last
     )
 
 
+def join_stretches(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each overlapping pair of a group, as the structs ``left`` and ``right`` with its ``overlap``.
+
+    Both sides run from the integer ``low`` up to ``high``, and the stretches of one side and group
+    must not overlap each other. A pair then shows where the later of the two begins, so one sweep
+    over the beginnings finds all pairs, and no task has to hold a whole group.
+    """
+
+    def beginnings(rows: DataFrame, side: str) -> DataFrame:
+        stretch = F.struct("low", *rows.drop("low", *groups).columns).alias(f"_{side}")
+        return rows.where("low < high").select(*groups, "low", F.lit(side).alias("_side"), stretch)
+
+    events = stage(union_all([beginnings(left, "left"), beginnings(right, "right")]))
+    latest = {"left": running_max("_left"), "right": running_max("_right")}
+    return (
+        scan(events, groups, ["low", "_side"], **latest)
+        .withColumn("overlap", F.least("left.high", "right.high") - F.col("low"))
+        .where(F.isnotnull("left") & F.isnotnull("right") & (F.col("overlap") > 0))
+        .select(*groups, "left", "right", "overlap")
+    )
+
+
 def covered_lengths(
     intervals: DataFrame, covers: DataFrame, groups: Sequence[str], kinds: Sequence[str]
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only, summed
+from punchcard.functions.arithmetic import only, summed, total
 from punchcard.functions.codes import look_up
-from punchcard.operators.intervals import covered_lengths
+from punchcard.operators.intervals import covered_lengths, join_stretches
 from punchcard.operators.ordered import balance_before_floor, running_sum, scan
 from punchcard.operators.relational import union_all
 from punchcard.programme import AS_OF, POINTS_HOLD_DAYS
@@ -32,7 +32,7 @@ def split_points_pools(
     if the lot has no date. The lots are written as ``points_lots``, and the totals of every member
     of the ledger as ``points_pools``.
     """
-    ledger = open_tables(spark, source)["member_points"].where(F.isnotnull("member_id"))
+    ledger = _ledger(spark, source)
     left = F.col("points") - sum(map(F.col, _TAKEN))
     is_held = F.col("activity_date") > as_of - timedelta(days=hold_days)
     folder = output_folder(spark, target, "points_pools")
@@ -50,6 +50,39 @@ def split_points_pools(
     return lots
 
 
+def trace_spent_points(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which lots each deduction took its points from, and for how long they had been held.
+
+    There is a row for each deduction and lot that it drew on, so never more rows than entries.
+    ``days_held`` is null if either is undated, and negative if the lot has the later date.
+    """
+    return _traced(*_stretches(_ledger(spark, source)))
+
+
+def points_vintages(spark: SparkSession, source: Source) -> DataFrame:
+    """What has become of the points gained in each month, for estimating how many will lapse.
+
+    ``breakage_pct`` is the expired share of the points that were redeemed or expired, and null
+    while there are none. ``avg_days_to_redeem`` weighs each dated redemption by its points. Undated
+    lots are a month of their own.
+    """
+    lots, deductions = _stretches(_ledger(spark, source))
+    points, kind, days = F.col("points"), F.col("kind"), F.col("days_held")
+    gains = lots.selectExpr("activity_date AS gained_on", "'gained' AS kind", "points")
+    timed = only(points.cast("decimal(19,0)"), (kind == "redeemed") & days.isNotNull())
+    point_days, timed_points = F.sum(timed * days).cast("double"), F.sum(timed).cast("double")
+    return (
+        union_all([gains, _traced(lots, deductions)])
+        .groupBy(F.trunc("gained_on", "month").alias("month"))
+        .agg(
+            *(total(points, kind == name).alias(name) for name in ("gained", *_TAKEN)),
+            F.try_divide(point_days, timed_points).alias("avg_days_to_redeem"),
+        )
+        .withColumn("outstanding", F.col("gained") - sum(map(F.col, _TAKEN)))
+        .withColumn("breakage_pct", F.expr("100 * try_divide(expired, redeemed + expired)"))
+    )
+
+
 def match_to_lots(ledger: DataFrame) -> DataFrame:
     """Each positive entry of a ledger, with the points that each kind of deduction took from it.
 
@@ -57,6 +90,15 @@ def match_to_lots(ledger: DataFrame) -> DataFrame:
     they cannot cover is forgotten. Number a member's points as they were gained: each lot is then a
     stretch of those numbers, so is what each deduction took, and the match is their overlap.
     """
+    return covered_lengths(*_stretches(ledger), ["member_id"], _TAKEN).drop("low", "high")
+
+
+def _ledger(spark: SparkSession, source: Source) -> DataFrame:
+    return open_tables(spark, source)["member_points"].where(F.isnotnull("member_id"))
+
+
+def _stretches(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lots and the deductions, each from ``low`` up to ``high`` among its member's points."""
     amount, gained, due = F.col("points"), F.col("gained"), F.col("due")
     kind = look_up("activity_type", {"redeem": "redeemed", "expire": "expired"}, "adjusted")
     entries = ledger.where(F.col("points_amount") != 0).select(
@@ -71,5 +113,17 @@ def match_to_lots(ledger: DataFrame) -> DataFrame:
     lots = replayed.where(amount > 0).withColumns({"low": gained - amount, "high": gained})
     taken = {"low": gained - (due - amount), "high": gained - F.greatest(due, F.lit(0))}
     deductions = replayed.where(amount < 0).withColumns(taken).where("low < high")
-    matched = covered_lengths(lots.drop("kind", *steps), deductions, ["member_id"], _TAKEN)
-    return matched.drop("low", "high")
+    return lots.drop("kind", *steps), deductions.drop("points", *steps)
+
+
+def _traced(lots: DataFrame, deductions: DataFrame) -> DataFrame:
+    lot, deduction = F.col("left"), F.col("right")
+    return join_stretches(lots.drop("points"), deductions, ["member_id"]).select(
+        "member_id",
+        deduction["point_id"].alias("deduction_id"),
+        lot["point_id"].alias("lot_id"),
+        deduction["kind"].alias("kind"),
+        F.col("overlap").alias("points"),
+        lot["activity_date"].alias("gained_on"),
+        F.datediff(deduction["activity_date"], lot["activity_date"]).alias("days_held"),
+    )
