@@ -69,16 +69,17 @@ def exposed_members(
     """
     profiles = _profiles(spark, source, attributes)
     cells = _cells(profiles)
-    rare = stage(_group_sizes(_sightings(cells, attributes)).where(F.col("group_size") < k))
+    rare = _group_sizes(_sightings(cells, attributes)).where(F.col("group_size") < k)
     easiest = F.min(F.struct("attribute_count", "group_size", "known_attributes")).alias("easiest")
-    exposed = stage(
+    # Attributes compress so well that millions of them would pass for small enough to broadcast.
+    exposed = (
         _sightings(cells.where(F.col("members") < k), attributes)
-        .join(rare, ["mask", "seen"])
+        .join(rare.hint("merge"), ["mask", "seen"])
         .select("profile", "group_size", *_described(attributes))
         .groupBy("profile")
         .agg(easiest)
     )
-    return profiles.join(exposed, "profile").select(
+    return profiles.join(exposed.hint("merge"), "profile").select(
         "member_id", "easiest.known_attributes", "easiest.attribute_count", "easiest.group_size"
     )
 
@@ -98,7 +99,9 @@ def _sightings(cells: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each cell under each combination: a ``mask`` of its attributes, and what is ``seen``."""
     seen = (only(F.col("profile")[a], _is_known(n)).alias(a) for n, a in enumerate(attributes))
     masks = F.explode(F.sequence(F.lit(1), F.lit(2 ** len(attributes) - 1)))
-    return cells.withColumn("mask", masks).withColumn("seen", F.struct(*seen))
+    # The cells are a small file, which one task would otherwise multiply alone.
+    dealt = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism)
+    return dealt.withColumn("mask", masks).withColumn("seen", F.struct(*seen))
 
 
 def _group_sizes(sightings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from punchcard import FolderTables
 from punchcard.plans.exposure import attribute_exposure, exposed_members
 from punchcard.plans.privacy import RELEASED_ATTRIBUTES
-from tests.support import by_key, records, tables_of, tuples
+from tests.support import by_key, plan_of, records, tables_of, tuples
 
 
 def test_attributes_that_are_safe_alone_expose_members_together(spark):
@@ -41,6 +41,13 @@ def test_each_member_gets_the_easiest_combination(spread_out, data_dir, awkward_
     assert by_key(found, "member_id", *columns) == expected != {}
 
 
+def test_groups_and_profiles_are_never_broadcast(spark, awkward_dir):
+    found = exposed_members(spark, awkward_dir, k=2)
+    assert found.toArrow().num_rows
+    assert "Broadcast" not in plan_of(found)
+    assert "SortMergeJoin [mask" in plan_of(found)
+
+
 def test_no_members_and_unusable_attributes(spark, empty_dir):
     assert exposed_members(spark, empty_dir).count() == 0
     for attributes in ([], ["tier", "tier"]):
