@@ -35,9 +35,7 @@ def join_spread(
     """
     if is_small(dimension):
         return facts.join(dimension, key, how)
-    counts = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
-    busiest = counts.where("count > 1").orderBy(F.desc("count")).take(_BUSIEST_KEYS)
-    is_busy = F.col(key).isin([value for value, _ in busiest])
+    is_busy = has_busy_key(facts, key)
     salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_busy | F.isnull(key), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
@@ -48,6 +46,13 @@ def join_spread(
     )
 
 
+def has_busy_key(facts: DataFrame, key: str) -> Column:
+    """Whether a row has one of the keys that are the busiest in a sample of the facts."""
+    counts = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    busiest = counts.where("count > 1").orderBy(F.desc("count")).take(_BUSIEST_KEYS)
+    return F.col(key).isin([value for value, _ in busiest])
+
+
 def within_key_range(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the lowest and highest of some parents.
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions import ColumnOrName
-from punchcard.functions.arithmetic import or_zero, percent, summed
+from punchcard.functions.arithmetic import only, or_zero, percent, summed
 from punchcard.functions.money import from_cents, money_mean, money_total
+from punchcard.operators.joins import has_busy_key, is_small
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import (
     LINE_TOTALS,
@@ -15,6 +16,8 @@ from punchcard.summaries import (
     store_sales,
 )
 
+_LINES_PER_TASK = 250_000
+
 
 def store_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's transactions, purchase revenue and distinct members."""
@@ -47,20 +50,30 @@ def performance_columns() -> list[ColumnOrName]:
 def product_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's units, revenue and returns, and its distinct transactions and buyers.
 
-    Two distinct counts in one aggregate would triple the lines before the shuffle. A transaction
-    has one member, so the lines are instead reduced per transaction, then per member.
+    The distinct counts hold about a row for each line in memory, many times its shuffled size. So
+    the lines are dealt by product and member over as many tasks as their number needs. A
+    transaction has one member, which lets that one shuffle serve both counts. Lines of the busiest
+    members, and those without one, are dealt by their transaction as well.
     """
     tables = open_tables(spark, source)
+    lines = tables["transaction_items"]
     buyers = tables["member_transactions"].select("transaction_id", "member_id")
+    is_spread, tasks = F.isnull("member_id"), spark.sparkContext.defaultParallelism
+    if not is_small(lines):
+        is_spread |= has_busy_key(buyers, "member_id")
+        tasks = max(tasks, lines.count() // _LINES_PER_TASK + 1)
+    seen_once, seen_often = (only("member_id", which) for which in (~is_spread, is_spread))
     sales = (
-        tables["transaction_items"]
-        .join(buyers, "transaction_id")
-        .groupBy("sku", "member_id", "transaction_id")
-        .agg(*line_totals())
-        .groupBy("sku", "member_id")
-        .agg(*summed(*LINE_TOTALS), F.count("*").alias("transaction_count"))
+        lines.join(buyers, "transaction_id")
+        .withColumn("visit", only("transaction_id", is_spread))
+        .repartition(tasks, "sku", "member_id", "visit")
+        .groupBy("sku", "member_id", "visit")
+        .agg(*line_totals(), F.count_distinct("transaction_id").alias("transaction_count"))
         .groupBy("sku")
-        .agg(*summed(*LINE_TOTALS, "transaction_count"), F.count("member_id").alias("buyers"))
+        .agg(
+            *summed(*LINE_TOTALS, "transaction_count"),
+            (F.count(seen_once) + F.count_distinct(seen_often)).alias("buyers"),
+        )
     )
     return (
         tables["sku_reference"]
