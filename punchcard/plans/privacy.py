@@ -11,6 +11,7 @@ from punchcard.operators.median_splits import split_at_medians
 from punchcard.operators.ordered import row_number, scan
 from punchcard.operators.relational import having_match, left_join_groups, union_all
 from punchcard.sources.schemas import SCHEMAS, primary_key
+from punchcard.sources.small_partitions import save_by_id
 from punchcard.sources.storage import Target, child, output_folder, save, stage
 from punchcard.sources.tables import Source, open_tables
 
@@ -95,7 +96,7 @@ def member_access_export(
         for name, rows in held.items()
     )
     folder = child(output_folder(spark, target, "access_export"), "access_export")
-    exported = save(records, child(folder, "records"), partition_by=["member_id"])
+    exported = save_by_id(records, child(folder, "records"), "member_id")
     searched = asking.withColumn("source_table", F.explode(F.lit(list(held))))
     counts = union_all([searched, exported]).groupBy(*searched.columns)
     save(counts.agg(F.count("row_id").alias("record_count")), child(folder, "record_counts"))
