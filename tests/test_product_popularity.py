@@ -5,6 +5,8 @@ import re
 import pytest
 
 from punchcard.definitions import sql_definition
+from punchcard.questions.catalog import QUESTIONS
+from punchcard.questions.pack import business_question_pack
 from punchcard.views import performance
 from punchcard.views.performance import product_popularity
 from tests.handmade import PROGRAMME
@@ -41,3 +43,25 @@ def test_more_lines_get_more_tasks_and_a_busy_buyer_counts_once(spread_out, sour
     view = product_popularity(spread_out, source)
     assert dealt_over(view) == tasks
     assert_matches_sql(view, sql_definition(product_popularity), source)
+
+
+@pytest.fixture
+def built(monkeypatch):
+    """The number of tasks of each product view that a job builds."""
+    counts = []
+
+    def noting(*arguments):
+        view = product_popularity(*arguments)
+        counts.append(dealt_over(view))
+        return view
+
+    monkeypatch.setattr(performance, "product_popularity", noting)
+    return counts
+
+
+def test_the_questions_share_one_view_that_is_dealt_by_size(spread_out, source, tasks, built):
+    asked = {name: each for name, each in QUESTIONS.items() if "v_product_popularity" in each.sql}
+    assert business_question_pack(spread_out, source, questions=asked).count() == len(asked)
+    assert built == [tasks]
+    served = spread_out.table("v_product_popularity")
+    assert_matches_sql(served, sql_definition(product_popularity), source)
