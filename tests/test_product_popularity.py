@@ -5,6 +5,7 @@ import re
 import pytest
 
 from punchcard.definitions import sql_definition
+from punchcard.plans.refresh import nightly_refresh
 from punchcard.questions.catalog import QUESTIONS
 from punchcard.questions.pack import business_question_pack
 from punchcard.views import performance
@@ -65,3 +66,10 @@ def test_the_questions_share_one_view_that_is_dealt_by_size(spread_out, source,
     assert built == [tasks]
     served = spread_out.table("v_product_popularity")
     assert_matches_sql(served, sql_definition(product_popularity), source)
+
+
+def test_a_refresh_publishes_a_view_that_is_dealt_by_size(spread_out, source, tasks, built):
+    nightly_refresh(spread_out, source)
+    assert built == [tasks]
+    served = spread_out.table("v_product_popularity")
+    assert_matches_sql(served, sql_definition(product_popularity), source)
