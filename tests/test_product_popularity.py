@@ -10,6 +10,7 @@ from punchcard.questions.catalog import QUESTIONS
 from punchcard.questions.pack import business_question_pack
 from punchcard.views import performance
 from punchcard.views.performance import product_popularity
+from punchcard.views.releases import release_lasting_views
 from tests.handmade import PROGRAMME
 from tests.support import assert_matches_sql, plan_of, records, write_folder
 
@@ -73,3 +74,10 @@ def test_a_refresh_publishes_a_view_that_is_dealt_by_size(spread_out, source, ta
     assert built == [tasks]
     served = spread_out.table("v_product_popularity")
     assert_matches_sql(served, sql_definition(product_popularity), source)
+
+
+def test_both_releases_store_a_view_that_is_dealt_by_size(spread_out, source, tasks, built):
+    release_lasting_views(spread_out, source, schema="dealt_by_size")
+    assert built == [tasks, tasks]
+    served = spread_out.table("dealt_by_size.v_product_popularity")
+    assert_matches_sql(served, sql_definition(product_popularity), source)
