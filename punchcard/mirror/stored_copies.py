@@ -3,9 +3,11 @@
 Only the files that hold an erased row are touched. Each is written anew without those rows, and
 tasks then copy the new content over the old. No stored file or folder is removed or renamed, so
 whatever reads a copy by its path, partitions or version finds it where it was.
+
+Keeping the rows in order takes a sort. So that no task sorts a large part of a table whole, such a
+part keeps its first million rows, and each further million becomes a new part beside it.
 """
 
-import hashlib
 import posixpath
 import re
 import shutil
@@ -17,7 +19,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.functions.arithmetic import only
 from punchcard.mirror.erasure import deleted_members
 from punchcard.operators.relational import having_match, union_all
 from punchcard.sources import storage
@@ -30,6 +31,7 @@ from punchcard.sources.tables import Source, open_tables
 # Spark's listings pass over this folder, so the records are not taken for a copy.
 RECORDS = "_erasure"
 
+_ROWS_PER_PIECE = 1_000_000
 _IN_A_TABLE = r"(/[^/]*=[^/]*)*/part-[^/]*$"
 _FORMAT_OR_VERSION = re.compile(r"(\.parquet|/\d{10}-[a-z]+)$")
 _REPORT = """copy_name string, table_name string,
@@ -96,10 +98,15 @@ def _clean(rows: DataFrame, path: str, erased: dict[str, DataFrame], work: str)
     if key is None:
         return (rows.count(),) * 2
 
-    def census(table: DataFrame) -> tuple[int, list[str]]:
-        ids = table.select(key, F.col("_metadata.file_path").alias("file"))
-        marked = ids.join(erased[key].withColumn("is_erased", F.lit(True)), key, "left")
-        return marked.agg(F.count("*"), F.collect_set(only("file", F.col("is_erased")))).first()
+    def census(table: DataFrame) -> tuple[int, dict[str, int]]:
+        files = table.select(key, F.col("_metadata.file_path").alias("file"))
+        # A path is far wider than an id, so only its hash goes through the join.
+        marked = files.select(key, F.xxhash64("file").alias("mark"))
+        marks = having_match(marked, erased[key], key).select("mark").distinct()
+        sizes = files.groupBy("file").agg(F.count("*").alias("rows"))
+        found = sizes.join(marks, F.xxhash64("file") == F.col("mark"), "left").collect()
+        touched = {each.file: each.rows for each in found if each.mark is not None}
+        return sum(each.rows for each in found), touched
 
     before, files = census(rows)
     if not files:
@@ -115,28 +122,42 @@ def _clean(rows: DataFrame, path: str, erased: dict[str, DataFrame], work: str)
     return before, after
 
 
-def _write_without(ids: DataFrame, path: str, files: list[str], folder: str) -> None:
-    """Write the cleaned content of some files into a folder, with the list of where each goes."""
+def _write_without(ids: DataFrame, path: str, files: dict[str, int], folder: str) -> None:
+    """Write the cleaned pieces of some files into a folder, with the list of where each goes.
+
+    ``files`` has the number of rows of each. A file that is a table by itself stays in one piece.
+    """
+    cuts, places = [], []
+    for file, count in files.items():
+        step = _ROWS_PER_PIECE if re.search(_IN_A_TABLE, file) else count
+        cuts.append((file, len(places), step))
+        stem = f"{file.removesuffix('.parquet')}.{posixpath.basename(folder)[:8]}"
+        places += [file, *(f"{stem}-{row:012d}.parquet" for row in range(step, count, step))]
+
     spark, listed = ids.sparkSession, [unquote(file) for file in files]
     # Columns that a table is partitioned by are in its paths, and must stay out of its files.
     in_files = spark.read.parquet(*listed, mergeSchema=True, recursiveFileLookup=True)
     base = path if storage.is_folder(spark, path) else posixpath.dirname(path)
     rows = spark.read.options(basePath=base, mergeSchema=True).parquet(*listed)
-    origin = {"_file": F.sha1("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    origin = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    pieces = literal_table(spark, cuts, "_file string, _first int, _step bigint")
     kept = (
         rows.withColumns(origin)
+        .join(F.broadcast(pieces), "_file", "left")
+        .withColumn("_piece", F.expr("int(_first + _row div _step)"))
         .join(ids, ids.columns, "left_anti")
-        .repartition("_file")
-        .sortWithinPartitions(*origin)
-        .select("_file", *(f"`{name}`" for name in in_files.columns))
+        .repartitionById(len(places), "_piece")
+        .sortWithinPartitions("_piece", "_row")
+        .select("_piece", *(f"`{name}`" for name in in_files.columns))
     )
-    kept.write.option("maxRecordsPerFile", 0).parquet(child(folder, "kept"), partitionBy="_file")
+    kept.write.option("maxRecordsPerFile", 0).parquet(child(folder, "kept"), partitionBy="_piece")
     (empty,) = storage.save(in_files.limit(0), child(folder, "empty")).inputFiles()
 
-    written = spark.read.schema(kept.schema).parquet(child(folder, "kept")).inputFiles()
-    new = {re.fullmatch(r".*/_file=(\w+)/.*", file)[1]: file for file in written}
-    moves = [(new.get(hashlib.sha1(old.encode()).hexdigest(), empty), old) for old in files]
-    storage.save(literal_table(spark, moves, "new string, old string"), child(folder, "moves"))
+    moves = dict.fromkeys(files, empty)
+    for file in spark.read.schema(kept.schema).parquet(child(folder, "kept")).inputFiles():
+        moves[places[int(re.fullmatch(r".*/_piece=(\d+)/.*", file)[1])]] = file
+    listing = literal_table(spark, zip(moves.values(), moves), "new string, old string")
+    storage.save(listing, child(folder, "moves"))
     storage.mark_complete(spark, folder)
 
 
@@ -151,7 +172,8 @@ def _copy_over(spark: SparkSession, folder: str) -> None:
                 # Hadoop keeps the checksums of a local file in another one beside it.
                 checksums = [re.sub("([^/]+)$", r".\1.crc", file) for file in (new, old)]
                 for origin, destination in ((new, old), checksums):
-                    if all(each.is_file for each in system.get_file_info([origin, destination])):
+                    needed = [origin] if origin == new else [origin, destination]
+                    if all(each.is_file for each in system.get_file_info(needed)):
                         with system.open_input_stream(origin) as reader:
                             with system.open_output_stream(destination) as writer:
                                 shutil.copyfileobj(reader, writer)

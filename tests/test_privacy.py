@@ -170,6 +170,25 @@ class TestErasingStoredCopies:
         erase_stored_copies(spark, source, tmp_path)
         self.assert_erased(spark, programme, tmp_path)
 
+    def test_a_large_part_is_cleaned_in_pieces_that_keep_their_order(
+        self, spread_out, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(stored_copies, "_ROWS_PER_PIECE", 3, raising=False)
+        owners = [1, 1, 1, 5, 1, 4, 1, 1, 1, 3, None, 2, 7]
+        rows = literal_table(spread_out, enumerate(owners), "place int, member_id bigint").toArrow()
+        store = tmp_path / "old store"
+        (store / "visits").mkdir(parents=True)
+        for name in ("visits/part-0.parquet", "alone.parquet"):
+            pq.write_table(rows, store / name)
+        feed = [change(1, "delete", "loyalty_members", member_id=1)]
+        source = write_folder(tmp_path / "feed", mirror_changes=feed)
+
+        report = erase_stored_copies(spread_out, source, store)
+        assert tuples(report) == [("", "alone", 13, 7, 6), ("", "visits", 13, 7, 6)]
+        parts = [pq.read_table(file)["place"].to_pylist() for file in (store / "visits").iterdir()]
+        assert sorted(parts) == [[], [3, 5], [9, 10, 11], [12]]
+        assert pq.read_table(store / "alone.parquet")["place"].to_pylist() == [3, 5, 9, 10, 11, 12]
+
     def test_the_job_fails_if_a_row_remains(self, spark, source, tmp_path, monkeypatch):
         monkeypatch.setattr(stored_copies, "_copy_over", lambda *_: None)
         with pytest.raises(RuntimeError, match="remain"):
