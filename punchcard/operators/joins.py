@@ -25,13 +25,21 @@ def broadcast_if_small(
 
 
 def join_spread(
-    facts: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    row_id: str,
+    how: str = "inner",
+    *,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left join in which neither a busy key nor the null key lands in one task.
 
     Unless the dimension is small enough to broadcast, a sample of the facts names their busiest
     keys. Facts with such a key are spread over all tasks by ``row_id``, and each task gets a copy
     of that key's row in the dimension. The sample decides only where rows meet, never whether.
+
+    There are at least ``tasks`` tasks. Without it, Spark sizes them by their compressed bytes.
     """
     if is_small(dimension):
         return facts.join(dimension, key, how)
@@ -39,11 +47,11 @@ def join_spread(
     salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(is_busy | F.isnull(key), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", own_salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    facts = facts.withColumn("_salt", own_salt)
+    dimension = dimension.withColumn("_salt", every_salt)
+    if tasks:
+        facts, dimension = (side.repartition(tasks, key, "_salt") for side in (facts, dimension))
+    return facts.join(dimension, [key, "_salt"], how).drop("_salt")
 
 
 def has_busy_key(facts: DataFrame, key: str) -> Column:
@@ -63,6 +71,11 @@ def within_key_range(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether Spark plans to shuffle by a key for these rows, which bucketed tables can avoid."""
+    return "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the rows' size is within its threshold for broadcasts."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

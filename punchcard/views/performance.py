@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from punchcard.functions import ColumnOrName
 from punchcard.functions.arithmetic import only, or_zero, percent, summed
 from punchcard.functions.money import from_cents, money_mean, money_total
-from punchcard.operators.joins import has_busy_key, is_small
+from punchcard.operators.joins import has_busy_key, is_shuffled, is_small, join_spread
 from punchcard.sources.tables import Source, open_tables
 from punchcard.summaries import (
     LINE_TOTALS,
@@ -17,6 +17,7 @@ from punchcard.summaries import (
 )
 
 _LINES_PER_TASK = 250_000
+_JOINED_ROWS_PER_TASK = 1_000_000
 
 
 def store_performance(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,18 +55,25 @@ def product_popularity(spark: SparkSession, source: Source) -> DataFrame:
     the lines are dealt by product and member over as many tasks as their number needs. A
     transaction has one member, which lets that one shuffle serve both counts. Lines of the busiest
     members, and those without one, are dealt by their transaction as well.
+
+    The join that finds each line's buyer sorts both tables, so its tasks follow their rows too.
+    It is left to Spark if it fits one task or needs no shuffle, as with bucketed tables.
     """
     tables = open_tables(spark, source)
     lines = tables["transaction_items"]
     buyers = tables["member_transactions"].select("transaction_id", "member_id")
     is_spread, tasks = F.isnull("member_id"), spark.sparkContext.defaultParallelism
+    bought = lines.join(buyers, "transaction_id")
     if not is_small(lines):
+        line_count = lines.count()
+        parts = (line_count + buyers.count()) // _JOINED_ROWS_PER_TASK + 1
+        if parts > 1 and is_shuffled(bought):
+            bought = join_spread(lines, buyers, "transaction_id", "item_id", tasks=parts)
         is_spread |= has_busy_key(buyers, "member_id")
-        tasks = max(tasks, lines.count() // _LINES_PER_TASK + 1)
+        tasks = max(tasks, line_count // _LINES_PER_TASK + 1)
     seen_once, seen_often = (only("member_id", which) for which in (~is_spread, is_spread))
     sales = (
-        lines.join(buyers, "transaction_id")
-        .withColumn("visit", only("transaction_id", is_spread))
+        bought.withColumn("visit", only("transaction_id", is_spread))
         .repartition(tasks, "sku", "member_id", "visit")
         .groupBy("sku", "member_id", "visit")
         .agg(*line_totals(), F.count_distinct("transaction_id").alias("transaction_count"))

@@ -141,8 +141,8 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def task_metrics(spark, folder, action):
-    """An action's result, and the rows that its tasks read and shuffled by Spark's event log."""
+def logged_tasks(spark, folder, action):
+    """An action's result, and the metrics of each of its tasks from Spark's event log."""
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     folder.mkdir()
@@ -160,6 +160,12 @@ def task_metrics(spark, folder, action):
         log.stop()
     lines = [line for file in folder.rglob("events_*") for line in file.read_text().splitlines()]
     tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    return result, tasks
+
+
+def task_metrics(spark, folder, action):
+    """An action's result, and the rows that its tasks read and shuffled by Spark's event log."""
+    result, tasks = logged_tasks(spark, folder, action)
     read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     return result, read, shuffled

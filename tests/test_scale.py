@@ -131,6 +131,15 @@ def test_bucketed_transactions_meet_their_lines_without_a_shuffle(session, awkwa
     assert_matches_sql(result, sql_definition(job), awkward_dir)
 
 
+def test_buckets_spare_the_shuffle_however_many_rows_they_hold(session, awkward_dir, monkeypatch):
+    monkeypatch.setattr("punchcard.views.performance._JOINED_ROWS_PER_TASK", 10)
+    session.sql("CREATE DATABASE IF NOT EXISTS large_buckets")
+    names = ["sku_reference", "member_transactions", "transaction_items"]
+    load_into_catalog(session, awkward_dir, database="large_buckets", tables=names, buckets=4)
+    result = JOBS["product_popularity"](session, CatalogTables(session, "large_buckets"))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*transaction_id", plan_of(result))
+
+
 @pytest.mark.parametrize(
     "name, table",
     [
