@@ -3,6 +3,7 @@
 import pytest
 
 from punchcard.definitions import sql_definition
+from punchcard.plans.refresh import nightly_refresh
 from punchcard.questions.catalog import QUESTIONS
 from punchcard.questions.pack import business_question_pack
 from punchcard.views import performance
@@ -51,3 +52,8 @@ def test_the_questions_are_answered_in_small_tasks(spread_out, source, most_task
     peak = most_task_bytes(lambda: business_question_pack(spread_out, source, questions=asked))
     assert peak < TASK_BYTES
     assert_matches_sql(spread_out.table("v_product_popularity"), PRODUCT_SQL, source)
+
+
+def test_a_refresh_runs_in_small_tasks(spread_out, source, most_task_bytes):
+    assert most_task_bytes(lambda: nightly_refresh(spread_out, source)) < TASK_BYTES
+    assert_matches_sql(spread_out.table("v_product_popularity"), PRODUCT_SQL, source)
