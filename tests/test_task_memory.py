@@ -7,6 +7,7 @@ from punchcard.plans.refresh import nightly_refresh
 from punchcard.questions.catalog import QUESTIONS
 from punchcard.questions.pack import business_question_pack
 from punchcard.views import performance
+from punchcard.views.releases import release_lasting_views
 from tests.handmade import PROGRAMME
 from tests.support import assert_matches_sql, logged_tasks, records, write_folder
 
@@ -57,3 +58,9 @@ def test_the_questions_are_answered_in_small_tasks(spread_out, source, most_task
 def test_a_refresh_runs_in_small_tasks(spread_out, source, most_task_bytes):
     assert most_task_bytes(lambda: nightly_refresh(spread_out, source)) < TASK_BYTES
     assert_matches_sql(spread_out.table("v_product_popularity"), PRODUCT_SQL, source)
+
+
+def test_both_releases_are_stored_by_small_tasks(spread_out, source, most_task_bytes):
+    peak = most_task_bytes(lambda: release_lasting_views(spread_out, source, schema="small_tasks"))
+    assert peak < TASK_BYTES
+    assert_matches_sql(spread_out.table("small_tasks.v_product_popularity"), PRODUCT_SQL, source)
