@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.json_fields import is_json_object, json_fields, typed
 from punchcard.operators.changes import apply_changes, latest_changes
+from punchcard.operators.joins import is_small, join_tasks, tasks_for
 from punchcard.sources.schemas import SCHEMAS, primary_key
+from punchcard.sources.storage import stage
 from punchcard.sources.tables import Tables
 
 MIRRORED_TABLES = ("loyalty_members", "member_transactions")
@@ -13,6 +15,8 @@ MIRRORED_TABLES = ("loyalty_members", "member_transactions")
 # A change carries these columns of its row itself; the others are in its JSON payload.
 _ID_COLUMNS = ("member_id", "transaction_id", "store_id")
 
+_CHANGES_PER_TASK = 100_000
+
 
 def valid_changes(feed: DataFrame, table: str) -> DataFrame:
     """A table's changes that have a key and are a delete, or an upsert with a JSON object."""
@@ -24,7 +28,7 @@ def rejected_changes(feed: DataFrame, table: str) -> DataFrame:
     return _with_reason(feed, table).where(F.isnotnull("reason")).distinct()
 
 
-def winning_rows(feed: DataFrame, table: str) -> DataFrame:
+def winning_rows(feed: DataFrame, table: str, *, tasks: int | None = None) -> DataFrame:
     """Each key's last valid change: the table's columns, ``last_change_seq``, ``op`` and payload.
 
     Payload fields that are absent or of the wrong type are null. Only the winners are decoded.
@@ -35,7 +39,7 @@ def winning_rows(feed: DataFrame, table: str) -> DataFrame:
     values = {f.name: typed(F.col("fields")[f.name], f.dataType) for f in in_payload}
     changes = valid_changes(feed, table).select(*ids, "op", "change_seq", "payload")
     return (
-        latest_changes(changes, primary_key(table), "change_seq")
+        latest_changes(changes, primary_key(table), "change_seq", tasks=tasks)
         .withColumn("fields", json_fields("payload", values))
         .withColumns(values)
         .select(*schema.names, F.col("change_seq").alias("last_change_seq"), "op", "payload")
@@ -43,9 +47,17 @@ def winning_rows(feed: DataFrame, table: str) -> DataFrame:
 
 
 def after_changes(tables: Tables, table: str) -> DataFrame:
-    """A snapshot table as the whole feed leaves it, with each changed row's ``last_change_seq``."""
-    winners = winning_rows(tables["mirror_changes"], table).drop("payload")
-    return apply_changes(tables[table], winners, primary_key(table))
+    """A snapshot table as the whole feed leaves it, with each changed row's ``last_change_seq``.
+
+    A large feed is dealt over as many tasks as its number of changes needs. Its winners are staged,
+    so that their keys and their rows come from one pass over the payloads.
+    """
+    feed, snapshot, key = tables["mirror_changes"], tables[table], primary_key(table)
+    if is_small(feed):
+        return apply_changes(snapshot, winning_rows(feed, table).drop("payload"), key)
+    tasks = tasks_for(_CHANGES_PER_TASK, feed.where(F.col("table_name") == table))
+    winners = stage(winning_rows(feed, table, tasks=tasks).drop("payload"))
+    return apply_changes(snapshot, winners, key, tasks=join_tasks(snapshot, winners.select(key)))
 
 
 def _with_reason(feed: DataFrame, table: str) -> DataFrame:

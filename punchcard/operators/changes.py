@@ -3,26 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punchcard.operators.joins import join_hashed
 from punchcard.operators.relational import union_all
 
+_SALTS_PER_TASK = 16
 
-def latest_changes(changes: DataFrame, key: str, sequence: str) -> DataFrame:
+
+def latest_changes(
+    changes: DataFrame, key: str, sequence: str, *, tasks: int | None = None
+) -> DataFrame:
     """Each key's change with the highest sequence number.
 
-    As an aggregate rather than a window, this thins out a busy key before the shuffle.
+    As an aggregate rather than a window, this thins out a busy key before the shuffle. It sorts
+    whole changes, which take many times their compressed size. With ``tasks``, each of that many
+    sorts an even share: a key's changes are first thinned out in parts, whose winners then meet.
     """
-    others = F.struct(*(name for name in changes.columns if name != key))
-    return changes.groupBy(key).agg(F.max_by(others, sequence).alias("last")).select(key, "last.*")
+    last = F.max_by(F.struct(*(name for name in changes.columns if name != key)), sequence)
+
+    def winners(rows: DataFrame, *keys: str) -> DataFrame:
+        dealt = rows.repartition(tasks, *keys) if tasks else rows
+        return dealt.groupBy(*keys).agg(last.alias("last")).select(key, "last.*")
+
+    if tasks:
+        salt = F.pmod(F.hash(sequence), F.lit(_SALTS_PER_TASK * tasks))
+        changes = winners(changes.withColumn("_salt", salt), key, "_salt")
+    return winners(changes, key)
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def apply_changes(
+    snapshot: DataFrame, changes: DataFrame, key: str, *, tasks: int | None = None
+) -> DataFrame:
     """A snapshot after at most one change per key.
 
     Columns that only the changes have are added, and are null on untouched rows. With few enough
-    changes Spark broadcasts their keys, and the snapshot is not shuffled.
+    changes Spark broadcasts their keys, and the snapshot is not shuffled. With ``tasks``, the keys
+    are shared out over that many instead, and the snapshot is shuffled but not sorted.
     """
-    untouched = snapshot.join(changes.select(key), key, "left_anti").select(*snapshot.columns)
-    return union_all([untouched, changes.where(F.col("op") != "delete").drop("op")])
+    if tasks:
+        untouched = join_hashed(snapshot, changes.select(key), [key], "left_anti", tasks)
+    else:
+        untouched = snapshot.join(changes.select(key), key, "left_anti")
+    written = changes.where(F.col("op") != "delete").drop("op")
+    return union_all([untouched.select(*snapshot.columns), written])
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

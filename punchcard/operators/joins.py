@@ -7,6 +7,7 @@ BROADCAST_BYTES = 32 << 20
 
 _SAMPLED_SHARE = 0.01
 _BUSIEST_KEYS = 200
+_ROWS_PER_TASK = 500_000
 
 
 def broadcast_if_small(
@@ -24,6 +25,36 @@ def broadcast_if_small(
     return F.broadcast(rows) if measured <= limit else rows
 
 
+def tasks_for(rows_per_task: int, *inputs: DataFrame) -> int:
+    """How many tasks the inputs need together, at least one for each core. This counts them."""
+    cores = inputs[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, sum(rows.count() for rows in inputs) // rows_per_task + 1)
+
+
+def join_tasks(facts: DataFrame, dimension: DataFrame) -> int | None:
+    """The tasks for :func:`join_hashed`, or None if the dimension is small enough to broadcast.
+
+    Rows that compress well pass for small, so they are counted too, unless they would be few even
+    at a byte each. Both sides should be stored.
+    """
+    if is_small(dimension):
+        if _estimated_bytes(dimension) <= _ROWS_PER_TASK or dimension.count() <= _ROWS_PER_TASK:
+            return None
+    return tasks_for(_ROWS_PER_TASK, facts, dimension)
+
+
+def join_hashed(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, tasks: int
+) -> DataFrame:
+    """A join in which each task holds only its share of the dimension, and streams the facts.
+
+    There are at least ``tasks`` tasks. A share cannot spill, so the keys should be unique in the
+    dimension.
+    """
+    facts, dimension = (side.repartition(tasks, *keys) for side in (facts, dimension))
+    return facts.join(dimension.hint("shuffle_hash"), keys, how)
+
+
 def join_spread(
     facts: DataFrame,
     dimension: DataFrame,
@@ -79,4 +110,8 @@ def is_shuffled(rows: DataFrame) -> bool:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the rows' size is within its threshold for broadcasts."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,6 +9,7 @@ from punchcard.functions.arithmetic import percent, rounded_percent, summed, tot
 from punchcard.functions.codes import band_counts, is_active_member, is_refund, is_sold_line
 from punchcard.functions.dates import days_since
 from punchcard.functions.money import cents_total
+from punchcard.operators.joins import join_hashed, join_tasks
 from punchcard.operators.relational import union_all
 from punchcard.quality.limits import Limits
 from punchcard.sources.schemas import Link, primary_key
@@ -44,7 +45,11 @@ def orphan_counts(tables: Tables, limits: Limits) -> DataFrame:
         if link in limits.optional_links:
             keys = keys.where(F.isnotnull(link.column))
         parents = tables[link.parent].select(F.col(primary_key(link.parent)).alias(link.column))
-        return keys.join(parents, link.column, "left_anti").agg(
+        if tasks := join_tasks(tables[link.child], parents):
+            unmatched = join_hashed(keys, parents, [link.column], "left_anti", tasks)
+        else:
+            unmatched = keys.join(parents, link.column, "left_anti")
+        return unmatched.agg(
             F.lit(link.child).alias("child_table"),
             F.lit(link.column).alias("child_column"),
             F.lit(link.parent).alias("parent_table"),
