@@ -70,9 +70,10 @@ def join_spread(
     keys. Facts with such a key are spread over all tasks by ``row_id``, and each task gets a copy
     of that key's row in the dimension. The sample decides only where rows meet, never whether.
 
-    There are at least ``tasks`` tasks. Without it, Spark sizes them by their compressed bytes.
+    With ``tasks``, this is a :func:`join_hashed`, whatever the dimension's size.
+    Without it, Spark sizes the tasks by their compressed bytes, and may sort the facts in them.
     """
-    if is_small(dimension):
+    if not tasks and is_small(dimension):
         return facts.join(dimension, key, how)
     is_busy = has_busy_key(facts, key)
     salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -81,7 +82,7 @@ def join_spread(
     facts = facts.withColumn("_salt", own_salt)
     dimension = dimension.withColumn("_salt", every_salt)
     if tasks:
-        facts, dimension = (side.repartition(tasks, key, "_salt") for side in (facts, dimension))
+        return join_hashed(facts, dimension, [key, "_salt"], how, tasks).drop("_salt")
     return facts.join(dimension, [key, "_salt"], how).drop("_salt")
 
 

@@ -1,14 +1,15 @@
 """Views with one row per event, enriched with the names of who and where.
 
 These join row by row. Where the members are too many to broadcast, the events of the busiest ones,
-and those without a member, are spread over all tasks.
+and those without a member, are spread over all tasks. Each task then holds a bounded number of
+members and none of the events.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.functions.text import full_name
-from punchcard.operators.joins import join_spread
+from punchcard.operators.joins import join_spread, join_tasks
 from punchcard.sources.schemas import primary_key
 from punchcard.sources.tables import Source, Tables, open_tables
 
@@ -135,4 +136,5 @@ def store_labels(stores: DataFrame) -> DataFrame:
 
 def _with_members(tables: Tables, events: str, how: str = "inner") -> DataFrame:
     labels = member_labels(tables["loyalty_members"])
-    return join_spread(tables[events], labels, "member_id", primary_key(events), how)
+    tasks = join_tasks(tables[events], labels)
+    return join_spread(tables[events], labels, "member_id", primary_key(events), how, tasks=tasks)

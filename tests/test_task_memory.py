@@ -3,13 +3,14 @@
 import pytest
 
 from punchcard.definitions import sql_definition
+from punchcard.operators import joins
 from punchcard.plans.refresh import nightly_refresh
 from punchcard.questions.catalog import QUESTIONS
 from punchcard.questions.pack import business_question_pack
-from punchcard.views import performance
+from punchcard.views import activity, performance
 from punchcard.views.releases import release_lasting_views
 from tests.handmade import PROGRAMME
-from tests.support import assert_matches_sql, logged_tasks, records, write_folder
+from tests.support import assert_matches_sql, logged_tasks, plan_of, records, write_folder
 
 # Less than it takes to sort the largest basket in one task.
 TASK_BYTES = 12 << 20
@@ -64,3 +65,22 @@ def test_both_releases_are_stored_by_small_tasks(spread_out, source, most_task_b
     peak = most_task_bytes(lambda: release_lasting_views(spread_out, source, schema="small_tasks"))
     assert peak < TASK_BYTES
     assert_matches_sql(spread_out.table("small_tasks.v_product_popularity"), PRODUCT_SQL, source)
+
+
+def test_no_task_of_a_release_holds_the_events(spread_out, tmp_path, most_task_bytes):
+    # The 32 MB of entries would not fit the bound in a shuffle of this many parts.
+    spread_out.conf.set("spark.sql.shuffle.partitions", "2")
+    entries = ((n, (1, 1, 2, n % 50 or None)[n % 4], "x" * 4000) for n in range(8000))
+    ledger = {"member_points": records("point_id member_id description", *entries)}
+    source = write_folder(tmp_path / "source", **PROGRAMME | ledger)
+    peak = most_task_bytes(lambda: release_lasting_views(spread_out, source, schema="long_ledger"))
+    assert peak < TASK_BYTES
+    served = spread_out.table("long_ledger.v_points_activity")
+    assert_matches_sql(served, sql_definition(activity.points_activity), source)
+
+
+def test_many_members_that_compress_well_are_not_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 20, raising=False)
+    view = activity.points_activity(spark, awkward_dir)
+    assert_matches_sql(view, sql_definition(activity.points_activity), awkward_dir)
+    assert "Broadcast" not in plan_of(view)
